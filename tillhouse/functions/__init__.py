@@ -4,22 +4,51 @@ A whole expression reaches the JVM in one call, where a `Column` tree takes seve
 Values supplied by callers enter an expression only through `literal`.
 """
 
-from tillhouse.functions.arithmetic import compare, quotient_key, ratio, rounded_ratio
+from tillhouse.functions.arithmetic import (
+    as_money,
+    compare,
+    grew_faster,
+    line_amount,
+    quotient_key,
+    ratio,
+    rounded_ratio,
+)
 from tillhouse.functions.measures import (
     Measure,
+    average,
     count,
     delay_buckets,
+    highest,
+    lowest,
     mean,
     mean_key,
     moments,
     money,
-    money_or_zero,
+    occurs,
     stddev,
     total,
+    variation,
     variation_exceeds,
 )
-from tillhouse.functions.periods import as_date, days_around, days_from, months_from, same_week_as
-from tillhouse.functions.predicates import Between, all_of, any_of, literal, matching, satisfies
+from tillhouse.functions.periods import (
+    as_date,
+    calendar_months,
+    days_around,
+    days_before,
+    days_from,
+    minutes_from,
+    months_from,
+    same_week_as,
+)
+from tillhouse.functions.predicates import (
+    Between,
+    all_of,
+    any_of,
+    filled,
+    literal,
+    matching,
+    satisfies,
+)
 
 __all__ = [
     "Between",
@@ -27,19 +56,29 @@ __all__ = [
     "all_of",
     "any_of",
     "as_date",
+    "as_money",
+    "average",
+    "calendar_months",
     "compare",
     "count",
     "days_around",
+    "days_before",
     "days_from",
     "delay_buckets",
+    "filled",
+    "grew_faster",
+    "highest",
+    "line_amount",
     "literal",
+    "lowest",
     "matching",
     "mean",
     "mean_key",
+    "minutes_from",
     "moments",
     "money",
-    "money_or_zero",
     "months_from",
+    "occurs",
     "quotient_key",
     "ratio",
     "rounded_ratio",
@@ -47,5 +86,6 @@ __all__ = [
     "satisfies",
     "stddev",
     "total",
+    "variation",
     "variation_exceeds",
 ]

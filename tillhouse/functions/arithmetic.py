@@ -4,11 +4,22 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-MONEY_TOTAL = "DECIMAL(38,2)"
-
 _DIGIT_BLOCK = f"{10**18}BD"
 
 
+def as_money(amount: str) -> str:
+    """An amount in the type that all reports use for money totals."""
+    return f"CAST({amount} AS DECIMAL(38,2))"
+
+
+def line_amount(formula: str) -> str:
+    """A sum or difference of up to ten amounts of a line.
+
+    Spark totals decimals of at most eight digits as longs, several times faster than wider ones.
+    """
+    return f"CAST({formula} AS DECIMAL(8,2))"
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """The quotient as a double; null if the denominator is zero."""
     return f"try_divide(double({numerator}), double({denominator}))"
@@ -20,7 +31,7 @@ def rounded_ratio(numerator: str, denominator: str) -> str:
     Cutting off after the third decimal first avoids rounding twice.
     """
     thousandths = f"({numerator}) * 1000BD DIV nullif({denominator}, 0)"
-    return f"CAST(({thousandths}) * 0.001 AS {MONEY_TOTAL})"
+    return as_money(f"({thousandths}) * 0.001")
 
 
 def compare(left: str, operator: str, factor: float | Fraction, right: str) -> str:
@@ -33,6 +44,13 @@ def compare(left: str, operator: str, factor: float | Fraction, right: str) -> s
     return f"({left}) * {exact.denominator}BD {operator} ({right}) * {exact.numerator}BD"
 
 
+def grew_faster(growth: tuple[str, str], other: tuple[str, str]) -> str:
+    """Whether one (before, after) pair grew by a larger factor than another, both from above 0."""
+    (before, after), (other_before, other_after) = growth, other
+    faster = f"{after} * {other_before} > {other_after} * {before}"
+    return f"({before} > 0 AND {other_before} > 0 AND {faster})"
+
+
 def quotient_key(numerator: str, denominator: str) -> str:
     """A sort key that orders quotients exactly; null where the quotient is.
 

@@ -1,7 +1,8 @@
 """Aggregates that can be computed in stages.
 
-A `Measure` is a formula over sums. Sums of sums are sums, so the same measure can be totalled
-before a join, again after it, and again for every level of a rollup, without changing its value.
+A `Measure` is a formula over sums, minima or maxima. Sums of sums are sums, so the same measure
+can be totalled before a join, again after it, and again for every level of a rollup, without
+changing its value.
 """
 
 from __future__ import annotations
@@ -10,16 +11,17 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
-from tillhouse.functions.arithmetic import MONEY_TOTAL, compare, quotient_key, ratio
+from tillhouse.functions.arithmetic import as_money, compare, quotient_key, ratio
 from tillhouse.functions.predicates import Between, satisfies
 
 
 @dataclass(frozen=True)
 class Measure:
-    """Per-row `terms` to be summed, and the `formula` that turns their sums into the value."""
+    """Per-row `terms`, the aggregate that `combine`s each, and the `formula` over the results."""
 
     terms: tuple[str, ...]
-    formula: Callable[..., str]
+    formula: Callable[..., str] = str
+    combine: str = "sum"
 
     def where(self, condition: str) -> Measure:
         """The measure over just the rows that meet `condition`."""
@@ -27,30 +29,44 @@ class Measure:
 
     def weighted(self, weight: str) -> Measure:
         """The measure as if each row occurred `weight` times."""
+        if self.combine != "sum":
+            return self
         return replace(self, terms=tuple(f"({term}) * {weight}" for term in self.terms))
 
+    def or_zero(self) -> Measure:
+        """The measure with 0 in place of null."""
+        return replace(self, formula=lambda *parts: f"coalesce({self.formula(*parts)}, 0)")
+
     def aggregate(self) -> str:
-        return self.formula(*(f"sum({term})" for term in self.terms))
+        return self.formula(*(f"{self.combine}({term})" for term in self.terms))
 
 
 def total(value: str) -> Measure:
     """The sum of the filled values; null if there are none."""
-    return Measure((value,), str)
+    return Measure((value,))
 
 
 def money(amount: str) -> Measure:
     """Like `total`, typed as a money total."""
-    return Measure((amount,), lambda summed: f"CAST({summed} AS {MONEY_TOTAL})")
-
-
-def money_or_zero(amount: str) -> Measure:
-    """Like `money`, but 0 if there are no filled values."""
-    return Measure((amount,), lambda summed: f"CAST(coalesce({summed}, 0) AS {MONEY_TOTAL})")
+    return Measure((amount,), as_money)
 
 
 def count(value: str | None = None) -> Measure:
     """The number of rows, or of rows in which `value` is filled."""
-    return Measure((_filled(value) if value else "1",), lambda summed: f"coalesce({summed}, 0)")
+    return total(_filled(value) if value else "1").or_zero()
+
+
+def lowest(value: str) -> Measure:
+    return Measure((value,), combine="min")
+
+
+def highest(value: str) -> Measure:
+    return Measure((value,), combine="max")
+
+
+def occurs(condition: str) -> Measure:
+    """Whether some row meets `condition`."""
+    return highest(f"({condition}) IS TRUE")
 
 
 def mean(value: str) -> Measure:
@@ -74,13 +90,23 @@ def moments(value: str) -> Measure:
     return Measure((_filled(value), value, square), formula)
 
 
+def average(of: str) -> str:
+    """The mean from a `moments` column."""
+    return ratio(f"{of}.total", f"{of}.n")
+
+
 def stddev(of: str) -> str:
     """The sample standard deviation from a `moments` column; null below two values."""
     return f"sqrt({ratio(_scatter(of), f'double({of}.n) * ({of}.n - 1)')})"
 
 
+def variation(of: str) -> str:
+    """Standard deviation over mean, from a `moments` column."""
+    return ratio(stddev(of), average(of))
+
+
 def variation_exceeds(of: str, bound: float) -> str:
-    """Whether standard deviation over mean, from a `moments` column, is exactly above `bound`."""
+    """Whether the `variation` is above a positive `bound`, decided in whole numbers."""
     squared_total = f"{of}.total * {of}.total * ({of}.n - 1)"
     above = compare(f"({_scatter(of)}) * {of}.n", ">", Fraction(str(bound)) ** 2, squared_total)
     return f"({of}.total > 0 AND {above})"

@@ -1,10 +1,10 @@
-"""Conditions on the calendar that select a reporting period."""
+"""Conditions that select a reporting period or a time of day."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, time, timedelta
 
-from tillhouse.functions.predicates import Between, matching
+from tillhouse.functions.predicates import Between, any_of, literal, matching
 
 
 def as_date(day: date | str) -> date:
@@ -21,11 +21,28 @@ def days_around(middle: date | str, days: int) -> str:
     return days_from(as_date(middle) - timedelta(days), 2 * days)
 
 
+def days_before(day: date | str) -> str:
+    return f"d_date < {literal(as_date(day))}"
+
+
 def months_from(month_seq: int, months: int = 12) -> str:
     """Consecutive months by their running number, in which 1212 is January 2001."""
     return matching(d_month_seq=Between(month_seq, month_seq + months - 1))
 
 
+def calendar_months(year: int, month: int, months: int) -> str:
+    """Consecutive months by year and month of the year, running on past December."""
+    wanted = (divmod(year * 12 + month - 1 + ahead, 12) for ahead in range(months))
+    return any_of(*(matching(d_year=in_year, d_moy=index + 1) for in_year, index in wanted))
+
+
 def same_week_as(condition: str) -> str:
     """All days of the weeks in which some day meets `condition`."""
     return f"(d_week_seq IS NOT NULL AND bool_or({condition}) OVER (PARTITION BY d_week_seq))"
+
+
+def minutes_from(start: str, minutes: int) -> Between:
+    """The seconds after midnight that lie in the `minutes` minutes from a time such as '08:30'."""
+    clock = time.fromisoformat(start)
+    first = clock.hour * 3600 + clock.minute * 60 + clock.second
+    return Between(first, first + minutes * 60 - 1)

@@ -6,8 +6,8 @@ from datetime import date
 from decimal import Decimal
 from typing import Any, NamedTuple
 
-# `$` is escaped because Spark substitutes `${name}` before it parses.
-_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"$"})
+# The brace is escaped because Spark substitutes `${name}` before it parses.
+_ESCAPES = str.maketrans({character: "\\" + character for character in "\\'{"})
 
 
 class Between(NamedTuple):
@@ -46,6 +46,10 @@ def matching(**wanted: Any) -> str:
     return all_of(*(satisfies(column, value) for column, value in wanted.items()))
 
 
+def filled(*expressions: str) -> str:
+    return all_of(*(f"{expression} IS NOT NULL" for expression in expressions))
+
+
 def all_of(*conditions: str) -> str:
     return _joined(conditions, "AND") if conditions else "TRUE"
 

@@ -1,34 +1,54 @@
 """DataFrame operators that stay balanced when one key holds a large share of the rows."""
 
-from tillhouse.operators.aggregation import roll_up, subtotal, summarize
-from tillhouse.operators.broadcasting import broadcast_if_few, estimated_bytes, fits_broadcast
+from tillhouse.operators.aggregation import roll_up, subtotal, summarize, weighted
+from tillhouse.operators.broadcasting import (
+    BROADCAST_LIMIT,
+    broadcast_if_small,
+    estimated_bytes,
+    fits_broadcast,
+    measured_bytes,
+    prefilter,
+)
 from tillhouse.operators.dimensions import Dimension, Period, lookup, narrow
-from tillhouse.operators.frames import extend, literal_rows, stack, top
-from tillhouse.operators.groups import against_group_mean, with_group_totals, with_overall
-from tillhouse.operators.numbering import number_rows, number_slices, rank_rows
-from tillhouse.operators.pairing import LINE_KEY, pair_with_returns
+from tillhouse.operators.frames import extend, literal_rows, project, stack, top
+from tillhouse.operators.groups import (
+    against_group_mean,
+    in_groups_of,
+    with_group_totals,
+    with_overall,
+)
+from tillhouse.operators.numbering import number_slices, rank_rows, sorted_slices, top_ranked
+from tillhouse.operators.pairing import CHANNEL_LINE_KEY, LINE_KEY, pair_with_returns
 
 __all__ = [
+    "BROADCAST_LIMIT",
+    "CHANNEL_LINE_KEY",
     "LINE_KEY",
     "Dimension",
     "Period",
     "against_group_mean",
-    "broadcast_if_few",
+    "broadcast_if_small",
     "estimated_bytes",
     "extend",
     "fits_broadcast",
+    "in_groups_of",
     "literal_rows",
     "lookup",
+    "measured_bytes",
     "narrow",
-    "number_rows",
     "number_slices",
     "pair_with_returns",
+    "prefilter",
+    "project",
     "rank_rows",
     "roll_up",
+    "sorted_slices",
     "stack",
     "subtotal",
     "summarize",
     "top",
+    "top_ranked",
+    "weighted",
     "with_group_totals",
     "with_overall",
 ]

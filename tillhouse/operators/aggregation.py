@@ -32,7 +32,7 @@ def summarize(
     Before a dimension that is too large to broadcast, the facts are totalled per key. The join
     then shuffles subtotals rather than facts, and a hot key weighs no more than any other.
     """
-    rows, measures = _joined(facts, dimensions, [*by, *carry], weight, measures)
+    rows, measures = _joined(facts, dimensions, [*by, *carry], weighted(measures, weight))
     if where:
         rows = rows.where(where)
     return rows.groupBy(*by).agg(*_results(measures))
@@ -49,35 +49,40 @@ def roll_up(
 
     The finest level is computed first, so that groups, not facts, are copied once per level.
     """
-    rows, measures = _joined(facts, dimensions, by, weight, measures)
+    rows, measures = _joined(facts, dimensions, by, weighted(measures, weight))
     finest, measures = subtotal(rows, by, measures)
     level = F.expr("bit_count(grouping_id()) AS level")
     return finest.rollup(*by).agg(level, *_results(measures)).selectExpr("level", *by, *measures)
 
 
-def subtotal(rows: DataFrame, by: Sequence[str], measures: Measures) -> tuple[DataFrame, Measures]:
-    """Sum the measures' terms per `by`; return those rows and the measures restated over them."""
+def subtotal(
+    rows: DataFrame, by: Sequence[str], measures: Measures, **finished: Measure
+) -> tuple[DataFrame, Measures]:
+    """Combine the measures' terms per `by`; return those rows and the measures restated over them.
+
+    The `finished` measures are computed outright, such as a group's size for use as a weight.
+    """
     columns: dict[str, str] = {}
+    restated = {}
     for name, measure in measures.items():
-        for position, term in enumerate(measure.terms):
-            columns.setdefault(term, f"_{name}_{position}")
-    sums = [F.expr(f"sum({term}) AS {column}") for term, column in columns.items()]
-    restated = {
-        name: replace(measure, terms=tuple(columns[term] for term in measure.terms))
-        for name, measure in measures.items()
-    }
-    return rows.groupBy(*by).agg(*sums), restated
+        terms = (
+            columns.setdefault(f"{measure.combine}({term})", f"_{name}_{position}")
+            for position, term in enumerate(measure.terms)
+        )
+        restated[name] = replace(measure, terms=tuple(terms))
+    partials = [F.expr(f"{partial} AS {column}") for partial, column in columns.items()]
+    return rows.groupBy(*by).agg(*partials, *_results(finished)), restated
+
+
+def weighted(measures: Measures, weight: str | None) -> Measures:
+    if weight is None:
+        return measures
+    return {name: measure.weighted(weight) for name, measure in measures.items()}
 
 
 def _joined(
-    rows: DataFrame,
-    dimensions: Sequence[Dimension],
-    keep: Sequence[str],
-    weight: str | None,
-    measures: Measures,
+    rows: DataFrame, dimensions: Sequence[Dimension], keep: Sequence[str], measures: Measures
 ) -> tuple[DataFrame, Measures]:
-    if weight:
-        measures = {name: measure.weighted(weight) for name, measure in measures.items()}
     for position, dimension in enumerate(dimensions):
         later = dimensions[position + 1 :]
         # While rows hold the keys of two large dimensions, there are about as many groups as rows.

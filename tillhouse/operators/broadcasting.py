@@ -1,32 +1,53 @@
-"""The size checks behind every broadcast in this package."""
+"""The size check behind every broadcast in this package."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.storage import checkpoint
+# The session setting that bounds a broadcast, in uncompressed bytes; 0 turns broadcasts off.
+BROADCAST_LIMIT = "spark.tillhouse.broadcastBytes"
+DEFAULT_LIMIT = 64 * 1024 * 1024
 
-MAX_BROADCAST_ROWS = 1_000_000
+_ROW_BYTES_PER_FILE_BYTE = 8
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate: file sizes scaled to the columns read, and huge when unknown."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's `BROADCAST_LIMIT`.
+
+    Rows from small files pass at once. Others are measured, because Spark's estimate ignores
+    filters, and one pass over a dimension is cheap next to a shuffle of the facts.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_LIMIT)))
+    if limit <= 0:
+        return False
+    surely_small = estimated_bytes(rows) * _ROW_BYTES_PER_FILE_BYTE <= limit
+    return surely_small or measured_bytes(rows) <= limit
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Mark narrow rows for broadcast if they are few; otherwise their join shuffles.
+def prefilter(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop rows without a partner ahead of a shuffle, if the partners' keys fit a broadcast.
 
-    Spark estimates a summary to be as large as its input and would shuffle the other side of the
-    join before it learns better, so a summary of large input is computed and counted first.
+    Otherwise all rows stay, so a later join must do the matching. `partners` is read again for
+    this and should be stored data.
     """
-    if fits_broadcast(rows):
-        return F.broadcast(rows)
-    rows = checkpoint(rows)
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    keys = partners.select(*on)
+    return rows.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else rows
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate: file sizes scaled to the columns read, and huge when unknown."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """The uncompressed size of flat rows: a word per row and per column, plus the text."""
+    words = f"{8 * (1 + len(rows.columns))}L"
+    texts = (f"nvl(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string")
+    return rows.selectExpr(f"nvl(sum({' + '.join([words, *texts])}), 0)").first()[0]

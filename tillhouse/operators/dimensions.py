@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import heapq
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import Between, satisfies
+from tillhouse.functions import Between, any_of, satisfies
+from tillhouse.operators.broadcasting import fits_broadcast
+
+MAX_RANGES = 12
 
 
 @dataclass(frozen=True)
@@ -16,7 +21,7 @@ class Dimension:
     """The wanted rows and columns of a dimension, ready to be joined to facts.
 
     `rows` is unique on `key`, which is named like the fact column that refers to it. A dimension
-    that passed a size check is `small` and is broadcast. Any other is joined by a shuffle, in
+    that passed the size check is `small` and is broadcast. Any other is joined by a shuffle, in
     which adaptive execution splits the partitions of hot keys.
     """
 
@@ -25,6 +30,10 @@ class Dimension:
     small: bool
     required: bool = True
 
+    @staticmethod
+    def of(rows: DataFrame, key: str) -> Dimension:
+        return Dimension(rows, key, fits_broadcast(rows))
+
     def via(self, key: str) -> Dimension:
         """The dimension in another role, reached through the fact column `key`."""
         return replace(self, rows=self.rows.withColumnRenamed(self.key, key), key=key)
@@ -34,37 +43,64 @@ class Dimension:
         return replace(self, required=False)
 
     def refine(self, change: Callable[[DataFrame], DataFrame]) -> Dimension:
-        """Filter or annotate the rows. `change` must add no rows, so the size check still holds."""
+        """Filter or flag the rows. `change` must add no rows, so the size check still holds."""
         return replace(self, rows=change(self.rows))
 
+    def keys(self) -> Dimension:
+        """The dimension as a filter, without its attributes."""
+        return replace(self, rows=self.rows.select(self.key))
+
+    @property
+    def attributes(self) -> list[str]:
+        return [column for column in self.rows.columns if column != self.key]
+
+    @property
+    def only_filters(self) -> bool:
+        return self.required and not self.attributes
+
     def attach(self, facts: DataFrame) -> DataFrame:
-        rows = F.broadcast(self.rows) if self.small else self.rows
-        return facts.join(rows, self.key, "inner" if self.required else "left")
+        how = "inner" if self.required else "left"
+        if not self.small:
+            # Never a semi join: Catalyst would move it, and its shuffle, ahead of cheaper filters.
+            return facts.join(self.rows, self.key, how)
+        rows = F.broadcast(self.rows)
+        return facts.join(rows, self.key, "left_semi" if self.only_filters else how)
 
 
 @dataclass(frozen=True, kw_only=True)
 class Period(Dimension):
-    """Days of the calendar, along with the `span` of their keys.
+    """Days of the calendar, along with a few `ranges` that cover their keys.
 
-    The span becomes a filter on the facts, which prunes partitions, Parquet row groups and JDBC
-    reads alike. If it is `gapless` and no calendar attribute is wanted, it replaces the join.
+    The ranges become a filter on the facts, which prunes partitions, Parquet row groups and JDBC
+    reads alike. If they are `exact` and no calendar attribute is wanted, they replace the join.
     """
 
-    span: Between
-    gapless: bool
+    ranges: Sequence[Between]
+    exact: bool
 
-    @classmethod
-    def of(cls, days: DataFrame, key: str, small: bool) -> Period:
-        first, last, length = days.selectExpr(f"min({key})", f"max({key})", "count(*)").first()
-        gapless = length == 0 or length == last - first + 1
-        return cls(days, key, small, span=Between(first, last), gapless=gapless)
+    @staticmethod
+    def of(rows: DataFrame, key: str) -> Dimension:
+        if not fits_broadcast(rows):
+            return Dimension(rows, key, small=False)
+        keys = sorted(day[key] for day in rows.select(key).collect())
+        ranges = covering_ranges(keys)
+        exact = len(keys) == sum(high - low + 1 for low, high in ranges)
+        return Period(rows, key, small=True, ranges=ranges, exact=exact)
 
     def attach(self, facts: DataFrame) -> DataFrame:
         if self.required:
-            facts = facts.where(satisfies(self.key, self.span))
-            if self.gapless and self.rows.columns == [self.key]:
-                return facts
-        return super().attach(facts)
+            facts = facts.where(any_of(*(satisfies(self.key, days) for days in self.ranges)))
+        return facts if self.exact and self.only_filters else super().attach(facts)
+
+
+def covering_ranges(keys: Sequence[int], at_most: int = MAX_RANGES) -> list[Between]:
+    """Cover ascending keys with ranges that leave out the widest gaps."""
+    if not keys:
+        return []
+    gaps = [(last, following) for last, following in pairwise(keys) if following - last > 1]
+    widest = sorted(heapq.nlargest(at_most - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [keys[0], *(edge for gap in widest for edge in gap), keys[-1]]
+    return [Between(low, high) for low, high in zip(edges[::2], edges[1::2], strict=True)]
 
 
 def lookup(facts: DataFrame, *dimensions: Dimension) -> DataFrame:
@@ -76,7 +112,4 @@ def lookup(facts: DataFrame, *dimensions: Dimension) -> DataFrame:
 
 def narrow(facts: DataFrame, *dimensions: Dimension) -> DataFrame:
     """Drop facts early that a later `lookup` would drop, as far as that takes no shuffle."""
-    for dimension in dimensions:
-        if dimension.small:
-            facts = replace(dimension, rows=dimension.rows.select(dimension.key)).attach(facts)
-    return facts
+    return lookup(facts, *(dimension.keys() for dimension in dimensions if dimension.small))

@@ -10,9 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tillhouse.functions import literal
 
 
-def extend(rows: DataFrame, **columns: str) -> DataFrame:
+def project(rows: DataFrame, *kept: str, **computed: str) -> DataFrame:
+    """Select the `kept` columns, followed by named SQL expressions."""
+    return rows.selectExpr(*kept, *(f"{value} AS {name}" for name, value in computed.items()))
+
+
+def extend(rows: DataFrame, **computed: str) -> DataFrame:
     """Append columns given as SQL expressions."""
-    return rows.selectExpr("*", *(f"{value} AS {name}" for name, value in columns.items()))
+    return project(rows, "*", **computed)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

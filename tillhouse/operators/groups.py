@@ -1,4 +1,4 @@
-"""Compare rows with the totals of their group, or of a whole table."""
+"""Compare rows with their group, or with a whole table, without gathering the group in a task."""
 
 from __future__ import annotations
 
@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import compare
+from tillhouse.operators.broadcasting import fits_broadcast
 from tillhouse.operators.frames import extend
 
-SALTS = 512
+SALTS = 2048
+
+_SALT = f"pmod(xxhash64(*), {SALTS})"
 
 
 def with_group_totals(
@@ -23,7 +26,7 @@ def with_group_totals(
     The rows should be distinct, since equal rows share a part.
     """
     part = ["_group", "_salt"]
-    salted = extend(rows, _group=f"struct({', '.join(keys)})", _salt=f"pmod(hash(*), {SALTS})")
+    salted = extend(rows, _group=f"struct({', '.join(keys)})", _salt=_SALT)
     totals = (
         salted.groupBy(*part)
         .agg(*(F.expr(f"{combine}({term}) AS _{name}") for name, term in terms.items()))
@@ -51,6 +54,20 @@ def against_group_mean(
     )
 
 
+def in_groups_of(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Keep the rows that share a filled `key` with one of `members`.
+
+    The key may be hot on both sides. Beyond the size of a broadcast, membership is decided once
+    per salted part of a group, as in `with_group_totals`.
+    """
+    keys = members.select(key)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    salted = extend(rows, _salt=_SALT)
+    parts = salted.select(key, "_salt").distinct().join(keys.distinct(), key)
+    return salted.join(parts, [key, "_salt"]).drop("_salt")
+
+
 def with_overall(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Append the columns of a one-row `summary` to every row, as a scalar subquery."""
     overall = summary.selectExpr("struct(*)").scalar()

@@ -7,38 +7,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.broadcasting import broadcast_if_few
+from tillhouse.functions import literal
+from tillhouse.operators.broadcasting import broadcast_if_small
 from tillhouse.operators.frames import extend
 from tillhouse.operators.groups import with_group_totals
 from tillhouse.storage import checkpoint
 
+_HEATS = 64
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Append `position`, counting from 1 within each group, and `slice_start`.
 
-    Unlike `row_number`, this spreads a group over many tasks, each with a range of `order`.
-    The `group` columns must be filled, and `order` must tell a group's rows apart.
+def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort rows across tasks and store them with the `slice` and `serial` of `number_slices`.
+
+    `order` must tell the rows apart, so that a task that is run again numbers them the same.
     """
-    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = extend(ranged, slice="spark_partition_id()", serial="monotonically_increasing_id()")
-    return number_slices(checkpoint(sliced), group)
+    return checkpoint(sliced)
 
 
 def number_slices(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Turn numbering within slices into a `position` within the group.
+    """Turn numbering within slices into a `position` that counts from 1 within each group.
 
-    `sliced` must be stored data in which `slice` orders the runs that make up a group and `serial`
-    counts without gaps within a run. `slice_start` is the position of the run's first row.
+    Unlike `row_number`, this leaves a group spread over many tasks. `sliced` must be stored data
+    with filled `group` columns, in which `slice` orders the runs that make up a group and `serial`
+    counts without gaps within a run.
     """
     before = f"sum(size) OVER (PARTITION BY {', '.join(group)} ORDER BY slice) - size"
-    starts = (
+    shifts = (
         sliced.groupBy(*group, "slice")
         .agg(F.expr("count(*) AS size"), F.expr("min(serial) AS first_serial"))
-        .selectExpr(*group, "slice", "first_serial", f"{before} + 1 AS slice_start")
+        .selectExpr(*group, "slice", f"{before} + 1 - first_serial AS shift")
     )
-    placed = sliced.join(broadcast_if_few(starts), [*group, "slice"])
-    numbered = extend(placed, position="slice_start + serial - first_serial")
-    return numbered.drop("slice", "serial", "first_serial")
+    placed = sliced.join(broadcast_if_small(checkpoint(shifts)), [*group, "slice"])
+    return extend(placed, position="serial + shift").drop("slice", "serial", "shift")
 
 
 def rank_rows(rows: DataFrame, group: Sequence[str], value: str, row_key: str) -> DataFrame:
@@ -46,5 +48,20 @@ def rank_rows(rows: DataFrame, group: Sequence[str], value: str, row_key: str) -
 
     `row_key` tells a group's rows apart, which spreads even a large tie over many tasks.
     """
-    numbered = number_rows(rows, group, [value, row_key]).drop("slice_start")
+    numbered = number_slices(sorted_slices(rows, [*group, value, row_key]), group)
     return with_group_totals(numbered, [*group, value], "min", rank="position").drop("position")
+
+
+def top_ranked(rows: DataFrame, group: Sequence[str], order: str, limit: int) -> DataFrame:
+    """The rows that rank within `limit` in their group, with `rank`; ties all stay.
+
+    A hash splits each group into heats, and only the leaders of the heats meet in one task.
+    Spark cuts every task's rows down to the same limit before either shuffle.
+    """
+
+    def leaders(entrants: DataFrame, *keys: str) -> DataFrame:
+        rank = f"rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
+        return extend(entrants, rank=rank).where(f"rank <= {literal(limit)}")
+
+    heats = extend(rows, _heat=f"pmod(xxhash64(*), {_HEATS})")
+    return leaders(leaders(heats, *group, "_heat").drop("_heat", "rank"), *group)

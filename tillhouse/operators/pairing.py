@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.broadcasting import fits_broadcast
 
 LINE_KEY = ("item_sk", "order_number")
+CHANNEL_LINE_KEY = (*LINE_KEY, "channel")
 
 
 def pair_with_returns(

@@ -1,6 +1,16 @@
 """Where tables come from: folders, Spark's catalog, databases, or several of them at once."""
 
-from tillhouse.sources.mart import HOME, Mart
+from tillhouse.sources.mart import HOME, HOUSEHOLD, PROFILE, Mart
 from tillhouse.sources.tables import Folder, Namespace, Source, Tables, open_tables
 
-__all__ = ["HOME", "Folder", "Mart", "Namespace", "Source", "Tables", "open_tables"]
+__all__ = [
+    "HOME",
+    "HOUSEHOLD",
+    "PROFILE",
+    "Folder",
+    "Mart",
+    "Namespace",
+    "Source",
+    "Tables",
+    "open_tables",
+]

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from functools import partialmethod
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import all_of, literal, matching
-from tillhouse.operators import Dimension, Period, estimated_bytes, fits_broadcast, stack
+from tillhouse.operators import Dimension, Period, stack
 from tillhouse.sources.tables import Source, open_tables
 
-HOME = "c_current_addr_sk"
-
-# The calendar and the code lists do not grow with the facts; up to this size they are broadcast.
-MAX_CODE_LIST_BYTES = 32 * 1024 * 1024
+# A customer's current address, demographics and household.
+HOME, PROFILE, HOUSEHOLD = "c_current_addr_sk", "c_current_cdemo_sk", "c_current_hdemo_sk"
 
+_FACT_PREFIX = re.compile(r"^(ss|cs|ws|rt|sr|cr|wr|inv)_(bill_|returning_)?")
 # Columns that mean the same in all channels but are not named the same.
 _SHARED_NAMES = {
     "sold_date_sk": "date_sk",
@@ -46,54 +46,51 @@ class Mart:
 
     def sales(self, *channels: str) -> DataFrame:
         """The sales lines of the channels, with `channel`."""
-        return stack(sales_lines(self._tables.table(f"{name}_sales"), name) for name in channels)
+        return stack(neutral_facts(self._tables.table(f"{name}_sales"), name) for name in channels)
 
     def returns(self, *channels: str) -> DataFrame:
         """The returns of the channels, with `channel`."""
         if self._tables.has("channel_returns"):
-            returns = _neutral(self._tables.table("channel_returns"), "rt_")
+            returns = neutral_facts(self._tables.table("channel_returns"))
             return returns.where(matching(channel=channels))
         return stack(
-            _neutral(self._tables.table(f"{name}_returns"), f"{name[0]}r_", name)
-            for name in channels
+            neutral_facts(self._tables.table(f"{name}_returns"), name) for name in channels
         )
 
     def inventory(self) -> DataFrame:
-        return _neutral(self._tables.table("inventory"), "inv_")
+        return neutral_facts(self._tables.table("inventory"))
 
     def listed_zips(self) -> DataFrame:
         """The stored list of ZIP codes, as `zip`."""
         return self._tables.table("small_dims").selectExpr("zl_zip AS zip")
 
-    def days(self, *columns: str, where: str = "TRUE", **wanted: Any) -> Period:
-        """Days of the calendar; `where` may use window functions. Runs a small job."""
-        calendar = self._tables.table("date_dim")
-        small = estimated_bytes(calendar) <= MAX_CODE_LIST_BYTES
-        if small:
-            # In one partition, windows over weeks and the span of keys need no shuffle.
-            calendar = calendar.coalesce(1)
+    def days(self, *columns: str, where: str = "TRUE", **wanted: Any) -> Dimension:
+        """Days of the calendar; `columns` and `where` may use windows over all of its days."""
         chosen = f"{all_of(where, matching(**wanted))} AS chosen"
-        days = calendar.selectExpr("d_date_sk AS date_sk", *columns, chosen)
-        return Period.of(days.where("chosen").drop("chosen"), "date_sk", small)
+        days = self._tables.table("date_dim").selectExpr("d_date_sk AS date_sk", *columns, chosen)
+        return Period.of(days.where("chosen").drop("chosen"), "date_sk")
 
     def items(self, *columns: str, **conditions: Any) -> Dimension:
-        return self._growing("item", "i_item_sk", "item_sk", columns, conditions)
+        table = self._tables.table("item")
+        return _dimension(table, "i_item_sk", "item_sk", *columns, **conditions)
 
     def customers(self, *columns: str, **conditions: Any) -> Dimension:
         name = "customer_dim" if self._tables.has("customer_dim") else "customer"
-        return self._growing(name, "c_customer_sk", "customer_sk", columns, conditions)
+        table = self._tables.table(name)
+        return _dimension(table, "c_customer_sk", "customer_sk", *columns, **conditions)
 
     def addresses(self, *columns: str, **conditions: Any) -> Dimension:
-        return self._growing("customer_address", "ca_address_sk", "addr_sk", columns, conditions)
+        table = self._tables.table("customer_address")
+        return _dimension(table, "ca_address_sk", "addr_sk", *columns, **conditions)
 
     def homes(self, *columns: str, **conditions: Any) -> Dimension:
         """Customers' current addresses; join `customers(HOME)` first."""
-        return self.addresses(*columns, **conditions).via(HOME)
+        table = self._tables.table("customer_address")
+        return _dimension(table, "ca_address_sk", HOME, *columns, **conditions)
 
     def demographics(self, *columns: str, **conditions: Any) -> Dimension:
         table = self._tables.table("customer_demographics")
-        rows = _choose(table, "cd_demo_sk AS cdemo_sk", *columns, **conditions)
-        return Dimension(rows, "cdemo_sk", estimated_bytes(table) <= MAX_CODE_LIST_BYTES)
+        return _dimension(table, "cd_demo_sk", "cdemo_sk", *columns, **conditions)
 
     def _code_list(
         self, name: str, own_key: str, key: str, *columns: str, **conditions: Any
@@ -101,13 +98,12 @@ class Mart:
         if self._tables.has("small_dims"):
             name, own_key = "small_dims", "dim_sk"
         table = self._tables.table(name)
-        small = estimated_bytes(table) <= MAX_CODE_LIST_BYTES
         if name == "household_demographics":
             bands = self._tables.table("income_band").selectExpr(
                 "ib_income_band_sk AS hd_income_band_sk", "ib_lower_bound", "ib_upper_bound"
             )
             table = table.join(bands, "hd_income_band_sk", "left")
-        return Dimension(_choose(table, f"{own_key} AS {key}", *columns, **conditions), key, small)
+        return _dimension(table, own_key, key, *columns, **conditions)
 
     stores = partialmethod(_code_list, "store", "s_store_sk", "store_sk")
     warehouses = partialmethod(_code_list, "warehouse", "w_warehouse_sk", "warehouse_sk")
@@ -122,28 +118,24 @@ class Mart:
     promotions = partialmethod(_code_list, "promotion", "p_promo_sk", "promo_sk")
     households = partialmethod(_code_list, "household_demographics", "hd_demo_sk", "hdemo_sk")
 
-    def _growing(
-        self, name: str, own_key: str, key: str, columns: tuple[str, ...], conditions: dict
-    ) -> Dimension:
-        rows = _choose(self._tables.table(name), f"{own_key} AS {key}", *columns, **conditions)
-        return Dimension(rows, key, fits_broadcast(rows))
-
-
-def sales_lines(table: DataFrame, channel: str) -> DataFrame:
-    """A channel's sales table, or a stream of it, under the names that `Mart.sales` uses."""
-    return _neutral(table, f"{channel[0]}s_", channel)
 
+def neutral_name(column: str) -> str:
+    """The name under which `Mart` offers a stored fact column such as `ws_bill_addr_sk`."""
+    name = _FACT_PREFIX.sub("", column)
+    return _SHARED_NAMES.get(name, name)
 
-def _neutral(table: DataFrame, prefix: str, channel: str | None = None) -> DataFrame:
-    def shared_name(column: str) -> str:
-        name = column.removeprefix(prefix).removeprefix("bill_").removeprefix("returning_")
-        return _SHARED_NAMES.get(name, name)
 
-    renamed = table.toDF(*map(shared_name, table.columns))
+def neutral_facts(table: DataFrame, channel: str | None = None) -> DataFrame:
+    """A fact table, or a stream of it, under neutral names, and labelled with its `channel`."""
+    renamed = table.toDF(*map(neutral_name, table.columns))
     return renamed.selectExpr("*", f"{literal(channel)} AS channel") if channel else renamed
 
 
-def _choose(table: DataFrame, *columns: str, where: str | None = None, **wanted: Any) -> DataFrame:
+def _dimension(
+    table: DataFrame, own_key: str, key: str, *columns: str, where: str = "", **wanted: Any
+) -> Dimension:
     if wanted:
         table = table.where(matching(**wanted))
-    return (table.where(where) if where else table).selectExpr(*columns)
+    if where:
+        table = table.where(where)
+    return Dimension.of(table.selectExpr(f"{own_key} AS {key}", *columns), key)
