@@ -25,12 +25,6 @@ class Table:
         """The columns that a row must fill."""
         return frozenset(self.primary_key + self.not_null)
 
-    @property
-    def date_key(self) -> str | None:
-        """The calendar key that leads a fact table, or None for a dimension."""
-        first_key = next((name for name in self.columns if name.endswith("_sk")), "")
-        return first_key if first_key.endswith("_date_sk") and len(self.primary_key) > 1 else None
-
 
 @dataclass(frozen=True)
 class ForeignKey:

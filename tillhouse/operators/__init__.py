@@ -4,10 +4,10 @@ from tillhouse.operators.aggregation import roll_up, subtotal, summarize, weight
 from tillhouse.operators.broadcasting import (
     BROADCAST_LIMIT,
     broadcast_if_small,
-    estimated_bytes,
     fits_broadcast,
     measured_bytes,
     prefilter,
+    scanned_bytes,
 )
 from tillhouse.operators.dimensions import Dimension, Period, lookup, narrow
 from tillhouse.operators.frames import extend, literal_rows, project, stack, top
@@ -28,7 +28,6 @@ __all__ = [
     "Period",
     "against_group_mean",
     "broadcast_if_small",
-    "estimated_bytes",
     "extend",
     "fits_broadcast",
     "in_groups_of",
@@ -42,6 +41,7 @@ __all__ = [
     "project",
     "rank_rows",
     "roll_up",
+    "scanned_bytes",
     "sorted_slices",
     "stack",
     "subtotal",

@@ -46,6 +46,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The total size of the files behind rows, which Spark knows from listing them."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """The uncompressed size of flat rows: a word per row and per column, plus the text."""
     words = f"{8 * (1 + len(rows.columns))}L"

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import CHUNK_LINES, RETAIL, Schema, column_list
-from tillhouse.storage import Storage, escape_glob
+from tillhouse.model import CHUNK_LINES, RETAIL, Schema, Table, column_list
+from tillhouse.storage import Location, Storage, escape_glob, folder_path
 
 
 class Tables(Protocol):
@@ -19,7 +18,7 @@ class Tables(Protocol):
     def table(self, name: str) -> DataFrame: ...
 
 
-Source = str | os.PathLike | Tables
+Source = Location | Tables
 
 
 class Folder:
@@ -29,11 +28,11 @@ class Folder:
     A table's files are listed once, so an instance keeps showing the table as it first saw it.
     """
 
-    def __init__(self, spark: SparkSession, location: str | os.PathLike, schema: Schema = RETAIL):
+    def __init__(self, spark: SparkSession, location: Location, schema: Schema = RETAIL):
         self._spark = spark
-        self._declared = {table.name: table for table in (*schema.tables, CHUNK_LINES)}
+        self._declared = declared_tables(schema)
         self._opened: dict[str, DataFrame] = {}
-        self.location = os.fspath(location).rstrip("/")
+        self.location = folder_path(location)
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}.parquet"
@@ -65,19 +64,44 @@ class Folder:
 
 
 class Namespace:
-    """Tables registered in Spark's catalog under `schema` or `catalog.schema`."""
+    """Tables registered in Spark's catalog under `schema` or `catalog.schema`.
 
-    def __init__(self, spark: SparkSession, name: str):
+    They are shown the same whichever system holds them: with lower-case column names, without the
+    blanks that pad fixed-width text, and without columns that the schema does not declare.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, schema: Schema = RETAIL):
         self._spark = spark
+        self._declared = declared_tables(schema)
         self.name = name
 
     def has(self, name: str) -> bool:
         return self._spark.catalog.tableExists(f"{self.name}.{name}")
 
     def table(self, name: str) -> DataFrame:
-        return self._spark.table(f"{self.name}.{name}")
+        rows = self._spark.table(f"{self.name}.{name}")
+        shown = {}
+        for column in rows.schema:
+            stored_type = column.metadata.get("__CHAR_VARCHAR_TYPE_STRING", "")
+            value = f"`{column.name}`"
+            shown[column.name.lower()] = f"rtrim({value})" if stored_type[:5] == "char(" else value
+        wanted = self._declared[name].columns if name in self._declared else shown
+        return rows.selectExpr(*(f"{shown[c]} AS `{c}`" for c in wanted if c in shown))
+
+
+def declared_tables(schema: Schema) -> dict[str, Table]:
+    """The schema's tables and the landing table, by name."""
+    return {table.name: table for table in (*schema.tables, CHUNK_LINES)}
+
+
+def present_tables(tables: Tables, schema: Schema = RETAIL) -> list[str]:
+    """The names of the declared tables that a place has; it must have at least one."""
+    names = [name for name in declared_tables(schema) if tables.has(name)]
+    if not names:
+        raise LookupError("the source has none of the declared tables")
+    return names
 
 
 def open_tables(spark: SparkSession, source: Source, schema: Schema = RETAIL) -> Tables:
     """Take a path to mean the `Folder` there."""
-    return Folder(spark, source, schema) if isinstance(source, str | os.PathLike) else source
+    return Folder(spark, source, schema) if isinstance(source, Location) else source

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import os
 import re
 import tempfile
 import uuid
@@ -10,6 +12,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
+Location = str | os.PathLike
+
 
 class Storage:
     """The few file system operations that Spark's readers and writers do not offer."""
@@ -22,13 +28,19 @@ class Storage:
         file_system, located = self._locate(path)
         return file_system.exists(located)
 
+    def is_file(self, path: str) -> bool:
+        file_system, located = self._locate(path)
+        return file_system.isFile(located)
+
+    def absolute(self, path: str) -> str:
+        """The path in full, with its file system."""
+        file_system, located = self._locate(path)
+        return file_system.makeQualified(located).toString()
+
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The paths below `folder` that match `pattern`, sorted."""
-        return sorted(status.getPath().toString() for status in self._matches(folder, pattern))
-
-    def count(self, folder: str, pattern: str) -> int:
-        """How many paths below `folder` match `pattern`."""
-        return len(self._matches(folder, pattern))
+        file_system, located = self._locate(f"{escape_glob(folder)}/{pattern}")
+        return sorted(found.getPath().toString() for found in file_system.globStatus(located) or ())
 
     def rename(self, path: str, new_path: str) -> None:
         """Move a file or folder to a path that must not exist yet."""
@@ -61,16 +73,16 @@ class Storage:
         located = self._path(path)
         return located.getFileSystem(self._configuration), located
 
-    def _matches(self, folder: str, pattern: str):
-        file_system, located = self._locate(f"{escape_glob(folder)}/{pattern}")
-        return file_system.globStatus(located) or ()
-
 
 def escape_glob(path: str) -> str:
     """Make a path stand for itself inside a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def folder_path(location: Location) -> str:
+    return os.fspath(location).rstrip("/")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: `spark.checkpoint.dir`.
 
@@ -84,14 +96,15 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="tillhouse-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder_path(folder)
 
 
-def output_folder(spark: SparkSession, target: str | None, job: str) -> str:
+def output_folder(spark: SparkSession, target: Location | None, job: str) -> str:
     """`target`, or for None a new folder named after the job in the shared folder."""
     if target is None:
-        return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
-    return str(target).rstrip("/")
+        target = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+        log.info("no target given; writing to %s", target)
+    return folder_path(target)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
