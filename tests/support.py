@@ -13,12 +13,19 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from tillhouse.model import CHUNK_LINES, RETAIL, Table
 
 DATA = Path(os.environ["TEST_DATA_DIR"])
 TABLES = {table.name: table for table in (*RETAIL.tables, CHUNK_LINES)}
+# The session and tables of each scenario, by fixture name.
+SCENARIOS = {
+    "sample": ("spark", "sample_tables"),
+    "dirty-unbroadcast": ("shuffling_spark", "dirty_tables"),
+    "empty": ("spark", "empty_tables"),
+}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -29,6 +36,13 @@ _ARROW_TYPES = {
 }
 
 
+def selected(request: pytest.FixtureRequest, parameter: str) -> list:
+    """The values of a parameter among the tests that will use this instance of a fixture."""
+    calls = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    values = (call[parameter] for call in calls if call.get(request.fixturename) == request.param)
+    return list(dict.fromkeys(values))
+
+
 def reference_sql(package: str, name: str) -> str:
     return (resources.files(f"tillhouse.{package}") / "sql" / f"{name}.sql").read_text()
 
@@ -81,6 +95,35 @@ def write_tables(folder: Path, **rows: Iterable[Mapping]) -> Path:
     return folder
 
 
+def landed(files: Mapping[tuple[int, str], Sequence[str]]) -> list[dict]:
+    """Rows of the landing table for the lines of files, given by batch and path."""
+    return [
+        {"batch_id": batch, "file_path": path, "line_no": number, "line": line}
+        for (batch, path), lines in files.items()
+        for number, line in enumerate(lines, 1)
+    ]
+
+
+def line_of(table: str, **values: object) -> str:
+    """A delimited line of a table; columns that are not given are empty."""
+    assert set(values) <= set(TABLES[table].columns)
+    return "|".join(str(values.get(column, "")) for column in TABLES[table].columns)
+
+
+def sale_line(item: object, ticket: object, paid: object = "") -> str:
+    return line_of("store_sales", ss_item_sk=item, ss_ticket_number=ticket, ss_net_paid=paid)
+
+
+def read_parts(folder: Path) -> list[str]:
+    """The lines of a text file that is stored as a folder of parts."""
+    text = "".join(part.read_text() for part in sorted(folder.glob("part-*")))
+    return text.split("\n")[:-1]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _arrow_column(values: list, sql_type: str) -> pa.Array:
     if sql_type in _ARROW_TYPES:
         return pa.array(values, _ARROW_TYPES[sql_type])

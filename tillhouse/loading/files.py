@@ -126,13 +126,12 @@ def load_files(
             failed = broadcast_if_small(rejected.select(*FILE).distinct())
             rows = typed_rows(deliveries.once(lines.join(failed, FILE, "left_anti")), table, ORIGIN)
             left_out = deliveries.once(lines.join(failed, FILE, "left_semi").select(*ORIGIN))
-        load.record(FILES, _file_outcomes(load.write_rows(rows), left_out, rejected, lenient))
+        load.record(FILES, _tally_files(load.write_rows(rows), left_out, rejected, lenient))
 
 
 def file_outcomes(target: TargetTable) -> DataFrame:
     """How the latest attempt at each of a table's files ended."""
-    latest = f"row_number() OVER (PARTITION BY {', '.join(FILE)} ORDER BY load_id DESC) = 1"
-    return extend(target.records(FILES), latest=latest).where("latest").drop("latest")
+    return _latest(target.records(FILES), FILE)
 
 
 def failed_files(target: TargetTable) -> DataFrame:
@@ -141,12 +140,18 @@ def failed_files(target: TargetTable) -> DataFrame:
 
 
 def rejected_lines(target: TargetTable) -> DataFrame:
-    """The lines that the latest attempt at each file rejected, with their origin and fault."""
-    attempt = [*FILE, "load_id"]
-    return target.records(REJECTED).join(file_outcomes(target), attempt, "left_semi")
+    """The lines that any job kept out of a table, bar those of files that were mended since."""
+    retries = file_outcomes(target).selectExpr(*FILE, "load_id AS last_attempt")
+    lines = _latest(target.records(REJECTED), ORIGIN).join(retries, FILE, "left")
+    return lines.where("load_id >= coalesce(last_attempt, load_id)").drop("last_attempt")
 
 
-def _file_outcomes(
+def _latest(records: DataFrame, key: list[str]) -> DataFrame:
+    age = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY load_id DESC)"
+    return extend(records, age=age).where("age = 1").drop("age")
+
+
+def _tally_files(
     rows: DataFrame, left_out: DataFrame, rejected: DataFrame, lenient: bool
 ) -> DataFrame:
     fates = {"loaded": rows, "left out": left_out, "bad": rejected}
