@@ -134,7 +134,7 @@ def test_billions_of_rebuy_triples_are_counted_by_weight(
     assert quantities == [("I", None, None, None, 3 * copies**3, None, 5 * copies**3)]
 
 
-def test_variation_exactly_at_the_bound_is_not_volatile(spark: SparkSession, tmp_path: Path) -> None:
+def test_variation_at_the_bound_is_not_volatile(spark: SparkSession, tmp_path: Path) -> None:
     # The coefficients of variation are exactly 1, 1.5 and 2.
     counts = {1: [0, 7, 14], 2: [0, 0, 0, 0, 0, 0, 9, 9, 9], 3: [0, 0, 0, 8], 4: [0, 0], 5: [3]}
     folder = write_tables(

@@ -44,7 +44,8 @@ def stopped(when: str) -> Iterator[None]:
 def test_ingest_takes_each_line_once(spark: SparkSession, tmp_path: Path, when: str) -> None:
     source, target = tmp_path / "source", tmp_path / "target"
     # The corrupted line is made up for the test.
-    lines = landed({FILE: [sale_line(1, 1, 1), "cut|short", sale_line(1, 1, 2), sale_line(2, 1, 4)]})
+    texts = [sale_line(1, 1, 1), "cut|short", sale_line(1, 1, 2), sale_line(2, 1, 4)]
+    lines = landed({FILE: texts})
     arrive(source, "chunk_lines", lines[:2] * 2)
     assert streaming.stream_sales_chunk_ingest(spark, source, target).collect() == [(1, 3, 1, 1, 1)]
 

@@ -71,7 +71,11 @@ def test_combined_files_keep_the_order_and_can_be_read_again(
     notes = target / "batch_id=1" / "file_name=notes.dat"
     assert len(list(notes.glob("part-*"))) > 1
     assert read_parts(notes) == NOTES
-    files = {(1, "notes.dat"): NOTES, (2, "notes.dat"): ["later"], (1, "other_notes.dat"): ["other"]}
+    files = {
+        (1, "notes.dat"): NOTES,
+        (2, "notes.dat"): ["later"],
+        (1, "other_notes.dat"): ["other"],
+    }
     with open_deliveries(shuffling_spark, target) as deliveries:
         lines = deliveries.lines("TRUE").collect()
     assert_same_rows(lines, [row.values() for row in landed(files)])

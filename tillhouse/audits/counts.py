@@ -61,7 +61,7 @@ def approx_sales_key_cardinality(spark: SparkSession, source: Source) -> DataFra
         F.hll_sketch_estimate(F.hll_sketch_agg(key, _SKETCH_BITS)).alias(f"approx_{name}")
         for name, key in keys.items()
     )
-    lines = lookup(mart.sales(*CHANNELS), mart.days("d_year"))
+    lines = lookup(mart.sales(*CHANNELS), mart.calendar("d_year"))
     return lines.groupBy("channel", "d_year").agg(F.count("*").alias("line_count"), *estimates)
 
 
@@ -72,10 +72,9 @@ def count_rows(
     numbered = [(number, *values) for number, values in enumerate(frames)]
     listed = literal_rows(spark, {"number": "int", **labels}, numbered)
     # The list itself joins in so that empty tables get a row.
-    entries = [
-        project(listed, "number", is_row="FALSE"),
-        *(project(rows, number=literal(n), is_row="TRUE") for n, rows in enumerate(frames.values())),
-    ]
+    entries = [project(listed, "number", is_row="FALSE")]
+    for number, rows in enumerate(frames.values()):
+        entries.append(project(rows, number=literal(number), is_row="TRUE"))
     counts = summarize(stack(entries), by=["number"], row_count=count().where("is_row"))
     return counts.join(listed, "number").select(*labels, "row_count")
 

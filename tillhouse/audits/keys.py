@@ -10,9 +10,20 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
 from tillhouse.audits.counts import count_rows
-from tillhouse.functions import count, filled, literal, total
+from tillhouse.functions import (
+    Between,
+    all_of,
+    count,
+    filled,
+    highest,
+    literal,
+    lowest,
+    satisfies,
+    total,
+)
 from tillhouse.model import RETAIL, ForeignKey, Schema, Table
 from tillhouse.operators import literal_rows, project, stack, summarize
 from tillhouse.sources import Source, Tables, open_tables
@@ -60,8 +71,9 @@ def check_foreign_keys(
 ) -> DataFrame:
     """Per foreign key, how many rows leave it empty and how many point to no row of the parent.
 
-    The violations table has a row per unresolved value. Each table is read once for all its keys,
-    and values are counted before they are shuffled to meet the parents' keys.
+    The violations table has a row per unresolved value. Each table is read once for all its keys.
+    A value within a parent's unbroken range of keys needs no join, and the others are counted
+    before they are shuffled to meet the parents.
     """
     opened = open_tables(spark, source, schema)
     names = {table.name for table in schema.select(tables)}
@@ -99,19 +111,32 @@ def _offending_keys(rows: DataFrame, table: Table) -> DataFrame:
 def _unmatched_values(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
     """The `occurrences` of each `value`, null too, that the parent of `keys[key_no]` lacks."""
     parents = list(dict.fromkeys((key.parent_table, key.parent_column) for key in keys))
-    references = defaultdict(list)
-    for number, key in enumerate(keys):
-        parent = parents.index((key.parent_table, key.parent_column))
-        references[key.table].append(f"{number}, {parent}, `{key.column}`")
-    values = stack(
-        tables.table(name).selectExpr(
-            f"stack({len(columns)}, {', '.join(columns)}) AS (key_no, parent_no, value)"
-        )
-        for name, columns in references.items()
-    )
     known = stack(
         project(tables.table(name), parent_no=literal(number), value=f"`{column}`")
         for number, (name, column) in enumerate(parents)
     )
+    gapless = _gapless_ranges(known)
+    references = defaultdict(list)
+    for number, key in enumerate(keys):
+        parent, value = parents.index((key.parent_table, key.parent_column)), f"`{key.column}`"
+        resolves = satisfies(value, gapless[parent]) if parent in gapless else "FALSE"
+        entry = f"if({resolves}, NULL, {number}), {parent}, {value}"
+        references[key.table].append((resolves, entry))
+
+    def doubtful(name: str) -> DataFrame:
+        tests, entries = zip(*references[name], strict=True)
+        unpivoted = f"stack({len(entries)}, {', '.join(entries)}) AS (key_no, parent_no, value)"
+        return tables.table(name).where(f"{all_of(*tests)} IS NOT TRUE").selectExpr(unpivoted)
+
+    values = stack(map(doubtful, references)).where(filled("key_no"))
     used = summarize(values, by=["key_no", "parent_no", "value"], occurrences=count())
     return used.join(known, ["parent_no", "value"], "left_anti")
+
+
+def _gapless_ranges(known: DataFrame) -> dict[int, Between]:
+    """The parents whose keys are consecutive whole numbers, as surrogate keys mostly are."""
+    if not isinstance(known.schema["value"].dataType, IntegralType):
+        return {}
+    extents = {"low": lowest("value"), "high": highest("value"), "size": count()}
+    parents = summarize(known.dropna().distinct(), by=["parent_no"], **extents).collect()
+    return {no: Between(low, high) for no, low, high, size in parents if size == high - low + 1}

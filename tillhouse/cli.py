@@ -21,7 +21,7 @@ from tillhouse.sources.registry import read_sources
 # Each argument is named after the parameter that it fills; a job's own default applies without it.
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "source": {"help": "folder of tables or of delivered files"},
-    "sources": {"help": "JSON or YAML list of sources, or a folder of tables to stand in for three"},
+    "sources": {"help": "JSON or YAML list of sources, or a folder to stand in for three"},
     "target": {"help": "folder to write to"},
     "files": {"nargs": "+", "help": "SQL files"},
     "--chunks": {"type": int, "help": "number of chunk files per table (default: 4)"},
@@ -134,14 +134,16 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the reports.")
     for name, command in COMMANDS.items():
         summary = _summary(command.job)
-        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser = commands.add_parser(
+            name, help=summary, description=summary, argument_default=argparse.SUPPRESS
+        )
         for argument in command.arguments:
-            subparser.add_argument(argument, **{"default": argparse.SUPPRESS} | _ARGUMENTS[argument])
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 
 def _job_parameters(spark: SparkSession, options: dict[str, Any]) -> dict[str, Any]:
-    """Read the files that options name, and turn a list of sources or a mapping into a placement."""
+    """Read the files that options name, and turn listed sources or a mapping into a placement."""
     if "schema" in options:
         options["schema"] = _read_schema(options["schema"])
     if "parameters" in options:

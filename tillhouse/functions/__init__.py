@@ -29,6 +29,7 @@ from tillhouse.functions.measures import (
     total,
     variation,
     variation_exceeds,
+    worth,
 )
 from tillhouse.functions.periods import (
     as_date,
@@ -88,4 +89,5 @@ __all__ = [
     "total",
     "variation",
     "variation_exceeds",
+    "worth",
 ]

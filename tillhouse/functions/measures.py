@@ -51,6 +51,11 @@ def money(amount: str) -> Measure:
     return Measure((amount,), as_money)
 
 
+def worth(quantity: str, price: str) -> Measure:
+    """The money total of quantity times price, summed in whole cents to avoid wide decimals."""
+    return Measure((f"({quantity}) * bigint({price} * 100)",), lambda c: as_money(f"{c} * 0.01"))
+
+
 def count(value: str | None = None) -> Measure:
     """The number of rows, or of rows in which `value` is filled."""
     return total(_filled(value) if value else "1").or_zero()

@@ -13,7 +13,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import count, literal, matching
-from tillhouse.loading.parsing import fatal_fault, fault, faulty_lines, repaired_rows, typed_rows
+from tillhouse.loading.parsing import (
+    fatal_fault,
+    fault,
+    faulty_lines,
+    repaired_rows,
+    sound_lines,
+    typed_rows,
+)
 from tillhouse.loading.target import FILES, REJECTED, TargetTable
 from tillhouse.model import RETAIL, Schema, Table
 from tillhouse.operators import broadcast_if_small, extend, project, stack, summarize
@@ -120,7 +127,7 @@ def load_files(
     with target.loading() as load:
         rejected = load.record(REJECTED, deliveries.once(faulty_lines(lines, verdict)))
         if lenient:
-            usable = deliveries.once(lines.where(f"({verdict}) IS NULL"))
+            usable = deliveries.once(sound_lines(lines, verdict))
             rows, left_out = repaired_rows(usable, table, ORIGIN), rejected
         else:
             failed = broadcast_if_small(rejected.select(*FILE).distinct())

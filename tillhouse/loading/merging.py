@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import Measure, count, matching, money
-from tillhouse.loading.parsing import fault, faulty_lines, typed_rows
+from tillhouse.loading.parsing import fault, faulty_lines, sound_lines, typed_rows
 from tillhouse.loading.target import REJECTED, TargetTable
 from tillhouse.model import RETAIL
 from tillhouse.operators import broadcast_if_small, extend, prefilter, project, stack, summarize
@@ -85,7 +85,7 @@ def merge_new_keys(
     lines = deliveries.lines(matching(file_path=table_paths(table.name, chunks)))
     with workspace(target.spark) as staging, target.loading() as load:
         rejected = load.record(REJECTED, deliveries.once(faulty_lines(lines, fault(table))))
-        valid = staging.stage(typed_rows(lines.where(f"({fault(table)}) IS NULL"), table, ORIGIN))
+        valid = staging.stage(typed_rows(sound_lines(lines, fault(table)), table, ORIGIN))
         known = prefilter(target.rows().select(*key), valid, key).distinct()
         inserted = load.write_rows(_first_per_key(valid, key).join(known, key, "left_anti"))
         new_keys = broadcast_if_small(project(inserted, *key, is_new="TRUE"))
@@ -114,7 +114,7 @@ def _category_revenue(spark: SparkSession, tables: Tables, sales: DataFrame) ->
     mart = Mart(spark, tables)
     return summarize(
         neutral_facts(sales),
-        mart.days("d_year"),
+        mart.calendar("d_year"),
         mart.items("i_category"),
         by=["d_year", "i_category"],
         line_count=count(),

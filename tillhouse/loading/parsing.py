@@ -64,6 +64,11 @@ def faulty_lines(lines: DataFrame, verdict: str) -> DataFrame:
     return faulty.selectExpr("* EXCEPT (fault, line)", "fault.*", "line")
 
 
+def sound_lines(lines: DataFrame, verdict: str) -> DataFrame:
+    """The lines in which `verdict` finds no fault."""
+    return lines.where(f"({verdict}) IS NULL")
+
+
 def typed_rows(lines: DataFrame, table: Table, keep: Sequence[str]) -> DataFrame:
     """The `keep` columns and the table's columns, from lines that are known to be valid."""
     values = {
@@ -79,7 +84,7 @@ def repaired_rows(lines: DataFrame, table: Table, keep: Sequence[str]) -> DataFr
     Invalid and missing values become null, and surplus fields are ignored.
     """
     values = {
-        f"`{name}`": _value(_field("fields", position), sql_type)
+        f"`{name}`": _value(_field("fields", position), sql_type, checked="NOT repaired")
         for position, (name, sql_type) in enumerate(table.columns.items())
     }
     split = extend(lines, fields=_FIELDS, repaired=f"({fault(table)}) IS NOT NULL")
@@ -103,12 +108,12 @@ def _field(fields: str, position: int) -> str:
     return f"nullif(rtrim(get({fields}, {position})), '')"
 
 
-def _value(text: str, sql_type: str) -> str:
-    """The value that `text` spells, or null if it is not a valid one of the type."""
+def _value(text: str, sql_type: str, checked: str = "FALSE") -> str:
+    """The value that `text` spells, or null if it is invalid; `checked` text is taken as valid."""
     if sql_type == "string":
         return text
     whole = literal(rf"\A{_syntax(sql_type)}\z")
-    return f"if({text} RLIKE {whole}, try_cast({text} AS {sql_type}), NULL)"
+    return f"if({checked} OR {text} RLIKE {whole}, try_cast({text} AS {sql_type}), NULL)"
 
 
 def _syntax(sql_type: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions import count, highest, literal, total
 from tillhouse.operators import extend, number_slices, project, sorted_slices, summarize
 from tillhouse.sources import Source
-from tillhouse.sources.deliveries import CHUNK, chunked_table, is_chunk, open_deliveries
+from tillhouse.sources.deliveries import CHUNK, CHUNKED_TABLE, is_chunk, open_deliveries
 from tillhouse.storage import Location, output_folder
 
 
@@ -73,7 +73,7 @@ def _sorted_lines(
             "batch_id",
             "line_no",
             "line",
-            table_name=chunked_table(chunks),
+            table_name=CHUNKED_TABLE,
             chunk=CHUNK,
         )
         return sorted_slices(deliveries.once(lines), order)

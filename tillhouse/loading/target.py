@@ -82,7 +82,8 @@ class TargetTable:
         """The records of one kind from all finished loads, with their `load_id`."""
         if not self._storage.exists(self.folder(kind.name)):
             return literal_rows(self.spark, {**kind.columns, **_LOAD_ID})
-        return self._read(self.folder(kind.name), kind.columns).where(matching(load_id=self.loads()))
+        finished = matching(load_id=self.loads())
+        return self._read(self.folder(kind.name), kind.columns).where(finished)
 
     @contextmanager
     def loading(self) -> Iterator[Load]:

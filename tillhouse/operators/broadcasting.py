@@ -53,7 +53,9 @@ def scanned_bytes(rows: DataFrame) -> int:
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """The uncompressed size of flat rows: a word per row and per column, plus the text."""
+    """The uncompressed size of rows: a word per row and per column, plus their text."""
     words = f"{8 * (1 + len(rows.columns))}L"
-    texts = (f"nvl(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string")
+    texts = (
+        f"nvl(octet_length(string(`{name}`)), 0)" for name, kind in rows.dtypes if "string" in kind
+    )
     return rows.selectExpr(f"nvl(sum({' + '.join([words, *texts])}), 0)").first()[0]

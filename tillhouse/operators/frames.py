@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -22,7 +21,12 @@ def extend(rows: DataFrame, **computed: str) -> DataFrame:
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a missing column is null."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+    parts = list(frames)
+    if len(parts) < 2:
+        return parts[0]
+    # Each union analyzes all that it unites, so halves keep the work from growing quadratically.
+    middle = len(parts) // 2
+    return stack(parts[:middle]).unionByName(stack(parts[middle:]), allowMissingColumns=True)
 
 
 def top(rows: DataFrame, limit: int, *order: Column | str) -> DataFrame:

@@ -48,5 +48,5 @@ def pair_with_returns(
 
 
 def _count_copies(rows: DataFrame, key: Sequence[str], rest: Sequence[str], name: str) -> DataFrame:
-    values = (F.expr(f"any_value({column}) AS {column}") for column in rest)
+    values = (F.expr(f"max({column}) AS {column}") for column in rest)
     return rows.groupBy(*key).agg(F.expr(f"count(*) AS {name}"), *values)

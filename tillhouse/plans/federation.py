@@ -28,7 +28,9 @@ DEFAULT_SCHEMA = "public"
 _REGISTERED = {"source_name": "string", "table_name": "string"}
 
 
-def register_sources(spark: SparkSession, sources: Sources, *, schema: Schema = RETAIL) -> DataFrame:
+def register_sources(
+    spark: SparkSession, sources: Sources, *, schema: Schema = RETAIL
+) -> DataFrame:
     """Register every source's tables, and count the rows and columns read through each new name."""
     tables = _registered_tables(spark, sources, schema)
     described = {(*names, len(rows.columns)): rows for names, rows in tables.items()}

@@ -40,11 +40,12 @@ class Placement:
         seed: int | str = 0,
         schema: Schema = RETAIL,
     ):
-        self._spark, self._seed, self._schema = spark, seed, schema
-        self._mapping = mapping if isinstance(mapping, Mapping) else read_configuration(mapping, dict)
+        if isinstance(mapping, Location):
+            mapping = read_configuration(mapping, dict)
+        self._spark, self._mapping, self._seed, self._schema = spark, mapping, seed, schema
         self._sources = {
             place: Namespace(spark, name, schema)
-            for place, name in sorted(_namespaces(spark, self._mapping).items())
+            for place, name in sorted(_namespaces(spark, mapping).items())
         }
         self._random = random.Random(str(seed))
         self.bindings: list[Binding] = []

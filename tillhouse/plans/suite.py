@@ -49,12 +49,10 @@ def run_report_suite(
     `source` is one place with tables or a `Placement` over several. `parameters` replaces defaults
     per report, as in `{"q03": {"month": 11}}`. Returns the outcomes that `deliver` describes.
     """
-    settings = {
-        code: values
-        for name, values in (parameters or {}).items()
-        for code in report_codes([name])
-    }
-    chosen = {code: partial(REPORTS[code], **settings.get(code, {})) for code in report_codes(reports)}
+    chosen: dict[str, Report] = {code: REPORTS[code] for code in report_codes(reports)}
+    for name, values in (parameters or {}).items():
+        for code in chosen.keys() & report_codes([name]):
+            chosen[code] = partial(chosen[code], **values)
     folder = output_folder(spark, target, "reports")
     return deliver(spark, open_tables(spark, source, schema), chosen, folder, workers)
 
@@ -65,12 +63,7 @@ def report_codes(wanted: Iterable[str] | None = None) -> list[str]:
         return list(REPORTS)
     codes = []
     for name in map(str, wanted):
-        short = name.lower().removeprefix("q").lstrip("0")
-        matches = [
-            code
-            for code, report in REPORTS.items()
-            if name == report.__name__ or short in (code.lstrip("q0"), code.lstrip("q0").rstrip("ab"))
-        ]
+        matches = [code for code in REPORTS if _is_called(code, name)]
         if not matches:
             raise LookupError(f"there is no report {name!r}")
         codes += matches
@@ -107,6 +100,12 @@ def deliver(
     return literal_rows(spark, _OUTCOME_COLUMNS, concurrently(spark, run, reports, workers))
 
 
+def _is_called(code: str, name: str) -> bool:
+    number = code.lstrip("q0")
+    by_number = name.lower().lstrip("q0") in (number, number.rstrip("ab"))
+    return by_number or name == REPORTS[code].__name__
+
+
 def _since(started: float) -> float:
     return round(time.monotonic() - started, 3)
 

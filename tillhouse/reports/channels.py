@@ -18,6 +18,7 @@ from tillhouse.functions import (
     as_money,
     compare,
     count,
+    filled,
     literal,
     matching,
     money,
@@ -27,6 +28,7 @@ from tillhouse.functions import (
     rounded_ratio,
     same_week_as,
     total,
+    worth,
 )
 from tillhouse.model import CATALOG, CHANNELS, STORE, WEB
 from tillhouse.operators import (
@@ -45,13 +47,12 @@ from tillhouse.sources.mart import neutral_name
 from tillhouse.storage import checkpoint
 
 _BRAND_IDS = ("i_brand_id", "i_class_id", "i_category_id")
-_LIST_VALUE = "quantity * list_price"
 
 
 def channel_category_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Lines and revenue per channel, year and category."""
     mart = Mart(spark, source)
-    lines = stack(lookup(mart.sales(channel), mart.days("d_year")) for channel in CHANNELS)
+    lines = stack(lookup(mart.sales(channel), mart.calendar("d_year")) for channel in CHANNELS)
     return summarize(
         lines,
         mart.items("i_category"),
@@ -271,9 +272,9 @@ def _cross_channel_brands(
     """
     spans = {"base": matching(d_year=Between(*years)), **periods}
     flags = (f"{condition} AS in_{span}" for span, condition in spans.items())
-    measures = {"base_values": count(_LIST_VALUE).where("in_base")}
+    measures = {"base_values": count().where(all_of("in_base", filled("quantity", "list_price")))}
     for span in spans:
-        measures[f"{span}_sales"] = money(_LIST_VALUE).where(f"in_{span}")
+        measures[f"{span}_sales"] = worth("quantity", "list_price").where(f"in_{span}")
         measures[f"{span}_lines"] = count().where(f"in_{span}")
     brands = checkpoint(
         summarize(

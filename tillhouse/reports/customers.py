@@ -20,6 +20,7 @@ from tillhouse.functions import (
     matching,
     money,
     total,
+    worth,
 )
 from tillhouse.model import CATALOG, STORE, WEB
 from tillhouse.operators import (
@@ -207,7 +208,7 @@ def _favorite_purchases(
             _best_customers(mart, years, share),
             mart.items(),
             by=["channel", "customer_sk", "item_sk"],
-            sales=total("quantity * list_price"),
+            sales=worth("quantity", "list_price"),
         )
     )
     # Counting lines per item and day is the costly step; only the purchased items need it.
@@ -222,9 +223,9 @@ def _favorite_purchases(
 
 
 def _best_customers(mart: Mart, years: Between, share: float) -> Dimension:
-    spend = total("quantity * sales_price")
+    spend = worth("quantity", "sales_price")
     spending = summarize(
-        lookup(mart.sales(STORE), mart.days("TRUE AS in_years", d_year=years).optional()),
+        lookup(mart.sales(STORE), mart.calendar("TRUE AS in_years", d_year=years).optional()),
         by=["customer_sk"],
         lifetime=spend,
         recent=spend.where("in_years"),

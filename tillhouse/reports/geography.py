@@ -8,7 +8,6 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import (
-    all_of,
     any_of,
     count,
     grew_faster,

@@ -6,12 +6,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions import money, months_from, quotient_key, ratio, total
+from tillhouse.functions import (
+    count,
+    literal,
+    lowest,
+    money,
+    months_from,
+    quotient_key,
+    ratio,
+    total,
+    worth,
+)
 from tillhouse.model import STORE, WEB
-from tillhouse.operators import extend, project, roll_up, top_ranked
+from tillhouse.operators import (
+    Dimension,
+    extend,
+    in_groups_of,
+    lookup,
+    project,
+    roll_up,
+    stack,
+    summarize,
+    top_ranked,
+)
 from tillhouse.sources import Mart, Source
+from tillhouse.storage import checkpoint
 
 _CLASSES = ("i_category", "i_class")
+_PRODUCT = (*_CLASSES, "i_brand", "i_product_name")
+_MONTH = ("d_year", "d_qoy", "d_moy")
 
 
 def gross_margin_hierarchy(
@@ -70,21 +93,49 @@ def state_profit_hierarchy(
 def top_sales_per_category(
     spark: SparkSession, source: Source, *, month_seq: int = 1212, ranks: int = 100
 ) -> DataFrame:
-    """Each category's highest store sales totals, at any depth of product, time and store."""
+    """Each category's highest store sales totals, at any depth of product, time and store.
+
+    Totals by month and store are nearly as many as the lines. So products are totalled first, and
+    only those that could still reach their category's list are broken down further.
+    """
     mart = Mart(spark, source)
-    product, month = (*_CLASSES, "i_brand", "i_product_name"), ("d_year", "d_qoy", "d_moy")
-    levels = roll_up(
+    lines = lookup(
         mart.sales(STORE),
-        mart.days(*month, where=months_from(month_seq)),
+        mart.days(*_MONTH, where=months_from(month_seq)),
         mart.stores("s_store_id"),
-        mart.items(*product),
-        by=[*product, *month, "s_store_id"],
-        sales=money("sales_price * quantity").or_zero(),
     )
-    best = top_ranked(levels, ["i_category"], "sales DESC", ranks)
+    items, detail = mart.items(*_PRODUCT), (*_MONTH, "s_store_id")
+    sales = worth("quantity", "sales_price").or_zero()
+    ceiling = sales.where("(quantity > 0) = (sales_price > 0)")
+    coarse = checkpoint(roll_up(lines, items, by=_PRODUCT, sales=sales, ceiling=ceiling))
+    leaders = checkpoint(top_ranked(coarse, ["i_category"], "sales DESC", ranks))
+    contenders = _contenders(items.rows, coarse, leaders, ranks)
+    fine = roll_up(lines, contenders, by=[*_PRODUCT, *detail], sales=sales)
+    candidates = stack(
+        [
+            fine.where(f"level < {len(detail)}"),
+            project(leaders, *_PRODUCT, "sales", level=f"level + {len(detail)}"),
+        ]
+    )
+    best = top_ranked(candidates, ["i_category"], "sales DESC", ranks)
     return best.withColumnRenamed("rank", "sales_rank")
 
 
+def _contenders(items: DataFrame, coarse: DataFrame, leaders: DataFrame, ranks: int) -> Dimension:
+    """The items of the products that may have a part as high as the last of a full list.
+
+    No part of a product's sales exceeds its `ceiling`, the total of its positive lines.
+    """
+    lists = summarize(leaders, by=["i_category"], places=count(), last=lowest("sales"))
+    category, product = "struct(i_category)", f"struct({', '.join(_PRODUCT)})"
+    products = project(coarse.where("level = 0"), "ceiling", category=category, product=product)
+    in_reach = products.join(project(lists, "places", "last", category=category), "category").where(
+        f"places < {literal(ranks)} OR ceiling >= last"
+    )
+    chosen = in_groups_of(extend(items, product=product), checkpoint(in_reach), "product")
+    return Dimension.of(checkpoint(chosen.drop("product")), "item_sk")
+
+
 def _rank_within(parent: str, order: str) -> str:
     """Rank the rows of a two-level rollup among their siblings, a short list of codes."""
     return f"rank() OVER (PARTITION BY level, if(level = 0, {parent}, NULL) ORDER BY {order})"

@@ -223,8 +223,8 @@ def _returned_after_status_change(mart: Mart, items: Dimension, years: Sequence[
         mart.customers(HOME, PROFILE, HOUSEHOLD, first_sale, first_shipment),
         mart.demographics("cd_marital_status AS status_now").via(PROFILE),
         mart.households().via(HOUSEHOLD),
-        mart.days("d_year AS first_sale_year").via(first_sale),
-        mart.days("d_year AS first_shipment_year").via(first_shipment),
+        mart.calendar("d_year AS first_sale_year").via(first_sale),
+        mart.calendar("d_year AS first_shipment_year").via(first_shipment),
         mart.addresses(*(f"ca_{part} AS b_{part}" for part in _ADDRESS)),
         mart.homes(*(f"ca_{part} AS c_{part}" for part in _ADDRESS)),
     )

@@ -22,6 +22,7 @@ from tillhouse.functions import (
     ratio,
     same_week_as,
     total,
+    worth,
 )
 from tillhouse.model import CATALOG, CHANNELS, STORE, WEB
 from tillhouse.operators import (
@@ -206,7 +207,7 @@ def days_to_return(
     store = ["s_store_name", "s_company_id", *(f"s_{part}" for part in _STREET_ADDRESS)]
     returns = lookup(mart.returns(STORE), mart.days(d_year=year, d_moy=month))
     pairs = pair_with_returns(
-        lookup(mart.sales(STORE), mart.days()),
+        lookup(mart.sales(STORE), mart.calendar()),
         extend(returns, returned_date_sk="date_sk"),
         on=[*LINE_KEY, "customer_sk"],
         sold=["store_sk", "date_sk"],
@@ -290,7 +291,7 @@ def net_sales_after_reason(
         sold=["customer_sk", "quantity", "sales_price"],
         returned=["return_quantity"],
     )
-    kept = money("(bigint(quantity) - coalesce(return_quantity, 0)) * sales_price")
+    kept = worth("bigint(quantity) - coalesce(return_quantity, 0)", "sales_price")
     customers = summarize(pairs, by=["customer_sk"], weight="pairs", net_sales=kept)
     least = top(customers, limit, "net_sales", "customer_sk")
     return least.withColumnRenamed("customer_sk", "ss_customer_sk")

@@ -20,9 +20,10 @@ from tillhouse.functions import (
     occurs,
     ratio,
     total,
+    worth,
 )
 from tillhouse.model import CATALOG, WEB
-from tillhouse.operators import Dimension, extend, lookup, prefilter, project, stack, summarize
+from tillhouse.operators import Dimension, extend, lookup, prefilter, stack, summarize
 from tillhouse.sources import Mart, Source
 from tillhouse.storage import checkpoint
 
@@ -112,8 +113,8 @@ def warehouse_month_pivot(
         mart.ship_modes(sm_carrier=carriers),
         mart.days("d_moy", d_year=year),
         by=["warehouse_sk", "d_moy"],
-        sales=total("gross * quantity"),
-        net=total("net * quantity"),
+        sales=worth("quantity", "gross"),
+        net=worth("quantity", "net"),
     )
     sales, net = (
         {

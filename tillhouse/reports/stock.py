@@ -165,7 +165,7 @@ def short_stock_orders(
         mart.households(hd_buy_potential=buy_potential),
         mart.demographics(cd_marital_status=marital_status),
         mart.days("d_week_seq", "d_date AS sold_on", d_year=year),
-        mart.days("d_date AS shipped_on").via("ship_date_sk"),
+        mart.calendar("d_date AS shipped_on").via("ship_date_sk"),
         mart.promotions("TRUE AS promoted").optional(),
     )
     item_week = ["item_sk", "d_week_seq"]

@@ -21,8 +21,12 @@ from tillhouse.storage import Storage, Workspace, escape_glob, workspace
 FILE = ["batch_id", "file_path"]
 ORIGIN = [*FILE, "line_no"]
 
-# The chunk number in a `file_path`; null for a combined file.
-CHUNK = "int(nullif(regexp_extract(file_path, '^chunk_([0-9]{1,9})/'), ''))"
+# The chunk number in a `file_path`, null for a combined file, and the table of a chunk.
+CHUNK = (
+    "CASE WHEN contains(file_path, '/') "
+    "THEN try_cast(replace(substring_index(file_path, '/', 1), 'chunk_') AS INT) END"
+)
+CHUNKED_TABLE = "regexp_extract(file_path, '/(.+)_[0-9]+_[0-9]+[.]dat$')"
 
 _DEFAULT_BATCH = 1
 _DELIVERED_FILES = "{,batch_id=*/}{,chunk_*/}*.dat{,.gz,.bz2}"
@@ -44,14 +48,10 @@ def table_paths(table: str, chunks: int | None) -> list[str]:
     return [chunk_path(table, chunk, chunks) for chunk in range(1, chunks + 1)]
 
 
-def chunked_table(chunks: int) -> str:
-    """The table of which `file_path` is one of `chunks` chunks; empty for any other path."""
-    pattern = rf"\Achunk_([1-9][0-9]*)/([a-z_]+)_\1_{chunks}\.dat\z"
-    return f"regexp_extract(file_path, {literal(pattern)}, 2)"
-
-
 def is_chunk(chunks: int) -> str:
-    return all_of(f"{chunked_table(chunks)} <> ''", f"{CHUNK} <= {literal(chunks)}")
+    """Whether `file_path` names one of the `chunks` chunks of any table."""
+    pattern = rf"\Achunk_([1-9][0-9]*)/[a-z_]+_\1_{chunks}\.dat\z"
+    return all_of(f"file_path RLIKE {literal(pattern)}", f"{CHUNK} <= {literal(chunks)}")
 
 
 class Deliveries(Protocol):
@@ -59,7 +59,7 @@ class Deliveries(Protocol):
         """The `batch_id` of each delivery."""
 
     def lines(self, paths: str, skip: DataFrame | None = None) -> DataFrame:
-        """`ORIGIN` and `line` for the files that meet the condition `paths`, bar those in `skip`."""
+        """`ORIGIN` and `line` of the files that meet the condition `paths`, except `skip`."""
 
     def once(self, lines: DataFrame) -> DataFrame:
         """Drop repeats of a line. This may shuffle, so filter and narrow the lines first."""

@@ -65,11 +65,16 @@ class Mart:
         return self._tables.table("small_dims").selectExpr("zl_zip AS zip")
 
     def days(self, *columns: str, where: str = "TRUE", **wanted: Any) -> Dimension:
-        """Days of the calendar; `columns` and `where` may use windows over all of its days."""
+        """A period of the calendar; `columns` and `where` may use windows over all of its days."""
         chosen = f"{all_of(where, matching(**wanted))} AS chosen"
         days = self._tables.table("date_dim").selectExpr("d_date_sk AS date_sk", *columns, chosen)
         return Period.of(days.where("chosen").drop("chosen"), "date_sk")
 
+    def calendar(self, *columns: str, **conditions: Any) -> Dimension:
+        """Days as a plain dimension, for lookups that leave no range of facts to skip."""
+        table = self._tables.table("date_dim")
+        return _dimension(table, "d_date_sk", "date_sk", *columns, **conditions)
+
     def items(self, *columns: str, **conditions: Any) -> Dimension:
         table = self._tables.table("item")
         return _dimension(table, "i_item_sk", "item_sk", *columns, **conditions)

@@ -72,7 +72,7 @@ def stand_in_sources(
 def register(spark: SparkSession, source: SourceConfig, schema: Schema = RETAIL) -> Namespace:
     """Create the source's namespace and its external tables where they are absent.
 
-    No data is copied or removed. An external table whose folder has moved is pointed to the new one.
+    No data is copied or removed. A table whose folder has moved is pointed to the new one.
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {source.name}")
     registered = {

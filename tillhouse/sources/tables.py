@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.model import CHUNK_LINES, RETAIL, Schema, Table, column_list
 from tillhouse.storage import Location, Storage, escape_glob, folder_path
@@ -80,13 +81,16 @@ class Namespace:
 
     def table(self, name: str) -> DataFrame:
         rows = self._spark.table(f"{self.name}.{name}")
-        shown = {}
-        for column in rows.schema:
-            stored_type = column.metadata.get("__CHAR_VARCHAR_TYPE_STRING", "")
-            value = f"`{column.name}`"
-            shown[column.name.lower()] = f"rtrim({value})" if stored_type[:5] == "char(" else value
-        wanted = self._declared[name].columns if name in self._declared else shown
-        return rows.selectExpr(*(f"{shown[c]} AS `{c}`" for c in wanted if c in shown))
+        padded = {
+            column.name: F.rtrim(column.name)
+            for column in rows.schema
+            if column.metadata.get("__CHAR_VARCHAR_TYPE_STRING", "").startswith("char(")
+        }
+        shown = [column.lower() for column in rows.columns]
+        if name in self._declared:
+            shown = [column for column in self._declared[name].columns if column in shown]
+        trimmed = rows.withColumns(padded) if padded else rows
+        return trimmed if shown == rows.columns else trimmed.select(*shown).toDF(*shown)
 
 
 def declared_tables(schema: Schema) -> dict[str, Table]:

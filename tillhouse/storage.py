@@ -115,7 +115,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def written(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read from there."""
-    rows.write.parquet(path)
+    # Amounts vary too much to repay a dictionary, and building one doubles the time to write.
+    amounts = (name for name, kind in rows.dtypes if kind.startswith("decimal"))
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name in amounts}
+    rows.write.options(**plain).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 

@@ -12,7 +12,7 @@ from tillhouse.operators import stack, summarize
 from tillhouse.sources import Folder, Mart
 from tillhouse.sources.mart import neutral_facts
 from tillhouse.storage import Location, output_folder
-from tillhouse.streaming.exactly_once import FILES_PER_BATCH, start_loading, unseen
+from tillhouse.streaming.exactly_once import FILES_PER_BATCH, nearby, start_loading, unseen
 
 COUNTED_SALES = Table(
     "counted_sales",
@@ -78,8 +78,9 @@ def start_daily_totals(
 
     def load(batch: DataFrame) -> None:
         with counted.loading() as pending:
-            new = unseen(batch, counted.rows(), COUNTED_SALES.primary_key, rising="order_number")
-            days = Mart(spark, source).days("d_date").optional()
+            seen = nearby(counted.rows(), batch, rising="order_number")
+            new = unseen(batch, seen, list(COUNTED_SALES.primary_key))
+            days = Mart(spark, source).calendar("d_date").optional()
             added = summarize(pending.write_rows(new), days, by=_DAY, **_MEASURES)
             both = stack([current_daily_totals(spark, target), added])
             totals = summarize(both, by=_DAY, **{name: total(name) for name in _MEASURES})

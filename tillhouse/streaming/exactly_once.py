@@ -7,7 +7,7 @@ load of it. A batch that is replayed after a stop finds its rows there and adds
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -35,12 +35,17 @@ def start_loading(
     )
 
 
-def unseen(batch: DataFrame, seen: DataFrame, key: Sequence[str], rising: str) -> DataFrame:
-    """One row for each `key` of the batch that `seen` lacks; rows with equal keys are copies.
+def nearby(seen: DataFrame, batch: DataFrame, rising: str) -> DataFrame:
+    """The seen rows within the batch's range of a key column that mostly rises over time.
 
-    `rising` is a key column that mostly grows over time. Only the batch's range of it is read from
-    `seen`, which skips most of the earlier files.
+    No other row can recur in the batch, and the range lets the scan skip most earlier files.
     """
+    if seen.isEmpty():
+        return seen
     span = Between(*batch.selectExpr(f"min({rising})", f"max({rising})").first())
-    nearby = seen.where(satisfies(rising, span)).select(*key)
-    return batch.dropDuplicates(list(key)).join(nearby, list(key), "left_anti")
+    return seen.where(satisfies(rising, span))
+
+
+def unseen(rows: DataFrame, seen: DataFrame, key: list[str]) -> DataFrame:
+    """One row for each `key` that `seen` lacks; rows with equal keys are copies."""
+    return rows.dropDuplicates(key).join(seen.select(*key), key, "left_anti")

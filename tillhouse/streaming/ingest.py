@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions import count, matching, money
-from tillhouse.loading.parsing import fault, faulty_lines, typed_rows
+from tillhouse.loading.parsing import fault, faulty_lines, sound_lines, typed_rows
 from tillhouse.loading.target import REJECTED, TargetTable
 from tillhouse.model import CHUNK_LINES, RETAIL
 from tillhouse.operators import stack, summarize
 from tillhouse.sources import Folder
 from tillhouse.sources.deliveries import CHUNK, FILE, ORIGIN, table_paths
 from tillhouse.storage import Location, output_folder
-from tillhouse.streaming.exactly_once import FILES_PER_BATCH, start_loading, unseen
+from tillhouse.streaming.exactly_once import FILES_PER_BATCH, nearby, start_loading, unseen
 
 
 def stream_sales_chunk_ingest(
@@ -55,9 +55,10 @@ def start_chunk_ingest(
 
     def load(batch: DataFrame) -> None:
         with target.loading() as pending:
-            lines = unseen(batch, _handled_lines(target), ORIGIN, rising="batch_id")
-            pending.record(REJECTED, faulty_lines(lines, fault(table)))
-            pending.write_rows(typed_rows(lines.where(f"({fault(table)}) IS NULL"), table, ORIGIN))
+            seen = nearby(_handled_lines(target), batch, rising="batch_id")
+            pending.record(REJECTED, unseen(faulty_lines(batch, fault(table)), seen, ORIGIN))
+            valid = unseen(sound_lines(batch, fault(table)), seen, ORIGIN)
+            pending.write_rows(typed_rows(valid, table, ORIGIN))
 
     landed = Folder(spark, source).stream(CHUNK_LINES.name, files_per_batch)
     wanted = landed.where(matching(file_path=table_paths(table.name, chunks)))
