@@ -53,6 +53,29 @@ def test_facts_are_totalled_before_a_shuffled_join(shuffling_spark: SparkSession
     assert "HashAggregate(keys=[k#" in plan.partition("SortMergeJoin")[2]
 
 
+def test_a_hot_key_is_split_where_facts_meet_two_large_dimensions(spark: SparkSession) -> None:
+    session = spark.newSession()
+    for setting, value in {
+        op.BROADCAST_LIMIT: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "24",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }.items():
+        session.conf.set(setting, value)
+    rows = op.project(
+        session.range(90_000, numPartitions=8),
+        a="if(id % 3 = 0, 0, id)",
+        b="id",
+        v="double(xxhash64(id))",
+    )
+    dimensions = (op.Dimension.of(session.range(90_000).toDF(key), key) for key in "ab")
+    summary = op.summarize(rows, *dimensions, size=count(), v=total("v"))
+    assert summary.collect()[0].size == 90_000
+    assert "skew=true" in physical_plan(summary)
+
+
 def test_roll_up_tells_null_keys_from_subtotals(any_spark: SparkSession) -> None:
     optional = colors(any_spark).optional()
     levels = op.roll_up(facts(any_spark), optional, by=["color", "k"], size=count())

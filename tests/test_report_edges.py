@@ -16,7 +16,17 @@ from tests.support import (
     reference_sql,
     write_tables,
 )
-from tillhouse.reports import REPORTS, assortment, brands, outlets, rebuys, returns, shipping, stock
+from tillhouse.reports import (
+    REPORTS,
+    assortment,
+    brands,
+    hierarchies,
+    outlets,
+    rebuys,
+    returns,
+    shipping,
+    stock,
+)
 
 
 def day(key: int, **columns: object) -> dict:
@@ -154,6 +164,27 @@ def test_variation_at_the_bound_is_not_volatile(spark: SparkSession, tmp_path: P
     assert_same_rows(volatile.collect(), [(2, False), (3, True)])
 
 
+def test_a_strong_month_ranks_even_if_its_product_nets_nothing(
+    spark: SparkSession, tmp_path: Path
+) -> None:
+    quantities = {1: [30, 30], 2: [20, 20], 3: [500, -500]}
+    folder = write_tables(
+        tmp_path,
+        date_dim=[day(month, month_seq=1211 + month, moy=month, qoy=month) for month in (1, 2)],
+        item=[prefixed("i", item_sk=n, category="Toys", product_name=f"P{n}") for n in quantities],
+        small_dims=[{"dim_sk": 1}],
+        store_sales=[
+            prefixed("ss", sold_date_sk=month, item_sk=item, store_sk=1, sales_price=1, quantity=n)
+            for item, months in quantities.items()
+            for month, n in enumerate(months, 1)
+        ],
+    )
+    best = hierarchies.top_sales_per_category(spark, folder, ranks=2)
+    sql = reference_sql("reports", "top_sales_per_category").replace("<= 100", "<= 2")
+    assert_matches_sql(best, sql, folder)
+    assert {row.sales for row in best.where("i_category = 'Toys'").collect()} == {500}
+
+
 @pytest.mark.parametrize(
     ("report", "parameters", "changes"),
     [

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests.support import assert_matches_sql, reference_sql
 from tillhouse import plans
-from tillhouse.plans.scripts import statements
+from tillhouse.plans.scripts import in_spark_dialect, statements
 from tillhouse.plans.suite import report_codes
 from tillhouse.reports import REPORTS
 
@@ -53,6 +53,33 @@ def test_scripts_are_cut_only_at_real_semicolons() -> None:
     assert statements(script) == ["SELECT ';', \"a;b\" /* ; */ FROM t", "SELECT 'it''s'"]
 
 
+def test_intervals_and_sources_are_respelled_outside_quotes() -> None:
+    statement = """SELECT d +  14 days AS "31-60 days", 'a.public.t' FROM a.public.t, ba.public.t"""
+    assert in_spark_dialect(statement, {("a", "public"): "a"}) == (
+        """SELECT d + INTERVAL '14' DAY AS "31-60 days", 'a.public.t' FROM a.t, ba.public.t"""
+    )
+
+
+def test_sql_files_may_name_their_sources(
+    spark: SparkSession, sample_tables: Path, tmp_path: Path
+) -> None:
+    (tmp_path / "fortnight.sql").write_text(
+        "SELECT count(*) FROM postgres2.public.date_dim"
+        " WHERE date_dim.d_date BETWEEN '1999-2-01' AND (CAST('1999-2-01' AS DATE) + 13 days)"
+    )
+    placement = plans.federate(spark, sample_tables)
+    outcome = plans.run_sql_files(spark, placement, [tmp_path / "fortnight.sql"]).first()
+    assert spark.read.parquet(outcome.location).collect() == [(14,)]
+
+
+def test_repeated_column_names_are_told_apart(
+    spark: SparkSession, tiny_tables: Path, tmp_path: Path
+) -> None:
+    (tmp_path / "twice.sql").write_text("SELECT i_item_sk AS a, i_item_id AS A, 1 AS b FROM item")
+    outcome = plans.run_sql_files(spark, tiny_tables, [tmp_path / "twice.sql"]).first()
+    assert spark.read.parquet(outcome.location).columns == ["a_1", "A_2", "b"]
+
+
 def test_sql_files_run_over_a_placement(
     spark: SparkSession, sample_tables: Path, tmp_path: Path
 ) -> None:

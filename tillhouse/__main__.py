@@ -1,4 +1,4 @@
-"""Entry point of `python -m tillhouse` and of `spark-submit`."""
+"""Entry point of `python -m tillhouse`."""
 
 import sys
 

@@ -41,6 +41,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--parameters": {"help": "JSON or YAML file with parameters per report"},
     "--mapping": {"help": "JSON or YAML file of catalogs and schemas to spread the tables over"},
     "--seed": {"type": int, "help": "seed of the placement (default: 0)"},
+    "--every": {"help": "keep running and look for new files this often, such as '1 minute'"},
     "--workers": {"type": int, "help": "queries to run side by side"},
 }
 _TABLES = ("--tables", "--schema")
@@ -105,8 +106,10 @@ COMMANDS = {
         ("source", "target", "files", *_PLACEMENT),
         fails_if="status = 'failed'",
     ),
-    "ingest": Command(streaming.stream_sales_chunk_ingest, ("source", "target", "--chunks")),
-    "daily-totals": Command(streaming.stream_daily_channel_sales, ("source", "target")),
+    "ingest": Command(
+        streaming.stream_sales_chunk_ingest, ("source", "target", "--chunks", "--every")
+    ),
+    "daily-totals": Command(streaming.stream_daily_channel_sales, ("source", "target", "--every")),
 }
 
 

@@ -13,7 +13,7 @@ from tillhouse.model import RETAIL, Schema, Table
 from tillhouse.operators import literal_rows, project, stack, summarize
 from tillhouse.session import concurrently
 from tillhouse.sources import Source, open_tables
-from tillhouse.sources.databases import read_options, write_table
+from tillhouse.sources.databases import read_options, read_table, write_table
 from tillhouse.sources.deliveries import chunk_path
 from tillhouse.sources.registry import SourceConfig
 from tillhouse.sources.tables import declared_tables
@@ -87,7 +87,7 @@ def export_to_database(
         row_count = rows.count()
         write_table(rows, database.location, name, database.options, replace)
         options = read_options(spark, database.location, name, declared.get(name), database.options)
-        verify_row_count(spark.read.format("jdbc").options(**options).load(), row_count)
+        verify_row_count(read_table(spark, options), row_count)
         sent.append((database.name, name, row_count))
     columns = {"source_name": "string", "table_name": "string", "row_count": "bigint"}
     return literal_rows(spark, columns, sent)

@@ -130,7 +130,7 @@ def load_files(
             usable = deliveries.once(sound_lines(lines, verdict))
             rows, left_out = repaired_rows(usable, table, ORIGIN), rejected
         else:
-            failed = broadcast_if_small(rejected.select(*FILE).distinct())
+            failed = broadcast_if_small(checkpoint(rejected.select(*FILE).distinct()))
             rows = typed_rows(deliveries.once(lines.join(failed, FILE, "left_anti")), table, ORIGIN)
             left_out = deliveries.once(lines.join(failed, FILE, "left_semi").select(*ORIGIN))
         load.record(FILES, _tally_files(load.write_rows(rows), left_out, rejected, lenient))

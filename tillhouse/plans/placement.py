@@ -43,9 +43,9 @@ class Placement:
         if isinstance(mapping, Location):
             mapping = read_configuration(mapping, dict)
         self._spark, self._mapping, self._seed, self._schema = spark, mapping, seed, schema
+        self.namespaces = dict(sorted(_namespaces(spark, mapping).items()))
         self._sources = {
-            place: Namespace(spark, name, schema)
-            for place, name in sorted(_namespaces(spark, mapping).items())
+            place: Namespace(spark, name, schema) for place, name in self.namespaces.items()
         }
         self._random = random.Random(str(seed))
         self.bindings: list[Binding] = []

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import threading
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Mapping
 from contextlib import ExitStack
 from functools import partial
 from pathlib import Path
@@ -12,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import RETAIL, Schema
+from tillhouse.plans.placement import Placement
 from tillhouse.plans.suite import deliver
 from tillhouse.session import overridden
 from tillhouse.sources import Source, Tables, open_tables
@@ -20,6 +22,7 @@ from tillhouse.storage import Location, output_folder
 
 # Quoted text, a comment, or a semicolon outside both.
 _BOUNDARIES = re.compile(r"""('(?:\\.|[^'\\])*'|"[^"]*"|`[^`]*`|--[^\n]*|/\*.*?\*/|;)""", re.DOTALL)
+_ADDED_DAYS = re.compile(r"([+-])\s*(\d+)\s+days\b", re.IGNORECASE)
 _RESOLVING = threading.Lock()
 _STANDARD_QUOTING = {
     "spark.sql.ansi.enabled": "true",
@@ -38,8 +41,9 @@ def run_sql_files(
 ) -> DataFrame:
     """Run the queries of local SQL files and deliver each result under the name of its file.
 
-    Spark reads the SQL as it stands, with double quotes around names. Unqualified tables of the
-    schema come from `source`; under a placement, one is drawn for each table of a query.
+    Names may be in double quotes, and `+ 14 days` may stand for an interval. Unqualified tables of
+    the schema come from `source`. Under a placement, a source is drawn for each of a query's
+    tables, while `catalog.schema.table` is read from the source that it names.
     """
     tables = open_tables(spark, source, schema)
     names = present_tables(tables, schema)
@@ -66,12 +70,34 @@ def statements(script: str) -> list[str]:
     return [statement.strip() for statement in found if statement.strip()]
 
 
+def in_spark_dialect(statement: str, namespaces: Mapping[tuple[str, str], str]) -> str:
+    """Spell day intervals and the `namespaces` of (catalog, schema) pairs as Spark needs them."""
+
+    def respell(code: str) -> str:
+        for (catalog, schema), namespace in namespaces.items():
+            code = re.sub(rf"\b{re.escape(f'{catalog}.{schema}.')}", f"{namespace}.", code)
+        return _ADDED_DAYS.sub(r"\1 INTERVAL '\2' DAY", code)
+
+    # Code alternates with quoted text and comments, which must stay as they are.
+    pieces = _BOUNDARIES.split(statement)
+    pieces[::2] = map(respell, pieces[::2])
+    return "".join(pieces)
+
+
 def _bound(spark: SparkSession, tables: Tables, statement: str, names: Iterable[str]) -> DataFrame:
     """Resolve a query while temporary views stand for the tables that it mentions."""
-    mentioned = [name for name in names if re.search(rf"(?<![\w.]){name}\b", statement, re.I)]
+    query = in_spark_dialect(statement, tables.namespaces if isinstance(tables, Placement) else {})
+    mentioned = [name for name in names if re.search(rf"(?<![\w.]){name}(?![\w.])", query, re.I)]
     # Temporary views belong to the whole session, so queries take turns to be resolved.
     with _RESOLVING, ExitStack() as views:
         for name in mentioned:
             tables.table(name).createTempView(name)
             views.callback(spark.catalog.dropTempView, name)
-        return spark.sql(statement)
+        return _storable(spark.sql(query))
+
+
+def _storable(result: DataFrame) -> DataFrame:
+    """Add its position to each column name that is repeated, which a table does not allow."""
+    uses = Counter(name.lower() for name in result.columns)
+    numbered = enumerate(result.columns, 1)
+    return result.toDF(*(f"{name}_{n}" if uses[name.lower()] > 1 else name for n, name in numbered))

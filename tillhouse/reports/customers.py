@@ -27,6 +27,7 @@ from tillhouse.operators import (
     Dimension,
     extend,
     lookup,
+    narrow,
     prefilter,
     project,
     summarize,
@@ -201,16 +202,14 @@ def _favorite_purchases(
     mart: Mart, year: int, month: int, share: float, daily_lines: int
 ) -> DataFrame:
     years = Between(year, year + 3)
-    purchases = checkpoint(
-        summarize(
-            mart.sales(CATALOG, WEB),
-            mart.days(d_year=year, d_moy=month),
-            _best_customers(mart, years, share),
-            mart.items(),
-            by=["channel", "customer_sk", "item_sk"],
-            sales=worth("quantity", "list_price"),
-        )
+    best = _best_customers(mart, years, share)
+    bought = summarize(
+        narrow(mart.sales(CATALOG, WEB), best),
+        mart.days(d_year=year, d_moy=month),
+        by=["channel", "customer_sk", "item_sk"],
+        sales=worth("quantity", "list_price"),
     )
+    purchases = checkpoint(lookup(bought, best, mart.items()))
     # Counting lines per item and day is the costly step; only the purchased items need it.
     item_days = summarize(
         prefilter(mart.sales(STORE), purchases, ["item_sk"]),

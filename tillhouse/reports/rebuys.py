@@ -114,7 +114,8 @@ def repeat_return_cross_sales(
     that has the same item and store and no more sales.
     """
     mart = Mart(spark, source)
-    items = mart.items("i_product_name", i_color=colors, i_current_price=Between(*prices))
+    wanted = mart.items("i_product_name", i_color=colors, i_current_price=Between(*prices))
+    items = _catalog_successes(mart, wanted)
     measures = {
         "cnt": count(),
         "wholesale": money("wholesale_cost"),
@@ -129,13 +130,13 @@ def repeat_return_cross_sales(
         weight="pairs",
         **measures,
     )
-    groups = checkpoint(lookup(groups, _catalog_successes(mart, items)))
+    named = checkpoint(lookup(groups, items))
 
     def of_year(sold: int, *columns: str) -> DataFrame:
-        named = {f"{name}_{sold}": name for name in measures}
-        return project(groups.where(matching(d_year=sold)), *shelf, *columns, **named)
+        dated = {f"{name}_{sold}": name for name in measures}
+        return project(named.where(matching(d_year=sold)), *shelf, *columns, **dated)
 
-    earlier, later = lookup(of_year(year, *addresses), items), of_year(year + 1)
+    earlier, later = of_year(year, "i_product_name", *addresses), of_year(year + 1)
     compared = earlier.join(later, shelf).where(f"cnt_{year + 1} <= cnt_{year}")
     totals = (f"{name}_{sold}" for sold in (year, year + 1) for name in measures)
     return compared.selectExpr(
@@ -197,8 +198,8 @@ def _catalog_successes(mart: Mart, items: Dimension) -> Dimension:
         listed=total("ext_list_price"),
         repaid=total(line_amount(" + ".join(repayments))),
     )
-    successes = balances.where(compare("listed", ">", 2, "repaid"))
-    return items.refine(lambda rows: rows.join(successes, "item_sk")).keys()
+    successes = balances.where(compare("listed", ">", 2, "repaid")).select("item_sk")
+    return items.refine(lambda rows: checkpoint(rows.join(successes, "item_sk")))
 
 
 def _returned_after_status_change(mart: Mart, items: Dimension, years: Sequence[int]) -> DataFrame:

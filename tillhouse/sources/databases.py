@@ -11,6 +11,8 @@ from tillhouse.model import Table
 # What one task moves per round trip, and how many tasks may hold a connection at once.
 JDBC_DEFAULTS = {"fetchsize": "10000", "batchsize": "10000", "numPartitions": "16"}
 
+_BACKTICK_DIALECTS = ("jdbc:mysql:", "jdbc:mariadb:")
+
 
 def is_database(location: str) -> bool:
     return location.startswith("jdbc:")
@@ -25,13 +27,20 @@ def read_options(
     a declared whole-number key, a single task reads the table.
     """
     connection = {**JDBC_DEFAULTS, **options, "url": url}
+    whole = {**connection, "dbtable": name}
     key = _split_key(table) if table else None
     if key is None:
-        return {**connection, "dbtable": name}
-    query = f"SELECT min({key}) AS low, max({key}) AS high FROM {name}"
-    low, high = spark.read.format("jdbc").options(**connection, query=query).load().first()
+        return whole
+    (stored,) = (column for column in read_table(spark, whole).columns if column.lower() == key)
+    quoted = f"`{stored}`" if url.startswith(_BACKTICK_DIALECTS) else f'"{stored}"'
+    query = f"SELECT min({quoted}) AS low, max({quoted}) AS high FROM {name}"
+    low, high = read_table(spark, {**connection, "query": query}).first()
     bounds = {"lowerBound": str(low or 0), "upperBound": str(high or 0)}
-    return {**connection, "dbtable": name, "partitionColumn": key, **bounds}
+    return {**whole, "partitionColumn": stored, **bounds}
+
+
+def read_table(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    return spark.read.format("jdbc").options(**options).load()
 
 
 def write_table(

@@ -7,6 +7,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -102,8 +103,8 @@ def _register_database(
 def _register_folder(
     spark: SparkSession, source: SourceConfig, schema: Schema, registered: Mapping[str, str]
 ) -> None:
-    declared = declared_tables(schema)
-    folder = Folder(spark, Storage(spark).absolute(source.location))
+    declared, storage = declared_tables(schema), Storage(spark)
+    folder = Folder(spark, storage.absolute(source.location))
     for name in source.tables:
         table, path = f"{source.name}.{name}", folder.path(name)
         description = registered.get(name.lower())
@@ -113,7 +114,7 @@ def _register_folder(
             spark.sql(f"CREATE TABLE IF NOT EXISTS {definition}")
         elif "Type: EXTERNAL" not in description or "Provider: parquet" not in description:
             raise ValueError(f"{table} exists and is not an external Parquet table")
-        elif _LISTED_LOCATION.findall(description) != [path]:
+        elif storage.absolute(unquote(_LISTED_LOCATION.search(description)[1])) != path:
             spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(path)}")
         else:
             spark.catalog.refreshTable(table)

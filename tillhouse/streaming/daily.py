@@ -53,11 +53,14 @@ def stream_daily_channel_sales(
     source: Location,
     target: Location | None = None,
     *,
-    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
-    """Bring the daily totals in `target` up to date with the source's sales, and return them."""
+    """Bring the daily totals in `target` up to date with the source's sales, and return them.
+
+    With `every`, it keeps them current until the query is stopped.
+    """
     folder = output_folder(spark, target, "daily-sales")
-    start_daily_totals(spark, source, folder, files_per_batch=files_per_batch).awaitTermination()
+    start_daily_totals(spark, source, folder, every=every).awaitTermination()
     return current_daily_totals(spark, folder)
 
 

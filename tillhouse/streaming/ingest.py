@@ -22,12 +22,14 @@ def stream_sales_chunk_ingest(
     target: Location | None = None,
     *,
     chunks: int = 4,
-    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
-    """Load the store sales lines that have landed so far, and total the table per chunk file."""
+    """Load the store sales lines that have landed so far, and total the table per chunk file.
+
+    With `every`, it goes on loading until the query is stopped.
+    """
     sales = TargetTable(spark, output_folder(spark, target, "ingest"), RETAIL["store_sales"])
-    query = start_chunk_ingest(spark, source, sales, chunks=chunks, files_per_batch=files_per_batch)
-    query.awaitTermination()
+    start_chunk_ingest(spark, source, sales, chunks=chunks, every=every).awaitTermination()
     measures = {
         "loaded_lines": count().where("reason IS NULL"),
         "rejected_lines": count("reason"),
