@@ -22,7 +22,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
-            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={scratch}",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
@@ -30,6 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
         },
     )
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(scratch / "shared"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -92,6 +92,14 @@ def test_the_later_of_two_simultaneous_loads_gives_way(spark: SparkSession, tmp_
     assert sales.rows().count() == 1
 
 
+def test_loaded_facts_are_stored_in_date_order(spark: SparkSession, tmp_path: Path) -> None:
+    files = {(1, "inventory.dat"): [f"{day}|1|1|" for day in (5, 1, 4, 2, 3)]}
+    source, target = write_tables(tmp_path / "source", chunk_lines=landed(files)), tmp_path / "out"
+    loading.load_tables(spark, source, target, chunks=None, tables=["inventory"])
+    stored = Folder(spark, target).table("inventory").collect()
+    assert [row.inv_date_sk for row in stored] == [1, 2, 3, 4, 5]
+
+
 def test_foreign_data_is_never_loaded_over(spark: SparkSession, tmp_path: Path) -> None:
     source = write_tables(tmp_path, chunk_lines=landed(DELIVERY))
     with pytest.raises(FileExistsError):

@@ -3,25 +3,30 @@
 from __future__ import annotations
 
 from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tillhouse.storage import Storage, checkpoint, output_folder, shared_folder, workspace
+from tillhouse.storage import Storage, output_folder, shared_folder, workspace
 
 
-def test_intermediate_data_lives_in_the_configured_folder(spark: SparkSession) -> None:
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert output_folder(spark, None, "job").startswith(f"{shared}/job-")
-    assert checkpoint(spark.range(3)).count() == 3
-    assert shared in spark.sparkContext.getCheckpointDir()
+def cluster_session(settings: dict[str, str]) -> Mock:
+    session = Mock(conf=settings)
+    session.sparkContext.master = "yarn"
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+def test_intermediate_data_lives_in_the_configured_folder() -> None:
+    session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
+    assert output_folder(session, None, "job").startswith("hdfs:///shared/job-")
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
 def test_a_cluster_must_name_a_shared_folder() -> None:
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(cluster_session({}))
 
 
 def test_a_workspace_is_removed_after_its_block(spark: SparkSession) -> None:

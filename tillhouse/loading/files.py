@@ -117,14 +117,13 @@ def load_files(
     and rejects just the lines that lack a required one. Rejected lines are recorded either way.
     Only the few bad lines are grouped to judge a file, so no task has to hold a whole one.
     """
-    table = target.table
-    is_new = target.create_if_absent()
-    loaded = None if is_new else target.records(FILES).where(matching(status=LOADED))
-    lines = deliveries.lines(matching(file_path=table_paths(table.name, chunks)), skip=loaded)
-    if not is_new and lines.isEmpty():
-        return
+    table, is_new = target.table, target.create_if_absent()
     verdict = fatal_fault(table) if lenient else fault(table)
     with target.loading() as load:
+        loaded = None if is_new else target.records(FILES).where(matching(status=LOADED))
+        lines = deliveries.lines(matching(file_path=table_paths(table.name, chunks)), skip=loaded)
+        if not is_new and lines.isEmpty():
+            return
         rejected = load.record(REJECTED, deliveries.once(faulty_lines(lines, verdict)))
         if lenient:
             usable = deliveries.once(sound_lines(lines, verdict))

@@ -71,7 +71,8 @@ class TargetTable:
         if self._storage.glob(self.folder(), "[^_.]*") or self._storage.is_file(self.folder()):
             raise FileExistsError(f"{self.folder()} holds data that no load has written")
         with self.loading() as load:
-            load.write_rows(literal_rows(self.spark, self.table.columns) if rows is None else rows)
+            first_rows = literal_rows(self.spark, self.table.columns) if rows is None else rows
+            load.write_rows(first_rows, keep_order=True)
         return True
 
     def rows(self) -> DataFrame:
@@ -87,7 +88,7 @@ class TargetTable:
 
     @contextmanager
     def loading(self) -> Iterator[Load]:
-        """Yield a load to write; it takes effect as a whole if the block succeeds."""
+        """Yield a load to write; it takes effect as a whole if the block writes rows and ends."""
         earlier = self.loads()
         load_id = max(time.time_ns() // 1000, *(other + 1 for other in earlier), 0)
         with self._storage.publishing(f"{self.folder()}/load_id={load_id}") as folder:
@@ -108,8 +109,13 @@ class Load:
     id: int
     folder: str
 
-    def write_rows(self, rows: DataFrame) -> DataFrame:
-        return written(_conformed(rows, self.target.columns), self.folder)
+    def write_rows(self, rows: DataFrame, keep_order: bool = False) -> DataFrame:
+        """Facts are sorted by day within each file, so that a report can skip to its period."""
+        date_key = self.target.table.date_key
+        stored = _conformed(rows, self.target.columns)
+        if date_key and not keep_order:
+            stored = stored.sortWithinPartitions(date_key)
+        return written(stored, self.folder)
 
     def record(self, kind: Table, rows: DataFrame) -> DataFrame:
         folder = f"{self.target.folder(kind.name)}/load_id={self.id}"

@@ -25,6 +25,12 @@ class Table:
         """The columns that a row must fill."""
         return frozenset(self.primary_key + self.not_null)
 
+    @property
+    def date_key(self) -> str | None:
+        """The calendar key that leads the keys of a fact table; None for other tables."""
+        first_key = next((name for name in self.columns if name.endswith("_sk")), "")
+        return first_key if first_key.endswith("_date_sk") else None
+
 
 @dataclass(frozen=True)
 class ForeignKey:

@@ -1,4 +1,7 @@
-"""The retail star schema: three sales channels, their returns, stock, and the dimensions."""
+"""The retail star schema: three sales channels, their returns, stock, and the dimensions.
+
+Columns are listed in stored order, which is also the order of the fields in a delivered line.
+"""
 
 from __future__ import annotations
 
@@ -108,11 +111,14 @@ ITEM = Table(
         (DATE, "rec_start_date rec_end_date"),
         (TEXT, "item_desc"),
         (MONEY, "current_price wholesale_cost"),
-        *(
-            run
-            for coded in ("brand", "class", "category", "manufact")
-            for run in ((INT, f"{coded}_id"), (TEXT, coded))
-        ),
+        (INT, "brand_id"),
+        (TEXT, "brand"),
+        (INT, "class_id"),
+        (TEXT, "class"),
+        (INT, "category_id"),
+        (TEXT, "category"),
+        (INT, "manufact_id"),
+        (TEXT, "manufact"),
         (TEXT, "size formulation color units container"),
         (INT, "manager_id"),
         (TEXT, "product_name"),

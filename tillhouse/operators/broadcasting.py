@@ -38,7 +38,9 @@ def prefilter(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFr
     this and should be stored data.
     """
     keys = partners.select(*on)
-    return rows.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else rows
+    if not fits_broadcast(keys):
+        return rows
+    return rows.join(F.broadcast(keys.distinct()), list(on), "left_semi")
 
 
 def estimated_bytes(rows: DataFrame) -> int:

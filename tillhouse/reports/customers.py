@@ -25,6 +25,7 @@ from tillhouse.functions import (
 from tillhouse.model import CATALOG, STORE, WEB
 from tillhouse.operators import (
     Dimension,
+    broadcast_if_small,
     extend,
     lookup,
     narrow,
@@ -133,7 +134,7 @@ def follow_up_revenue_segments(
     )
     county = ["ca_county", "ca_state"]
     stores = mart.stores("s_county AS ca_county", "s_state AS ca_state").rows
-    nearby = summarize(stores, by=county, stores=count())
+    nearby = broadcast_if_small(summarize(stores, by=county, stores=count()))
     located = lookup(revenues, mart.customers(HOME), mart.homes(*county)).join(nearby, county)
     segments = summarize(
         extend(located, segment=f"revenue * stores DIV {literal(step)}"),

@@ -129,9 +129,8 @@ def _contenders(items: DataFrame, coarse: DataFrame, leaders: DataFrame, ranks:
     lists = summarize(leaders, by=["i_category"], places=count(), last=lowest("sales"))
     category, product = "struct(i_category)", f"struct({', '.join(_PRODUCT)})"
     products = project(coarse.where("level = 0"), "ceiling", category=category, product=product)
-    in_reach = products.join(project(lists, "places", "last", category=category), "category").where(
-        f"places < {literal(ranks)} OR ceiling >= last"
-    )
+    compared = products.join(project(lists, "places", "last", category=category), "category")
+    in_reach = compared.where(f"places < {literal(ranks)} OR ceiling >= last").select("product")
     chosen = in_groups_of(extend(items, product=product), checkpoint(in_reach), "product")
     return Dimension.of(checkpoint(chosen.drop("product")), "item_sk")
 

@@ -6,9 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions import count, days_from, literal, money, total
-from tillhouse.model import CATALOG, STORE, WEB
+from tillhouse.functions import count, days_from, literal, matching, money, occurs, total
+from tillhouse.model import CATALOG, CHANNELS, STORE, WEB
 from tillhouse.operators import (
+    CHANNEL_LINE_KEY,
     Dimension,
     extend,
     lookup,
@@ -21,8 +22,9 @@ from tillhouse.operators import (
     with_overall,
 )
 from tillhouse.sources import Mart, Source
+from tillhouse.storage import checkpoint
 
-_OUTLET = ["channel", "id"]
+_OUTLET = ["channel", "outlet_sk"]
 
 
 def outlet_profit_rollup(
@@ -30,30 +32,25 @@ def outlet_profit_rollup(
 ) -> DataFrame:
     """What each store, catalog page and web site sold and took back within a period."""
     mart = Mart(spark, source)
-    period = mart.days(where=days_from(start, days))
-
-    def bookings(channel: str, outlets: Dimension) -> DataFrame:
-        sales = lookup(mart.sales(channel), period)
-        returns = extend(lookup(mart.returns(channel), period), pairs="1")
-        if channel == WEB:
-            # A web return does not name the site; the sale, of whatever date, does.
-            returns = pair_with_returns(
-                mart.sales(WEB), returns, sold=[outlets.key], returned=["return_amt", "net_loss"]
-            )
-        entries = [
-            sales.selectExpr(outlets.key, "ext_sales_price", "net_profit", "1 AS pairs"),
-            returns.selectExpr(outlets.key, "return_amt", "-net_loss AS net_profit", "pairs"),
-        ]
-        return _labelled(lookup(stack(entries), outlets), channel)
-
-    return roll_up(
-        stack(bookings(channel, outlets) for channel, outlets in _named_outlets(mart).items()),
+    period, outlets = mart.days(where=days_from(start, days)), _named_outlets(mart)
+    # A web return does not name the site; the sale, of whatever date, does.
+    web_returns = pair_with_returns(
+        mart.sales(WEB),
+        lookup(mart.returns(WEB), period),
+        sold=[outlets[WEB].key],
+        returned=["return_amt", "net_loss"],
+    )
+    direct = lookup(stack([mart.sales(*CHANNELS), mart.returns(STORE, CATALOG)]), period)
+    bookings = stack([extend(direct, pairs="1"), extend(web_returns, channel=literal(WEB))])
+    totals = summarize(
+        _at_outlets(bookings, outlets),
         by=_OUTLET,
         weight="pairs",
-        sales=money("ext_sales_price").or_zero(),
-        returned=money("return_amt").or_zero(),
-        profit=money("net_profit").or_zero(),
+        sales=total("ext_sales_price").or_zero(),
+        returned=total("return_amt").or_zero(),
+        profit=total("coalesce(net_profit, -net_loss)").or_zero(),
     )
+    return _rolled_up(totals.join(_listed(outlets), _OUTLET))
 
 
 def promoted_profit_rollup(
@@ -66,29 +63,27 @@ def promoted_profit_rollup(
 ) -> DataFrame:
     """Each outlet's sales of dear items promoted without TV, and what came back of them later."""
     mart = Mart(spark, source)
-    period = mart.days(where=days_from(start, days))
-    promotions = mart.promotions(p_channel_tv="N")
+    period, outlets = mart.days(where=days_from(start, days)), _named_outlets(mart)
     items = mart.items(where=f"i_current_price > {literal(price_above)}")
-
-    def lines(channel: str, outlets: Dimension) -> DataFrame:
-        pairs = pair_with_returns(
-            narrow(lookup(mart.sales(channel), period, promotions), items),
-            narrow(mart.returns(channel), items),
-            sold=[outlets.key, "ext_sales_price", "net_profit"],
-            returned=["return_amt", "net_loss"],
-            keep_unreturned=True,
-        )
-        return _labelled(lookup(pairs, outlets), channel)
-
-    return roll_up(
-        stack(lines(channel, outlets) for channel, outlets in _named_outlets(mart).items()),
+    sales = lookup(mart.sales(*CHANNELS), period, mart.promotions(p_channel_tv="N"))
+    lines = pair_with_returns(
+        _at_outlets(narrow(sales, items), outlets),
+        narrow(mart.returns(*CHANNELS), items),
+        on=CHANNEL_LINE_KEY,
+        sold=["outlet_sk", "ext_sales_price", "net_profit"],
+        returned=["return_amt", "net_loss"],
+        keep_unreturned=True,
+    )
+    totals = summarize(
+        lines,
         items,
         by=_OUTLET,
         weight="pairs",
-        sales=money("ext_sales_price"),
-        returned=money("return_amt").or_zero(),
-        profit=money("net_profit - coalesce(net_loss, 0)"),
+        sales=total("ext_sales_price"),
+        returned=total("return_amt").or_zero(),
+        profit=total("net_profit - coalesce(net_loss, 0)"),
     )
+    return _rolled_up(totals.join(_listed(outlets), _OUTLET))
 
 
 def outlet_key_profit_rollup(
@@ -101,44 +96,50 @@ def outlet_key_profit_rollup(
     without forming the pairs.
     """
     mart = Mart(spark, source)
-    period = mart.days(where=days_from(start, days))
-
-    def per_outlet(channel: str, key: str, *known: Dimension) -> tuple[DataFrame, DataFrame]:
-        sales, returns = (
-            extend(lookup(facts, period, *known), id=key)
-            for facts in (mart.sales(channel), mart.returns(channel))
-        )
-        return (
-            summarize(sales, by=["id"], sales=total("ext_sales_price"), gain=total("net_profit")),
-            summarize(returns, by=["id"], returned=total("return_amt"), loss=total("net_loss")),
+    outlets = {STORE: mart.stores(), CATALOG: mart.call_centers(), WEB: mart.web_pages()}
+    bookings = stack(
+        [extend(mart.sales(*CHANNELS), sold="TRUE"), extend(mart.returns(*CHANNELS), sold="FALSE")]
+    )
+    totals = checkpoint(
+        summarize(
+            _at_outlets(bookings, outlets),
+            mart.days(where=days_from(start, days)),
+            by=_OUTLET,
+            has_sales=occurs("sold"),
+            has_returns=occurs("NOT sold"),
+            sales=total("ext_sales_price"),
+            gain=total("net_profit"),
+            returned=total("return_amt"),
+            loss=total("net_loss"),
         )
+    )
+    known = _listed({channel: outlets[channel] for channel in (STORE, WEB)})
+    stores_and_pages = project(
+        totals.where("has_sales").join(known, _OUTLET),
+        *_OUTLET,
+        "sales",
+        returned="coalesce(returned, 0)",
+        profit="gain - coalesce(loss, 0)",
+    )
+    centers = _against_all_returns(totals.where(matching(channel=CATALOG)))
+    return _rolled_up(extend(stack([stores_and_pages, centers]), id="outlet_sk"))
 
-    def against_own_returns(channel: str, outlets: Dimension) -> DataFrame:
-        sales, returns = per_outlet(channel, outlets.key, outlets)
-        both = _labelled(sales.join(returns, "id", "left"), channel)
-        return project(
-            both, *_OUTLET, "sales", returned="nvl(returned, 0)", profit="gain - nvl(loss, 0)"
-        )
 
-    sales, returns = per_outlet(CATALOG, "call_center_sk")
-    all_returns = summarize(
-        returns,
-        centers=count(),
-        losses=count("loss"),
-        returned=total("returned"),
-        loss=total("loss"),
+def _against_all_returns(centers: DataFrame) -> DataFrame:
+    returns = summarize(
+        centers.where("has_returns"),
+        partners=count(),
+        partners_with_loss=count("loss"),
+        all_returned=total("returned"),
+        all_loss=total("loss"),
     )
-    centers = project(
-        _labelled(with_overall(sales, all_returns).where("centers > 0"), CATALOG),
+    return project(
+        with_overall(centers, returns).where("has_sales AND partners > 0"),
         *_OUTLET,
-        sales="sales * centers",
-        returned="returned",
-        profit="gain * losses - loss",
+        sales="sales * partners",
+        returned="all_returned",
+        profit="gain * partners_with_loss - all_loss",
     )
-    stores = against_own_returns(STORE, mart.stores())
-    pages = against_own_returns(WEB, mart.web_pages())
-    amounts = {amount: money(amount) for amount in ("sales", "returned", "profit")}
-    return roll_up(stack([stores, centers, pages]), by=_OUTLET, **amounts)
 
 
 def _named_outlets(mart: Mart) -> Mapping[str, Dimension]:
@@ -149,5 +150,20 @@ def _named_outlets(mart: Mart) -> Mapping[str, Dimension]:
     }
 
 
-def _labelled(rows: DataFrame, channel: str) -> DataFrame:
-    return extend(rows, channel=literal(f"{channel} channel"))
+def _at_outlets(facts: DataFrame, outlets: Mapping[str, Dimension]) -> DataFrame:
+    """Append `outlet_sk`, the key of the kind of outlet that the row's channel has."""
+    keys = " ".join(f"WHEN {literal(channel)} THEN {kind.key}" for channel, kind in outlets.items())
+    return extend(facts, outlet_sk=f"CASE channel {keys} END")
+
+
+def _listed(outlets: Mapping[str, Dimension]) -> DataFrame:
+    return stack(
+        extend(kind.via("outlet_sk").rows, channel=literal(channel))
+        for channel, kind in outlets.items()
+    )
+
+
+def _rolled_up(outlets: DataFrame) -> DataFrame:
+    amounts = {amount: money(amount) for amount in ("sales", "returned", "profit")}
+    labelled = project(outlets, "id", *amounts, channel="concat(channel, ' channel')")
+    return roll_up(labelled, by=["channel", "id"], **amounts)

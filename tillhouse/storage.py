@@ -63,11 +63,12 @@ class Storage:
 
     @contextmanager
     def publishing(self, path: str) -> Iterator[str]:
-        """Yield a hidden folder to fill; it becomes `path` in one rename if the block succeeds."""
+        """Yield a hidden path; if the block succeeds, what it wrote is renamed to `path`."""
         parent = self._path(path).getParent().toString() or "."
         with self.own_folder(parent, "_unpublished") as folder:
             yield f"{folder}/data"
-            self.rename(f"{folder}/data", path)
+            if self.exists(f"{folder}/data"):
+                self.rename(f"{folder}/data", path)
 
     def _locate(self, path: str):
         located = self._path(path)
