@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 
 from tests.dirt import write_dirty_copy
 from tests.support import DATA, write_tables
-from tillhouse.operators import BROADCAST_LIMIT
 from tillhouse.session import build_session
 
 
@@ -38,9 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def shuffling_spark(spark: SparkSession) -> SparkSession:
-    """A session that plans as it would for huge tables: no broadcasts, no merged partitions."""
+    """A session that plans as for huge tables: nothing that grows is broadcast or merged."""
     session = spark.newSession()
-    session.conf.set(BROADCAST_LIMIT, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")

@@ -56,7 +56,6 @@ def test_facts_are_totalled_before_a_shuffled_join(shuffling_spark: SparkSession
 def test_a_hot_key_is_split_where_facts_meet_two_large_dimensions(spark: SparkSession) -> None:
     session = spark.newSession()
     for setting, value in {
-        op.BROADCAST_LIMIT: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "24",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -153,7 +152,7 @@ def test_pairs_of_copies_become_weights(any_spark: SparkSession, keep_unreturned
 
 def test_size_check_measures_what_the_estimate_cannot_vouch_for(spark: SparkSession) -> None:
     session = spark.newSession()
-    session.conf.set(op.BROADCAST_LIMIT, "10000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1KB")
     rows = session.range(100_000)
     few = rows.where("id < 100")
     assert op.fits_broadcast(few)

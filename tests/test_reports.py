@@ -77,4 +77,16 @@ def test_report_plan_scales(scenario: Scenario, code: str) -> None:
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plans)
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plans)
     if scenario.name == "dirty-unbroadcast":
-        assert "BroadcastExchange" not in plans, "a broadcast bypasses the size check"
+        for scan in broadcast_scans(plans):
+            assert re.search(r"FileScan parquet \[(d_|dim_|cd_)", scan), "this grows with the data"
+
+
+def broadcast_scans(plans: str) -> Iterator[str]:
+    """The scans below any broadcast in the printed plans."""
+    broadcast_depth = None
+    for line in plans.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if broadcast_depth is None or depth <= broadcast_depth:
+            broadcast_depth = depth if "BroadcastExchange" in line else None
+        elif "Scan " in line:
+            yield line

@@ -2,7 +2,6 @@
 
 from tillhouse.operators.aggregation import roll_up, subtotal, summarize, weighted
 from tillhouse.operators.broadcasting import (
-    BROADCAST_LIMIT,
     broadcast_if_small,
     fits_broadcast,
     measured_bytes,
@@ -21,7 +20,6 @@ from tillhouse.operators.numbering import number_slices, rank_rows, sorted_slice
 from tillhouse.operators.pairing import CHANNEL_LINE_KEY, LINE_KEY, pair_with_returns
 
 __all__ = [
-    "BROADCAST_LIMIT",
     "CHANNEL_LINE_KEY",
     "LINE_KEY",
     "Dimension",

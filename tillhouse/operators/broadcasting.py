@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The session setting that bounds a broadcast, in uncompressed bytes; 0 turns broadcasts off.
-BROADCAST_LIMIT = "spark.tillhouse.broadcastBytes"
-DEFAULT_LIMIT = 64 * 1024 * 1024
-
 _ROW_BYTES_PER_FILE_BYTE = 8
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's `BROADCAST_LIMIT`.
+def broadcast_limit(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold`, which speaks of files, as uncompressed bytes."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit) * _ROW_BYTES_PER_FILE_BYTE
+
+
+def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
+    """Whether the rows take at most `limit` bytes, by default the session's `broadcast_limit`.
 
     Rows from small files pass at once. Others are measured, because Spark's estimate ignores
     filters, and one pass over a dimension is cheap next to a shuffle of the facts.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_LIMIT)))
+    if limit is None:
+        limit = broadcast_limit(rows.sparkSession)
     if limit <= 0:
         return False
     surely_small = estimated_bytes(rows) * _ROW_BYTES_PER_FILE_BYTE <= limit

@@ -31,8 +31,8 @@ class Dimension:
     required: bool = True
 
     @staticmethod
-    def of(rows: DataFrame, key: str) -> Dimension:
-        return Dimension(rows, key, fits_broadcast(rows))
+    def of(rows: DataFrame, key: str, limit: int | None = None) -> Dimension:
+        return Dimension(rows, key, fits_broadcast(rows, limit))
 
     def via(self, key: str) -> Dimension:
         """The dimension in another role, reached through the fact column `key`."""
@@ -79,8 +79,9 @@ class Period(Dimension):
     exact: bool
 
     @staticmethod
-    def of(rows: DataFrame, key: str) -> Dimension:
-        if not fits_broadcast(rows):
+    def of(rows: DataFrame, key: str, limit: int | None = None) -> Dimension:
+        """Fetch the days' keys if they pass the size check; otherwise give a plain dimension."""
+        if not fits_broadcast(rows, limit):
             return Dimension(rows, key, small=False)
         keys = sorted(day[key] for day in rows.select(key).collect())
         ranges = covering_ranges(keys)

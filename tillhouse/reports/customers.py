@@ -153,15 +153,16 @@ def income_band_customers(
 ) -> DataFrame:
     """A city's customers in an income range, with the store returns of their demographic group."""
     mart = Mart(spark, source)
-    groups = mart.demographics()
-    returns = summarize(mart.returns(STORE), by=["cdemo_sk"], return_count=count())
+    returns = summarize(
+        mart.returns(STORE), mart.demographics(), by=["cdemo_sk"], return_count=count()
+    )
     least, most = map(literal, income)
     in_range = f"ib_lower_bound >= {least} AND ib_upper_bound <= {most}"
     customers = lookup(
         mart.customers(*_IDENTITY, HOME, PROFILE, HOUSEHOLD).rows,
         mart.households(where=in_range).via(HOUSEHOLD),
         mart.homes(ca_city=city),
-        groups.refine(lambda known: known.join(returns, "cdemo_sk")).via(PROFILE),
+        Dimension.of(checkpoint(returns), "cdemo_sk").via(PROFILE),
     )
     return project(
         customers,

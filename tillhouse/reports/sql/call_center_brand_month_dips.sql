@@ -10,7 +10,7 @@ WITH months AS (
     JOIN date_dim ON d_date_sk = cs_sold_date_sk
     JOIN item ON i_item_sk = cs_item_sk
     JOIN small_dims ON dim_sk = cs_call_center_sk
-    WHERE d_year = 2000 OR d_year * 100 + d_moy IN (199912, 200101)
+    WHERE d_year = 2000 OR [d_year, d_moy] IN ([1999, 12], [2001, 1])
     GROUP BY ALL
 ), numbered AS (
     SELECT

@@ -39,7 +39,7 @@ SELECT
 FROM years prev
 JOIN years curr USING (i_brand_id, i_class_id, i_category_id, i_manufact_id)
 WHERE prev.d_year = 2001 AND curr.d_year = 2002
-    AND 10 * curr.quantity * prev.quantity < 9 * prev.quantity * prev.quantity
+    AND 10 * curr.quantity::HUGEINT * prev.quantity < 9 * prev.quantity::HUGEINT * prev.quantity
 ORDER BY
     quantity_diff NULLS FIRST,
     amount_diff NULLS FIRST,

@@ -15,6 +15,10 @@ from tillhouse.sources.tables import Source, open_tables
 # A customer's current address, demographics and household.
 HOME, PROFILE, HOUSEHOLD = "c_current_addr_sk", "c_current_cdemo_sk", "c_current_hdemo_sk"
 
+# The calendar and the code lists do not grow with the facts, and their few keys would shuffle
+# badly. Up to this size they are broadcast, whatever the session allows for other data.
+MAX_CODE_LIST_BYTES = 64 * 1024 * 1024
+
 _FACT_PREFIX = re.compile(r"^(ss|cs|ws|rt|sr|cr|wr|inv)_(bill_|returning_)?")
 # Columns that mean the same in all channels but are not named the same.
 _SHARED_NAMES = {
@@ -68,47 +72,42 @@ class Mart:
         """A period of the calendar; `columns` and `where` may use windows over all of its days."""
         chosen = f"{all_of(where, matching(**wanted))} AS chosen"
         days = self._tables.table("date_dim").selectExpr("d_date_sk AS date_sk", *columns, chosen)
-        return Period.of(days.where("chosen").drop("chosen"), "date_sk")
+        return Period.of(days.where("chosen").drop("chosen"), "date_sk", MAX_CODE_LIST_BYTES)
 
     def calendar(self, *columns: str, **conditions: Any) -> Dimension:
         """Days as a plain dimension, for lookups that leave no range of facts to skip."""
-        table = self._tables.table("date_dim")
-        return _dimension(table, "d_date_sk", "date_sk", *columns, **conditions)
+        rows = self._choose("date_dim", "d_date_sk AS date_sk", *columns, **conditions)
+        return Dimension.of(rows, "date_sk", MAX_CODE_LIST_BYTES)
 
     def items(self, *columns: str, **conditions: Any) -> Dimension:
-        table = self._tables.table("item")
-        return _dimension(table, "i_item_sk", "item_sk", *columns, **conditions)
+        rows = self._choose("item", "i_item_sk AS item_sk", *columns, **conditions)
+        return Dimension.of(rows, "item_sk")
 
     def customers(self, *columns: str, **conditions: Any) -> Dimension:
         name = "customer_dim" if self._tables.has("customer_dim") else "customer"
-        table = self._tables.table(name)
-        return _dimension(table, "c_customer_sk", "customer_sk", *columns, **conditions)
+        rows = self._choose(name, "c_customer_sk AS customer_sk", *columns, **conditions)
+        return Dimension.of(rows, "customer_sk")
 
     def addresses(self, *columns: str, **conditions: Any) -> Dimension:
-        table = self._tables.table("customer_address")
-        return _dimension(table, "ca_address_sk", "addr_sk", *columns, **conditions)
+        rows = self._choose("customer_address", "ca_address_sk AS addr_sk", *columns, **conditions)
+        return Dimension.of(rows, "addr_sk")
 
     def homes(self, *columns: str, **conditions: Any) -> Dimension:
         """Customers' current addresses; join `customers(HOME)` first."""
-        table = self._tables.table("customer_address")
-        return _dimension(table, "ca_address_sk", HOME, *columns, **conditions)
+        return self.addresses(*columns, **conditions).via(HOME)
 
     def demographics(self, *columns: str, **conditions: Any) -> Dimension:
-        table = self._tables.table("customer_demographics")
-        return _dimension(table, "cd_demo_sk", "cdemo_sk", *columns, **conditions)
+        key = "cd_demo_sk AS cdemo_sk"
+        rows = self._choose("customer_demographics", key, *columns, **conditions)
+        return Dimension.of(rows, "cdemo_sk", MAX_CODE_LIST_BYTES)
 
     def _code_list(
         self, name: str, own_key: str, key: str, *columns: str, **conditions: Any
     ) -> Dimension:
         if self._tables.has("small_dims"):
             name, own_key = "small_dims", "dim_sk"
-        table = self._tables.table(name)
-        if name == "household_demographics":
-            bands = self._tables.table("income_band").selectExpr(
-                "ib_income_band_sk AS hd_income_band_sk", "ib_lower_bound", "ib_upper_bound"
-            )
-            table = table.join(bands, "hd_income_band_sk", "left")
-        return _dimension(table, own_key, key, *columns, **conditions)
+        rows = self._choose(name, f"{own_key} AS {key}", *columns, **conditions)
+        return Dimension.of(rows, key, MAX_CODE_LIST_BYTES)
 
     stores = partialmethod(_code_list, "store", "s_store_sk", "store_sk")
     warehouses = partialmethod(_code_list, "warehouse", "w_warehouse_sk", "warehouse_sk")
@@ -123,6 +122,17 @@ class Mart:
     promotions = partialmethod(_code_list, "promotion", "p_promo_sk", "promo_sk")
     households = partialmethod(_code_list, "household_demographics", "hd_demo_sk", "hdemo_sk")
 
+    def _choose(self, name: str, *columns: str, where: str = "", **wanted: Any) -> DataFrame:
+        rows = self._tables.table(name)
+        if name == "household_demographics":
+            bands = self._tables.table("income_band").selectExpr(
+                "ib_income_band_sk AS hd_income_band_sk", "ib_lower_bound", "ib_upper_bound"
+            )
+            rows = rows.join(bands, "hd_income_band_sk", "left")
+        if wanted:
+            rows = rows.where(matching(**wanted))
+        return (rows.where(where) if where else rows).selectExpr(*columns)
+
 
 def neutral_name(column: str) -> str:
     """The name under which `Mart` offers a stored fact column such as `ws_bill_addr_sk`."""
@@ -134,13 +144,3 @@ def neutral_facts(table: DataFrame, channel: str | None = None) -> DataFrame:
     """A fact table, or a stream of it, under neutral names, and labelled with its `channel`."""
     renamed = table.toDF(*map(neutral_name, table.columns))
     return renamed.selectExpr("*", f"{literal(channel)} AS channel") if channel else renamed
-
-
-def _dimension(
-    table: DataFrame, own_key: str, key: str, *columns: str, where: str = "", **wanted: Any
-) -> Dimension:
-    if wanted:
-        table = table.where(matching(**wanted))
-    if where:
-        table = table.where(where)
-    return Dimension.of(table.selectExpr(f"{own_key} AS {key}", *columns), key)
