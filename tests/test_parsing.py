@@ -22,6 +22,7 @@ TABLE = Table(
     primary_key=("key",),
     not_null=("code",),
 )
+VALID = f"({parsing.fault(TABLE)}) IS NULL"
 # Valid and deliberately corrupted fields, made up for the test; the first of each column is plain.
 _ANY = ["", "  ", " 1", "1\t", "1\n", "x", "NULL", "\\N", '"1"']
 FIELDS = {
@@ -94,7 +95,7 @@ def test_faults_name_the_leftmost_problem(lines: DataFrame) -> None:
 
 
 def test_valid_lines_become_typed_rows(lines: DataFrame) -> None:
-    valid = parsing.sound_lines(lines, parsing.fault(TABLE))
+    valid = lines.where(VALID)
     found = parsing.typed_rows(valid, TABLE, ["number"]).collect()
     assert_same_rows(found, [(number, *values) for number, _, values, fault in READ if not fault])
 
@@ -116,7 +117,7 @@ def test_only_a_lacking_required_value_is_fatal(lines: DataFrame) -> None:
 
 def test_formatted_rows_parse_back(lines: DataFrame) -> None:
     unbroken = lines.where(~lines.line.contains("\n"))
-    rows = parsing.typed_rows(parsing.sound_lines(unbroken, parsing.fault(TABLE)), TABLE, [])
+    rows = parsing.typed_rows(unbroken.where(VALID), TABLE, [])
     formatted = rows.selectExpr(parsing.formatted_line(TABLE)).collect()
     assert_same_rows([read_line(line)[0] for (line,) in formatted], rows.collect())
 

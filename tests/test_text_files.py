@@ -10,9 +10,10 @@ from pyspark.sql import SparkSession
 
 from tests.support import assert_same_rows, landed, read_parts, write_tables
 from tillhouse import loading
+from tillhouse.operators import literal_rows
 from tillhouse.session import overridden
 from tillhouse.sources import Folder
-from tillhouse.sources.deliveries import open_deliveries
+from tillhouse.sources.deliveries import count_lines, lines_once, open_deliveries
 
 # Lines of no real table, with blanks and repeats; made up for the tests.
 FILES = {
@@ -58,6 +59,17 @@ def test_lines_are_numbered_across_the_splits_of_a_file(
     assert_same_rows(lines, [row.values() for row in landed(files)])
 
 
+def test_repeats_are_found_whatever_the_line_numbers(any_spark: SparkSession) -> None:
+    numbers = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 65, 2**40, 2**63 - 1]
+    files = {"plain": numbers, "repeating": [*numbers, 63, -1, -1]}
+    rows = [(1, path, number) for path, listed in files.items() for number in listed]
+    columns = {"batch_id": "bigint", "file_path": "string", "line_no": "bigint"}
+    lines = literal_rows(any_spark, columns, rows)
+    counted = count_lines(lines)
+    assert_same_rows(counted.collect(), [(1, "plain", 11, False), (1, "repeating", 11, True)])
+    assert_same_rows(lines_once(lines, counted).collect(), set(rows))
+
+
 def test_a_folder_without_deliveries_is_an_error(spark: SparkSession, tmp_path: Path) -> None:
     with pytest.raises(FileNotFoundError):
         loading.load_tables(spark, tmp_path)

@@ -42,7 +42,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--mapping": {"help": "JSON or YAML file of catalogs and schemas to spread the tables over"},
     "--seed": {"type": int, "help": "seed of the placement (default: 0)"},
     "--every": {"help": "keep running and look for new files this often, such as '1 minute'"},
-    "--workers": {"type": int, "help": "queries to run side by side"},
+    "--workers": {"type": int, "help": "tables or queries to work on side by side"},
 }
 _TABLES = ("--tables", "--schema")
 _PLACEMENT = ("--mapping", "--seed", "--schema", "--workers")
@@ -72,7 +72,7 @@ COMMANDS = {
     "create": Command(create_tables, ("target", *_TABLES)),
     "load": Command(
         loading.load_tables,
-        ("source", "target", "--chunks", "--combined", "--lenient", *_TABLES),
+        ("source", "target", "--chunks", "--combined", "--lenient", "--workers", *_TABLES),
         fails_if="status = 'failed'",
     ),
     "quarantine": Command(loading.quarantine_bad_lines, ("source", "target", "--chunks", *_TABLES)),

@@ -9,21 +9,15 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import count, literal, matching
-from tillhouse.loading.parsing import (
-    fatal_fault,
-    fault,
-    faulty_lines,
-    repaired_rows,
-    sound_lines,
-    typed_rows,
-)
+from tillhouse.loading.parsing import fatal_fault, fault, faulty_lines, repaired_rows, typed_rows
 from tillhouse.loading.target import FILES, REJECTED, TargetTable
 from tillhouse.model import RETAIL, Schema, Table
-from tillhouse.operators import broadcast_if_small, extend, project, stack, summarize
+from tillhouse.operators import extend, project, stack, summarize, without
 from tillhouse.session import concurrently
 from tillhouse.sources import Source
 from tillhouse.sources.deliveries import (
@@ -31,6 +25,8 @@ from tillhouse.sources.deliveries import (
     FILE,
     ORIGIN,
     Deliveries,
+    count_lines,
+    lines_once,
     open_deliveries,
     table_paths,
 )
@@ -66,6 +62,7 @@ def load_tables(
     tables: Iterable[str] | None = CHUNKED_TABLES,
     schema: Schema = RETAIL,
     lenient: bool = False,
+    workers: int = 4,
 ) -> DataFrame:
     """Load tables from all their files, and report each expected file of every delivery.
 
@@ -77,7 +74,8 @@ def load_tables(
     folder = output_folder(spark, target, "load")
     targets = [TargetTable(spark, folder, table) for table in schema.select(tables)]
     with open_deliveries(spark, source) as deliveries:
-        concurrently(spark, lambda each: load_files(deliveries, each, chunks, lenient), targets)
+        load = partial(load_files, deliveries, chunks=chunks, lenient=lenient)
+        concurrently(spark, load, targets, workers)
         report = checkpoint(_file_report(deliveries.batches(), targets, chunks))
     successful, files = report.selectExpr(f"count_if(status <> '{FAILED}')", "count(*)").first()
     log.info("%d of %d files succeeded in %.1f s", successful, files, time.monotonic() - started)
@@ -115,24 +113,20 @@ def load_files(
 
     A strict load takes a file only if all its lines are valid. A lenient one nulls invalid values
     and rejects just the lines that lack a required one. Rejected lines are recorded either way.
-    Only the few bad lines are grouped to judge a file, so no task has to hold a whole one.
+    Files are judged by counts alone, so no task has to hold a whole one.
     """
     table, is_new = target.table, target.create_if_absent()
-    verdict = fatal_fault(table) if lenient else fault(table)
+    verdict, parse = (fatal_fault, repaired_rows) if lenient else (fault, typed_rows)
     with target.loading() as load:
         loaded = None if is_new else target.records(FILES).where(matching(status=LOADED))
         lines = deliveries.lines(matching(file_path=table_paths(table.name, chunks)), skip=loaded)
         if not is_new and lines.isEmpty():
             return
-        rejected = load.record(REJECTED, deliveries.once(faulty_lines(lines, verdict)))
-        if lenient:
-            usable = deliveries.once(sound_lines(lines, verdict))
-            rows, left_out = repaired_rows(usable, table, ORIGIN), rejected
-        else:
-            failed = broadcast_if_small(checkpoint(rejected.select(*FILE).distinct()))
-            rows = typed_rows(deliveries.once(lines.join(failed, FILE, "left_anti")), table, ORIGIN)
-            left_out = deliveries.once(lines.join(failed, FILE, "left_semi").select(*ORIGIN))
-        load.record(FILES, _tally_files(load.write_rows(rows), left_out, rejected, lenient))
+        rejected = load.record(REJECTED, faulty_lines(lines, verdict(table)))
+        files = load.record(FILES, _judge_files(lines, rejected, lenient))
+        usable = without(lines, rejected, ORIGIN) if lenient else lines
+        accepted = lines_once(usable, files.where(matching(status=LOADED)))
+        load.write_rows(parse(accepted, table, ORIGIN))
 
 
 def file_outcomes(target: TargetTable) -> DataFrame:
@@ -157,19 +151,15 @@ def _latest(records: DataFrame, key: list[str]) -> DataFrame:
     return extend(records, age=age).where("age = 1").drop("age")
 
 
-def _tally_files(
-    rows: DataFrame, left_out: DataFrame, rejected: DataFrame, lenient: bool
-) -> DataFrame:
-    fates = {"loaded": rows, "left out": left_out, "bad": rejected}
-    files = summarize(
-        stack(project(lines, *FILE, fate=literal(fate)) for fate, lines in fates.items()),
-        by=FILE,
-        line_count=count().where(matching(fate=["loaded", "left out"])),
-        bad_lines=count().where(matching(fate="bad")),
-        rows_loaded=count().where(matching(fate="loaded")),
-    )
+def _judge_files(lines: DataFrame, rejected: DataFrame, lenient: bool) -> DataFrame:
+    faults = summarize(rejected, by=FILE, bad_lines=count())
+    files = count_lines(lines).join(faults, FILE, "left").fillna({"bad_lines": 0})
     accepted = "TRUE" if lenient else "bad_lines = 0"
-    return extend(files, status=f"if({accepted}, {literal(LOADED)}, {literal(FAILED)})")
+    return extend(
+        files,
+        status=f"if({accepted}, {literal(LOADED)}, {literal(FAILED)})",
+        rows_loaded=f"if({accepted}, line_count - bad_lines, 0)",
+    )
 
 
 def _file_report(batches: DataFrame, targets: list[TargetTable], chunks: int | None) -> DataFrame:

@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import Measure, count, matching, money
-from tillhouse.loading.parsing import fault, faulty_lines, sound_lines, typed_rows
+from tillhouse.loading.parsing import fault, faulty_lines, typed_rows
 from tillhouse.loading.target import REJECTED, TargetTable
 from tillhouse.model import RETAIL
-from tillhouse.operators import broadcast_if_small, extend, prefilter, project, stack, summarize
+from tillhouse.operators import (
+    broadcast_if_small,
+    extend,
+    prefilter,
+    project,
+    stack,
+    summarize,
+    without,
+)
 from tillhouse.sources import Mart, Source, Tables, open_tables
 from tillhouse.sources.deliveries import CHUNK, ORIGIN, Deliveries, open_deliveries, table_paths
 from tillhouse.sources.mart import neutral_facts
@@ -84,12 +92,12 @@ def merge_new_keys(
         raise ValueError(f"{table.name} has no primary key to merge on")
     lines = deliveries.lines(matching(file_path=table_paths(table.name, chunks)))
     with workspace(target.spark) as staging, target.loading() as load:
-        rejected = load.record(REJECTED, deliveries.once(faulty_lines(lines, fault(table))))
-        valid = staging.stage(typed_rows(sound_lines(lines, fault(table)), table, ORIGIN))
+        rejected = load.record(REJECTED, faulty_lines(lines, fault(table)))
+        valid = staging.stage(typed_rows(without(lines, rejected, ORIGIN), table, ORIGIN))
         known = prefilter(target.rows().select(*key), valid, key).distinct()
         inserted = load.write_rows(_first_per_key(valid, key).join(known, key, "left_anti"))
         new_keys = broadcast_if_small(project(inserted, *key, is_new="TRUE"))
-        judged = deliveries.once(valid.select(*ORIGIN, *key)).join(new_keys, key, "left")
+        judged = valid.select(*ORIGIN, *key).distinct().join(new_keys, key, "left")
         entries = [
             project(rejected, "batch_id", fate="'rejected'"),
             project(judged, "batch_id", fate="if(is_new, 'new', 'present')"),

@@ -59,14 +59,9 @@ def fatal_fault(table: Table) -> str:
 
 
 def faulty_lines(lines: DataFrame, verdict: str) -> DataFrame:
-    """The lines in which `verdict` finds a fault, with its `reason` and `column_name`."""
+    """The lines that `verdict` finds a fault in, once each, with its `reason` and `column_name`."""
     faulty = extend(lines, fault=verdict).where("fault IS NOT NULL")
-    return faulty.selectExpr("* EXCEPT (fault, line)", "fault.*", "line")
-
-
-def sound_lines(lines: DataFrame, verdict: str) -> DataFrame:
-    """The lines in which `verdict` finds no fault."""
-    return lines.where(f"({verdict}) IS NULL")
+    return faulty.selectExpr("* EXCEPT (fault, line)", "fault.*", "line").distinct()
 
 
 def typed_rows(lines: DataFrame, table: Table, keep: Sequence[str]) -> DataFrame:

@@ -39,5 +39,5 @@ def quarantine_bad_lines(
     with open_deliveries(spark, source) as deliveries:
         lines = deliveries.lines(any_of(*belongs.values()))
         named = project(lines, *ORIGIN, table_name=f"CASE {names} END", line="line")
-        bad = deliveries.once(faulty_lines(named, f"CASE {faults} END"))
+        bad = faulty_lines(named, f"CASE {faults} END")
         return written(bad, output_folder(spark, target, "quarantine"))

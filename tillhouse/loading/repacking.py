@@ -11,10 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import count, highest, literal, total
-from tillhouse.operators import extend, number_slices, project, sorted_slices, summarize
+from tillhouse.operators import extend, number_slices, sorted_slices, summarize
 from tillhouse.sources import Source
-from tillhouse.sources.deliveries import CHUNK, CHUNKED_TABLE, is_chunk, open_deliveries
-from tillhouse.storage import Location, output_folder
+from tillhouse.sources.deliveries import (
+    CHUNK,
+    CHUNKED_TABLE,
+    count_lines,
+    is_chunk,
+    lines_once,
+    open_deliveries,
+)
+from tillhouse.storage import Location, checkpoint, output_folder
 
 
 def combine_chunk_files(
@@ -68,15 +75,11 @@ def _sorted_lines(
     spark: SparkSession, source: Source, chunks: int, order: Sequence[str]
 ) -> DataFrame:
     with open_deliveries(spark, source) as deliveries:
-        lines = project(
-            deliveries.lines(is_chunk(chunks)),
-            "batch_id",
-            "line_no",
-            "line",
-            table_name=CHUNKED_TABLE,
-            chunk=CHUNK,
-        )
-        return sorted_slices(deliveries.once(lines), order)
+        lines = deliveries.lines("startswith(file_path, 'chunk_')")
+        counted = checkpoint(count_lines(lines))
+        files = extend(counted.where(is_chunk(chunks)), table_name=CHUNKED_TABLE, chunk=CHUNK)
+        named = lines_once(lines, files, "table_name", "chunk")
+        return sorted_slices(named.drop("file_path"), order)
 
 
 def _write_text(

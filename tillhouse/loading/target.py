@@ -32,6 +32,7 @@ FILES = Table(
         "line_count": "bigint",
         "bad_lines": "bigint",
         "rows_loaded": "bigint",
+        "repeats": "boolean",
     },
 )
 

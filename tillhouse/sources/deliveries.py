@@ -11,10 +11,19 @@ from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions import all_of, literal
+from tillhouse.functions import all_of, literal, occurs, total
 from tillhouse.model import CHUNK_LINES
-from tillhouse.operators import broadcast_if_small, extend, number_slices, project
+from tillhouse.operators import (
+    broadcast_if_small,
+    extend,
+    number_slices,
+    project,
+    stack,
+    summarize,
+    without,
+)
 from tillhouse.sources.tables import Folder, Source, open_tables
 from tillhouse.storage import Storage, Workspace, escape_glob, workspace
 
@@ -59,14 +68,14 @@ class Deliveries(Protocol):
         """The `batch_id` of each delivery."""
 
     def lines(self, paths: str, skip: DataFrame | None = None) -> DataFrame:
-        """`ORIGIN` and `line` of the files that meet the condition `paths`, except `skip`."""
+        """`ORIGIN` and `line` of the files that meet the condition `paths`, except `skip`.
 
-    def once(self, lines: DataFrame) -> DataFrame:
-        """Drop repeats of a line. This may shuffle, so filter and narrow the lines first."""
+        A line may be listed more than once.
+        """
 
 
 class LandingTable:
-    """Deliveries kept as a table with one row per line, in which a row may be listed again."""
+    """Deliveries kept as a table with one row per line."""
 
     def __init__(self, rows: DataFrame):
         self._rows = rows
@@ -77,9 +86,6 @@ class LandingTable:
     def lines(self, paths: str, skip: DataFrame | None = None) -> DataFrame:
         return _without(self._rows.where(paths), skip).select(*ORIGIN, "line")
 
-    def once(self, lines: DataFrame) -> DataFrame:
-        return lines.distinct()
-
 
 class TextFiles:
     """Deliveries as files in a folder, or in its subfolders `batch_id=N`.
@@ -120,9 +126,6 @@ class TextFiles:
         numbered = number_slices(extend(named, slice="struct(part, start)"), FILE)
         return numbered.selectExpr(*FILE, "position AS line_no", "line")
 
-    def once(self, lines: DataFrame) -> DataFrame:
-        return lines
-
 
 @contextmanager
 def open_deliveries(spark: SparkSession, source: Source) -> Iterator[Deliveries]:
@@ -135,7 +138,30 @@ def open_deliveries(spark: SparkSession, source: Source) -> Iterator[Deliveries]
         yield LandingTable(tables.table(CHUNK_LINES.name))
 
 
+def count_lines(lines: DataFrame) -> DataFrame:
+    """Per file, the `line_count` of its different lines and whether it `repeats` any.
+
+    Runs of 64 line numbers are folded into the bits of one word before they are shuffled.
+    """
+    words = (
+        lines.groupBy(*FILE, F.shiftright("line_no", 6))
+        .agg(F.expr("bit_or(shiftleft(1L, int(line_no & 63))) AS seen"), F.expr("count(*) AS n"))
+        .selectExpr(*FILE, "bit_count(seen) AS different", "n")
+    )
+    return summarize(words, by=FILE, line_count=total("different"), repeats=occurs("n > different"))
+
+
+def lines_once(lines: DataFrame, files: DataFrame, *columns: str) -> DataFrame:
+    """Each line of `files` once, with its file's `columns`; `files` is stored `count_lines` output.
+
+    Only the files that repeat a line have their text shuffled.
+    """
+    plain, repeating = (
+        lines.join(broadcast_if_small(files.where(kind).select(*FILE, *columns)), FILE)
+        for kind in ("NOT repeats", "repeats")
+    )
+    return stack([plain, repeating.distinct()])
+
+
 def _without(rows: DataFrame, files: DataFrame | None) -> DataFrame:
-    if files is None:
-        return rows
-    return rows.join(broadcast_if_small(files.select(*FILE)), FILE, "left_anti")
+    return rows if files is None else without(rows, files, FILE)

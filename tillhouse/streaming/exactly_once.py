@@ -25,10 +25,15 @@ def start_loading(
 
     The stream's progress is kept beside the table, so a later start resumes from there.
     """
+
+    def load_if_any(batch: DataFrame, _batch_id: int) -> None:
+        if not batch.isEmpty():
+            load(batch)
+
     target.create_if_absent()
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, _: load(batch))
+        stream.writeStream.foreachBatch(load_if_any)
         .option("checkpointLocation", target.folder("progress"))
         .trigger(**trigger)
         .start()
