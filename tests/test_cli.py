@@ -35,6 +35,14 @@ def test_list_describes_the_reports(capsys: pytest.CaptureFixture) -> None:
     assert "q03   manufacturer_brand_revenue: Store revenue" in capsys.readouterr().out
 
 
+def test_a_mistake_in_the_options_is_explained(
+    tmp_path: Path, capsys: pytest.CaptureFixture
+) -> None:
+    with pytest.raises(SystemExit, match="2"):
+        run("report", tmp_path, tmp_path / "results", "--reports", "q100")
+    assert "there is no report 'q100'" in capsys.readouterr().err
+
+
 def test_files_of_another_schema_are_loaded_and_checked(
     tmp_path: Path, capsys: pytest.CaptureFixture
 ) -> None:

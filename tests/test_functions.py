@@ -52,6 +52,8 @@ def test_rounded_ratio_rounds_the_exact_quotient_away_from_zero(spark: SparkSess
 def test_quotient_key_orders_what_doubles_cannot(spark: SparkSession) -> None:
     big = 10**17
     pairs = [(big, big + 1), (big + 1, big + 2), (1, 3), (2, 6), (-1, 3), (1, -4), (0, 9), (7, 2)]
+    pairs += [(big, 1), (big - 1, 1), (-big, 3), (1, 2 * 10**12), (-1, 2 * 10**12)]
+    pairs += [(50_000 + step, big + other) for step in (-1, 0, 1) for other in (-1, 0, 1)]
     keys = literal_rows(spark, PAIR, pairs).selectExpr(fn.quotient_key("a", "b")).collect()
     keyed = [(key, Fraction(*pair)) for (key,), pair in zip(keys, pairs, strict=True)]
     for key, quotient in keyed:

@@ -138,5 +138,5 @@ def _gapless_ranges(known: DataFrame) -> dict[int, Between]:
     if not isinstance(known.schema["value"].dataType, IntegralType):
         return {}
     extents = {"low": lowest("value"), "high": highest("value"), "size": count()}
-    parents = summarize(known.dropna().distinct(), by=["parent_no"], **extents).collect()
-    return {no: Between(low, high) for no, low, high, size in parents if size == high - low + 1}
+    per_parent = summarize(known.dropna().distinct(), by=["parent_no"], **extents).collect()
+    return {no: Between(low, high) for no, low, high, size in per_parent if size == high - low + 1}

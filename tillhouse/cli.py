@@ -115,7 +115,8 @@ COMMANDS = {
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and print the start of its result; return 1 if that shows a failure."""
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     name, master, shown = (options.pop(key) for key in ("command", "master", "show"))
     if name == "list":
         for code, report in REPORTS.items():
@@ -124,7 +125,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark, command = build_session(master), COMMANDS[name]
-    result = command.job(spark, **_job_parameters(spark, options))
+    try:
+        result = command.job(spark, **_job_parameters(spark, options))
+    except (FileExistsError, FileNotFoundError, LookupError, ValueError) as error:
+        parser.exit(2, f"{parser.prog} {name}: {type(error).__name__}: {error}\n")
     result.show(shown, truncate=False)
     return int(bool(command.fails_if) and not result.where(command.fails_if).isEmpty())
 
@@ -133,7 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse")
     parser.add_argument("--master", help="Spark master URL (default: spark-submit's choice)")
     parser.add_argument("--show", type=int, default=120, help="result rows to print")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="List the reports.")
     for name, command in COMMANDS.items():
         summary = _summary(command.job)

@@ -25,6 +25,7 @@ from tillhouse.functions.measures import (
     moments,
     money,
     occurs,
+    presence,
     stddev,
     total,
     variation,
@@ -80,6 +81,7 @@ __all__ = [
     "money",
     "months_from",
     "occurs",
+    "presence",
     "quotient_key",
     "ratio",
     "rounded_ratio",

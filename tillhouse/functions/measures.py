@@ -74,6 +74,11 @@ def occurs(condition: str) -> Measure:
     return highest(f"({condition}) IS TRUE")
 
 
+def presence(*channels: str) -> dict[str, Measure]:
+    """Flags `in_<channel>` for a group's channels; they turn set operations into aggregation."""
+    return {f"in_{channel}": occurs(satisfies("channel", channel)) for channel in channels}
+
+
 def mean(value: str) -> Measure:
     """The mean as a double. It is summed exactly, where `avg` would round decimals."""
     return Measure((value, _filled(value)), ratio)

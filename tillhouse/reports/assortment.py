@@ -248,11 +248,12 @@ def _range_revenue(
 ) -> DataFrame:
     """Revenue in all channels per `key`, for the keys under which some item meets `offered`."""
     members = mart.items(key, where=offered).rows
+    items = mart.items(key).refine(lambda rows: in_groups_of(rows, members, key))
+    addresses = mart.addresses(ca_gmt_offset=gmt_offset)
     return summarize(
         mart.sales(*CHANNELS),
         mart.days(d_year=year, d_moy=month),
-        mart.items(key).refine(lambda items: in_groups_of(items, members, key)),
-        mart.addresses(ca_gmt_offset=gmt_offset),
+        *((items, addresses) if items.small else (addresses, items)),
         by=[key],
         total_sales=money("ext_sales_price"),
     )

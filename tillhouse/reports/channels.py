@@ -24,6 +24,7 @@ from tillhouse.functions import (
     money,
     months_from,
     occurs,
+    presence,
     ratio,
     rounded_ratio,
     same_week_as,
@@ -87,7 +88,7 @@ def store_catalog_overlap(
         mart.sales(STORE, CATALOG).where("customer_sk IS NOT NULL"),
         mart.days(where=months_from(month_seq)),
         by=["customer_sk", "item_sk"],
-        **_presence(STORE, CATALOG),
+        **presence(STORE, CATALOG),
     )
     return summarize(
         pairs,
@@ -146,7 +147,7 @@ def web_overtakes_store(spark: SparkSession, source: Source, *, month_seq: int =
         mart.days("d_date", where=all_of(months_from(month_seq), "d_date IS NOT NULL")),
         by=["item_sk", "d_date"],
         **{name: total("sales_price").where(matching(channel=name)) for name in channels},
-        **_presence(*channels),
+        **presence(*channels),
     )
     so_far = "OVER (PARTITION BY item_sk ORDER BY d_date ROWS UNBOUNDED PRECEDING)"
     running = {f"{name}_running": f"if(in_{name}, sum({name}) {so_far}, NULL)" for name in channels}
@@ -248,18 +249,13 @@ def cross_channel_brand_weeks(
     return brands.select(*_BRAND_IDS, "ty_sales", "ty_lines", "ly_sales", "ly_lines")
 
 
-def _presence(*channels: str) -> dict[str, Measure]:
-    """Flags for the channels in which a group has lines; set operations become one aggregation."""
-    return {f"in_{channel}": occurs(matching(channel=channel)) for channel in channels}
-
-
 def _name_days(mart: Mart, month_seq: int) -> DataFrame:
     return summarize(
         mart.sales(*CHANNELS),
         mart.days("d_date", where=months_from(month_seq)),
         mart.customers("c_last_name", "c_first_name"),
         by=["c_last_name", "c_first_name", "d_date"],
-        **_presence(*CHANNELS),
+        **presence(*CHANNELS),
     )
 
 

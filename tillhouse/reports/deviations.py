@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import (
     all_of,
@@ -112,7 +111,7 @@ def class_month_dips(
         sum_sales=money("sales_price"),
     )
     straying = _straying(months, ["i_category", "i_brand", *store], tolerance)
-    order = (_gap_key(), "s_store_name", *item, "s_company_name", "d_moy")
+    order = ("by_gap", "s_store_name", *item, "s_company_name", "d_moy")
     return project(top(straying, limit, *order), *months.columns, avg_monthly_sales=_MEAN)
 
 
@@ -128,7 +127,7 @@ def maker_quarter_deviation(
     """Quarters in which a maker's store sales stray from its mean, smallest makers first."""
     quarters = _period_sales(Mart(spark, source), "i_manufact_id", "d_qoy", month_seq, ranges)
     straying = _straying(quarters, ["i_manufact_id"], tolerance)
-    order = (F.expr(quotient_key("series_total", "periods")), "sum_sales", "i_manufact_id", "d_qoy")
+    order = ("by_mean", "sum_sales", "i_manufact_id", "d_qoy")
     return project(top(straying, limit, *order), *quarters.columns, avg_quarterly_sales=_MEAN)
 
 
@@ -164,18 +163,20 @@ def _period_sales(
 
 
 def _straying(sums: DataFrame, series: Sequence[str], tolerance: float) -> DataFrame:
-    """The sums that differ from their series' positive mean by more than `tolerance` times it."""
+    """The sums that differ from their series' positive mean by more than `tolerance` times it.
+
+    `by_mean` sorts them by that mean and `by_gap` by the sum minus the mean, both exactly.
+    """
     whole = f"OVER (PARTITION BY {', '.join(series)})"
     totalled = extend(
         sums, series_total=f"sum(sum_sales) {whole}", periods=f"count(sum_sales) {whole}"
     )
     far = compare(f"abs({_SCALED_GAP})", ">", tolerance, "series_total")
-    return totalled.where(all_of("series_total > 0", far))
-
-
-def _gap_key() -> Column:
-    """Sorts the rows of `_straying` by the exact difference between sum and mean."""
-    return F.expr(quotient_key(_SCALED_GAP, "periods"))
+    return extend(
+        totalled.where(all_of("series_total > 0", far)),
+        by_mean=quotient_key("series_total", "periods"),
+        by_gap=quotient_key(_SCALED_GAP, "periods"),
+    )
 
 
 def _brand_month_dips(
@@ -203,7 +204,7 @@ def _brand_month_dips(
         flanked=filled(f"lag(d_year) {in_order}", f"lead(d_year) {in_order}"),
     )
     dips = _straying(flanked.where(matching(d_year=year)), series, tolerance).where("flanked")
-    return top(dips, limit, _gap_key(), "next_sales", *series, "d_moy").selectExpr(
+    return top(dips, limit, "by_gap", "next_sales", *series, "d_moy").selectExpr(
         *series,
         "d_moy",
         "d_year",

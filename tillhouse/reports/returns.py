@@ -17,7 +17,7 @@ from tillhouse.functions import (
     literal,
     matching,
     money,
-    occurs,
+    presence,
     quotient_key,
     ratio,
     same_week_as,
@@ -233,10 +233,10 @@ def returned_in_all_channels(
         mart.days(where=same_week_as(matching(d_date=[as_date(day) for day in days]))),
         mart.items("i_item_id"),
         by=["i_item_id"],
-        **{f"in_{name}": occurs(matching(channel=name)) for name in CHANNELS},
+        **presence(*CHANNELS),
         **{name: total("return_quantity").where(matching(channel=name)) for name in CHANNELS},
     )
-    everywhere, overall = all_of(*(f"in_{name}" for name in CHANNELS)), " + ".join(CHANNELS)
+    everywhere, overall = all_of(*presence(*CHANNELS)), " + ".join(CHANNELS)
     columns = {}
     for name in CHANNELS:
         columns[f"{name}_quantity"] = name

@@ -114,6 +114,7 @@ class TextFiles:
 
     def lines(self, paths: str, skip: DataFrame | None = None) -> DataFrame:
         parts = self._staging.stage(_without(self._parts.where(paths), skip))
+        # Only the files' names are collected; Spark's reader has listed them once already.
         text = self._spark.read.text([escape_glob(part.path) for part in parts.collect()])
         splits = project(
             text,

@@ -66,6 +66,8 @@ class Mart:
 
     def listed_zips(self) -> DataFrame:
         """The stored list of ZIP codes, as `zip`."""
+        if not self._tables.has("small_dims"):
+            raise LookupError("this source stores no list of ZIP codes; give the report its `zips`")
         return self._tables.table("small_dims").selectExpr("zl_zip AS zip")
 
     def days(self, *columns: str, where: str = "TRUE", **wanted: Any) -> Dimension:

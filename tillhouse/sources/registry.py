@@ -16,7 +16,7 @@ from tillhouse.functions import literal
 from tillhouse.model import RETAIL, Schema, column_list
 from tillhouse.sources.databases import is_database, read_options
 from tillhouse.sources.tables import Folder, Namespace, declared_tables, present_tables
-from tillhouse.storage import Location, Storage
+from tillhouse.storage import Location, Storage, shared_folder
 
 STAND_INS = ("postgres1", "postgres2", "postgres3")
 
@@ -26,12 +26,16 @@ _LISTED_LOCATION = re.compile(r"^Location: (.*)$", re.MULTILINE)
 
 @dataclass(frozen=True)
 class SourceConfig:
-    """A named source: a folder of Parquet tables or a JDBC URL, and the tables it offers."""
+    """A named source: a folder of Parquet tables or a JDBC URL, and the tables it offers.
+
+    Spark gives every namespace a folder, by default in its warehouse; `home` names another.
+    """
 
     name: str
     location: str = field(repr=False)
     tables: Sequence[str]
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    home: str | None = None
 
     def __post_init__(self) -> None:
         for name in (self.name, *self.tables):
@@ -67,7 +71,8 @@ def stand_in_sources(
     """Sources that all offer one folder's tables, to rehearse a federation without servers."""
     folder = Folder(spark, location, schema)
     tables = present_tables(folder, schema)
-    return [SourceConfig(name, folder.location, tables) for name in STAND_INS]
+    homes = f"{shared_folder(spark)}/stand-ins"
+    return [SourceConfig(n, folder.location, tables, home=f"{homes}/{n}") for n in STAND_INS]
 
 
 def register(spark: SparkSession, source: SourceConfig, schema: Schema = RETAIL) -> Namespace:
@@ -75,7 +80,8 @@ def register(spark: SparkSession, source: SourceConfig, schema: Schema = RETAIL)
 
     No data is copied or removed. A table whose folder has moved is pointed to the new one.
     """
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {source.name}")
+    home = f"LOCATION {literal(source.home)}" if source.home else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {source.name} {home}")
     registered = {
         row.tableName: row.information
         for row in spark.sql(f"SHOW TABLE EXTENDED IN {source.name} LIKE '*'").collect()
