@@ -45,6 +45,14 @@ def shuffling_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def frugal_spark(spark: SparkSession) -> SparkSession:
+    """A session between the two: sizes are measured, and only the most selective sides fit."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "200")
+    return session
+
+
 @pytest.fixture(params=["spark", "shuffling_spark"])
 def any_spark(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)

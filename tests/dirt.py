@@ -25,6 +25,7 @@ def write_dirty_copy(source: Path, folder: Path, seed: int = 7) -> Path:
                 for column, values in zip(rows.column_names, rows.columns, strict=True)
             }
         )
+        rows = pa.table({column: _spaced(column, rows[column]) for column in rows.column_names})
         order = np.arange(len(rows))
         if len(table.primary_key) > 1:
             repeats = random.choice(order, len(rows) // 20)
@@ -33,6 +34,12 @@ def write_dirty_copy(source: Path, folder: Path, seed: int = 7) -> Path:
     return folder
 
 
+def _spaced(column: str, values: pa.ChunkedArray) -> pa.ChunkedArray:
+    """Order numbers as far apart as those of a much larger table."""
+    is_order = column.endswith(("_order_number", "_ticket_number"))
+    return pc.multiply(values, 500) if is_order else values
+
+
 def _damaged(values: pa.ChunkedArray, random: np.random.Generator) -> pa.ChunkedArray:
     replacements = [pa.scalar(None, values.type), values.take(random.permutation(len(values)))]
     if pa.types.is_decimal(values.type) or pa.types.is_int32(values.type):

@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tillhouse.model import CHUNK_LINES, RETAIL, Table
+from tillhouse.session import overridden
 
 DATA = Path(os.environ["TEST_DATA_DIR"])
 TABLES = {table.name: table for table in (*RETAIL.tables, CHUNK_LINES)}
@@ -124,6 +125,14 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scan_of(rows: DataFrame, table: str) -> str:
+    """The plan's one scan of a table, with its filters and columns unabridged."""
+    with overridden(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        lines = physical_plan(rows).splitlines()
+    (scan,) = (line for line in lines if "Scan " in line and table in line)
+    return scan
+
+
 def _arrow_column(values: list, sql_type: str) -> pa.Array:
     if sql_type in _ARROW_TYPES:
         return pa.array(values, _ARROW_TYPES[sql_type])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from tests.support import assert_matches_sql, physical_plan, reference_sql
+from tests.support import assert_matches_sql, reference_sql, scan_of
 from tillhouse import audits, loading, plans
 from tillhouse.cli import main
 from tillhouse.reports.hierarchies import web_payment_hierarchy
@@ -40,7 +40,7 @@ def test_reports_read_in_key_ranges_and_push_their_period_down(
     spark: SparkSession, tiny_tables: Path, database: SourceConfig
 ) -> None:
     report = web_payment_hierarchy(spark, register(spark, database))
-    (scan,) = (line for line in physical_plan(report).splitlines() if "(web_sales)" in line)
+    scan = scan_of(report, "web_sales")
     assert "numPartitions=3" in scan
     assert "GreaterThanOrEqual(ws_sold_date_sk" in scan
     sql = reference_sql("reports", "web_payment_hierarchy")

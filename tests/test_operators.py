@@ -6,14 +6,11 @@ import random
 from collections import Counter
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import assert_same_rows, physical_plan
 from tillhouse import operators as op
 from tillhouse.functions import count, highest, mean, total
-from tillhouse.operators.dimensions import covering_ranges
 
 _random = random.Random(3)
 ROWS = [
@@ -150,6 +147,16 @@ def test_pairs_of_copies_become_weights(any_spark: SparkSession, keep_unreturned
     assert_same_rows(weights.collect(), expected)
 
 
+def test_near_orders_keeps_every_match_and_drops_distant_orders(frugal_spark: SparkSession) -> None:
+    orders = op.project(
+        frugal_spark.range(2000), order_number="id DIV 2 * 1000", channel="if(id % 2 = 0, 'a', 'b')"
+    )
+    partners = orders.where("channel = 'a' AND order_number BETWEEN 100000 AND 120000")
+    kept = op.near_orders(orders, partners).select(*orders.columns).collect()
+    assert set(partners.collect()) < set(kept)
+    assert len(kept) < 70
+
+
 def test_size_check_measures_what_the_estimate_cannot_vouch_for(spark: SparkSession) -> None:
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1KB")
@@ -171,21 +178,12 @@ def test_prefilter_drops_rows_only_within_the_size_limit(
 
 @pytest.mark.parametrize(
     ("days", "joins"),
-    [("id BETWEEN 5 AND 9 OR id = 40", False), ("id % 3 = 0", True), ("id < 0", False)],
+    [("id % 70 = 0", False), ("id < 0", False), ("id > 5", False), ("id % 2 = 0", True)],
 )
-def test_period_joins_only_if_ranges_cannot_state_it(
+def test_period_joins_only_if_a_filter_cannot_state_it(
     spark: SparkSession, days: str, joins: bool
 ) -> None:
-    calendar = spark.range(100)
-    selected = op.lookup(spark.range(-5, 120), op.Period.of(calendar.where(days), "id"))
+    calendar = spark.range(2000)
+    selected = op.lookup(spark.range(-5, 2020), op.Period.of(calendar.where(days), "id"))
     assert ("Join" in physical_plan(selected)) == joins
     assert_same_rows(selected.collect(), calendar.where(days).collect())
-
-
-@given(st.sets(st.integers(0, 60)), st.integers(1, 8))
-def test_ranges_cover_all_keys_and_are_exact_when_they_can_be(keys: set[int], at_most: int) -> None:
-    ranges = covering_ranges(sorted(keys), at_most)
-    covered = {key for low, high in ranges for key in range(low, high + 1)}
-    runs = sum(key - 1 not in keys for key in keys)
-    assert len(ranges) == min(runs, at_most)
-    assert covered == keys if runs <= at_most else covered > keys

@@ -14,6 +14,7 @@ from tests.support import (
     assert_same_rows,
     physical_plan,
     reference_sql,
+    scan_of,
     write_tables,
 )
 from tillhouse.reports import (
@@ -27,6 +28,7 @@ from tillhouse.reports import (
     shipping,
     stock,
 )
+from tillhouse.session import concurrently
 
 
 def day(key: int, **columns: object) -> dict:
@@ -209,15 +211,24 @@ def test_parameters_replace_the_defaults(
     assert assert_matches_sql(result, sql, sample_tables)
 
 
+def test_reports_that_filter_before_a_shuffle_lose_no_rows(
+    frugal_spark: SparkSession, dirty_tables: Path
+) -> None:
+    def compare(code: str) -> None:
+        sql = reference_sql("reports", REPORTS[code].__name__)
+        assert_matches_sql(REPORTS[code](frugal_spark, dirty_tables), sql, dirty_tables)
+
+    codes = "q05 q16 q23a q25 q40 q50 q56 q64 q72 q78 q80 q95".split()
+    concurrently(frugal_spark, compare, codes, workers=6)
+
+
 def test_the_period_and_columns_reach_the_fact_scan(
     spark: SparkSession, sample_tables: Path
 ) -> None:
-    session = spark.newSession()
-    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    plan = physical_plan(brands.manager_top_brands(session, sample_tables))
-    (scan,) = (line for line in plan.splitlines() if "store_sales.parquet" in line)
+    scan = scan_of(brands.manager_top_brands(spark, sample_tables), "store_sales")
     assert "GreaterThanOrEqual(ss_sold_date_sk" in scan
     assert "LessThanOrEqual(ss_sold_date_sk" in scan
+    assert "In(ss_sold_date_sk" in scan
     assert scan.partition("ReadSchema")[2].count("ss_") == 3
 
 

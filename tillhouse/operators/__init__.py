@@ -18,7 +18,7 @@ from tillhouse.operators.groups import (
     with_overall,
 )
 from tillhouse.operators.numbering import number_slices, rank_rows, sorted_slices, top_ranked
-from tillhouse.operators.pairing import CHANNEL_LINE_KEY, LINE_KEY, pair_with_returns
+from tillhouse.operators.pairing import CHANNEL_LINE_KEY, LINE_KEY, near_orders, pair_with_returns
 
 __all__ = [
     "CHANNEL_LINE_KEY",
@@ -34,6 +34,7 @@ __all__ = [
     "lookup",
     "measured_bytes",
     "narrow",
+    "near_orders",
     "number_slices",
     "pair_with_returns",
     "prefilter",

@@ -11,21 +11,21 @@ from pyspark.sql import functions as F
 _ROW_BYTES_PER_FILE_BYTE = 8
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """`spark.sql.autoBroadcastJoinThreshold`, which speaks of files, as uncompressed bytes."""
+def broadcast_threshold(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes; it speaks of compressed files."""
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
-    return int(number) * 1024 ** " kmgtp".index(unit) * _ROW_BYTES_PER_FILE_BYTE
+    return int(number) * 1024 ** " kmgtp".index(unit)
 
 
 def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
-    """Whether the rows take at most `limit` bytes, by default the session's `broadcast_limit`.
+    """Whether the rows take at most `limit` bytes, by default what files of the threshold hold.
 
     Rows from small files pass at once. Others are measured, because Spark's estimate ignores
     filters, and one pass over a dimension is cheap next to a shuffle of the facts.
     """
     if limit is None:
-        limit = broadcast_limit(rows.sparkSession)
+        limit = broadcast_threshold(rows.sparkSession) * _ROW_BYTES_PER_FILE_BYTE
     if limit <= 0:
         return False
     surely_small = estimated_bytes(rows) * _ROW_BYTES_PER_FILE_BYTE <= limit

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import Between, any_of, satisfies
+from tillhouse.functions import Between, all_of, satisfies
 from tillhouse.operators.broadcasting import fits_broadcast
 
-MAX_RANGES = 12
+# Longer lists cost more to plan than they save.
+MAX_LISTED_DAYS = 400
 
 
 @dataclass(frozen=True)
@@ -69,39 +68,33 @@ class Dimension:
 
 @dataclass(frozen=True, kw_only=True)
 class Period(Dimension):
-    """Days of the calendar, along with a few `ranges` that cover their keys.
+    """Days of the calendar whose keys, `days`, become a filter on the facts.
 
-    The ranges become a filter on the facts, which prunes partitions, Parquet row groups and JDBC
-    reads alike. If they are `exact` and no calendar attribute is wanted, they replace the join.
+    The filter prunes partitions, Parquet row groups and JDBC reads alike. If it states the days
+    exactly and no calendar attribute is wanted, it replaces the join.
     """
 
-    ranges: Sequence[Between]
-    exact: bool
+    days: Sequence[int]
 
     @staticmethod
     def of(rows: DataFrame, key: str, limit: int | None = None) -> Dimension:
         """Fetch the days' keys if they pass the size check; otherwise give a plain dimension."""
         if not fits_broadcast(rows, limit):
             return Dimension(rows, key, small=False)
-        keys = sorted(day[key] for day in rows.select(key).collect())
-        ranges = covering_ranges(keys)
-        exact = len(keys) == sum(high - low + 1 for low, high in ranges)
-        return Period(rows, key, small=True, ranges=ranges, exact=exact)
+        days = sorted(day[key] for day in rows.select(key).collect())
+        return Period(rows, key, small=True, days=days)
 
     def attach(self, facts: DataFrame) -> DataFrame:
-        if self.required:
-            facts = facts.where(any_of(*(satisfies(self.key, days) for days in self.ranges)))
-        return facts if self.exact and self.only_filters else super().attach(facts)
-
-
-def covering_ranges(keys: Sequence[int], at_most: int = MAX_RANGES) -> list[Between]:
-    """Cover ascending keys with ranges that leave out the widest gaps."""
-    if not keys:
-        return []
-    gaps = [(last, following) for last, following in pairwise(keys) if following - last > 1]
-    widest = sorted(heapq.nlargest(at_most - 1, gaps, key=lambda gap: gap[1] - gap[0]))
-    edges = [keys[0], *(edge for gap in widest for edge in gap), keys[-1]]
-    return [Between(low, high) for low, high in zip(edges[::2], edges[1::2], strict=True)]
+        if not self.required:
+            return super().attach(facts)
+        span = Between(min(self.days, default=0), max(self.days, default=0))
+        listed = len(self.days) <= MAX_LISTED_DAYS
+        # One stray key makes a row group's minimum or maximum useless, but not its dictionary,
+        # which Parquet checks against a list.
+        tests = [span, self.days] if listed else [span]
+        facts = facts.where(all_of(*(satisfies(self.key, test) for test in tests)))
+        exact = listed or len(self.days) == span.high - span.low + 1
+        return facts if exact and self.only_filters else super().attach(facts)
 
 
 def lookup(facts: DataFrame, *dimensions: Dimension) -> DataFrame:

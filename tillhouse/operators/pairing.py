@@ -7,11 +7,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.broadcasting import fits_broadcast
+from tillhouse.operators.broadcasting import (
+    broadcast_threshold,
+    fits_broadcast,
+    prefilter,
+    scanned_bytes,
+)
+from tillhouse.operators.frames import extend, project
+from tillhouse.storage import checkpoint
 
 LINE_KEY = ("item_sk", "order_number")
 CHANNEL_LINE_KEY = (*LINE_KEY, "channel")
 
+_ORDER_BLOCK = "xxhash64(channel, shiftright(order_number, 15))"
+
+
+def near_orders(facts: DataFrame, partners: DataFrame) -> DataFrame:
+    """Drop facts that share no block of order numbers with a partner, and so cannot match one.
+
+    Orders are numbered as they come, so those of a period fall into few blocks. That short list
+    can be broadcast long after the orders cannot, and spares the join the facts of other periods.
+    """
+    if not 0 < broadcast_threshold(facts.sparkSession) < scanned_bytes(facts):
+        return facts
+    blocks = checkpoint(project(partners, _block=_ORDER_BLOCK).distinct())
+    return prefilter(extend(facts, _block=_ORDER_BLOCK), blocks, ["_block"]).drop("_block")
+
 
 def pair_with_returns(
     sales: DataFrame,

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import (
     Between,
-    Measure,
     all_of,
     any_of,
     as_date,
@@ -36,6 +35,7 @@ from tillhouse.operators import (
     CHANNEL_LINE_KEY,
     extend,
     lookup,
+    near_orders,
     pair_with_returns,
     project,
     roll_up,
@@ -106,9 +106,10 @@ def store_loyalty_ratio(spark: SparkSession, source: Source, *, year: int = 2000
         "wholesale_cost": money("wholesale_cost"),
         "sales_price": money("sales_price"),
     }
+    sales = lookup(mart.sales(*CHANNELS), mart.days(d_year=year))
     lines = pair_with_returns(
-        lookup(mart.sales(*CHANNELS).where("customer_sk IS NOT NULL"), mart.days(d_year=year)),
-        mart.returns(*CHANNELS),
+        sales.where("customer_sk IS NOT NULL"),
+        near_orders(mart.returns(*CHANNELS), sales),
         on=CHANNEL_LINE_KEY,
         sold=["customer_sk", *amounts],
         keep_unreturned=True,

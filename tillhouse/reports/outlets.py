@@ -14,6 +14,7 @@ from tillhouse.operators import (
     extend,
     lookup,
     narrow,
+    near_orders,
     pair_with_returns,
     project,
     roll_up,
@@ -34,9 +35,10 @@ def outlet_profit_rollup(
     mart = Mart(spark, source)
     period, outlets = mart.days(where=days_from(start, days)), _named_outlets(mart)
     # A web return does not name the site; the sale, of whatever date, does.
+    siteless = lookup(mart.returns(WEB), period)
     web_returns = pair_with_returns(
-        mart.sales(WEB),
-        lookup(mart.returns(WEB), period),
+        near_orders(mart.sales(WEB), siteless),
+        siteless,
         sold=[outlets[WEB].key],
         returned=["return_amt", "net_loss"],
     )
@@ -68,7 +70,7 @@ def promoted_profit_rollup(
     sales = lookup(mart.sales(*CHANNELS), period, mart.promotions(p_channel_tv="N"))
     lines = pair_with_returns(
         _at_outlets(narrow(sales, items), outlets),
-        narrow(mart.returns(*CHANNELS), items),
+        narrow(near_orders(mart.returns(*CHANNELS), sales), items),
         on=CHANNEL_LINE_KEY,
         sold=["outlet_sk", "ext_sales_price", "net_profit"],
         returned=["return_amt", "net_loss"],

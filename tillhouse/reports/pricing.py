@@ -30,6 +30,7 @@ from tillhouse.operators import (
     extend,
     lookup,
     narrow,
+    near_orders,
     pair_with_returns,
     roll_up,
     summarize,
@@ -235,9 +236,10 @@ def net_sales_before_after(
     mart = Mart(spark, source)
     items = mart.items("i_item_id", i_current_price=Between(*prices))
     period = mart.days(f"{days_before(change_date)} AS early", where=days_around(change_date, days))
+    sales = lookup(mart.sales(CATALOG), period)
     lines = pair_with_returns(
-        narrow(lookup(mart.sales(CATALOG), period), items),
-        narrow(mart.returns(CATALOG), items),
+        narrow(sales, items),
+        narrow(near_orders(mart.returns(CATALOG), sales), items),
         sold=["warehouse_sk", "early", "sales_price"],
         returned=["refunded_cash"],
         keep_unreturned=True,

@@ -32,6 +32,7 @@ from tillhouse.operators import (
     extend,
     lookup,
     narrow,
+    near_orders,
     pair_with_returns,
     project,
     rank_rows,
@@ -166,9 +167,9 @@ def return_ratio_ranks(
     An item is listed if it is within `ranks` by quantity or by money, and shows its rank in both.
     """
     mart = Mart(spark, source)
-    profitable = mart.sales(*CHANNELS).where("net_profit > 1 AND net_paid > 0 AND quantity > 0")
+    sales = lookup(mart.sales(*CHANNELS), mart.days(d_year=year, d_moy=month))
     pairs = pair_with_returns(
-        lookup(profitable, mart.days(d_year=year, d_moy=month)),
+        sales.where("net_profit > 1 AND net_paid > 0 AND quantity > 0"),
         mart.returns(*CHANNELS).where(f"return_amt > {literal(amount_above)}"),
         on=CHANNEL_LINE_KEY,
         sold=["quantity", "net_paid"],
@@ -207,7 +208,7 @@ def days_to_return(
     store = ["s_store_name", "s_company_id", *(f"s_{part}" for part in _STREET_ADDRESS)]
     returns = lookup(mart.returns(STORE), mart.days(d_year=year, d_moy=month))
     pairs = pair_with_returns(
-        lookup(mart.sales(STORE), mart.calendar()),
+        lookup(near_orders(mart.sales(STORE), returns), mart.calendar()),
         extend(returns, returned_date_sk="date_sk"),
         on=[*LINE_KEY, "customer_sk"],
         sold=["store_sk", "date_sk"],

@@ -23,7 +23,16 @@ from tillhouse.functions import (
     worth,
 )
 from tillhouse.model import CATALOG, WEB
-from tillhouse.operators import Dimension, extend, lookup, prefilter, stack, summarize
+from tillhouse.operators import (
+    Dimension,
+    extend,
+    lookup,
+    near_orders,
+    prefilter,
+    project,
+    stack,
+    summarize,
+)
 from tillhouse.sources import Mart, Source
 from tillhouse.storage import checkpoint
 
@@ -170,14 +179,11 @@ def _split_order_totals(
             net_profit=total("net_profit"),
         )
     )
-    events = stack(
-        [
-            mart.sales(channel).select(*order, "warehouse_sk"),
-            mart.returns(channel).selectExpr(*order, "TRUE AS is_return"),
-        ]
-    )
+    returns = project(mart.returns(channel), *order, "channel", is_return="TRUE")
+    events = stack([mart.sales(channel), returns])
+    nearby = near_orders(events, extend(candidates, channel=literal(channel)))
     histories = summarize(
-        prefilter(events, candidates, order),
+        prefilter(nearby, candidates, order),
         by=order,
         first_warehouse=lowest("warehouse_sk"),
         last_warehouse=highest("warehouse_sk"),
