@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -99,6 +100,28 @@ def test_daily_totals_count_each_line_once(
     }
 
 
+def test_a_backlog_is_worked_off_in_several_batches(
+    spark: SparkSession, first_sales: Path, tmp_path: Path
+) -> None:
+    arrive(first_sales, "store_sales", [sale("ss", 6, 2, 2), sale("ss", 5, 2, 1)])
+    arrive(first_sales, "store_sales", [sale("ss", 6, 2, 2)])
+    query = streaming.start_daily_totals(spark, first_sales, tmp_path / "target", files_per_batch=1)
+    query.awaitTermination()
+    assert len(query.recentProgress) == 3
+    assert quantities(spark, tmp_path / "target")["store", TUESDAY] == (2, 3)
+
+
+def test_a_file_counts_however_old_it_looks(
+    spark: SparkSession, first_sales: Path, tmp_path: Path
+) -> None:
+    streaming.stream_daily_channel_sales(spark, first_sales, tmp_path / "target")
+    restored = first_sales / "catalog_sales.parquet" / "restored.parquet"
+    write_rows(restored, TABLES["catalog_sales"], [sale("cs", 1, 1, 3)])
+    os.utime(restored, (86400, 86400))
+    streaming.stream_daily_channel_sales(spark, first_sales, tmp_path / "target")
+    assert quantities(spark, tmp_path / "target")["catalog", MONDAY] == (1, 3)
+
+
 def test_a_running_stream_follows_new_files(
     spark: SparkSession, first_sales: Path, tmp_path: Path
 ) -> None:

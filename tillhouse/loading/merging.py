@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import Measure, count, matching, money
@@ -39,8 +41,8 @@ def append_new_sales(
 ) -> DataFrame:
     """Insert the delivered store sales whose key is new, and count the lines' fates per delivery.
 
-    The table in `target` starts as a copy of the source's, which is never changed. Lines come
-    from `deliveries`, by default from the source too. A rerun inserts nothing.
+    If `target` has no such table yet, it starts as a copy of the source's. Lines come from
+    `deliveries`, by default from the source too. Existing rows stay, and a rerun inserts nothing.
     """
     tables = open_tables(spark, source)
     sales = TargetTable(spark, output_folder(spark, target, "append"), _SALES)
@@ -96,20 +98,30 @@ def merge_new_keys(
         valid = staging.stage(typed_rows(without(lines, rejected, ORIGIN), table, ORIGIN))
         known = prefilter(target.rows().select(*key), valid, key).distinct()
         inserted = load.write_rows(_first_per_key(valid, key).join(known, key, "left_anti"))
-        new_keys = broadcast_if_small(project(inserted, *key, is_new="TRUE"))
-        judged = valid.select(*ORIGIN, *key).distinct().join(new_keys, key, "left")
-        entries = [
-            project(rejected, "batch_id", fate="'rejected'"),
-            project(judged, "batch_id", fate="if(is_new, 'new', 'present')"),
-            extend(inserted, fate="'inserted'"),
-        ]
-        counts = {
-            fate: count().where(matching(fate=fate))
-            for fate in ("rejected", "present", "new", "inserted")
-        }
-        fates = summarize(stack(entries), by=["batch_id"], **counts, **of_inserted)
-        columns = ("rejected", "present", "new - inserted AS duplicates", "inserted", *of_inserted)
-        return checkpoint(fates.selectExpr("batch_id", *columns))
+        return checkpoint(_count_fates(rejected, valid, inserted, key, of_inserted))
+
+
+def _count_fates(
+    rejected: DataFrame,
+    valid: DataFrame,
+    inserted: DataFrame,
+    key: list[str],
+    of_inserted: Mapping[str, Measure],
+) -> DataFrame:
+    new_keys = broadcast_if_small(project(inserted, *key, is_new="TRUE"))
+    judged = valid.select(*ORIGIN, *key).distinct().join(new_keys, key, "left")
+    entries = [
+        project(rejected, "batch_id", fate="'rejected'"),
+        project(judged, "batch_id", fate="if(is_new, 'new', 'present')"),
+        extend(inserted, fate="'inserted'"),
+    ]
+    counts = {
+        fate: count().where(matching(fate=fate))
+        for fate in ("rejected", "present", "new", "inserted")
+    }
+    return summarize(stack(entries), by=["batch_id"], **counts, **of_inserted).selectExpr(
+        "batch_id", "rejected", "present", "new - inserted AS duplicates", "inserted", *of_inserted
+    )
 
 
 def _first_per_key(rows: DataFrame, key: list[str]) -> DataFrame:

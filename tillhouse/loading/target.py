@@ -124,10 +124,8 @@ class Load:
 
 
 def _conformed(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    present = set(rows.columns)
+    """Exactly the given columns with their types; those that the rows lack are null."""
+    values = dict.fromkeys(columns, "NULL") | {name: f"`{name}`" for name in rows.columns}
     return rows.selectExpr(
-        *(
-            f"CAST({f'`{name}`' if name in present else 'NULL'} AS {sql_type}) AS `{name}`"
-            for name, sql_type in columns.items()
-        )
+        *(f"CAST({values[name]} AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
     )

@@ -48,12 +48,15 @@ class Folder:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A declared table as a stream of the files that it has and gains."""
-        reader = self._spark.readStream.schema(column_list(self._declared[name].columns))
+        columns, path = self._declared[name].columns, escape_glob(self.path(name))
+        # By default Spark ignores files that look a week older than the newest it has seen.
+        reader = self._spark.readStream.schema(column_list(columns)).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A stream cannot be given a single file by name, but a pattern may match one.
-        pattern = f"{escape_glob(self.location)}/{{{name}.parquet}}"
-        return reader.option("recursiveFileLookup", True).parquet(pattern)
+        if Storage(self._spark).is_file(self.path(name)):
+            # A stream cannot be given a single file by name, but a pattern may match one.
+            path = f"{escape_glob(self.location)}/{{{name}.parquet}}"
+        return reader.parquet(path).select(*columns)
 
     def _read(self, name: str) -> DataFrame:
         path = escape_glob(self.path(name))
