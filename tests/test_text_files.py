@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import assert_same_rows, landed, read_parts, write_tables
+from tests.support import assert_same_rows, landed, line_of, read_parts, write_tables
 from tillhouse import loading
 from tillhouse.operators import literal_rows
 from tillhouse.session import overridden
@@ -70,6 +70,15 @@ def test_repeats_are_found_whatever_the_line_numbers(any_spark: SparkSession) ->
     assert_same_rows(lines_once(lines, counted).collect(), set(rows))
 
 
+def test_text_in_another_encoding_is_not_silently_garbled(
+    spark: SparkSession, tmp_path: Path
+) -> None:
+    line = line_of("customer_address", ca_address_sk=1, ca_address_id="A", ca_city="Köln") + "\n"
+    (tmp_path / "customer_address.dat").write_bytes(line.encode() + line.encode("latin-1"))
+    bad = loading.quarantine_bad_lines(spark, tmp_path).select("line_no", "reason")
+    assert bad.collect() == [(2, "bad_encoding")]
+
+
 def test_a_folder_without_deliveries_is_an_error(spark: SparkSession, tmp_path: Path) -> None:
     with pytest.raises(FileNotFoundError):
         loading.load_tables(spark, tmp_path)

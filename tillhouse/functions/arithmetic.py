@@ -21,8 +21,11 @@ def line_amount(formula: str) -> str:
 
 
 def ratio(numerator: str, denominator: str) -> str:
-    """The quotient as a double; null if the denominator is zero."""
-    return f"try_divide(double({numerator}), double({denominator}))"
+    """The quotient of amounts or counts as a double; null if the denominator is zero.
+
+    Doubles hold whole cents exactly, so the result is rounded only once.
+    """
+    return f"try_divide(double(({numerator}) * 100BD), double(({denominator}) * 100BD))"
 
 
 def rounded_ratio(numerator: str, denominator: str) -> str:

@@ -107,12 +107,12 @@ def average(of: str) -> str:
 
 def stddev(of: str) -> str:
     """The sample standard deviation from a `moments` column; null below two values."""
-    return f"sqrt({ratio(_scatter(of), f'double({of}.n) * ({of}.n - 1)')})"
+    return f"sqrt(try_divide({_scatter(of)}, double({of}.n) * ({of}.n - 1)))"
 
 
 def variation(of: str) -> str:
     """Standard deviation over mean, from a `moments` column."""
-    return ratio(stddev(of), average(of))
+    return f"try_divide({stddev(of)}, {average(of)})"
 
 
 def variation_exceeds(of: str, bound: float) -> str:

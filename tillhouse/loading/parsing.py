@@ -1,8 +1,8 @@
 """The delimited text format: what makes a line valid, and how it becomes a typed row.
 
-A line holds a table's columns in order, separated by `|`, without quoting or escapes. Blanks at
-the end of a field are padding, and an empty field is null. Numbers are plain ASCII digits and
-dates are YYYY-MM-DD; Spark's own casts and CSV reader would also accept `1e3`, `+1` or `2001-1`.
+A line is UTF-8 and holds a table's columns in order, separated by `|`, without quoting or escapes.
+Blanks at the end of a field are padding, and an empty field is null. Numbers are plain ASCII digits
+and dates are YYYY-MM-DD; Spark's casts and CSV reader would also accept `1e3`, `+1` or `2001-1`.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from tillhouse.model import Table
 from tillhouse.operators import extend, project
 
 FIELD_COUNT, MISSING_REQUIRED, BAD_VALUE = "field_count", "missing_required", "bad_value"
+BAD_ENCODING = "bad_encoding"
 
 _FIELDS = r"split(line, '\\|', -1)"
 # The number of digits up to which any whole number fits its type.
@@ -40,7 +41,8 @@ def fault(table: Table) -> str:
     verdict = _verdict(f"CASE {empty} {invalid} END", "rule.name")
     verdicts = f"zip_with({_FIELDS}, array({rules}), (text, rule) -> {verdict})"
     return (
-        f"CASE WHEN {_plainly_valid(table)} THEN NULL "
+        f"CASE WHEN NOT is_valid_utf8(line) THEN {_verdict(literal(BAD_ENCODING))} "
+        f"WHEN {_plainly_valid(table)} THEN NULL "
         f"WHEN size({_FIELDS}) <> {len(table.columns)} THEN {_verdict(literal(FIELD_COUNT))} "
         f"ELSE get(filter({verdicts}, found -> found.reason IS NOT NULL), 0) END"
     )

@@ -1,7 +1,7 @@
 """Join chunk files together, or cut them to another length, without parsing their lines.
 
 Each written file is a folder `file_name=<name>` whose parts, in the order of their names, are
-the file's text. The loaders read such folders as files.
+the file's text. The loaders read combined files in this form.
 """
 
 from __future__ import annotations

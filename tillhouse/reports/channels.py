@@ -178,11 +178,10 @@ def evenly_selling_items(
         all_of(compare(one, ">=", 1 - margin, other), compare(one, "<=", 1 + margin, other))
         for one, other in permutations(revenues, 2)
     )
-    average = ratio(" + ".join(revenues), literal(len(revenues)))
-    columns = {}
+    overall, columns = " + ".join(revenues), {}
     for channel, revenue in zip(CHANNELS, revenues, strict=True):
-        columns |= {revenue: revenue, f"{channel}_pct": ratio(f"{revenue} * 100", average)}
-    return project(items.where(all_of(*alike)), "i_item_id", **columns, average=average)
+        columns |= {revenue: revenue, f"{channel}_pct": ratio(f"{revenue} * 100 * 3", overall)}
+    return project(items.where(all_of(*alike)), "i_item_id", **columns, average=ratio(overall, "3"))
 
 
 def sales_missing_keys(

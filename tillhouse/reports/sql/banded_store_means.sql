@@ -11,8 +11,10 @@ WITH buyer_bands (marital_status, education, dependents, min_price, max_price) A
 )
 SELECT
     avg(ss_quantity) AS avg_quantity,
-    avg(ss_ext_sales_price) AS avg_ext_sales_price,
-    avg(ss_ext_wholesale_cost) AS avg_ext_wholesale_cost,
+    sum(100 * ss_ext_sales_price)::DOUBLE
+        / (100 * count(ss_ext_sales_price)) AS avg_ext_sales_price,
+    sum(100 * ss_ext_wholesale_cost)::DOUBLE
+        / (100 * count(ss_ext_wholesale_cost)) AS avg_ext_wholesale_cost,
     sum(ss_ext_wholesale_cost) AS sum_ext_wholesale_cost
 FROM store_sales
 JOIN date_dim ON d_date_sk = ss_sold_date_sk

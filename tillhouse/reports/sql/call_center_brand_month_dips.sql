@@ -27,7 +27,7 @@ SELECT
     cc_name,
     dip.d_moy,
     dip.d_year,
-    dip.total::DOUBLE / dip.n AS avg_monthly_sales,
+    (100 * dip.total)::DOUBLE / (100 * dip.n) AS avg_monthly_sales,
     dip.sum_sales,
     earlier.sum_sales AS prev_sales,
     later.sum_sales AS next_sales

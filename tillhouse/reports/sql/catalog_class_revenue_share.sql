@@ -15,5 +15,6 @@ WITH revenues AS (
 )
 SELECT
     *,
-    100 * revenue::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY i_class), 0) AS revenue_pct
+    (10000 * revenue)::DOUBLE
+        / nullif(100 * sum(revenue) OVER (PARTITION BY i_class), 0) AS revenue_pct
 FROM revenues

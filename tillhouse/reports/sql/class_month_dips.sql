@@ -24,7 +24,7 @@ WITH ranges (categories, classes) AS (
     FROM sums
     WINDOW series AS (PARTITION BY i_category, i_brand, s_store_name, s_company_name)
 )
-SELECT * EXCLUDE (total, n), total::DOUBLE / n AS avg_monthly_sales
+SELECT * EXCLUDE (total, n), (100 * total)::DOUBLE / (100 * n) AS avg_monthly_sales
 FROM totalled
 WHERE total > 0 AND 10 * abs(sum_sales * n - total) > total
 ORDER BY

@@ -26,10 +26,10 @@ WITH web AS (
 SELECT
     ca_county,
     2000 AS d_year,
-    web.q2::DOUBLE / web.q1 AS web_q1_q2,
-    store.q2::DOUBLE / store.q1 AS store_q1_q2,
-    web.q3::DOUBLE / web.q2 AS web_q2_q3,
-    store.q3::DOUBLE / store.q2 AS store_q2_q3
+    (100 * web.q2)::DOUBLE / (100 * web.q1) AS web_q1_q2,
+    (100 * store.q2)::DOUBLE / (100 * store.q1) AS store_q1_q2,
+    (100 * web.q3)::DOUBLE / (100 * web.q2) AS web_q2_q3,
+    (100 * store.q3)::DOUBLE / (100 * store.q2) AS store_q2_q3
 FROM web
 JOIN store USING (ca_county)
 WHERE web.q2 * store.q1 > store.q2 * web.q1 AND web.q3 * store.q2 > store.q3 * web.q2

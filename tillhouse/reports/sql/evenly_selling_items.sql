@@ -22,12 +22,12 @@ WITH lines (channel, d_date_sk, i_item_sk, amount) AS (
 SELECT
     i_item_id,
     sum(revenue) FILTER (channel = 'store') AS store_revenue,
-    300 * store_revenue::DOUBLE / nullif(sum(revenue), 0) AS store_pct,
+    (30000 * store_revenue)::DOUBLE / nullif(100 * sum(revenue), 0) AS store_pct,
     sum(revenue) FILTER (channel = 'catalog') AS catalog_revenue,
-    300 * catalog_revenue::DOUBLE / nullif(sum(revenue), 0) AS catalog_pct,
+    (30000 * catalog_revenue)::DOUBLE / nullif(100 * sum(revenue), 0) AS catalog_pct,
     sum(revenue) FILTER (channel = 'web') AS web_revenue,
-    300 * web_revenue::DOUBLE / nullif(sum(revenue), 0) AS web_pct,
-    avg(revenue) AS average
+    (30000 * web_revenue)::DOUBLE / nullif(100 * sum(revenue), 0) AS web_pct,
+    sum(100 * revenue)::DOUBLE / 300 AS average
 FROM revenues
 SEMI JOIN even USING (i_item_id)
 GROUP BY i_item_id

@@ -32,7 +32,7 @@ WITH ranges (categories, classes, brands) AS (
     FROM sums
     WINDOW series AS (PARTITION BY i_manufact_id)
 )
-SELECT * EXCLUDE (total, n), total::DOUBLE / n AS avg_quarterly_sales
+SELECT * EXCLUDE (total, n), (100 * total)::DOUBLE / (100 * n) AS avg_quarterly_sales
 FROM totalled
 WHERE total > 0 AND 10 * abs(sum_sales * n - total) > total
 ORDER BY

@@ -4,7 +4,7 @@ WITH advertised AS (
 SELECT
     sum(ss_ext_sales_price) FILTER (advertised.dim_sk IS NOT NULL) AS promotional,
     sum(ss_ext_sales_price) AS total,
-    100 * promotional::DOUBLE / nullif(total, 0) AS promotional_pct
+    (10000 * promotional)::DOUBLE / nullif(100 * total, 0) AS promotional_pct
 FROM store_sales
 JOIN date_dim ON d_date_sk = ss_sold_date_sk
 JOIN item ON i_item_sk = ss_item_sk

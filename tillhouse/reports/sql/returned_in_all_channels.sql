@@ -17,10 +17,10 @@ WITH items AS (
 SELECT
     i_item_id,
     store_quantity,
-    store_quantity / nullif(total, 0) / 3 * 100 AS store_dev,
+    100 * store_quantity / nullif(3 * total, 0) AS store_dev,
     catalog_quantity,
-    catalog_quantity / nullif(total, 0) / 3 * 100 AS catalog_dev,
+    100 * catalog_quantity / nullif(3 * total, 0) AS catalog_dev,
     web_quantity,
-    web_quantity / nullif(total, 0) / 3 * 100 AS web_dev,
+    100 * web_quantity / nullif(3 * total, 0) AS web_dev,
     total / 3 AS average
 FROM items

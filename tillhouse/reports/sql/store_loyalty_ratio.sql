@@ -52,8 +52,8 @@ SELECT
     item_sk AS ss_item_sk,
     customer_sk AS ss_customer_sk,
     2000 AS d_year,
-    sign(quantity) * sign(other)
-        * ((200 * abs(quantity) + abs(other)) // nullif(2 * abs(other), 0))::BIGINT * 0.01 AS ratio,
+    0.01::DECIMAL(38,2) * sign(quantity) * sign(other)
+        * ((200 * abs(quantity) + abs(other)) // nullif(2 * abs(other), 0))::BIGINT AS ratio,
     quantity AS store_quantity,
     cost AS store_wholesale_cost,
     price AS store_sales_price,

@@ -22,13 +22,13 @@ SELECT
     a.d_week_seq,
     a.s_store_id,
     a.s_store_name,
-    a.sun::DOUBLE / nullif(b.sun, 0) AS sun_ratio,
-    a.mon::DOUBLE / nullif(b.mon, 0) AS mon_ratio,
-    a.tue::DOUBLE / nullif(b.tue, 0) AS tue_ratio,
-    a.wed::DOUBLE / nullif(b.wed, 0) AS wed_ratio,
-    a.thu::DOUBLE / nullif(b.thu, 0) AS thu_ratio,
-    a.fri::DOUBLE / nullif(b.fri, 0) AS fri_ratio,
-    a.sat::DOUBLE / nullif(b.sat, 0) AS sat_ratio
+    (100 * a.sun)::DOUBLE / nullif(100.0 * b.sun, 0) AS sun_ratio,
+    (100 * a.mon)::DOUBLE / nullif(100.0 * b.mon, 0) AS mon_ratio,
+    (100 * a.tue)::DOUBLE / nullif(100.0 * b.tue, 0) AS tue_ratio,
+    (100 * a.wed)::DOUBLE / nullif(100.0 * b.wed, 0) AS wed_ratio,
+    (100 * a.thu)::DOUBLE / nullif(100.0 * b.thu, 0) AS thu_ratio,
+    (100 * a.fri)::DOUBLE / nullif(100.0 * b.fri, 0) AS fri_ratio,
+    (100 * a.sat)::DOUBLE / nullif(100.0 * b.sat, 0) AS sat_ratio
 FROM weeks a
 JOIN weeks b ON b.s_store_id = a.s_store_id AND b.d_week_seq = a.d_week_seq + 52
 WHERE a.d_week_seq IN (SELECT d_week_seq FROM date_dim WHERE d_month_seq BETWEEN 1185 AND 1196)

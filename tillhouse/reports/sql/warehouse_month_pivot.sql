@@ -30,18 +30,18 @@ SELECT
     coalesce(sum(sales) FILTER (d_moy = 10), 0) AS oct_sales,
     coalesce(sum(sales) FILTER (d_moy = 11), 0) AS nov_sales,
     coalesce(sum(sales) FILTER (d_moy = 12), 0) AS dec_sales,
-    jan_sales::DOUBLE / nullif(w_warehouse_sq_ft, 0) AS jan_sales_per_sq_ft,
-    feb_sales::DOUBLE / nullif(w_warehouse_sq_ft, 0) AS feb_sales_per_sq_ft,
-    mar_sales::DOUBLE / nullif(w_warehouse_sq_ft, 0) AS mar_sales_per_sq_ft,
-    apr_sales::DOUBLE / nullif(w_warehouse_sq_ft, 0) AS apr_sales_per_sq_ft,
-    may_sales::DOUBLE / nullif(w_warehouse_sq_ft, 0) AS may_sales_per_sq_ft,
-    jun_sales::DOUBLE / nullif(w_warehouse_sq_ft, 0) AS jun_sales_per_sq_ft,
-    jul_sales::DOUBLE / nullif(w_warehouse_sq_ft, 0) AS jul_sales_per_sq_ft,
-    aug_sales::DOUBLE / nullif(w_warehouse_sq_ft, 0) AS aug_sales_per_sq_ft,
-    sep_sales::DOUBLE / nullif(w_warehouse_sq_ft, 0) AS sep_sales_per_sq_ft,
-    oct_sales::DOUBLE / nullif(w_warehouse_sq_ft, 0) AS oct_sales_per_sq_ft,
-    nov_sales::DOUBLE / nullif(w_warehouse_sq_ft, 0) AS nov_sales_per_sq_ft,
-    dec_sales::DOUBLE / nullif(w_warehouse_sq_ft, 0) AS dec_sales_per_sq_ft,
+    (100 * jan_sales)::DOUBLE / nullif(100.0 * w_warehouse_sq_ft, 0) AS jan_sales_per_sq_ft,
+    (100 * feb_sales)::DOUBLE / nullif(100.0 * w_warehouse_sq_ft, 0) AS feb_sales_per_sq_ft,
+    (100 * mar_sales)::DOUBLE / nullif(100.0 * w_warehouse_sq_ft, 0) AS mar_sales_per_sq_ft,
+    (100 * apr_sales)::DOUBLE / nullif(100.0 * w_warehouse_sq_ft, 0) AS apr_sales_per_sq_ft,
+    (100 * may_sales)::DOUBLE / nullif(100.0 * w_warehouse_sq_ft, 0) AS may_sales_per_sq_ft,
+    (100 * jun_sales)::DOUBLE / nullif(100.0 * w_warehouse_sq_ft, 0) AS jun_sales_per_sq_ft,
+    (100 * jul_sales)::DOUBLE / nullif(100.0 * w_warehouse_sq_ft, 0) AS jul_sales_per_sq_ft,
+    (100 * aug_sales)::DOUBLE / nullif(100.0 * w_warehouse_sq_ft, 0) AS aug_sales_per_sq_ft,
+    (100 * sep_sales)::DOUBLE / nullif(100.0 * w_warehouse_sq_ft, 0) AS sep_sales_per_sq_ft,
+    (100 * oct_sales)::DOUBLE / nullif(100.0 * w_warehouse_sq_ft, 0) AS oct_sales_per_sq_ft,
+    (100 * nov_sales)::DOUBLE / nullif(100.0 * w_warehouse_sq_ft, 0) AS nov_sales_per_sq_ft,
+    (100 * dec_sales)::DOUBLE / nullif(100.0 * w_warehouse_sq_ft, 0) AS dec_sales_per_sq_ft,
     coalesce(sum(net) FILTER (d_moy = 1), 0) AS jan_net,
     coalesce(sum(net) FILTER (d_moy = 2), 0) AS feb_net,
     coalesce(sum(net) FILTER (d_moy = 3), 0) AS mar_net,

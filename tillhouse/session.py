@@ -31,14 +31,28 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
+# Adaptive execution merges small partitions but never adds any, so a cluster starts with many.
+CLUSTER_PARTITIONS = 8192
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with `SETTINGS`; without `master`, spark-submit's choice applies."""
+    """Return a session with `SETTINGS`; without `master`, spark-submit's choice applies.
+
+    Unless it is configured, the number of shuffle partitions is set to suit the master.
+    """
     builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        at_least = 1 if is_local(spark) else CLUSTER_PARTITIONS
+        partitions = max(at_least, 4 * spark.sparkContext.defaultParallelism)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager
