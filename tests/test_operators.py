@@ -102,6 +102,15 @@ def test_in_groups_of_matches_filled_keys_once(any_spark: SparkSession) -> None:
     assert_same_rows(kept.collect(), [row for row in ROWS if row[1] in (0, 1)])
 
 
+def test_the_matches_of_a_large_group_come_from_several_tasks(any_spark: SparkSession) -> None:
+    left, right = facts(any_spark).select("k", "n"), facts(any_spark).select("k", "v")
+    matched = op.match_within_groups(left, right, ["k"], rows_per_task=500)
+    found = op.extend(matched, task="spark_partition_id()").collect()
+    expected = [(k, n, v) for n, k, _ in ROWS for _, other, v in ROWS if k == other]
+    assert_same_rows([row[:3] for row in found], [row for row in expected if row[0] is not None])
+    assert len({row.task for row in found if row.k == 0}) >= 3
+
+
 def test_overall_values_reach_every_row(spark: SparkSession) -> None:
     rows = facts(spark)
     extended = op.with_overall(rows, op.summarize(rows, size=count(), top=highest("v")))

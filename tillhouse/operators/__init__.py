@@ -14,6 +14,7 @@ from tillhouse.operators.frames import extend, literal_rows, project, stack, top
 from tillhouse.operators.groups import (
     against_group_mean,
     in_groups_of,
+    match_within_groups,
     with_group_totals,
     with_overall,
 )
@@ -32,6 +33,7 @@ __all__ = [
     "in_groups_of",
     "literal_rows",
     "lookup",
+    "match_within_groups",
     "measured_bytes",
     "narrow",
     "near_orders",

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import compare
-from tillhouse.operators.broadcasting import fits_broadcast
-from tillhouse.operators.frames import extend
+from tillhouse.functions import compare, literal
+from tillhouse.operators.broadcasting import broadcast_if_small, fits_broadcast
+from tillhouse.operators.frames import extend, project, stack
+from tillhouse.storage import checkpoint
 
 SALTS = 2048
 
@@ -68,6 +69,34 @@ def in_groups_of(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     return salted.join(parts, [key, "_salt"]).drop("_salt")
 
 
+def match_within_groups(
+    left: DataFrame, right: DataFrame, keys: list[str], rows_per_task: int = 1_000_000
+) -> DataFrame:
+    """A many-to-many join of two stored summaries, for reports whose rows are such matches.
+
+    Adaptive execution judges a group by its input, which can be tiny next to its matches. So a
+    group with more than `rows_per_task` has its left rows dealt into slices, and its right rows
+    copied to each.
+    """
+    sides = stack([project(left, *keys, is_left="TRUE"), project(right, *keys, is_left="FALSE")])
+    matches = "double(count_if(is_left)) * count_if(NOT is_left)"
+    slices = F.expr(f"least(ceil({matches} / {literal(rows_per_task)}), {SALTS}) AS _slices")
+    large = checkpoint(sides.groupBy(*keys).agg(slices).where("_slices > 1"))
+    if large.isEmpty():
+        return left.join(right, keys)
+    sizes, part = broadcast_if_small(large), [*keys, "_slice"]
+    dealt, copied = (
+        extend(rows.join(sizes, keys, "left").fillna({"_slices": 1}), _slice=choice).drop("_slices")
+        for rows, choice in (
+            (left, "pmod(xxhash64(*), _slices)"),
+            (right, "explode(sequence(0, _slices - 1))"),
+        )
+    )
+    # A broadcast, or merged partitions, would bring the slices together again.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(tasks, *part).hint("merge").join(copied, part).drop("_slice")
+
+
 def with_overall(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Append the columns of a one-row `summary` to every row, as a scalar subquery."""
     overall = summary.selectExpr("struct(*)").scalar()

@@ -26,6 +26,7 @@ from tillhouse.operators import (
     extend,
     in_groups_of,
     lookup,
+    match_within_groups,
     project,
     summarize,
     top,
@@ -223,7 +224,7 @@ def best_and_worst_items(
         )
         for end, direction in (("low", 1), ("high", -1))
     )
-    return low.join(high, "item_rank").select(
+    return match_within_groups(low, high, ["item_rank"]).select(
         "low_item_sk", "high_item_sk", "item_rank", "low_product_name", "high_product_name"
     )
 

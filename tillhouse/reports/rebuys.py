@@ -30,6 +30,7 @@ from tillhouse.operators import (
     LINE_KEY,
     Dimension,
     lookup,
+    match_within_groups,
     narrow,
     pair_with_returns,
     prefilter,
@@ -137,7 +138,7 @@ def repeat_return_cross_sales(
         return project(named.where(matching(d_year=sold)), *shelf, *columns, **dated)
 
     earlier, later = of_year(year, "i_product_name", *addresses), of_year(year + 1)
-    compared = earlier.join(later, shelf).where(f"cnt_{year + 1} <= cnt_{year}")
+    compared = match_within_groups(earlier, later, shelf).where(f"cnt_{year + 1} <= cnt_{year}")
     totals = (f"{name}_{sold}" for sold in (year, year + 1) for name in measures)
     return compared.selectExpr(
         "item_sk AS i_item_sk", "i_product_name", "s_store_name", "s_zip", *addresses, *totals
