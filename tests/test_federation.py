@@ -47,6 +47,7 @@ def test_a_managed_table_is_not_taken_over(spark: SparkSession, tiny_tables: Pat
 def test_logins_come_from_the_environment_and_stay_out_of_logs(
     tmp_path: Path, monkeypatch: pytest.MonkeyPatch
 ) -> None:
+    pytest.importorskip("yaml")
     # The address and login are made up for the test.
     monkeypatch.setenv("SALES_PASSWORD", "made-up")
     listed = tmp_path / "sources.yaml"

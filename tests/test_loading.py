@@ -62,6 +62,15 @@ def test_a_failed_file_is_listed_and_loaded_once_it_is_mended(
     assert sales.loads() == loads
 
 
+def test_a_rerun_skips_loaded_files_without_broadcasting_their_list(
+    shuffling_spark: SparkSession, tmp_path: Path
+) -> None:
+    for run, files in enumerate([DELIVERY, DELIVERY | {(2, FIRST): [sale_line(5, 1)]}]):
+        source = write_tables(tmp_path / f"source{run}", chunk_lines=landed(files) * 2)
+        loading.load_sales_chunks(shuffling_spark, source, tmp_path / "target")
+    assert loaded_items(shuffling_spark, tmp_path / "target") == [1, 2, 5]
+
+
 def test_a_load_stopped_just_before_its_end_has_not_happened(
     spark: SparkSession, tmp_path: Path, monkeypatch: pytest.MonkeyPatch
 ) -> None:

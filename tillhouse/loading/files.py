@@ -14,10 +14,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import count, literal, matching
-from tillhouse.loading.parsing import fatal_fault, fault, faulty_lines, repaired_rows, typed_rows
+from tillhouse.loading.parsing import (
+    fatal_fault,
+    fault,
+    faulty_lines,
+    repaired_rows,
+    sound_lines,
+    typed_rows,
+)
 from tillhouse.loading.target import FILES, REJECTED, TargetTable
 from tillhouse.model import RETAIL, Schema, Table
-from tillhouse.operators import extend, project, stack, summarize, without
+from tillhouse.operators import extend, project, stack, summarize
 from tillhouse.session import concurrently
 from tillhouse.sources import Source
 from tillhouse.sources.deliveries import (
@@ -124,7 +131,7 @@ def load_files(
             return
         rejected = load.record(REJECTED, faulty_lines(lines, verdict(table)))
         files = load.record(FILES, _judge_files(lines, rejected, lenient))
-        usable = without(lines, rejected, ORIGIN) if lenient else lines
+        usable = sound_lines(lines, verdict(table), rejected) if lenient else lines
         accepted = lines_once(usable, files.where(matching(status=LOADED)))
         load.write_rows(parse(accepted, table, ORIGIN))
 

@@ -11,10 +11,12 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions import literal
 from tillhouse.model import Table
-from tillhouse.operators import extend, project
+from tillhouse.operators import extend, fits_broadcast, project
+from tillhouse.sources.deliveries import ORIGIN
 
 FIELD_COUNT, MISSING_REQUIRED, BAD_VALUE = "field_count", "missing_required", "bad_value"
 BAD_ENCODING = "bad_encoding"
@@ -66,6 +68,14 @@ def faulty_lines(lines: DataFrame, verdict: str) -> DataFrame:
     return faulty.selectExpr("* EXCEPT (fault, line)", "fault.*", "line").distinct()
 
 
+def sound_lines(lines: DataFrame, verdict: str, faulty: DataFrame) -> DataFrame:
+    """All but the stored `faulty_lines`; if those are many, `verdict` is asked again."""
+    origins = faulty.select(*ORIGIN)
+    if fits_broadcast(origins):
+        return lines.join(F.broadcast(origins), ORIGIN, "left_anti")
+    return lines.where(f"({verdict}) IS NULL")
+
+
 def typed_rows(lines: DataFrame, table: Table, keep: Sequence[str]) -> DataFrame:
     """The `keep` columns and the table's columns, from lines that are known to be valid."""
     values = {

@@ -7,7 +7,6 @@ from tillhouse.operators.broadcasting import (
     measured_bytes,
     prefilter,
     scanned_bytes,
-    without,
 )
 from tillhouse.operators.dimensions import Dimension, Period, lookup, narrow
 from tillhouse.operators.frames import extend, literal_rows, project, stack, top
@@ -53,5 +52,4 @@ __all__ = [
     "weighted",
     "with_group_totals",
     "with_overall",
-    "without",
 ]

@@ -36,11 +36,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def without(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key `unwanted` lacks; nothing is shuffled if its keys fit a broadcast."""
-    return rows.join(broadcast_if_small(unwanted.select(*on)), list(on), "left_anti")
-
-
 def prefilter(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
     """Drop rows without a partner ahead of a shuffle, if the partners' keys fit a broadcast.
 

@@ -18,11 +18,11 @@ from tillhouse.model import CHUNK_LINES
 from tillhouse.operators import (
     broadcast_if_small,
     extend,
+    fits_broadcast,
     number_slices,
     project,
     stack,
     summarize,
-    without,
 )
 from tillhouse.sources.tables import Folder, Source, open_tables
 from tillhouse.storage import Storage, Workspace, escape_glob, workspace
@@ -38,6 +38,7 @@ CHUNK = (
 CHUNKED_TABLE = "regexp_extract(file_path, '/(.+)_[0-9]+_[0-9]+[.]dat$')"
 
 _DEFAULT_BATCH = 1
+_RUN_LINES = 4096
 _DELIVERED_FILES = "{,batch_id=*/}{,chunk_*/}*.dat{,.gz,.bz2}"
 _STORED_PATH = literal(
     r"(?:/batch_id=([0-9]+))?/(?:file_name=)?((?:chunk_[0-9]+/)?[^/]+\.dat)(?:/part-[^/]+|\.\w+)?$"
@@ -84,7 +85,12 @@ class LandingTable:
         return self._rows.select("batch_id").distinct()
 
     def lines(self, paths: str, skip: DataFrame | None = None) -> DataFrame:
-        return _without(self._rows.where(paths), skip).select(*ORIGIN, "line")
+        lines = self._rows.where(paths).select(*ORIGIN, "line")
+        if skip is None:
+            return lines
+        if fits_broadcast(skip.select(*FILE)):
+            return lines.join(F.broadcast(skip.select(*FILE)), FILE, "left_anti")
+        return _join_by_runs(lines, skip, "left_anti")
 
 
 class TextFiles:
@@ -113,7 +119,8 @@ class TextFiles:
         return self._parts.select("batch_id").distinct()
 
     def lines(self, paths: str, skip: DataFrame | None = None) -> DataFrame:
-        parts = self._staging.stage(_without(self._parts.where(paths), skip))
+        wanted = self._parts if skip is None else self._parts.join(skip, FILE, "left_anti")
+        parts = self._staging.stage(wanted.where(paths))
         # Only the files' names are collected; Spark's reader has listed them once already.
         text = self._spark.read.text([escape_glob(part.path) for part in parts.collect()])
         splits = project(
@@ -155,14 +162,20 @@ def count_lines(lines: DataFrame) -> DataFrame:
 def lines_once(lines: DataFrame, files: DataFrame, *columns: str) -> DataFrame:
     """Each line of `files` once, with its file's `columns`; `files` is stored `count_lines` output.
 
-    Only the files that repeat a line have their text shuffled.
+    If the list of files fits a broadcast, only those that repeat a line have their text shuffled.
     """
+    listed = files.select(*FILE, "repeats", *columns)
+    if not fits_broadcast(listed):
+        return _join_by_runs(lines, listed, "inner").drop("repeats")
     plain, repeating = (
-        lines.join(broadcast_if_small(files.where(kind).select(*FILE, *columns)), FILE)
+        lines.join(F.broadcast(listed.where(kind).drop("repeats")), FILE)
         for kind in ("NOT repeats", "repeats")
     )
     return stack([plain, repeating.distinct()])
 
 
-def _without(rows: DataFrame, files: DataFrame | None) -> DataFrame:
-    return rows if files is None else without(rows, files, FILE)
+def _join_by_runs(lines: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """Join each line once to a long list of files; runs of lines spread a large file out."""
+    cut = extend(lines, run=f"line_no DIV {_RUN_LINES}")
+    runs = cut.select(*FILE, "run").distinct().join(files, FILE, how)
+    return cut.distinct().join(runs, [*FILE, "run"]).drop("run")

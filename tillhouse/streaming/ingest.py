@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions import count, matching, money
-from tillhouse.loading.parsing import fault, faulty_lines, typed_rows
+from tillhouse.loading.parsing import fault, faulty_lines, sound_lines, typed_rows
 from tillhouse.loading.target import REJECTED, TargetTable
 from tillhouse.model import CHUNK_LINES, RETAIL
-from tillhouse.operators import stack, summarize, without
+from tillhouse.operators import stack, summarize
 from tillhouse.sources import Folder
 from tillhouse.sources.deliveries import CHUNK, FILE, ORIGIN, table_paths
 from tillhouse.storage import Location, output_folder
@@ -60,7 +60,7 @@ def start_chunk_ingest(
             seen = nearby(_handled_lines(target), batch, rising="batch_id")
             faulty = unseen(faulty_lines(batch, fault(table)), seen, ORIGIN)
             rejected = pending.record(REJECTED, faulty)
-            valid = unseen(without(batch, rejected, ORIGIN), seen, ORIGIN)
+            valid = unseen(sound_lines(batch, fault(table), rejected), seen, ORIGIN)
             pending.write_rows(typed_rows(valid, table, ORIGIN))
 
     landed = Folder(spark, source).stream(CHUNK_LINES.name, files_per_batch)
