@@ -14,6 +14,7 @@ from tests.support import (
     assert_same_rows,
     physical_plan,
     reference_sql,
+    run_sql,
     scan_of,
     write_tables,
 )
@@ -211,6 +212,13 @@ def test_parameters_replace_the_defaults(
     assert assert_matches_sql(result, sql, sample_tables)
 
 
+def test_zip_codes_may_be_given_instead_of_stored(spark: SparkSession, sample_tables: Path) -> None:
+    _, stored = run_sql("SELECT zl_zip FROM small_dims WHERE zl_zip IS NOT NULL", sample_tables)
+    profits = REPORTS["q08"](spark, sample_tables, zips=[code for (code,) in stored])
+    sql = reference_sql("reports", "preferred_zip_store_profit")
+    assert assert_matches_sql(profits, sql, sample_tables)
+
+
 def test_reports_that_filter_before_a_shuffle_lose_no_rows(
     frugal_spark: SparkSession, dirty_tables: Path
 ) -> None:

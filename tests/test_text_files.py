@@ -114,6 +114,10 @@ def test_pieces_in_order_are_the_combined_lines(
     assert [piece.char_count for piece in notes] == [len("".join(piece)) for piece in pieces]
 
 
+def test_empty_tables_export_no_files(spark: SparkSession, empty_tables: Path) -> None:
+    assert loading.export_chunk_files(spark, empty_tables).isEmpty()
+
+
 def test_exported_chunks_load_back_into_the_same_tables(
     spark: SparkSession, tiny_tables: Path, tmp_path: Path
 ) -> None:

@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The reports share most of their generated code; the default cache holds 100 classes.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM never compiles a longer method, as parsing a wide table in one piece would need.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # With a class loader per session, every generated class is compiled anew for each.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
