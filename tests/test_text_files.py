@@ -79,6 +79,13 @@ def test_text_in_another_encoding_is_not_silently_garbled(
     assert bad.collect() == [(2, "bad_encoding")]
 
 
+def test_a_file_beside_its_compressed_copy_is_an_error(spark: SparkSession, tmp_path: Path) -> None:
+    for name in ("inventory.dat", "inventory.dat.gz"):
+        write_text(tmp_path / name, ["1|1|1|1"])
+    with pytest.raises(ValueError, match="more than one compression"):
+        loading.load_tables(spark, tmp_path, chunks=None)
+
+
 def test_a_folder_without_deliveries_is_an_error(spark: SparkSession, tmp_path: Path) -> None:
     with pytest.raises(FileNotFoundError):
         loading.load_tables(spark, tmp_path)

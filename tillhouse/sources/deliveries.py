@@ -6,6 +6,7 @@ A delivery has a `batch_id`. Within it, `chunk_C/T_C_N.dat` is chunk C of N for
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Protocol
@@ -104,6 +105,9 @@ class TextFiles:
         found = Storage(spark).glob(location, _DELIVERED_FILES)
         if not found:
             raise FileNotFoundError(f"{location} has neither {CHUNK_LINES.name} nor .dat files")
+        forms = Counter(path.rpartition(".dat")[0] for path in found)
+        if doubled := [name for name, times in forms.items() if times > 1]:
+            raise ValueError(f"{doubled[0]}.dat was delivered in more than one compression")
         reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
         batch = f"bigint(nullif(regexp_extract(path, {_STORED_PATH}, 1), ''))"
         self._parts = project(
