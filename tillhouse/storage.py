@@ -8,7 +8,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +44,18 @@ class Storage:
         file_system, located = self._locate(f"{escape_glob(folder)}/{pattern}")
         return sorted(found.getPath().toString() for found in file_system.globStatus(located) or ())
 
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file that must not exist yet."""
+        file_system, located = self._locate(path)
+        with closing(file_system.create(located, False)) as stream:
+            stream.write(content)
+
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
+        file_system, located = self._locate(path)
+        with closing(file_system.open(located)) as stream:
+            return bytes(stream.readAllBytes())
+
     def rename(self, path: str, new_path: str) -> None:
         """Move a file or folder to a path that must not exist yet."""
         file_system, destination = self._locate(new_path)
