@@ -134,6 +134,11 @@ class Words:
         offsets -= np.searchsorted(np.flatnonzero(~filled), offsets)
         return cls(coded.dictionary, coded.indices.to_numpy(), offsets)
 
+    def respelled(self, spellings: pa.Array) -> Words:
+        """The same texts with a new spelling for each word of the vocabulary."""
+        coded = spellings.dictionary_encode()
+        return Words(coded.dictionary, coded.indices.to_numpy()[self.codes], self.offsets)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for every word of the texts."""
         distinct = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
