@@ -5,13 +5,25 @@ A source has `documents`, `labels` for some of them, `embeddings` and crawled `p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import bpe, exact_dedup, packing, search
-from tillhouse.sources.tables import Source, open_tables
+from tillhouse.llm import bpe, exact_dedup, near_dedup, packing, quality, search, toxicity
+from tillhouse.llm.language import TextModel, identify_languages
+from tillhouse.llm.ngram_model import NgramModel
+from tillhouse.llm.unigram_model import unigram_scores
+from tillhouse.llm.url_filter import Rule, judge_urls, looks_like_spam
+from tillhouse.sources.tables import Source, Tables, open_tables
 from tillhouse.storage import Location
 
+URL_RULES = (
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
 
 def nearest_embeddings(
     spark: SparkSession, source: Source, k: int = 5, query_every: int = 50
@@ -23,6 +35,15 @@ def nearest_embeddings(
     return search.MTreeIndex.build(vectors).search(asking, k)
 
 
+def toxicity_scores(spark: SparkSession, source: Source, folds: int = 3) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out fold."""
+    tables = open_tables(spark, source)
+    documents = tables.table("documents")
+    model = toxicity.fit_toxicity(documents, tables.table("labels").where(~held_out(folds)))
+    scores = toxicity.score_toxicity(documents, model)
+    return scores.select("doc_id", held_out(folds).alias("held_out"), "score", "predicted")
+
+
 def token_digests(
     spark: SparkSession, source: Source, tokenizer: Location | None = None
 ) -> DataFrame:
@@ -36,6 +57,17 @@ def token_digests(
     )
 
 
+def near_copies(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's group of near duplicates."""
+    return near_dedup.find_near_copies(open_tables(spark, source).table("documents"))
+
+
+def page_languages(spark: SparkSession, source: Source) -> DataFrame:
+    """Each page's language, with a text model that is counted on the documents."""
+    tables = open_tables(spark, source)
+    return identify_languages(tables.table("pages"), TextModel.fit(tables.table("documents")))
+
+
 def packed_documents(
     spark: SparkSession, source: Source, tokenizer: Location | None = None
 ) -> DataFrame:
@@ -43,12 +75,64 @@ def packed_documents(
     return packing_list(open_tables(spark, source).table("documents"), tokenizer)
 
 
-def packing_list(docs: DataFrame, tokenizer: Location | None = None) -> DataFrame:
-    """The placed pieces of documents, with a checksum in place of their ids."""
-    pieces = packing.cut_pieces(docs, tokenizer)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def language_model_scores(spark: SparkSession, source: Source, folds: int = 5) -> DataFrame:
+    """Each document's trigram score beside its unigram baseline; neither learns the held-out fold."""
+    documents = open_tables(spark, source).table("documents")
+    training = documents.where(~held_out(folds))
+    baseline = unigram_scores(training, documents.where(held_out(folds)))
+    scores = NgramModel.fit(training).score(documents).drop("n_tokens").distinct()
+    return (
+        baseline.withColumnRenamed("score", "base_score")
+        .join(scores.withColumnRenamed("doc_id", "scored"), F.expr("doc_id <=> scored"))
+        .withColumn("held_out", held_out(folds))
+        .select(
+            "doc_id",
+            "held_out",
+            "n_tokens",
+            "n_known",
+            "train_tokens",
+            "base_score",
+            "score",
+            "perplexity",
+        )
+    )
+
+
+def quality_sample(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's importance weight towards the good ones, and whether it is selected."""
+    tables = open_tables(spark, source)
+    return select_by_quality(tables.table("documents"), tables)
 
 
 def exact_copies(spark: SparkSession, source: Source) -> DataFrame:
     """For each document, the one with the same text that stays."""
     return exact_dedup.find_copies(open_tables(spark, source).table("documents"))
+
+
+def url_verdicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether each page's address is allowed, by `URL_RULES` or else by its path template."""
+    pages = open_tables(spark, source).table("pages")
+    return judge_urls(pages, looks_like_spam(F.col("html")), URL_RULES)
+
+
+def held_out(folds: int) -> Column:
+    """Whether a document lies in the one fold that models do not learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
+
+
+def select_by_quality(docs: DataFrame, tables: Tables, target_size: int = 50_000) -> DataFrame:
+    """Resample `docs` towards at most `target_size` of the documents that are labelled good.
+
+    No smaller share is kept than the labels call good.
+    """
+    labels = tables.table("labels").select("doc_id", "quality").where("quality IN (0, 1)")
+    good = labels.where("quality = 1").orderBy(F.xxhash64("doc_id")).limit(target_size)
+    target = tables.table("documents").join(F.broadcast(good), "doc_id", "left_semi")
+    weights = quality.importance_weights(docs, quality.fit_log_ratios(target, docs))
+    return quality.resample(weights, min_share=labels.agg(F.avg("quality")).first()[0] or 0.0)
+
+
+def packing_list(docs: DataFrame, tokenizer: Location | None = None) -> DataFrame:
+    """The placed pieces of documents, with a checksum in place of their ids."""
+    pieces = packing.cut_pieces(docs, tokenizer)
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
