@@ -27,7 +27,7 @@ from tillhouse.storage import checkpoint
 
 BUCKETS = 1 << 16
 # A bucket's ratio is drawn towards 1 as if it had been seen this often in both corpora.
-_SMOOTHING = 10.0
+_SMOOTHING = 100.0
 _DITTO = np.uint64(0)
 
 _CLASSES = [string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation]
