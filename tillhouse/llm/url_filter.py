@@ -3,7 +3,8 @@
 Each host has a tree of path segments that is grown a level at a time. Numbers and identifiers are
 wildcards from the start. At each node, the branches whose labels do not differ significantly from
 their siblings' merge into `*`, and the others merge with those of similar purity. A template's
-purity, its share of bad pages, is smoothed towards its parent's, and a pure one is rejected.
+purity, its share of bad pages, is smoothed towards that of the rest of its parent, so no label
+counts twice, and a pure template is rejected.
 
 Every row gets a verdict, also a repeated one or one without an id. An address that is null or lacks
 `://` has an empty host and path. Addresses may be of any length: segments beyond the depth of the
@@ -100,9 +101,9 @@ def learn_templates(addresses: DataFrame, tree: Tree = Tree()) -> DataFrame:
     with workspace(addresses.sparkSession) as work:
         paths = work.stage(shapes.selectExpr("*", segments, "'' AS template"))
         overall = ("nvl(max(size(segments)), 0)", "nvl(sum(bad) / (sum(labelled) + 1), 0)")
-        depth, purity = paths.selectExpr(*overall).first()
-        hosts = _totals(paths, "host").withColumn("purity", F.lit(float(purity)))
-        hosts = hosts.select("host", _smoothed(tree).alias("purity"))
+        depth, prior = paths.selectExpr(*overall).first()
+        hosts = _totals(paths, "host").withColumn("prior", F.lit(float(prior)))
+        hosts = hosts.select("host", "prior", _smoothed(tree).alias("purity"))
         paths = salted_join(paths, hosts, ["host"])
         for level in range(depth):
             paths = _descend(work.stage(paths), level, tree, work)
@@ -122,7 +123,7 @@ def _descend(paths: DataFrame, level: int, tree: Tree, work: Workspace) -> DataF
     node = ["host", "template"]
     paths = paths.withColumn("segment", F.get("segments", level))
     going = paths.where("segment IS NOT NULL")
-    branches = work.stage(_totals(going, *node, "segment", "purity"))
+    branches = work.stage(_totals(going, *node, "segment", "prior"))
     nodes = branches.groupBy(*node).agg(
         *map(F.expr, ("sum(labelled) AS all_labelled", "sum(bad) AS all_bad"))
     )
@@ -139,10 +140,13 @@ def _descend(paths: DataFrame, level: int, tree: Tree, work: Workspace) -> DataF
         "CASE WHEN count(*) = 1 THEN min(segment) WHEN band < 0 THEN '*'"
         " ELSE format_string('{%s+%d}', min(segment), count(*) - 1) END AS name"
     )
-    children = _totals(banded, *node, "band", "purity", more=[F.expr(name)])
-    children = children.select(*node, "band", "name", _smoothed(tree).alias("purity"))
+    children = (
+        _totals(banded, *node, "band", "prior", "all_bad", "all_labelled", more=[F.expr(name)])
+        .withColumn("prior", _smoothed(tree, "all_bad - bad", "all_labelled - labelled"))
+        .select(*node, "band", "name", "prior", _smoothed(tree).alias("purity"))
+    )
     moves = salted_join(banded.select(*node, "band", "segment"), children, [*node, "band"])
-    moved = salted_join(going.drop("purity"), moves.drop("band"), [*node, "segment"])
+    moved = salted_join(going.drop("prior", "purity"), moves.drop("band"), [*node, "segment"])
     moved = moved.withColumn("template", F.concat_ws("/", "template", "name")).drop("name")
     return moved.unionByName(paths.where("segment IS NULL")).drop("segment")
 
@@ -151,8 +155,8 @@ def _totals(rows: DataFrame, *keys: str, more: Sequence[Column] = ()) -> DataFra
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _COUNTS), *more)
 
 
-def _smoothed(tree: Tree) -> Column:
-    return (F.col("bad") + tree.smoothing * F.col("purity")) / (F.col("labelled") + tree.smoothing)
+def _smoothed(tree: Tree, bad: str = "bad", labelled: str = "labelled") -> Column:
+    return (F.expr(bad) + tree.smoothing * F.col("prior")) / (F.expr(labelled) + tree.smoothing)
 
 
 def _shape(path: Column) -> Column:
