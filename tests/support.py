@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from tillhouse.model import CHUNK_LINES, RETAIL, Table
 from tillhouse.session import overridden
 
+if "TEST_DATA_DIR" not in os.environ:
+    raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
 DATA = Path(os.environ["TEST_DATA_DIR"])
 TABLES = {table.name: table for table in (*RETAIL.tables, CHUNK_LINES)}
 # The session and tables of each scenario, by fixture name.
@@ -51,11 +53,10 @@ def reference_sql(package: str, name: str) -> str:
 def run_sql(sql: str, folder: Path) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB returns over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = folder / f"{name}.parquet"
-            if path.exists():
+        for path in folder.glob("*.parquet"):
+            if re.search(rf"\b{path.stem}\b", sql):
                 files = path if path.is_file() else path / "**" / "*.parquet"
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+                database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = database.sql(sql)
         return list(result.columns), result.fetchall()
 
