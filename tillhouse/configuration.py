@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from pathlib import Path
 from typing import TypeVar
 
+from pyspark.sql import SparkSession
+
+from tillhouse.storage import Storage
+
 Shape = TypeVar("Shape", list, dict)
 
 _YAML = (".yaml", ".yml")
@@ -17,9 +22,15 @@ def is_configuration(path: str | os.PathLike) -> bool:
 
 
 def read_configuration(path: str | os.PathLike, shape: type[Shape]) -> Shape:
-    """Read a local JSON file, or a YAML file if PyYAML is installed, that holds a list or dict."""
+    """Read a JSON file, or a YAML file if PyYAML is installed, that holds a list or dict.
+
+    A path with a scheme, such as `hdfs:///mart/sources.json`, is read through the active session.
+    """
     file = Path(path)
-    text = file.read_text(encoding="utf-8")
+    if re.match(r"\w{2,}:/", os.fspath(path)):
+        text = Storage(SparkSession.active()).read_bytes(os.fspath(path)).decode()
+    else:
+        text = file.read_text(encoding="utf-8")
     content = _parse_yaml(text) if file.suffix.lower() in _YAML else json.loads(text)
     if not isinstance(content, shape):
         raise ValueError(f"{file} must hold a {shape.__name__}")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
 import logging
 import os
 import re
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +46,11 @@ class Storage:
         file_system, located = self._locate(f"{escape_glob(folder)}/{pattern}")
         return sorted(found.getPath().toString() for found in file_system.globStatus(located) or ())
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        file_system, located = self._locate(path)
+        return file_system.getContentSummary(located).getLength()
+
     def write_bytes(self, path: str, content: bytes) -> None:
         """Write a small file that must not exist yet."""
         file_system, located = self._locate(path)
@@ -101,7 +108,7 @@ def folder_path(location: Location) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: `spark.checkpoint.dir`.
 
-    Only a session on a single machine falls back to a temporary folder.
+    Only a session on a single machine falls back to a temporary folder, which ends with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -109,6 +116,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder_path(folder)
@@ -128,12 +136,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, path: str) -> DataFrame:
+def written(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read from there."""
     # Amounts vary too much to repay a dictionary, and building one doubles the time to write.
     amounts = (name for name, kind in rows.dtypes if kind.startswith("decimal"))
     plain = {f"parquet.enable.dictionary#{name}": "false" for name in amounts}
-    rows.write.options(**plain).parquet(path)
+    rows.write.options(**plain).parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
