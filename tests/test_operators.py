@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import assert_same_rows, physical_plan
 from tillhouse import operators as op
 from tillhouse.functions import count, highest, mean, total
+from tillhouse.sources import Mart
 
 _random = random.Random(3)
 ROWS = [
@@ -176,6 +180,27 @@ def test_size_check_measures_what_the_estimate_cannot_vouch_for(spark: SparkSess
     assert not op.fits_broadcast(few.selectExpr("repeat('x', int(id) * 10) AS text"))
 
 
+def test_a_small_file_with_gigabytes_of_text_is_not_broadcast(
+    spark: SparkSession, tiny_tables: Path, tmp_path: Path
+) -> None:
+    words = pa.DictionaryArray.from_arrays(pa.repeat(0, 1_100_000), ["word " * 400])
+    items = pa.table({"i_item_sk": range(len(words)), "i_item_desc": words})
+    pq.write_table(items, tmp_path / "item.parquet", store_schema=False)
+    assert (tmp_path / "item.parquet").stat().st_size < 10**7
+    assert not Mart(spark, tmp_path).items("i_item_desc").small
+    assert Mart(spark, tmp_path).items().small
+    assert Mart(spark, tiny_tables).stores("s_store_name").small
+
+
+def test_sifting_keeps_every_match_and_few_others(shuffling_spark: SparkSession) -> None:
+    rows = op.project(shuffling_spark.range(200_000), a="id DIV 7", b="string(id % 7)")
+    partners = op.project(rows.where("a % 5 = 0"), "b", a="int(a)")
+    sifted = op.sift(rows, partners, ["a", "b"])
+    kept, matches = sifted.selectExpr("count(*)", "count_if(a % 5 = 0)").first()
+    assert partners.count() == matches > 0.95 * kept
+    assert op.sift(rows, partners.limit(0), ["a", "b"]).isEmpty()
+
+
 def test_prefilter_drops_rows_only_within_the_size_limit(
     spark: SparkSession, shuffling_spark: SparkSession
 ) -> None:

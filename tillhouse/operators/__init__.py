@@ -8,7 +8,7 @@ from tillhouse.operators.broadcasting import (
     prefilter,
     scanned_bytes,
 )
-from tillhouse.operators.dimensions import Dimension, Period, lookup, narrow
+from tillhouse.operators.dimensions import MONTH, Dimension, Period, lookup, narrow
 from tillhouse.operators.frames import extend, literal_rows, project, stack, top
 from tillhouse.operators.groups import (
     against_group_mean,
@@ -19,10 +19,12 @@ from tillhouse.operators.groups import (
 )
 from tillhouse.operators.numbering import number_slices, rank_rows, sorted_slices, top_ranked
 from tillhouse.operators.pairing import CHANNEL_LINE_KEY, LINE_KEY, near_orders, pair_with_returns
+from tillhouse.operators.sifting import sift, thin
 
 __all__ = [
     "CHANNEL_LINE_KEY",
     "LINE_KEY",
+    "MONTH",
     "Dimension",
     "Period",
     "against_group_mean",
@@ -43,10 +45,12 @@ __all__ = [
     "rank_rows",
     "roll_up",
     "scanned_bytes",
+    "sift",
     "sorted_slices",
     "stack",
     "subtotal",
     "summarize",
+    "thin",
     "top",
     "top_ranked",
     "weighted",

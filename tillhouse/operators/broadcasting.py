@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _ROW_BYTES_PER_FILE_BYTE = 8
+_ONE_TASK_BYTES = 16 * 1024 * 1024
 
 
 def broadcast_threshold(spark: SparkSession) -> int:
@@ -18,18 +19,22 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return int(number) * 1024 ** " kmgtp".index(unit)
 
 
-def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
-    """Whether the rows take at most `limit` bytes, by default what files of the threshold hold.
+def fits_broadcast(rows: DataFrame, fixed_bound: int | None = None) -> bool:
+    """Whether the rows take no more bytes than files of the broadcast threshold usually hold.
 
-    Rows from small files pass at once. Others are measured, because Spark's estimate ignores
-    filters, and one pass over a dimension is cheap next to a shuffle of the facts.
+    Rows are measured, because Spark's estimate knows neither filters nor how well a file is
+    compressed, and one pass over a dimension is cheap next to a shuffle of the facts. A table that
+    does not grow with the data may name a `fixed_bound` instead, and passes if its files are small.
     """
-    if limit is None:
-        limit = broadcast_threshold(rows.sparkSession) * _ROW_BYTES_PER_FILE_BYTE
+    limit = fixed_bound or broadcast_threshold(rows.sparkSession) * _ROW_BYTES_PER_FILE_BYTE
     if limit <= 0:
         return False
-    surely_small = estimated_bytes(rows) * _ROW_BYTES_PER_FILE_BYTE <= limit
-    return surely_small or measured_bytes(rows) <= limit
+    small_files = estimated_bytes(rows) * _ROW_BYTES_PER_FILE_BYTE <= limit
+    if fixed_bound and small_files:
+        return True
+    # One task measures small files without the second stage that adding up several would take.
+    one_task = small_files and scanned_bytes(rows) <= _ONE_TASK_BYTES
+    return measured_bytes(rows.coalesce(1) if one_task else rows) <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -60,9 +65,8 @@ def scanned_bytes(rows: DataFrame) -> int:
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """The uncompressed size of rows: a word per row and per column, plus their text."""
+    """The uncompressed size of rows: a word per row and per column, plus any longer values."""
     words = f"{8 * (1 + len(rows.columns))}L"
-    texts = (
-        f"nvl(octet_length(string(`{name}`)), 0)" for name, kind in rows.dtypes if "string" in kind
-    )
-    return rows.selectExpr(f"nvl(sum({' + '.join([words, *texts])}), 0)").first()[0]
+    varying = (name for name, kind in rows.dtypes if re.search("string|char|binary|<", kind))
+    lengths = (f"nvl(octet_length(string(`{name.replace('`', '``')}`)), 0)" for name in varying)
+    return rows.selectExpr(f"nvl(sum({' + '.join([words, *lengths])}), 0)").collect()[0][0]

@@ -13,6 +13,8 @@ from tillhouse.operators.broadcasting import fits_broadcast
 
 # Longer lists cost more to plan than they save.
 MAX_LISTED_DAYS = 400
+# The month of `date_sk` as a number such as 200103, on days and on facts that are stored by month.
+MONTH = "_month"
 
 
 @dataclass(frozen=True)
@@ -30,8 +32,8 @@ class Dimension:
     required: bool = True
 
     @staticmethod
-    def of(rows: DataFrame, key: str, limit: int | None = None) -> Dimension:
-        return Dimension(rows, key, fits_broadcast(rows, limit))
+    def of(rows: DataFrame, key: str, fixed_bound: int | None = None) -> Dimension:
+        return Dimension(rows, key, fits_broadcast(rows, fixed_bound))
 
     def via(self, key: str) -> Dimension:
         """The dimension in another role, reached through the fact column `key`."""
@@ -75,18 +77,27 @@ class Period(Dimension):
     """
 
     days: Sequence[int]
+    months: Sequence[int] | None = None
 
     @staticmethod
-    def of(rows: DataFrame, key: str, limit: int | None = None) -> Dimension:
+    def of(rows: DataFrame, key: str, fixed_bound: int | None = None) -> Dimension:
         """Fetch the days' keys if they pass the size check; otherwise give a plain dimension."""
-        if not fits_broadcast(rows, limit):
-            return Dimension(rows, key, small=False)
-        days = sorted(day[key] for day in rows.select(key).collect())
-        return Period(rows, key, small=True, days=days)
+        shown, by_month = rows.drop(MONTH), MONTH in rows.columns
+        if not fits_broadcast(rows, fixed_bound):
+            return Dimension(shown, key, small=False)
+        days = rows.select(key, *[MONTH] * by_month).collect()
+        months = sorted({day[MONTH] for day in days}) if by_month else None
+        return Period(shown, key, small=True, days=sorted(day[key] for day in days), months=months)
+
+    def via(self, key: str) -> Dimension:
+        return replace(super().via(key), months=self.months if key == self.key else None)
 
     def attach(self, facts: DataFrame) -> DataFrame:
         if not self.required:
             return super().attach(facts)
+        if self.months is not None and MONTH in facts.columns:
+            # The month is null for facts that were stacked in from a table without months.
+            facts = facts.where(f"{MONTH} IS NULL OR {satisfies(MONTH, self.months)}")
         span = Between(min(self.days, default=0), max(self.days, default=0))
         listed = len(self.days) <= MAX_LISTED_DAYS
         # One stray key makes a row group's minimum or maximum useless, but not its dictionary,

@@ -14,6 +14,7 @@ from tillhouse.operators.broadcasting import (
     scanned_bytes,
 )
 from tillhouse.operators.frames import extend, project
+from tillhouse.operators.sifting import sift
 from tillhouse.storage import checkpoint
 
 LINE_KEY = ("item_sk", "order_number")
@@ -42,22 +43,30 @@ def pair_with_returns(
     returned: Sequence[str] = (),
     on: Sequence[str] = LINE_KEY,
     keep_unreturned: bool = False,
+    few_sales: bool = False,
 ) -> DataFrame:
     """Match sales and returns, without ever listing the pairs among repeated rows.
 
-    Rows that agree in their line key are copies of each other, so m copies of a sale and n of its
-    return make m * n equal pairs. The result states that number in `pairs`, to be used as a weight,
-    beside `on`, the `sold` columns of the sale and the `returned` columns of the return. With
-    `keep_unreturned`, other sales count once per copy and have `was_returned` false.
+    The result stands for that of a plain join. m equal sales and n equal returns make m * n equal
+    pairs, and `pairs` states that number, to be used as a weight, beside `on`, the `sold` columns
+    of the sale and the `returned` columns of the return. Rows that share a key but differ in those
+    columns stay apart. With `keep_unreturned`, other sales stay and have `was_returned` false.
+
+    Returns that are too many to broadcast sift the sales before the shuffle. If the caller has
+    left only `few_sales`, those sift the returns instead.
     """
     sales, returns = sales.selectExpr(*on, *sold), returns.selectExpr(*on, *returned)
-    counted_returns = _count_copies(returns, on, returned, "return_copies")
     if fits_broadcast(returns):
         counted_sales = sales.selectExpr("*", "1 AS sale_copies")
-        counted_returns = F.broadcast(counted_returns)
+        counted_returns = F.broadcast(_count_copies(returns, "return_copies"))
     else:
-        # Both sides end up partitioned by `on`, so counting copies adds no shuffle to the join.
-        counted_sales = _count_copies(sales, on, sold, "sale_copies")
+        if few_sales:
+            sales = checkpoint(sales)
+            returns = sift(returns, sales, on)
+        elif not keep_unreturned:
+            sales = sift(sales, returns, on)
+        counted_sales = _count_copies(sales, "sale_copies")
+        counted_returns = _count_copies(returns, "return_copies")
     matched = counted_sales.join(counted_returns, list(on), "left" if keep_unreturned else "inner")
     return matched.selectExpr(
         *on,
@@ -68,6 +77,5 @@ def pair_with_returns(
     )
 
 
-def _count_copies(rows: DataFrame, key: Sequence[str], rest: Sequence[str], name: str) -> DataFrame:
-    values = (F.expr(f"max({column}) AS {column}") for column in rest)
-    return rows.groupBy(*key).agg(F.expr(f"count(*) AS {name}"), *values)
+def _count_copies(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.expr(f"count(*) AS {name}"))
