@@ -23,6 +23,7 @@ from tillhouse.operators import (
     CHANNEL_LINE_KEY,
     lookup,
     narrow,
+    near_orders,
     pair_with_returns,
     project,
     summarize,
@@ -136,7 +137,7 @@ def declining_brands(
     sales = lookup(mart.sales(*CHANNELS), mart.days("d_year", d_year=[year - 1, year]))
     lines = pair_with_returns(
         narrow(sales, items),
-        narrow(mart.returns(*CHANNELS), items),
+        narrow(near_orders(mart.returns(*CHANNELS), sales), items),
         on=CHANNEL_LINE_KEY,
         sold=["d_year", "quantity", "ext_sales_price"],
         returned=["return_quantity", "return_amt"],

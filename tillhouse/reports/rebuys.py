@@ -32,6 +32,7 @@ from tillhouse.operators import (
     lookup,
     match_within_groups,
     narrow,
+    near_orders,
     pair_with_returns,
     prefilter,
     project,
@@ -214,7 +215,7 @@ def _returned_after_status_change(mart: Mart, items: Dimension, years: Sequence[
     keys = ("customer_sk", "addr_sk", "cdemo_sk", "store_sk")
     pairs = pair_with_returns(
         sales,
-        narrow(mart.returns(STORE), items),
+        narrow(near_orders(mart.returns(STORE), sales), items),
         sold=[*keys, "d_year", "wholesale_cost", "list_price", "coupon_amt"],
     )
     first_sale, first_shipment = "c_first_sales_date_sk", "c_first_shipto_date_sk"

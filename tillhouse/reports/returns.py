@@ -28,6 +28,7 @@ from tillhouse.model import CATALOG, CHANNELS, STORE, WEB
 from tillhouse.operators import (
     CHANNEL_LINE_KEY,
     LINE_KEY,
+    Dimension,
     against_group_mean,
     extend,
     lookup,
@@ -36,6 +37,7 @@ from tillhouse.operators import (
     pair_with_returns,
     project,
     rank_rows,
+    sift,
     summarize,
     top,
     with_overall,
@@ -128,17 +130,24 @@ def local_returns_by_color(
     kind = ("i_current_price", "i_manager_id", "i_units", "i_size")
     payer = ("i_color", "c_last_name", "c_first_name", "s_store_name")
     stores = mart.stores("s_store_name", "s_state", "s_zip", s_market_id=market)
+    zips = stores.rows.selectExpr("s_zip AS ca_zip").distinct()
+    homes = mart.homes("ca_state", "ca_zip", "ca_country").rows
+    near_homes = lookup(homes, Dimension(zips, "ca_zip", stores.small))
+    customers = mart.customers(HOME, "c_last_name", "c_first_name", "c_birth_country").rows
+    foreign_born = lookup(customers, Dimension.of(near_homes, HOME)).where(
+        "c_birth_country <> upper(ca_country)"
+    )
+    neighbours = Dimension.of(checkpoint(foreign_born), "customer_sk")
+    sales = narrow(mart.sales(STORE), stores, neighbours)
+    if not neighbours.small:
+        sales = sift(sales, neighbours.rows, ["customer_sk"])
     returned = pair_with_returns(
-        narrow(mart.sales(STORE), stores),
+        sales,
         mart.returns(STORE),
         sold=["store_sk", "customer_sk", "sales_price"],
+        few_sales=True,
     )
-    local = lookup(
-        returned,
-        stores,
-        mart.customers(HOME, "c_last_name", "c_first_name", "c_birth_country"),
-        mart.homes("ca_state", "ca_zip", "ca_country"),
-    ).where("ca_zip = s_zip AND c_birth_country <> upper(ca_country)")
+    local = lookup(returned, stores, neighbours).where("ca_zip = s_zip")
     cells = summarize(
         local,
         mart.items("i_color", *kind),
@@ -170,7 +179,7 @@ def return_ratio_ranks(
     sales = lookup(mart.sales(*CHANNELS), mart.days(d_year=year, d_moy=month))
     pairs = pair_with_returns(
         sales.where("net_profit > 1 AND net_paid > 0 AND quantity > 0"),
-        mart.returns(*CHANNELS).where(f"return_amt > {literal(amount_above)}"),
+        near_orders(mart.returns(*CHANNELS), sales).where(f"return_amt > {literal(amount_above)}"),
         on=CHANNEL_LINE_KEY,
         sold=["quantity", "net_paid"],
         returned=["return_quantity", "return_amt"],

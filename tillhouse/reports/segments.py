@@ -126,11 +126,15 @@ def web_return_reasons(
         "cdemo_sk AS returner_sk",
         *(f"refunded_{key} AS {key}" for key in refunded),
     )
+    priced = (matching(sales_price=Between(*BuyerBand(*band).prices)) for band in buyers)
+    gainful = (matching(net_profit=Between(*RegionBand(*band).profits)) for band in regions)
+    in_some_band = mart.sales(WEB).where(all_of(any_of(*priced), any_of(*gainful)))
     pairs = pair_with_returns(
-        lookup(mart.sales(WEB), mart.days(d_year=year), mart.web_pages()),
+        lookup(in_some_band, mart.days(d_year=year), mart.web_pages()),
         narrow(returns, _profiles(mart, buyers)),
         sold=["quantity", "sales_price", "net_profit"],
         returned=[*refunded, "returner_sk", "reason_sk", "refunded_cash", "fee"],
+        few_sales=True,
     )
     returners = mart.demographics(*(f"{trait} AS returner_{trait}" for trait in _TRAITS))
     alike = lookup(
