@@ -36,6 +36,25 @@ def schema_from_ddl(ddl: str) -> Schema:
     return Schema(tables, tuple(ForeignKey(*found) for found in _FOREIGN_KEY.findall(text)))
 
 
+def ddl_of(schema: Schema) -> str:
+    """The statements that declare a schema; `schema_from_ddl` reads them back."""
+    statements = []
+    for table in schema.tables:
+        clauses = [
+            f"{name} {'text' if kind == 'string' else kind}{' NOT NULL' * (name in table.not_null)}"
+            for name, kind in table.columns.items()
+        ]
+        if table.primary_key:
+            clauses.append(f"PRIMARY KEY ({', '.join(table.primary_key)})")
+        statements.append(f"CREATE TABLE {table.name} (\n    " + ",\n    ".join(clauses) + "\n);\n")
+    for key in schema.foreign_keys:
+        statements.append(
+            f"ALTER TABLE {key.table} ADD FOREIGN KEY ({key.column})"
+            f" REFERENCES {key.parent_table} ({key.parent_column});\n"
+        )
+    return "".join(statements)
+
+
 def _table(name: str, body: str) -> Table:
     columns, primary_key, not_null = {}, [], []
     for clause in map(str.strip, _COMMA_OUTSIDE_PARENTHESES.split(body)):

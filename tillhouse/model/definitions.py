@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 def column_list(columns: Mapping[str, str]) -> str:
@@ -13,12 +13,16 @@ def column_list(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns (name to Spark SQL type, in stored order) and its constraints."""
+    """A table's columns (name to Spark SQL type, in stored order) and its constraints.
+
+    If it is `escaped`, its delimited files use backslash escapes and can hold any text.
+    """
 
     name: str
     columns: Mapping[str, str]
     primary_key: tuple[str, ...] = ()
     not_null: tuple[str, ...] = ()
+    escaped: bool = False
 
     @property
     def required(self) -> frozenset[str]:
@@ -59,6 +63,7 @@ class Schema:
                 return table
         raise KeyError(f"unknown table {name!r}; the schema has {', '.join(self.names)}")
 
-    def select(self, names: Iterable[str] | None) -> list[Table]:
-        """The named tables, or all of them for None."""
-        return list(self.tables) if names is None else [self[name] for name in names]
+    def select(self, names: Iterable[str] | None, escaped: bool = False) -> list[Table]:
+        """The named tables, or all of them for None; `escaped` says how their files are written."""
+        chosen = self.tables if names is None else [self[name] for name in names]
+        return [replace(table, escaped=True) if escaped else table for table in chosen]
