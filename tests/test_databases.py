@@ -64,3 +64,13 @@ def test_fixed_width_text_loses_its_padding(spark: SparkSession) -> None:
     writer.option("createTableColumnTypes", "STATE CHAR(9)").jdbc(URL, "padded")
     table = register(spark, SourceConfig("fixed_width", URL, ["padded"])).table("padded")
     assert [row.asDict() for row in table.where("state = 'TN'").collect()] == [{"state": "TN"}]
+
+
+def test_a_name_is_never_taken_over_from_another_source(
+    spark: SparkSession, tiny_tables: Path, database: SourceConfig
+) -> None:
+    register(spark, database)
+    register(spark, SourceConfig("first_files", str(tiny_tables), ["item"]))
+    for name in ("embedded", "first_files"):
+        with pytest.raises(ValueError, match=f"{name}.item is registered from elsewhere"):
+            register(spark, SourceConfig(name, "jdbc:derby:memory:other", ["item"]))

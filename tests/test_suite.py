@@ -12,6 +12,7 @@ from tillhouse import plans
 from tillhouse.plans.scripts import in_spark_dialect, statements
 from tillhouse.plans.suite import report_codes
 from tillhouse.reports import REPORTS
+from tillhouse.sources.registry import SourceConfig
 
 
 def test_reports_are_chosen_by_code_number_or_name() -> None:
@@ -37,6 +38,29 @@ def test_a_failed_report_stops_no_other_and_a_rerun_resumes(
     assert statuses(limit=2) == {"q52": ("delivered", 2), "q96": ("kept", 1)}
 
 
+def test_a_result_of_other_parameters_or_tables_is_never_kept(
+    spark: SparkSession, sample_tables: Path, tiny_tables: Path, tmp_path: Path
+) -> None:
+    def status(source: object, target: str, **q52: object) -> str:
+        chosen = {"reports": ["q52"], "parameters": {"q52": q52}}
+        return plans.run_report_suite(spark, source, tmp_path / target, **chosen).first().status
+
+    assert status(sample_tables, "plain", limit=3) == "delivered"
+    assert status(sample_tables, "plain", limit=1) == "failed"
+    assert status(tiny_tables, "plain", limit=3) == "failed"
+    assert status(sample_tables, "plain", limit=3) == "kept"
+    sources = [SourceConfig("seeded", str(tiny_tables), ["store_sales", "item", "date_dim"])]
+    placed = [status(plans.federate(spark, sources, seed=seed), "placed") for seed in (1, 1, 2)]
+    assert placed == ["delivered", "kept", "failed"]
+
+
+def test_the_suite_delivers_every_report(spark: SparkSession, tiny_tables: Path) -> None:
+    outcomes = plans.run_report_suite(spark, tiny_tables).collect()
+    assert {row.report: row.error or row.status for row in outcomes} == dict.fromkeys(
+        REPORTS, "delivered"
+    )
+
+
 def test_a_federated_suite_delivers_the_same_results(
     spark: SparkSession, sample_tables: Path, tmp_path: Path
 ) -> None:

@@ -13,6 +13,7 @@ from tillhouse.functions.arithmetic import (
     ratio,
     rounded_ratio,
 )
+from tillhouse.functions.hashing import row_hash
 from tillhouse.functions.measures import (
     Measure,
     average,
@@ -85,6 +86,7 @@ __all__ = [
     "quotient_key",
     "ratio",
     "rounded_ratio",
+    "row_hash",
     "same_week_as",
     "satisfies",
     "stddev",

@@ -6,21 +6,30 @@ tables instead, a job runs on three stand-in sources that each offer those table
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.audits.counts import count_rows
 from tillhouse.configuration import is_configuration
-from tillhouse.functions import count, literal, total
+from tillhouse.functions import count, literal, row_hash, total
 from tillhouse.model import RETAIL, Schema
 from tillhouse.operators import literal_rows, project, stack, summarize
 from tillhouse.plans.placement import CatalogSchemas, Placement
 from tillhouse.reports.channels import channel_category_revenue
 from tillhouse.session import concurrently
-from tillhouse.sources.registry import SourceConfig, read_sources, register, stand_in_sources
+from tillhouse.sources.registry import (
+    SourceConfig,
+    catalog_persists,
+    read_sources,
+    register,
+    stand_in_sources,
+)
 from tillhouse.storage import Location, output_folder
 
+log = logging.getLogger(__name__)
+
 Sources = Location | Sequence[SourceConfig]
 
 DEFAULT_SCHEMA = "public"
@@ -32,6 +41,11 @@ def register_sources(
     spark: SparkSession, sources: Sources, *, schema: Schema = RETAIL
 ) -> DataFrame:
     """Register every source's tables, and count the rows and columns read through each new name."""
+    if not catalog_persists(spark):
+        log.warning(
+            "this session's catalog is kept in memory, so the names end with the process;"
+            " configure a metastore, or give later commands the same list of sources"
+        )
     tables = _registered_tables(spark, sources, schema)
     described = {(*names, len(rows.columns)): rows for names, rows in tables.items()}
     counts = count_rows(spark, {**_REGISTERED, "column_count": "int"}, described)
@@ -50,7 +64,7 @@ def reconcile_sources(
     numbered = [(number, *names) for number, names in enumerate(tables)]
     copies = literal_rows(spark, {"number": "int", **_REGISTERED}, numbered)
     hashes = (
-        project(rows, number=literal(number), hash=_row_hash(rows))
+        project(rows, number=literal(number), hash=row_hash(dict(rows.dtypes)))
         for number, rows in enumerate(tables.values())
     )
     digests = summarize(
@@ -115,12 +129,3 @@ def _registered_tables(
 
     per_source = concurrently(spark, registered, source_configs(spark, sources, schema))
     return {names: rows for tables in per_source for names, rows in tables.items()}
-
-
-def _row_hash(rows: DataFrame) -> str:
-    """A hash that tells nulls apart by their column and ignores the width of whole numbers."""
-    values = (
-        f"isnull(`{name}`), " + (f"bigint(`{name}`)" if kind.endswith("int") else f"`{name}`")
-        for name, kind in sorted(rows.dtypes)
-    )
-    return f"xxhash64({', '.join(values)})"

@@ -69,6 +69,10 @@ class Placement:
         self.bindings.append(Binding(name, *place))
         return self._sources[place].table(name)
 
+    def origin(self, name: str) -> str:
+        offers = (source.origin(name) for source in self._sources.values() if source.has(name))
+        return f"drawn with seed {self._seed} from {' or '.join(offers)}"
+
     def record(self) -> DataFrame:
         """The bindings so far, numbered in the order of the references."""
         columns = {"reference_no": "int", **dict.fromkeys(Binding._fields, "string")}

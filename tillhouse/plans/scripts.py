@@ -56,7 +56,7 @@ def run_sql_files(
                 raise ValueError(f"two queries would be delivered as {name}")
             queries[name] = partial(_bound, statement=statement, names=names)
     with overridden(spark, _STANDARD_QUOTING):
-        return deliver(spark, tables, queries, output_folder(spark, target, "sql"), workers)
+        return deliver(spark, tables, names, queries, output_folder(spark, target, "sql"), workers)
 
 
 def statements(script: str) -> list[str]:

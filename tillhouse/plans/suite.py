@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import time
 from collections.abc import Callable, Iterable, Mapping
@@ -10,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import RETAIL, Schema
+from tillhouse.model import RETAIL, SEPARATE, ZIP_LIST, Schema
 from tillhouse.operators import literal_rows
 from tillhouse.plans.placement import Placement
 from tillhouse.reports import REPORTS
@@ -24,6 +25,7 @@ Report = Callable[[SparkSession, Tables], DataFrame]
 
 DELIVERED, KEPT, FAILED = "delivered", "kept", "failed"
 
+_REQUEST = "_request.json"
 _OUTCOME_COLUMNS = {
     "report": "string",
     "status": "string",
@@ -54,7 +56,8 @@ def run_report_suite(
         for code in chosen.keys() & report_codes([name]):
             chosen[code] = partial(chosen[code], **values)
     folder = output_folder(spark, target, "reports")
-    return deliver(spark, open_tables(spark, source, schema), chosen, folder, workers)
+    names = {*schema.names, *RETAIL.names, *SEPARATE.names, ZIP_LIST.name}
+    return deliver(spark, open_tables(spark, source, schema), names, chosen, folder, workers)
 
 
 def report_codes(wanted: Iterable[str] | None = None) -> list[str]:
@@ -71,24 +74,37 @@ def report_codes(wanted: Iterable[str] | None = None) -> list[str]:
 
 
 def deliver(
-    spark: SparkSession, tables: Tables, reports: Mapping[str, Report], folder: str, workers: int
+    spark: SparkSession,
+    tables: Tables,
+    names: Iterable[str],
+    reports: Mapping[str, Report],
+    folder: str,
+    workers: int,
 ) -> DataFrame:
     """Run reports side by side; return each one's status, row count, seconds, location and error.
 
-    A result appears whole or not at all. One that is already there is `kept`, so a stopped run
-    can be resumed, and a report that has `failed` stops no other. Under a placement, the sources
-    drawn for a report are recorded beside its rows, in `_placement`.
+    A result appears whole or not at all, with its parameters and the origin of the tables `names`
+    in `_request.json`. One that is already there is `kept` if these are still the same, so a
+    stopped run can be resumed; otherwise it is left alone and the report has `failed`, which stops
+    no other. Under a placement, the sources drawn for a report are recorded in `_placement`.
     """
     storage = Storage(spark)
+    origins = {name: tables.origin(name) for name in sorted(names) if tables.has(name)}
 
     def run(name: str) -> tuple:
         path, started = f"{folder}/{name}.parquet", time.monotonic()
-        if storage.exists(path):
-            return name, KEPT, spark.read.parquet(escape_glob(path)).count(), 0, path, None
+        asked = {"parameters": getattr(reports[name], "keywords", {}), "tables": origins}
+        request = json.dumps(asked, indent=2, sort_keys=True, default=str).encode()
         try:
+            if storage.exists(path):
+                record = f"{path}/{_REQUEST}"
+                if not storage.exists(record) or storage.read_bytes(record) != request:
+                    raise FileExistsError(f"{path} is of other parameters or tables")
+                return name, KEPT, spark.read.parquet(escape_glob(path)).count(), 0, path, None
             own = tables.for_report(name) if isinstance(tables, Placement) else tables
             with storage.publishing(path) as unpublished:
                 row_count = written(reports[name](spark, own), unpublished).count()
+                storage.write_bytes(f"{unpublished}/{_REQUEST}", request)
                 if isinstance(own, Placement):
                     own.record().write.json(f"{unpublished}/_placement")
         except Exception as error:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import all_of, literal, matching
 from tillhouse.operators import Dimension, Period, stack
-from tillhouse.sources.tables import Source, open_tables
+from tillhouse.sources.tables import MONTH_NUMBER, Folder, Source, open_tables
 
 # A customer's current address, demographics and household.
 HOME, PROFILE, HOUSEHOLD = "c_current_addr_sk", "c_current_cdemo_sk", "c_current_hdemo_sk"
@@ -25,6 +25,7 @@ _SHARED_NAMES = {
     "sold_date_sk": "date_sk",
     "returned_date_sk": "date_sk",
     "sold_time_sk": "time_sk",
+    "return_time_sk": "returned_time_sk",
     "ticket_number": "order_number",
     "return_amount": "return_amt",
     "account_credit": "store_credit",
@@ -50,30 +51,29 @@ class Mart:
 
     def sales(self, *channels: str) -> DataFrame:
         """The sales lines of the channels, with `channel`."""
-        return stack(neutral_facts(self._tables.table(f"{name}_sales"), name) for name in channels)
+        return stack(self._facts(f"{name}_sales", name) for name in channels)
 
     def returns(self, *channels: str) -> DataFrame:
         """The returns of the channels, with `channel`."""
         if self._tables.has("channel_returns"):
-            returns = neutral_facts(self._tables.table("channel_returns"))
-            return returns.where(matching(channel=channels))
-        return stack(
-            neutral_facts(self._tables.table(f"{name}_returns"), name) for name in channels
-        )
+            return self._facts("channel_returns").where(matching(channel=channels))
+        return stack(self._facts(f"{name}_returns", name) for name in channels)
 
     def inventory(self) -> DataFrame:
-        return neutral_facts(self._tables.table("inventory"))
+        return self._facts("inventory")
 
     def listed_zips(self) -> DataFrame:
         """The stored list of ZIP codes, as `zip`."""
-        if not self._tables.has("small_dims"):
-            raise LookupError("this source stores no list of ZIP codes; give the report its `zips`")
-        return self._tables.table("small_dims").selectExpr("zl_zip AS zip")
+        for name in ("small_dims", "zip_list"):
+            if self._tables.has(name):
+                return self._tables.table(name).selectExpr("zl_zip AS zip")
+        raise LookupError("this source stores no list of ZIP codes; give the report its `zips`")
 
     def days(self, *columns: str, where: str = "TRUE", **wanted: Any) -> Dimension:
         """A period of the calendar; `columns` and `where` may use windows over all of its days."""
         chosen = f"{all_of(where, matching(**wanted))} AS chosen"
-        days = self._tables.table("date_dim").selectExpr("d_date_sk AS date_sk", *columns, chosen)
+        keys = "d_date_sk AS date_sk", MONTH_NUMBER
+        days = self._tables.table("date_dim").selectExpr(*keys, *columns, chosen)
         return Period.of(days.where("chosen").drop("chosen"), "date_sk", MAX_CODE_LIST_BYTES)
 
     def calendar(self, *columns: str, **conditions: Any) -> Dimension:
@@ -124,6 +124,10 @@ class Mart:
     promotions = partialmethod(_code_list, "promotion", "p_promo_sk", "promo_sk")
     households = partialmethod(_code_list, "household_demographics", "hd_demo_sk", "hdemo_sk")
 
+    def _facts(self, name: str, channel: str | None = None) -> DataFrame:
+        read = self._tables.with_month if isinstance(self._tables, Folder) else self._tables.table
+        return neutral_facts(read(name), channel)
+
     def _choose(self, name: str, *columns: str, where: str = "", **wanted: Any) -> DataFrame:
         rows = self._tables.table(name)
         if name == "household_demographics":

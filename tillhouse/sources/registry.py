@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 import re
 from collections.abc import Mapping, Sequence
@@ -20,6 +22,7 @@ from tillhouse.storage import Location, Storage, shared_folder
 
 STAND_INS = ("postgres1", "postgres2", "postgres3")
 
+_CONNECTION = "tillhouse.connection"
 _PLAIN_NAME = re.compile(r"[A-Za-z_]\w*", re.ASCII)
 _LISTED_LOCATION = re.compile(r"^Location: (.*)$", re.MULTILINE)
 
@@ -65,6 +68,12 @@ def read_sources(path: Location) -> list[SourceConfig]:
     return [SourceConfig.parse(entry) for entry in read_configuration(path, list)]
 
 
+def catalog_persists(spark: SparkSession) -> bool:
+    """Whether what is registered outlives the process, which takes a metastore."""
+    plugged_in = spark.conf.get("spark.sql.catalog.spark_catalog", "builtin") != "builtin"
+    return plugged_in or spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
 def stand_in_sources(
     spark: SparkSession, location: Location, schema: Schema = RETAIL
 ) -> list[SourceConfig]:
@@ -78,7 +87,8 @@ def stand_in_sources(
 def register(spark: SparkSession, source: SourceConfig, schema: Schema = RETAIL) -> Namespace:
     """Create the source's namespace and its external tables where they are absent.
 
-    No data is copied or removed. A table whose folder has moved is pointed to the new one.
+    No data is copied or removed. A table whose folder has moved is pointed to the new one; one that
+    is registered from another database, or from another kind of source, is refused.
     """
     home = f"LOCATION {literal(source.home)}" if source.home else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {source.name} {home}")
@@ -97,13 +107,18 @@ def register(spark: SparkSession, source: SourceConfig, schema: Schema = RETAIL)
 def _register_database(
     spark: SparkSession, source: SourceConfig, schema: Schema, registered: Mapping[str, str]
 ) -> None:
-    declared = declared_tables(schema)
+    # Spark hides a table's URL when it describes it, so a digest of it is kept as a property.
+    connection = json.dumps([source.location, source.options.get("user")])
+    digest, declared = hashlib.sha256(connection.encode()).hexdigest(), declared_tables(schema)
     for name in source.tables:
+        table = f"{source.name}.{name}"
         if name.lower() not in registered:
             options = read_options(spark, source.location, name, declared.get(name), source.options)
             listed = ", ".join(f"{literal(key)} = {literal(text)}" for key, text in options.items())
-            table = f"{source.name}.{name}"
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING jdbc OPTIONS ({listed})")
+            marked = f"TBLPROPERTIES ({literal(_CONNECTION)} = {literal(digest)})"
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING jdbc OPTIONS ({listed}) {marked}")
+        elif f"{_CONNECTION}={digest}" not in registered[name.lower()]:
+            raise ValueError(f"{table} is registered from elsewhere; drop it or use another name")
 
 
 def _register_folder(
@@ -115,8 +130,10 @@ def _register_folder(
         table, path = f"{source.name}.{name}", folder.path(name)
         description = registered.get(name.lower())
         if description is None:
-            columns = f"({column_list(declared[name].columns)})" if name in declared else ""
-            definition = f"{table} {columns} USING parquet LOCATION {literal(path)}"
+            # Left to infer the columns, Spark would register none of a table's partitions.
+            known = declared.get(name)
+            columns = known.columns if known else dict(folder.table(name).dtypes)
+            definition = f"{table} ({column_list(columns)}) USING parquet LOCATION {literal(path)}"
             spark.sql(f"CREATE TABLE IF NOT EXISTS {definition}")
         elif "Type: EXTERNAL" not in description or "Provider: parquet" not in description:
             raise ValueError(f"{table} exists and is not an external Parquet table")

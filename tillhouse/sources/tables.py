@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model import CHUNK_LINES, RETAIL, Schema, Table, column_list
+from tillhouse.operators import MONTH, scanned_bytes
 from tillhouse.storage import Location, Storage, escape_glob, folder_path
 
+# The calendar columns by which a fact table may be partitioned, and the month that they name.
+MONTH_COLUMNS = ("d_year", "d_moy")
+MONTH_NUMBER = f"nvl(bigint(d_year) * 100 + bigint(d_moy), 0) AS {MONTH}"
+
 
 class Tables(Protocol):
     """What jobs need from the place in which their tables are kept."""
@@ -18,6 +23,9 @@ class Tables(Protocol):
 
     def table(self, name: str) -> DataFrame: ...
 
+    def origin(self, name: str) -> str:
+        """Where a table is read from and how large it is there, to notice when either changes."""
+
 
 Source = Location | Tables
 
@@ -32,7 +40,7 @@ class Folder:
     def __init__(self, spark: SparkSession, location: Location, schema: Schema = RETAIL):
         self._spark = spark
         self._declared = declared_tables(schema)
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[str, tuple[DataFrame, DataFrame]] = {}
         self.location = folder_path(location)
 
     def path(self, name: str) -> str:
@@ -42,9 +50,15 @@ class Folder:
         return name in self._opened or Storage(self._spark).exists(self.path(name))
 
     def table(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = self._read(name)
-        return self._opened[name]
+        return self._open(name)[0]
+
+    def with_month(self, name: str) -> DataFrame:
+        """A table and, if it is partitioned by month, the `MONTH` that prunes its partitions."""
+        return self._open(name)[1]
+
+    def origin(self, name: str) -> str:
+        path = Storage(self._spark).absolute(self.path(name))
+        return f"{path}, {scanned_bytes(self.table(name))} bytes"
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A declared table as a stream of the files that it has and gains."""
@@ -58,13 +72,21 @@ class Folder:
             path = f"{escape_glob(self.location)}/{{{name}.parquet}}"
         return reader.parquet(path).select(*columns)
 
-    def _read(self, name: str) -> DataFrame:
-        path = escape_glob(self.path(name))
-        if name not in self._declared:
-            return self._spark.read.parquet(path)
-        columns = self._declared[name].columns
-        rows = self._spark.read.schema(column_list(columns)).parquet(path)
-        return rows if rows.columns == list(columns) else rows.select(*columns)
+    def _open(self, name: str) -> tuple[DataFrame, DataFrame]:
+        if name not in self._opened:
+            self._opened[name] = self._read(name)
+        return self._opened[name]
+
+    def _read(self, name: str) -> tuple[DataFrame, DataFrame]:
+        reader, declared = self._spark.read, self._declared.get(name)
+        if declared:
+            reader = reader.schema(column_list(declared.columns))
+        stored = reader.parquet(escape_glob(self.path(name)))
+        by_month = tuple(stored.columns[-2:]) == MONTH_COLUMNS and name != "date_dim"
+        own = stored.columns[:-2] if by_month else stored.columns
+        columns = list(declared.columns) if declared else own
+        plain = stored if stored.columns == columns else stored.select(*columns)
+        return plain, stored.selectExpr(*columns, MONTH_NUMBER) if by_month else plain
 
 
 class Namespace:
@@ -95,6 +117,12 @@ class Namespace:
         trimmed = rows.withColumns(padded) if padded else rows
         return trimmed if shown == rows.columns else trimmed.select(*shown).toDF(*shown)
 
+    def origin(self, name: str) -> str:
+        table = f"{self.name}.{name}"
+        described = self._spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+        place = (row[1] for row in described if row[0] in ("Location", "Table Properties"))
+        return ", ".join([table, *place, f"{scanned_bytes(self._spark.table(table))} bytes"])
+
 
 def declared_tables(schema: Schema) -> dict[str, Table]:
     """The schema's tables and the landing table, by name."""
