@@ -1,11 +1,16 @@
-"""Checks to run after an import: sizes, distinct keys, and primary and foreign keys."""
+"""Checks to run after an import: sizes, column profiles, keys, and differences between copies."""
 
+from tillhouse.audits.copies import diff_table_copies
 from tillhouse.audits.counts import approx_sales_key_cardinality, audit_table_counts
-from tillhouse.audits.keys import check_foreign_keys, check_primary_keys
+from tillhouse.audits.keys import check_foreign_keys, check_primary_keys, count_orphan_rows
+from tillhouse.audits.statistics import collect_column_statistics
 
 __all__ = [
     "approx_sales_key_cardinality",
     "audit_table_counts",
     "check_foreign_keys",
     "check_primary_keys",
+    "collect_column_statistics",
+    "count_orphan_rows",
+    "diff_table_copies",
 ]

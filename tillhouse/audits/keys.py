@@ -80,11 +80,7 @@ def check_foreign_keys(
     keys = [key for key in schema.foreign_keys if key.table in names]
     if not keys:
         raise ValueError("the tables declare no foreign keys")
-    declared = literal_rows(
-        spark,
-        {"key_no": "int", **_FOREIGN_KEY},
-        [(number, key.table, key.column, key.parent_table) for number, key in enumerate(keys)],
-    )
+    declared = _declared(spark, keys)
     unmatched = checkpoint(_unmatched_values(opened, keys).join(declared, "key_no"))
     orphans = unmatched.where(filled("value")).select(*_FOREIGN_KEY, "value", "occurrences")
     orphans.write.parquet(output_folder(spark, target, "foreign-key-violations"))
@@ -97,6 +93,45 @@ def check_foreign_keys(
     )
 
 
+def count_orphan_rows(
+    spark: SparkSession, source: Source, target: Location | None = None, *, schema: Schema = RETAIL
+) -> DataFrame:
+    """Per table that has any, the `orphan_rows` in which some foreign key does not resolve.
+
+    The violations table is that of `check_foreign_keys`. Rows are told apart only by their doubtful
+    values, and are counted by those before anything is shuffled.
+    """
+    opened, keys = open_tables(spark, source, schema), schema.foreign_keys
+    known, references = _references(opened, keys)
+
+    def doubtful(name: str) -> DataFrame:
+        entries = (
+            f"if({resolves} OR {value} IS NULL, NULL, "
+            f"struct({number} AS key_no, {parent} AS parent_no, {value} AS value))"
+            for resolves, number, parent, value in references[name]
+        )
+        sound = (f"{resolves} OR {value} IS NULL" for resolves, *_, value in references[name])
+        values = f"array_compact(array({', '.join(entries)}))"
+        rows = opened.table(name).where(f"NOT {all_of(*sound)}")
+        return project(rows, table_name=literal(name), doubtful=values)
+
+    kinds = summarize(stack(map(doubtful, references)), by=["table_name", "doubtful"], n=count())
+    values = kinds.selectExpr("*", "inline(doubtful)")
+    orphans = checkpoint(values.join(known, ["parent_no", "value"], "left_anti"))
+    by_value = summarize(orphans, by=["key_no", "value"], occurrences=total("n"))
+    violations = by_value.join(_declared(spark, keys), "key_no")
+    violations.select(*_FOREIGN_KEY, "value", "occurrences").write.parquet(
+        output_folder(spark, target, "foreign-key-violations")
+    )
+    rows = orphans.select("table_name", "doubtful", "n").distinct()
+    return summarize(rows, by=["table_name"], orphan_rows=total("n"))
+
+
+def _declared(spark: SparkSession, keys: Sequence[ForeignKey]) -> DataFrame:
+    listed = [(number, key.table, key.column, key.parent_table) for number, key in enumerate(keys)]
+    return literal_rows(spark, {"key_no": "int", **_FOREIGN_KEY}, listed)
+
+
 def _offending_keys(rows: DataFrame, table: Table) -> DataFrame:
     keys = project(
         summarize(rows, by=table.primary_key, occurrences=count()),
@@ -110,27 +145,36 @@ def _offending_keys(rows: DataFrame, table: Table) -> DataFrame:
 
 def _unmatched_values(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
     """The `occurrences` of each `value`, null too, that the parent of `keys[key_no]` lacks."""
+    known, references = _references(tables, keys)
+
+    def doubtful(name: str) -> DataFrame:
+        tests = [resolves for resolves, *_ in references[name]]
+        entries = [
+            f"if({resolves}, NULL, {number}), {parent}, {value}"
+            for resolves, number, parent, value in references[name]
+        ]
+        unpivoted = f"stack({len(entries)}, {', '.join(entries)}) AS (key_no, parent_no, value)"
+        return tables.table(name).where(f"{all_of(*tests)} IS NOT TRUE").selectExpr(unpivoted)
+
+    values = stack(map(doubtful, references)).where(filled("key_no"))
+    used = summarize(values, by=["key_no", "parent_no", "value"], occurrences=count())
+    return used.join(known, ["parent_no", "value"], "left_anti")
+
+
+def _references(tables: Tables, keys: Sequence[ForeignKey]) -> tuple[DataFrame, dict[str, list]]:
+    """The parents' keys, and per table each key's shortcut test, number, parent and column."""
     parents = list(dict.fromkeys((key.parent_table, key.parent_column) for key in keys))
     known = stack(
         project(tables.table(name), parent_no=literal(number), value=f"`{column}`")
         for number, (name, column) in enumerate(parents)
     )
-    gapless = _gapless_ranges(known)
+    gapless, common = _gapless_ranges(known), dict(known.dtypes)["value"]
     references = defaultdict(list)
     for number, key in enumerate(keys):
         parent, value = parents.index((key.parent_table, key.parent_column)), f"`{key.column}`"
         resolves = satisfies(value, gapless[parent]) if parent in gapless else "FALSE"
-        entry = f"if({resolves}, NULL, {number}), {parent}, {value}"
-        references[key.table].append((resolves, entry))
-
-    def doubtful(name: str) -> DataFrame:
-        tests, entries = zip(*references[name], strict=True)
-        unpivoted = f"stack({len(entries)}, {', '.join(entries)}) AS (key_no, parent_no, value)"
-        return tables.table(name).where(f"{all_of(*tests)} IS NOT TRUE").selectExpr(unpivoted)
-
-    values = stack(map(doubtful, references)).where(filled("key_no"))
-    used = summarize(values, by=["key_no", "parent_no", "value"], occurrences=count())
-    return used.join(known, ["parent_no", "value"], "left_anti")
+        references[key.table].append((resolves, number, parent, f"CAST({value} AS {common})"))
+    return known, references
 
 
 def _gapless_ranges(known: DataFrame) -> dict[int, Between]:
