@@ -5,8 +5,10 @@ All lines, the deliberately corrupted ones too, are made up for the tests.
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -196,3 +198,28 @@ def test_quarantine_writes_the_bad_lines_unchanged(spark: SparkSession, tmp_path
             (1, "inventory.dat", 3, "inventory", "field_count", None, "1|1"),
         ],
     )
+
+
+@pytest.mark.parametrize("renames_before_stop", [0, 2, 7, 99])
+def test_compaction_keeps_rows_and_records_wherever_it_is_stopped(
+    spark: SparkSession, tmp_path: Path, renames_before_stop: int
+) -> None:
+    sales = TargetTable(spark, tmp_path, SALES)
+    for number in range(4):
+        with sales.loading() as load:
+            load.record(REJECTED, literal_rows(spark, {"line_no": "bigint"}, [(number,)]))
+            load.write_rows(literal_rows(spark, {"ss_item_sk": "bigint"}, [(number,)]))
+    records, allowed, rename = sales.records(REJECTED).collect(), count(), Storage.rename
+
+    def rename_for_a_while(storage: Storage, path: str, new_path: str) -> None:
+        if next(allowed) == renames_before_stop:
+            raise InterruptedError
+        rename(storage, path, new_path)
+
+    with pytest.MonkeyPatch.context() as patch, suppress(InterruptedError):
+        patch.setattr(Storage, "rename", rename_for_a_while)
+        sales.compact(max_loads=2)
+    sales.compact(max_loads=2)
+    assert len(sales.loads()) == 2
+    assert loaded_items(spark, tmp_path) == [0, 1, 2, 3]
+    assert_same_rows(sales.records(REJECTED).collect(), records)

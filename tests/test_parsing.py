@@ -15,6 +15,7 @@ from tests.support import assert_same_rows
 from tillhouse.loading import parsing
 from tillhouse.model import Table
 from tillhouse.operators import literal_rows
+from tillhouse.sources.deliveries import faulty_lines
 
 TABLE = Table(
     "sample",
@@ -90,7 +91,7 @@ def lines(spark: SparkSession) -> DataFrame:
 
 
 def test_faults_name_the_leftmost_problem(lines: DataFrame) -> None:
-    found = parsing.faulty_lines(lines, parsing.fault(TABLE)).collect()
+    found = faulty_lines(lines, parsing.fault(TABLE)).collect()
     assert_same_rows(found, [(number, *fault, line) for number, line, _, fault in READ if fault])
 
 
@@ -106,7 +107,7 @@ def test_repair_nulls_what_is_invalid_or_missing(lines: DataFrame) -> None:
 
 
 def test_only_a_lacking_required_value_is_fatal(lines: DataFrame) -> None:
-    found = parsing.faulty_lines(lines, parsing.fatal_fault(TABLE)).select("number", "column_name")
+    found = faulty_lines(lines, parsing.fatal_fault(TABLE)).select("number", "column_name")
     expected = [
         (number, "key" if key is None else "code")
         for number, _, (key, *_, code), _ in READ

@@ -1,7 +1,8 @@
-"""Tables stored in partition folders, by day or by load, behave like any other."""
+"""Tables stored in partition folders, by day, month or load, behave like any other."""
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -9,7 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import TABLES, assert_same_rows, scan_of, write_rows
+from tests.support import (
+    TABLES,
+    assert_matches_sql,
+    assert_same_rows,
+    reference_sql,
+    scan_of,
+    write_rows,
+)
+from tillhouse.loading import partition_facts_by_month
+from tillhouse.reports import REPORTS
 from tillhouse.reports.brands import manufacturer_brand_revenue
 from tillhouse.sources import Folder
 from tillhouse.sources.registry import SourceConfig, register
@@ -63,3 +73,29 @@ def test_a_period_prunes_partitions(spark: SparkSession, folder: Path) -> None:
     scan = scan_of(manufacturer_brand_revenue(spark, folder), "store_sales")
     partition_filters = scan.partition("PartitionFilters")[2].partition("PushedFilters")[0]
     assert "= 1)" in partition_filters
+
+
+@pytest.mark.parametrize("tables", ["dirty_tables", "empty_tables"])
+def test_monthly_partitions_match_their_sql(
+    spark: SparkSession, request: pytest.FixtureRequest, tables: str
+) -> None:
+    source, sql = request.getfixturevalue(tables), reference_sql("loading", "monthly_fact_totals")
+    assert_matches_sql(partition_facts_by_month(spark, source).drop("file_count"), sql, source)
+
+
+def test_reports_open_only_their_months_and_a_rerun_doubles_nothing(
+    spark: SparkSession, sample_tables: Path, tmp_path: Path
+) -> None:
+    for name in TABLES:
+        shutil.copyfile(sample_tables / f"{name}.parquet", tmp_path / f"{name}.parquet")
+    for _ in range(2):
+        partition_facts_by_month(spark, tmp_path, tmp_path, tables=["store_sales"])
+    stored, original = (Folder(spark, at).table("store_sales") for at in (tmp_path, sample_tables))
+    assert_same_rows(stored.collect(), original.collect())
+
+    # Corrupted on purpose: a report that opened another month than August 1998 would fail.
+    for file in tmp_path.glob("store_sales.parquet/*/*/*.parquet"):
+        if not file.match("d_year=1998/d_moy=8/*"):
+            file.write_text("not Parquet")
+    sql = reference_sql("reports", REPORTS["q05"].__name__)
+    assert assert_matches_sql(REPORTS["q05"](spark, tmp_path), sql, sample_tables)

@@ -88,7 +88,7 @@ def test_a_file_beside_its_compressed_copy_is_an_error(spark: SparkSession, tmp_
 
 def test_a_folder_without_deliveries_is_an_error(spark: SparkSession, tmp_path: Path) -> None:
     with pytest.raises(FileNotFoundError):
-        loading.load_tables(spark, tmp_path)
+        loading.load_tables(spark, tmp_path, chunks=4)
 
 
 def test_combined_files_keep_the_order_and_can_be_read_again(

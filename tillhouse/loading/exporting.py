@@ -10,11 +10,12 @@ from tillhouse.functions import count, literal, total
 from tillhouse.loading.merging import verify_row_count
 from tillhouse.loading.parsing import formatted_line
 from tillhouse.model import RETAIL, Schema, Table
-from tillhouse.operators import literal_rows, project, stack, summarize
+from tillhouse.operators import extend, literal_rows, project, summarize
 from tillhouse.session import concurrently
 from tillhouse.sources import Source, open_tables
 from tillhouse.sources.databases import read_options, read_table, write_table
-from tillhouse.sources.deliveries import chunk_path
+from tillhouse.sources.deliveries import CHUNKED_TABLE, chunk_path
+from tillhouse.sources.manifests import MANIFEST, write_manifest
 from tillhouse.sources.registry import SourceConfig
 from tillhouse.sources.tables import declared_tables
 from tillhouse.storage import Location, Storage, escape_glob, output_folder
@@ -26,47 +27,81 @@ def export_chunk_files(
     target: Location | None = None,
     *,
     chunks: int = 4,
-    tables: Iterable[str] | None = ("store_sales", "inventory"),
+    tables: Iterable[str] | None = None,
     schema: Schema = RETAIL,
+    escaped: bool = False,
 ) -> DataFrame:
     """Write tables as a delivery of delimited chunk files, for a database's bulk loader or ours.
 
-    A hash of the row picks its chunk, so nothing is shuffled, and each file is a folder of parts.
-    Returns each file's lines and characters, counted from the written text.
+    Returns each file's lines and characters, counted from the written text. See `write_delivery`.
     """
-    opened, storage = open_tables(spark, source, schema), Storage(spark)
     folder = output_folder(spark, target, "export")
-
-    def export(table: Table) -> DataFrame:
-        lines = project(
-            opened.table(table.name),
-            chunk=f"pmod(xxhash64(*), {literal(chunks)}) + 1",
-            line=formatted_line(table),
-        )
-        files = []
-        with storage.own_folder(folder, "_unpublished") as staging:
-            lines.write.partitionBy("chunk").text(staging)
-            for part in storage.glob(staging, "chunk=*"):
-                path = f"{folder}/{chunk_path(table.name, int(part.rpartition('=')[2]), chunks)}"
-                storage.rename(part, path)
-                files.append(escape_glob(path))
-        parts = summarize(
-            project(spark.read.text(files), "value", part="_metadata.file_path"),
-            by=["part"],
-            lines=count(),
-            chars=total("length(value)"),
-        )
-        file_path = "substring_index(substring_index(part, '/', -3), '/', 2)"
-        return project(parts, "lines", "chars", table_name=literal(table.name), file_path=file_path)
-
+    files = write_delivery(
+        spark, source, folder, chunks=chunks, tables=tables, schema=schema, escaped=escaped
+    )
+    text = spark.read.text([escape_glob(path) for path in files])
+    parts = summarize(
+        project(text, "value", part="_metadata.file_path"),
+        by=["part"],
+        lines=count(),
+        chars=total("length(value)"),
+    )
+    named = extend(parts, file_path="substring_index(substring_index(part, '/', -3), '/', 2)")
     return summarize(
-        stack(concurrently(spark, export, schema.select(tables))),
+        extend(named, table_name=CHUNKED_TABLE),
         by=["table_name", "file_path"],
         line_count=total("lines"),
         char_count=total("chars"),
     )
 
 
+def export_escaped_files(
+    spark: SparkSession, source: Source, target: Location | None = None, *, chunks: int = 4
+) -> DataFrame:
+    """Export all tables with backslash escapes, so that no text can fail the job."""
+    return export_chunk_files(spark, source, target, chunks=chunks, escaped=True)
+
+
+def write_delivery(
+    spark: SparkSession,
+    source: Source,
+    folder: str,
+    *,
+    chunks: int,
+    tables: Iterable[str] | None = None,
+    schema: Schema = RETAIL,
+    escaped: bool = False,
+    workers: int = 8,
+) -> list[str]:
+    """Write the tables' chunk files and then their manifest, and return the files' paths.
+
+    A hash of the row picks its chunk, so nothing is shuffled, and each file is a folder of parts.
+    """
+    opened, storage = open_tables(spark, source, schema), Storage(spark)
+    with storage.own_folder(folder, "_unpublished") as staging:
+        delivery = f"{staging}/delivery"
+
+        def export(table: Table) -> list[str]:
+            chunk = f"pmod(xxhash64(*), {literal(chunks)}) + 1"
+            lines = project(opened.table(table.name), chunk=chunk, line=formatted_line(table))
+            lines.write.partitionBy("chunk").text(f"{staging}/{table.name}.text")
+            names = []
+            for part in storage.glob(f"{staging}/{table.name}.text", "chunk=*"):
+                names.append(chunk_path(table.name, int(part.rpartition("=")[2]), chunks))
+                storage.rename(part, f"{delivery}/{names[-1]}")
+            return names
+
+        wanted = schema.select(tables, escaped)
+        exported = dict(zip((t.name for t in wanted), concurrently(spark, export, wanted, workers)))
+        files = [name for names in exported.values() for name in names]
+        if files:
+            write_manifest(spark, delivery)
+        lists = (f"{MANIFEST}/table_name={table}" for table, names in exported.items() if names)
+        for name in (*files, *lists):
+            storage.rename(f"{delivery}/{name}", f"{folder}/{name}")
+    return [f"{folder}/{name}" for name in files]
+
+
 def export_to_database(
     spark: SparkSession,
     source: Source,

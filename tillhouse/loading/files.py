@@ -14,14 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import count, literal, matching
-from tillhouse.loading.parsing import (
-    fatal_fault,
-    fault,
-    faulty_lines,
-    repaired_rows,
-    sound_lines,
-    typed_rows,
-)
+from tillhouse.loading.parsing import fatal_fault, fault, repaired_rows, sound_lines, typed_rows
 from tillhouse.loading.target import FILES, REJECTED, TargetTable
 from tillhouse.model import RETAIL, Schema, Table
 from tillhouse.operators import extend, project, stack, summarize
@@ -32,7 +25,6 @@ from tillhouse.sources.deliveries import (
     FILE,
     ORIGIN,
     Deliveries,
-    count_lines,
     lines_once,
     open_deliveries,
     table_paths,
@@ -65,9 +57,10 @@ def load_tables(
     source: Source,
     target: Location | None = None,
     *,
-    chunks: int | None = 4,
-    tables: Iterable[str] | None = CHUNKED_TABLES,
+    chunks: int | None,
+    tables: Iterable[str] | None = None,
     schema: Schema = RETAIL,
+    escaped: bool = False,
     lenient: bool = False,
     workers: int = 4,
 ) -> DataFrame:
@@ -75,11 +68,12 @@ def load_tables(
 
     A file is `loaded`, `failed` if it has a bad line, or `skipped` if it was not delivered. A
     failed file stops no other, and a rerun tries only those that are not loaded yet. With
-    `chunks=None` the combined files are read, and with `tables=None` the whole schema is loaded.
+    `chunks=None` the combined files are read. It is an error if a folder holds a table only in
+    another number of files, or if a loaded file comes again with other content.
     """
     started = time.monotonic()
     folder = output_folder(spark, target, "load")
-    targets = [TargetTable(spark, folder, table) for table in schema.select(tables)]
+    targets = [TargetTable(spark, folder, table) for table in schema.select(tables, escaped)]
     with open_deliveries(spark, source) as deliveries:
         load = partial(load_files, deliveries, chunks=chunks, lenient=lenient)
         concurrently(spark, load, targets, workers)
@@ -89,6 +83,13 @@ def load_tables(
     return report
 
 
+def load_chunked_tables(
+    spark: SparkSession, source: Source, target: Location | None = None, *, chunks: int = 4
+) -> DataFrame:
+    """Load store sales, inventory and items, which arrive in chunks; see `load_tables`."""
+    return load_tables(spark, source, target, chunks=chunks, tables=CHUNKED_TABLES)
+
+
 def load_sales_chunks(
     spark: SparkSession, source: Source, target: Location | None = None, *, chunks: int = 4
 ) -> DataFrame:
@@ -122,15 +123,21 @@ def load_files(
     and rejects just the lines that lack a required one. Rejected lines are recorded either way.
     Files are judged by counts alone, so no task has to hold a whole one.
     """
-    table, is_new = target.table, target.create_if_absent()
+    table = target.table
+    deliveries.expect(table.name, chunks)
+    is_new = target.create_if_absent()
     verdict, parse = (fatal_fault, repaired_rows) if lenient else (fault, typed_rows)
+    paths = matching(file_path=table_paths(table.name, chunks))
     with target.loading() as load:
         loaded = None if is_new else target.records(FILES).where(matching(status=LOADED))
-        lines = deliveries.lines(matching(file_path=table_paths(table.name, chunks)), skip=loaded)
-        if not is_new and lines.isEmpty():
-            return
-        rejected = load.record(REJECTED, faulty_lines(lines, verdict(table)))
-        files = load.record(FILES, _judge_files(lines, rejected, lenient))
+        files, faulty, lines = deliveries.read(paths, verdict(table), loaded)
+        if not is_new:
+            files = _not_loaded(files, loaded)
+            if files.isEmpty():
+                return
+            faulty = faulty.join(files, FILE, "left_semi")
+        rejected = load.record(REJECTED, faulty)
+        files = load.record(FILES, _judge_files(files, rejected, lenient))
         usable = sound_lines(lines, verdict(table), rejected) if lenient else lines
         accepted = lines_once(usable, files.where(matching(status=LOADED)))
         load.write_rows(parse(accepted, table, ORIGIN))
@@ -158,9 +165,22 @@ def _latest(records: DataFrame, key: list[str]) -> DataFrame:
     return extend(records, age=age).where("age = 1").drop("age")
 
 
-def _judge_files(lines: DataFrame, rejected: DataFrame, lenient: bool) -> DataFrame:
+def _not_loaded(files: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The files with a new name. A known name must come with the content that was loaded."""
+    earlier = project(loaded, *FILE, was="struct(line_count, checksum, stamp)")
+    compared = checkpoint(files.join(earlier, FILE, "left"))
+    other = compared.where("line_count <> was.line_count OR checksum <> was.checksum").first()
+    if other:
+        raise ValueError(
+            f"{other.file_path} of batch {other.batch_id} was loaded with other content"
+            f" ({other.was.stamp or 'from a landing table'}); deliver it under a new batch_id"
+        )
+    return compared.where("was IS NULL").drop("was")
+
+
+def _judge_files(files: DataFrame, rejected: DataFrame, lenient: bool) -> DataFrame:
     faults = summarize(rejected, by=FILE, bad_lines=count())
-    files = count_lines(lines).join(faults, FILE, "left").fillna({"bad_lines": 0})
+    files = files.join(faults, FILE, "left").fillna({"bad_lines": 0})
     accepted = "TRUE" if lenient else "bad_lines = 0"
     return extend(
         files,

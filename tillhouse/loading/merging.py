@@ -7,12 +7,19 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import Measure, count, matching, money
-from tillhouse.loading.parsing import fault, faulty_lines, sound_lines, typed_rows
+from tillhouse.loading.parsing import fault, sound_lines, typed_rows
 from tillhouse.loading.target import REJECTED, TargetTable
 from tillhouse.model import RETAIL
-from tillhouse.operators import broadcast_if_small, extend, prefilter, project, stack, summarize
+from tillhouse.operators import broadcast_if_small, extend, project, stack, summarize, thin
 from tillhouse.sources import Mart, Source, Tables, open_tables
-from tillhouse.sources.deliveries import CHUNK, ORIGIN, Deliveries, open_deliveries, table_paths
+from tillhouse.sources.deliveries import (
+    CHUNK,
+    ORIGIN,
+    Deliveries,
+    faulty_lines,
+    open_deliveries,
+    table_paths,
+)
 from tillhouse.sources.mart import neutral_facts
 from tillhouse.storage import Location, checkpoint, output_folder, workspace
 
@@ -84,11 +91,12 @@ def merge_new_keys(
     key = list(table.primary_key)
     if not key:
         raise ValueError(f"{table.name} has no primary key to merge on")
+    deliveries.expect(table.name, chunks)
     lines = deliveries.lines(matching(file_path=table_paths(table.name, chunks)))
     with workspace(target.spark) as staging, target.loading() as load:
         rejected = load.record(REJECTED, faulty_lines(lines, fault(table)))
         valid = staging.stage(typed_rows(sound_lines(lines, fault(table), rejected), table, ORIGIN))
-        known = prefilter(target.rows().select(*key), valid, key).distinct()
+        known = thin(target.rows().select(*key), valid, key).distinct()
         inserted = load.write_rows(_first_per_key(valid, key).join(known, key, "left_anti"))
         return checkpoint(_count_fates(rejected, valid, inserted, key, of_inserted))
 

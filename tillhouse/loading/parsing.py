@@ -3,6 +3,9 @@
 A line is UTF-8 and holds a table's columns in order, separated by `|`, without quoting or escapes.
 Blanks at the end of a field are padding, and an empty field is null. Numbers are plain ASCII digits
 and dates are YYYY-MM-DD; Spark's casts and CSV reader would also accept `1e3`, `+1` or `2001-1`.
+
+The files of an escaped table can hold any text. They spell backslashes, separators, line breaks and
+a final blank as octal escapes, as PostgreSQL's COPY reads them, and empty text as a single blank.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import literal
 from tillhouse.model import Table
 from tillhouse.operators import extend, fits_broadcast, project
-from tillhouse.sources.deliveries import ORIGIN
+from tillhouse.sources.deliveries import NO_FAULT, ORIGIN
 
 FIELD_COUNT, MISSING_REQUIRED, BAD_VALUE = "field_count", "missing_required", "bad_value"
 BAD_ENCODING = "bad_encoding"
@@ -24,6 +27,7 @@ BAD_ENCODING = "bad_encoding"
 _FIELDS = r"split(line, '\\|', -1)"
 # The number of digits up to which any whole number fits its type.
 _SAFE_DIGITS = {"smallint": 4, "int": 9, "bigint": 18}
+_ESCAPES = {character: f"\\{ord(character):03o}" for character in "\\|\r\n "}
 _YEAR = r"(?!0000)\d{4}"
 
 
@@ -40,7 +44,8 @@ def fault(table: Table) -> str:
         for sql_type in sorted(set(table.columns.values()))
     )
     empty = f"WHEN rtrim(text) = '' THEN if(rule.required, {literal(MISSING_REQUIRED)}, NULL)"
-    verdict = _verdict(f"CASE {empty} {invalid} END", "rule.name")
+    any_text = "WHEN rule.type = 'string' AND text <> '' THEN NULL" if table.escaped else ""
+    verdict = _verdict(f"CASE {any_text} {empty} {invalid} END", "rule.name")
     verdicts = f"zip_with({_FIELDS}, array({rules}), (text, rule) -> {verdict})"
     return (
         f"CASE WHEN NOT is_valid_utf8(line) THEN {_verdict(literal(BAD_ENCODING))} "
@@ -53,19 +58,12 @@ def fault(table: Table) -> str:
 def fatal_fault(table: Table) -> str:
     """Like `fault`, but only for what no repair can mend: a required column without a value."""
     lacking = " ".join(
-        f"WHEN {_value(_field(_FIELDS, position), sql_type)} IS NULL "
+        f"WHEN {_value(_field(table, _FIELDS, position), sql_type)} IS NULL "
         f"THEN {_verdict(literal(MISSING_REQUIRED), literal(name))}"
         for position, (name, sql_type) in enumerate(table.columns.items())
         if name in table.required
     )
-    no_fault = "CAST(NULL AS STRUCT<reason: STRING, column_name: STRING>)"
-    return f"CASE WHEN {_plainly_valid(table)} THEN {no_fault} {lacking} END"
-
-
-def faulty_lines(lines: DataFrame, verdict: str) -> DataFrame:
-    """The lines that `verdict` finds a fault in, once each, with its `reason` and `column_name`."""
-    faulty = extend(lines, fault=verdict).where("fault IS NOT NULL")
-    return faulty.selectExpr("* EXCEPT (fault, line)", "fault.*", "line").distinct()
+    return f"CASE WHEN {_plainly_valid(table)} THEN {NO_FAULT} {lacking} END"
 
 
 def sound_lines(lines: DataFrame, verdict: str, faulty: DataFrame) -> DataFrame:
@@ -79,7 +77,7 @@ def sound_lines(lines: DataFrame, verdict: str, faulty: DataFrame) -> DataFrame:
 def typed_rows(lines: DataFrame, table: Table, keep: Sequence[str]) -> DataFrame:
     """The `keep` columns and the table's columns, from lines that are known to be valid."""
     values = {
-        f"`{name}`": f"CAST({_field('fields', position)} AS {sql_type})"
+        f"`{name}`": f"CAST({_field(table, 'fields', position)} AS {sql_type})"
         for position, (name, sql_type) in enumerate(table.columns.items())
     }
     return project(extend(lines, fields=_FIELDS), *keep, **values)
@@ -91,7 +89,7 @@ def repaired_rows(lines: DataFrame, table: Table, keep: Sequence[str]) -> DataFr
     Invalid and missing values become null, and surplus fields are ignored.
     """
     values = {
-        f"`{name}`": _value(_field("fields", position), sql_type, checked="NOT repaired")
+        f"`{name}`": _value(_field(table, "fields", position), sql_type, checked="NOT repaired")
         for position, (name, sql_type) in enumerate(table.columns.items())
     }
     split = extend(lines, fields=_FIELDS, repaired=f"({fault(table)}) IS NOT NULL")
@@ -105,14 +103,30 @@ def formatted_line(table: Table) -> str:
         text = f"coalesce(string(`{name}`), '')"
         if sql_type != "string":
             return text
+        if table.escaped:
+            return _escaped(f"make_valid_utf8(`{name}`)")
         complaint = literal(f"{table.name}.{name} holds a separator or a line break")
         return rf"if({text} RLIKE '[|\r\n]', raise_error({complaint}), {text})"
 
     return f"concat_ws('|', {', '.join(field(*column) for column in table.columns.items())})"
 
 
-def _field(fields: str, position: int) -> str:
-    return f"nullif(rtrim(get({fields}, {position})), '')"
+def _field(table: Table, fields: str, position: int) -> str:
+    field = f"get({fields}, {position})"
+    if not table.escaped or list(table.columns.values())[position] != "string":
+        return f"nullif(rtrim({field}), '')"
+    text = f"rtrim(nullif({field}, ''))"
+    for character, escape in reversed(_ESCAPES.items()):
+        text = f"replace({text}, {literal(escape)}, {literal(character)})"
+    return text
+
+
+def _escaped(text: str) -> str:
+    spelled = text
+    for character in "\\|\r\n":
+        spelled = f"replace({spelled}, {literal(character)}, {literal(_ESCAPES[character])})"
+    final_blank = literal(r" \z"), literal("\\" + _ESCAPES[" "])
+    return f"if({text} = '', ' ', nvl(regexp_replace({spelled}, {', '.join(final_blank)}), ''))"
 
 
 def _value(text: str, sql_type: str, checked: str = "FALSE") -> str:

@@ -7,11 +7,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import any_of, literal, matching
-from tillhouse.loading.parsing import fault, faulty_lines
+from tillhouse.loading.parsing import fault
 from tillhouse.model import RETAIL, Schema
 from tillhouse.operators import project
 from tillhouse.sources import Source
-from tillhouse.sources.deliveries import ORIGIN, open_deliveries, table_paths
+from tillhouse.sources.deliveries import ORIGIN, faulty_lines, open_deliveries, table_paths
 from tillhouse.storage import Location, output_folder, written
 
 DELIVERED_TABLES = ("store_sales", "inventory", "item", "customer_address")
@@ -25,13 +25,14 @@ def quarantine_bad_lines(
     chunks: int = 4,
     tables: Iterable[str] | None = DELIVERED_TABLES,
     schema: Schema = RETAIL,
+    escaped: bool = False,
 ) -> DataFrame:
     """Write each invalid line of the tables' chunk and combined files to the new folder `target`.
 
     Returns those lines, unchanged, with their origin and the reason and column of the first fault.
     All tables are checked in one pass, and only bad lines are shuffled.
     """
-    checked = schema.select(tables)
+    checked = schema.select(tables, escaped)
     paths = {t.name: table_paths(t.name, chunks) + table_paths(t.name, None) for t in checked}
     belongs = {name: matching(file_path=files) for name, files in paths.items()}
     names = " ".join(f"WHEN {belongs[t.name]} THEN {literal(t.name)}" for t in checked)

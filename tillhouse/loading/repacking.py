@@ -1,7 +1,8 @@
 """Join chunk files together, or cut them to another length, without parsing their lines.
 
 Each written file is a folder `file_name=<name>` whose parts, in the order of their names, are
-the file's text. The loaders read combined files in this form.
+the file's text. The loaders read combined files in this form, and a manifest lists the parts for
+other programs. The target folder must be new, and appears whole or not at all.
 """
 
 from __future__ import annotations
@@ -11,17 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import count, highest, literal, total
-from tillhouse.operators import extend, number_slices, sorted_slices, summarize
+from tillhouse.operators import extend, number_slices, project, sorted_slices, stack, summarize
 from tillhouse.sources import Source
 from tillhouse.sources.deliveries import (
     CHUNK,
     CHUNKED_TABLE,
-    count_lines,
+    FILE,
+    ORIGIN,
+    Deliveries,
     is_chunk,
     lines_once,
     open_deliveries,
 )
-from tillhouse.storage import Location, checkpoint, output_folder
+from tillhouse.sources.manifests import write_manifest
+from tillhouse.storage import Location, Storage, checkpoint, output_folder
 
 
 def combine_chunk_files(
@@ -32,7 +36,10 @@ def combine_chunk_files(
     Returns every line with its position in the combined file. Many tasks share a large file.
     """
     combined = ["batch_id", "table_name"]
-    lines = _sorted_lines(spark, source, chunks, [*combined, "chunk", "line_no"])
+    with open_deliveries(spark, source) as deliveries:
+        files, lines = _chunk_files(deliveries, chunks)
+        once = lines_once(lines, files, "table_name", "chunk").drop("file_path")
+        lines = sorted_slices(once, [*combined, "chunk", "line_no"])
     named = extend(lines, file_name="concat(table_name, '.dat')")
     _write_text(named, ["batch_id", "file_name"], "serial", output_folder(spark, target, "combine"))
     return number_slices(lines, combined).select(*combined, "position", "line")
@@ -48,38 +55,50 @@ def split_table_files(
 ) -> DataFrame:
     """Cut each table's lines, of all deliveries in order, into files of at most `max_lines` lines.
 
-    Returns a row per file, `T_part001.dat` and so on, with its size and where it starts.
+    Returns a row per file, `T_part001.dat` and so on, with its size and where it starts. A line's
+    position follows from the files' line counts, so its text is shuffled once, to its piece.
     """
     if max_lines < 1:
         raise ValueError("a file must be allowed at least one line")
     origin = ["batch_id", "chunk", "line_no"]
-    lines = _sorted_lines(spark, source, chunks, ["table_name", *origin])
-    cut = extend(
-        number_slices(lines, ["table_name"]),
-        part_no=f"(position - 1) DIV {literal(max_lines)} + 1",
-        opens_file=f"(position - 1) % {literal(max_lines)} = 0",
-    )
-    digits = "lpad(string(part_no), greatest(3, length(string(part_no))), '0')"
-    named = extend(cut, file_name=f"concat(table_name, '_part', {digits}, '.dat')")
-    _write_text(named, ["file_name"], "position", output_folder(spark, target, "split"), whole=True)
-    return summarize(
-        named,
-        by=["table_name", "part_no", "file_name"],
-        line_count=count(),
-        char_count=total("length(line)"),
-        **{f"first_{column}": highest(column).where("opens_file") for column in origin},
-    )
-
-
-def _sorted_lines(
-    spark: SparkSession, source: Source, chunks: int, order: Sequence[str]
-) -> DataFrame:
+    folder = output_folder(spark, target, "split")
     with open_deliveries(spark, source) as deliveries:
-        lines = deliveries.lines("startswith(file_path, 'chunk_')")
-        counted = checkpoint(count_lines(lines))
-        files = extend(counted.where(is_chunk(chunks)), table_name=CHUNKED_TABLE, chunk=CHUNK)
-        named = lines_once(lines, files, "table_name", "chunk")
-        return sorted_slices(named.drop("file_path"), order)
+        cut = extend(
+            _positioned_lines(*_chunk_files(deliveries, chunks)),
+            part_no=f"(position - 1) DIV {literal(max_lines)} + 1",
+            opens_file=f"(position - 1) % {literal(max_lines)} = 0",
+        )
+        digits = "lpad(string(part_no), greatest(3, length(string(part_no))), '0')"
+        named = extend(cut, file_name=f"concat(table_name, '_part', {digits}, '.dat')")
+        _write_text(named, ["file_name"], "position", folder, whole=True)
+        pieces = summarize(
+            named,
+            by=["table_name", "part_no", "file_name"],
+            line_count=count(),
+            char_count=total("length(line)"),
+            **{f"first_{column}": highest(column).where("opens_file") for column in origin},
+        )
+        return checkpoint(pieces)
+
+
+def _chunk_files(deliveries: Deliveries, chunks: int) -> tuple[DataFrame, DataFrame]:
+    """The chunk files with their table and chunk, and lines that include all of theirs."""
+    files, _, lines = deliveries.read("startswith(file_path, 'chunk_')")
+    return extend(files.where(is_chunk(chunks)), table_name=CHUNKED_TABLE, chunk=CHUNK), lines
+
+
+def _positioned_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each line once, with its `position` in its table. Only files with gaps need sorting."""
+    so_far = "sum(line_count) OVER (PARTITION BY table_name ORDER BY batch_id, chunk)"
+    gapless = "try_subtract(last_line, first_line) <=> line_count - 1"
+    files = checkpoint(extend(files, before=f"{so_far} - line_count", gapless=gapless))
+    carried = ["table_name", "chunk", "before"]
+    counted = lines_once(lines, files.where("gapless"), *carried, "first_line")
+    parts = [extend(counted, position="line_no - first_line + 1")]
+    if not (gapped := files.where("NOT gapless")).isEmpty():
+        in_order = sorted_slices(lines_once(lines, gapped, *carried), ORIGIN)
+        parts.append(number_slices(in_order, FILE))
+    return project(stack(parts), *ORIGIN, *carried, "line", position="before + position")
 
 
 def _write_text(
@@ -88,4 +107,8 @@ def _write_text(
     """Write a folder per `file`; if `whole`, each has a single part."""
     placed = lines.repartition(*file) if whole else lines
     in_order = placed.sortWithinPartitions(*file, order).select(*file, "line")
-    in_order.write.partitionBy(*file).text(folder)
+    # Tasks may move their files into place themselves, since the folder is not yet visible.
+    by_tasks = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+    with Storage(lines.sparkSession).publishing(folder) as unpublished:
+        in_order.write.options(**by_tasks).partitionBy(*file).text(unpublished)
+        write_manifest(lines.sparkSession, unpublished)

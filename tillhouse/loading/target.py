@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions import matching
 from tillhouse.model import Table, column_list
@@ -17,6 +19,11 @@ from tillhouse.storage import Location, Storage, escape_glob, folder_path, writt
 _FILE = {"batch_id": "bigint", "file_path": "string"}
 _ORIGIN = {**_FILE, "line_no": "bigint"}
 _LOAD_ID = {"load_id": "bigint"}
+# Records that were merged into a later load's folder remember the load that wrote them.
+_FIRST_LOAD_ID = {"first_load_id": "bigint"}
+_ROWS, _MERGING, _RETIRED = "parquet", "merging", "retired"
+
+MAX_LOADS = 32
 
 # Where each row came from; null for the rows that a table was created with.
 PROVENANCE = {**_ORIGIN, "repaired": "boolean"}
@@ -33,6 +40,8 @@ FILES = Table(
         "bad_lines": "bigint",
         "rows_loaded": "bigint",
         "repeats": "boolean",
+        "checksum": "bigint",
+        "stamp": "string",
     },
 )
 
@@ -43,6 +52,8 @@ class TargetTable:
     A load writes its records, such as `<name>.rejected/load_id=N`, and then moves its rows into
     the table in a single rename. Records count only once those rows are there, so a load that is
     stopped at any point has not happened and can simply be run again.
+
+    `compact` keeps the number of subfolders bounded.
     """
 
     def __init__(
@@ -57,7 +68,7 @@ class TargetTable:
         self._location = folder_path(location)
         self._storage = Storage(spark)
 
-    def folder(self, kind: str = "parquet") -> str:
+    def folder(self, kind: str = _ROWS) -> str:
         return f"{self._location}/{self.table.name}.{kind}"
 
     def loads(self) -> list[int]:
@@ -67,6 +78,7 @@ class TargetTable:
 
     def create_if_absent(self, rows: DataFrame | None = None) -> bool:
         """Create the table, empty or as a copy of `rows`; return whether it was absent."""
+        self._finish_merging()
         if self.loads():
             return False
         if self._storage.glob(self.folder(), "[^_.]*") or self._storage.is_file(self.folder()):
@@ -84,12 +96,14 @@ class TargetTable:
         """The records of one kind from all finished loads, with their `load_id`."""
         if not self._storage.exists(self.folder(kind.name)):
             return literal_rows(self.spark, {**kind.columns, **_LOAD_ID})
-        finished = matching(load_id=self.loads())
-        return self._read(self.folder(kind.name), kind.columns).where(finished)
+        stored = self._read(self.folder(kind.name), {**kind.columns, **_FIRST_LOAD_ID})
+        finished = stored.where(matching(load_id=self.loads()))
+        return finished.selectExpr(*kind.columns, "nvl(first_load_id, load_id) AS load_id")
 
     @contextmanager
     def loading(self) -> Iterator[Load]:
         """Yield a load to write; it takes effect as a whole if the block writes rows and ends."""
+        self._finish_merging()
         earlier = self.loads()
         load_id = max(time.time_ns() // 1000, *(other + 1 for other in earlier), 0)
         with self._storage.publishing(f"{self.folder()}/load_id={load_id}") as folder:
@@ -97,7 +111,69 @@ class TargetTable:
             if self.loads() != earlier:
                 raise RuntimeError(f"another job loaded {self.table.name} meanwhile; run again")
 
+    def compact(
+        self,
+        max_loads: int = MAX_LOADS,
+        order: Sequence[str] | None = None,
+        outdated: Sequence[Table] = (),
+    ) -> None:
+        """If there are more than `max_loads` loads, merge the recent small ones but the newest.
+
+        Rows are sorted by `order`, by default by day, and keep their rejected lines and file
+        records. Records of the `outdated` kinds matter only for the newest load and are not kept.
+        The merged load is written aside with a list of renames, so whoever writes next finishes
+        what a stop has left. Replaced folders move to `<name>.retired`, which nothing reads.
+        """
+        self._finish_merging()
+        if len(loads := self.loads()) <= max(max_loads, 2):
+            return
+        merged = self._recent_small(loads[:-1], at_least=len(loads) - max_loads * 3 // 4)
+        if order is None:
+            order = [self.table.date_key] if self.table.date_key else []
+        load, aside = f"load_id={merged[-1]}", self.folder(_MERGING)
+        retired = f"{self.folder(_RETIRED)}/{time.time_ns()}"
+        renames = []
+        with self._storage.publishing(aside) as unpublished:
+            for kind in (None, REJECTED, FILES, *outdated):
+                name = kind.name if kind else _ROWS
+                old = (f"{self.folder(name)}/load_id={each}" for each in merged)
+                old = list(filter(self._storage.exists, old))
+                renames += [(path, f"{retired}/{name}/{path.rpartition('/')[2]}") for path in old]
+                if old and kind not in outdated:
+                    columns = {**kind.columns, **_FIRST_LOAD_ID} if kind else self.columns
+                    rows = self._read(self.folder(name), columns).where(matching(load_id=merged))
+                    if kind:
+                        rows = rows.withColumn("first_load_id", F.nvl("first_load_id", "load_id"))
+                    elif order:
+                        rows = rows.sortWithinPartitions(*order)
+                    written(rows.drop("load_id"), f"{unpublished}/{name}")
+                    renames.append((f"{aside}/{name}", f"{self.folder(name)}/{load}"))
+            renames.append((aside, f"{retired}/{_MERGING}"))
+            relative = [[path.removeprefix(self._location) for path in pair] for pair in renames]
+            self._storage.write_bytes(f"{unpublished}/renames.json", json.dumps(relative).encode())
+        self._finish_merging()
+
+    def _recent_small(self, loads: list[int], at_least: int) -> list[int]:
+        """The last loads up to one that outweighs them, so that a row is rewritten only rarely."""
+        chosen, weight = [], 0
+        for load_id in reversed(loads):
+            size = self._storage.size(f"{self.folder()}/load_id={load_id}")
+            if len(chosen) >= max(at_least, 2) and size > weight:
+                break
+            chosen.insert(0, load_id)
+            weight += size
+        return chosen
+
+    def _finish_merging(self) -> None:
+        if self._storage.exists(aside := self.folder(_MERGING)):
+            for pair in json.loads(self._storage.read_bytes(f"{aside}/renames.json")):
+                old, new = (self._location + path for path in pair)
+                if self._storage.exists(old) and not self._storage.exists(new):
+                    self._storage.rename(old, new)
+
     def _read(self, folder: str, columns: Mapping[str, str]) -> DataFrame:
+        if self._storage.exists(self.folder(_MERGING)):
+            raise RuntimeError(f"{self.table.name} is being compacted; wait, or compact it again")
         reader = self.spark.read.schema(column_list({**columns, **_LOAD_ID}))
         return reader.parquet(escape_glob(folder))
 

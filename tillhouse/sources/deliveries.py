@@ -6,25 +6,28 @@ A delivery has a `batch_id`. Within it, `chunk_C/T_C_N.dat` is chunk C of N for
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions import all_of, literal, occurs, total
+from tillhouse.functions import Measure, all_of, count, highest, literal, lowest, occurs, total
 from tillhouse.model import CHUNK_LINES
 from tillhouse.operators import (
     broadcast_if_small,
     extend,
     fits_broadcast,
-    number_slices,
+    literal_rows,
     project,
     stack,
     summarize,
 )
+from tillhouse.session import overridden
+from tillhouse.sources.manifests import list_parts, verify_manifest
 from tillhouse.sources.tables import Folder, Source, open_tables
 from tillhouse.storage import Storage, Workspace, escape_glob, workspace
 
@@ -38,12 +41,17 @@ CHUNK = (
 )
 CHUNKED_TABLE = "regexp_extract(file_path, '/(.+)_[0-9]+_[0-9]+[.]dat$')"
 
+NO_FAULT = "CAST(NULL AS STRUCT<reason: STRING, column_name: STRING>)"
+
 _DEFAULT_BATCH = 1
 _RUN_LINES = 4096
 _DELIVERED_FILES = "{,batch_id=*/}{,chunk_*/}*.dat{,.gz,.bz2}"
-_STORED_PATH = literal(
+_STORED_PATH = (
     r"(?:/batch_id=([0-9]+))?/(?:file_name=)?((?:chunk_[0-9]+/)?[^/]+\.dat)(?:/part-[^/]+|\.\w+)?$"
 )
+_SPLIT = ["part", "start"]
+# Sums of 24 bits cannot overflow below 2**39 lines in a file.
+_LINE_HASH = f"xxhash64(line) & {2**24 - 1}"
 
 
 def chunk_path(table: str, chunk: int, chunks: int) -> str:
@@ -65,121 +73,233 @@ def is_chunk(chunks: int) -> str:
     return all_of(f"file_path RLIKE {literal(pattern)}", f"{CHUNK} <= {literal(chunks)}")
 
 
+class Reading(NamedTuple):
+    """What one look at some files has found.
+
+    `files` takes no further pass. It has each one's `line_count`, `first_line` and `last_line`,
+    whether it `repeats` a line, a `checksum` of its text and the `stamp` of what was read. `faulty`
+    has the `ORIGIN`, `reason`, `column_name` and `line` of each bad line once. `lines` has the
+    `ORIGIN` and `line` of all, and may list a line more than once.
+    """
+
+    files: DataFrame
+    faulty: DataFrame
+    lines: DataFrame
+
+
 class Deliveries(Protocol):
     def batches(self) -> DataFrame:
         """The `batch_id` of each delivery."""
 
-    def lines(self, paths: str, skip: DataFrame | None = None) -> DataFrame:
-        """`ORIGIN` and `line` of the files that meet the condition `paths`, except `skip`.
+    def expect(self, table: str, chunks: int | None) -> None:
+        """Fail if it is plain to see that the table came in another number of files."""
+
+    def lines(self, paths: str) -> DataFrame:
+        """Just the `lines` of `read`."""
 
-        A line may be listed more than once.
+    def read(self, paths: str, verdict: str = NO_FAULT, known: DataFrame | None = None) -> Reading:
+        """Look at the files that meet the condition `paths`; `verdict` gives a line's fault.
+
+        Files that still have their `stamp` in `known` are left out unread.
         """
 
 
 class LandingTable:
-    """Deliveries kept as a table with one row per line."""
+    """Deliveries kept as a table with one row per line. Its files have no stamp."""
 
-    def __init__(self, rows: DataFrame):
-        self._rows = rows
+    def __init__(self, rows: DataFrame, staging: Workspace):
+        self._rows, self._staging = rows, staging
 
     def batches(self) -> DataFrame:
         return self._rows.select("batch_id").distinct()
 
-    def lines(self, paths: str, skip: DataFrame | None = None) -> DataFrame:
-        lines = self._rows.where(paths).select(*ORIGIN, "line")
-        if skip is None:
-            return lines
-        if fits_broadcast(skip.select(*FILE)):
-            return lines.join(F.broadcast(skip.select(*FILE)), FILE, "left_anti")
-        return _join_by_runs(lines, skip, "left_anti")
+    def expect(self, table: str, chunks: int | None) -> None:
+        """Anything may land beside the wanted files, so other names prove no mistake."""
+
+    def lines(self, paths: str) -> DataFrame:
+        return self._rows.where(paths).select(*ORIGIN, "line")
+
+    def read(self, paths: str, verdict: str = NO_FAULT, known: DataFrame | None = None) -> Reading:
+        lines = self.lines(paths)
+        # Repeats must not change the checksum, so each line only sets its own bit in each plane.
+        planes = (
+            f"bit_or(shiftleft(bigint(getbit(hash, {bit})), int(line_no & 63)))"
+            for bit in range(16)
+        )
+        files = count_lines(
+            extend(lines, hash="xxhash64(line)"),
+            first_line=lowest("min(line_no)"),
+            last_line=highest("max(line_no)"),
+            checksum=total(f"xxhash64({', '.join(planes)}) & {2**24 - 1}"),
+        )
+        stamped = self._staging.stage(extend(files, stamp="string(NULL)"))
+        return Reading(stamped, faulty_lines(lines, verdict), lines)
 
 
 class TextFiles:
     """Deliveries as files in a folder, or in its subfolders `batch_id=N`.
 
     A file may be compressed, or be a folder of parts in the order of their names. Large files are
-    read in splits by many tasks.
+    read in splits by many tasks. If the folder has a manifest, the parts must agree with it.
     """
 
     def __init__(self, spark: SparkSession, location: str, staging: Workspace):
-        found = Storage(spark).glob(location, _DELIVERED_FILES)
-        if not found:
-            raise FileNotFoundError(f"{location} has neither {CHUNK_LINES.name} nor .dat files")
-        forms = Counter(path.rpartition(".dat")[0] for path in found)
-        if doubled := [name for name, times in forms.items() if times > 1]:
-            raise ValueError(f"{doubled[0]}.dat was delivered in more than one compression")
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        batch = f"bigint(nullif(regexp_extract(path, {_STORED_PATH}, 1), ''))"
-        self._parts = project(
-            reader.load([escape_glob(path) for path in found]),
-            "path",
-            part="_metadata.file_path",
-            batch_id=f"coalesce({batch}, {_DEFAULT_BATCH})",
-            file_path=f"regexp_extract(path, {_STORED_PATH}, 2)",
-        )
         self._spark, self._staging = spark, staging
+        self._names = _delivered_files(spark, location)
+        listed = [(*name, path) for path, name in self._names.items()]
+        columns = {"batch_id": "bigint", "file_path": "string", "stored": "string"}
+        self._files = literal_rows(spark, columns, listed)
+        parts = list_parts(spark, location, [escape_glob(path) for path in self._names])
+        root = literal(f"{Storage(spark).absolute(location)}/")
+        stored = f"concat({root}, regexp_replace(path, '(?<=[.]dat)/.*', ''))"
+        self._parts = staging.stage(extend(parts, stored=stored))
+        verify_manifest(spark, location, self._parts)
 
     def batches(self) -> DataFrame:
-        return self._parts.select("batch_id").distinct()
-
-    def lines(self, paths: str, skip: DataFrame | None = None) -> DataFrame:
-        wanted = self._parts if skip is None else self._parts.join(skip, FILE, "left_anti")
-        parts = self._staging.stage(wanted.where(paths))
-        # Only the files' names are collected; Spark's reader has listed them once already.
-        text = self._spark.read.text([escape_glob(part.path) for part in parts.collect()])
-        splits = project(
-            text,
+        return self._files.select("batch_id").distinct()
+
+    def expect(self, table: str, chunks: int | None) -> None:
+        any_form = re.compile(rf"{re.escape(table)}\.dat|chunk_\d+/{re.escape(table)}_\d+_\d+\.dat")
+        found = {path for _, path in self._names.values() if any_form.fullmatch(path)}
+        if found and found.isdisjoint(wanted := table_paths(table, chunks)):
+            raise ValueError(f"{table} came as {min(found)}, but {wanted[0]} was asked for")
+
+    def lines(self, paths: str) -> DataFrame:
+        return self.read(paths).lines
+
+    def read(self, paths: str, verdict: str = NO_FAULT, known: DataFrame | None = None) -> Reading:
+        """One pass counts each split's lines and keeps the bad ones; no other text is stored.
+
+        A line's number is its serial within its split, shifted by the counts of the splits before.
+        """
+        files = self._stamped(paths, known)
+        text = project(
+            self._spark.read.text([escape_glob(file.stored) for file in files.collect()]),
             line="value",
             part="_metadata.file_path",
             start="_metadata.file_block_start",
             serial="monotonically_increasing_id()",
         )
-        named = self._staging.stage(splits).join(broadcast_if_small(parts), "part")
-        numbered = number_slices(extend(named, slice="struct(part, start)"), FILE)
-        return numbered.selectExpr(*FILE, "position AS line_no", "line")
+        judged = extend(text, fault=verdict)
+        findings = summarize(
+            extend(judged, bad="nvl2(fault, serial, NULL)", bad_line="nvl2(fault, line, NULL)"),
+            by=[*_SPLIT, "bad", "fault", "bad_line"],
+            size=count(),
+            first=lowest("serial"),
+            checksum=total(_LINE_HASH),
+        )
+        findings = self._staging.stage(findings)
+        sums = {"size": total("size"), "checksum": total("checksum")}
+        before = "sum(size) OVER (PARTITION BY stored ORDER BY length(part), part, start) - size"
+        splits = summarize(findings, by=_SPLIT, first=lowest("first"), **sums)
+        splits = splits.join(self._parts, "part").join(files, "stored")
+        splits = project(splits, *FILE, *_SPLIT, "first", *sums, shift=f"{before} + 1 - first")
+        splits = broadcast_if_small(self._staging.stage(splits))
+
+        def numbered(rows: DataFrame, serial: str, *columns: str) -> DataFrame:
+            changed = "raise_error(concat(part, ' changed while it was read'))"
+            counted = f"{serial} >= first AND {serial} < first + size"
+            line_no = f"if({counted}, {serial} + shift, {changed})"
+            named = (f"nvl({name}, {changed}) AS {name}" for name in FILE)
+            placed = rows.join(splits, _SPLIT, "left")
+            return placed.selectExpr(*named, f"{line_no} AS line_no", *columns)
+
+        counted = project(
+            files.join(summarize(splits, by=FILE, **sums), FILE, "left"),
+            *FILE,
+            "stamp",
+            line_count="nvl(size, 0)",
+            first_line="1L",
+            last_line="nvl(size, 0)",
+            repeats="FALSE",
+            checksum="nvl(checksum, 0)",
+        )
+        bad = findings.where("bad IS NOT NULL").drop("first", *sums)
+        faulty = numbered(bad, "bad", "fault.*", "bad_line AS line")
+        return Reading(counted, faulty, numbered(text, "serial", "line"))
+
+    def _stamped(self, paths: str, known: DataFrame | None) -> DataFrame:
+        """The wanted files, stamped with their place, size and time; one row each is fetched."""
+        sizes = summarize(self._parts, by=["stored"], bytes=total("bytes"), at=highest("modified"))
+        files = self._files.where(paths).join(sizes, "stored", "left")
+        stamp = "format_string('%s, %d bytes, modified %d', stored, nvl(bytes, 0), nvl(at, 0))"
+        files = project(files, *FILE, "stored", stamp=stamp)
+        if known is not None:
+            files = files.join(known, [*FILE, "stamp"], "left_anti")
+        return literal_rows(self._spark, dict(files.dtypes), files.collect())
 
 
 @contextmanager
 def open_deliveries(spark: SparkSession, source: Source) -> Iterator[Deliveries]:
     """The source's landing table if it has one, else the text files in its folder."""
     tables = open_tables(spark, source)
-    if isinstance(tables, Folder) and not tables.has(CHUNK_LINES.name):
-        with workspace(spark) as staging:
-            yield TextFiles(spark, tables.location, staging)
-    else:
-        yield LandingTable(tables.table(CHUNK_LINES.name))
+    with workspace(spark) as staging:
+        if isinstance(tables, Folder) and not tables.has(CHUNK_LINES.name):
+            # Every pass must cut a file into the same splits, even if executors come and go.
+            setting = "spark.sql.files.minPartitionNum"
+            tasks = spark.conf.get(setting, None) or str(spark.sparkContext.defaultParallelism)
+            with overridden(spark, {setting: tasks}):
+                yield TextFiles(spark, tables.location, staging)
+        else:
+            yield LandingTable(tables.table(CHUNK_LINES.name), staging)
+
 
+def faulty_lines(lines: DataFrame, verdict: str) -> DataFrame:
+    """The lines that `verdict` finds a fault in, once each, with its `reason` and `column_name`."""
+    faulty = extend(lines, fault=verdict).where("fault IS NOT NULL")
+    return faulty.selectExpr("* EXCEPT (fault, line)", "fault.*", "line").distinct()
 
-def count_lines(lines: DataFrame) -> DataFrame:
+
+def count_lines(lines: DataFrame, **of_runs: Measure) -> DataFrame:
     """Per file, the `line_count` of its different lines and whether it `repeats` any.
 
-    Runs of 64 line numbers are folded into the bits of one word before they are shuffled.
+    Runs of 64 line numbers are folded into the bits of one word before they are shuffled. Each
+    measure in `of_runs` combines an aggregate that is computed per run.
     """
-    words = (
-        lines.groupBy(*FILE, F.shiftright("line_no", 6))
-        .agg(F.expr("bit_or(shiftleft(1L, int(line_no & 63))) AS seen"), F.expr("count(*) AS n"))
-        .selectExpr(*FILE, "bit_count(seen) AS different", "n")
+    folded = ["bit_count(bit_or(shiftleft(1L, int(line_no & 63)))) AS different", "count(*) AS n"]
+    folded += [f"{measure.terms[0]} AS {name}" for name, measure in of_runs.items()]
+    return summarize(
+        lines.groupBy(*FILE, F.shiftright("line_no", 6)).agg(*map(F.expr, folded)),
+        by=FILE,
+        line_count=total("different"),
+        repeats=occurs("n > different"),
+        **{name: Measure((name,), combine=measure.combine) for name, measure in of_runs.items()},
     )
-    return summarize(words, by=FILE, line_count=total("different"), repeats=occurs("n > different"))
 
 
 def lines_once(lines: DataFrame, files: DataFrame, *columns: str) -> DataFrame:
-    """Each line of `files` once, with its file's `columns`; `files` is stored `count_lines` output.
+    """Each line of `files` once, with its file's `columns`; `files` are those of a `Reading`.
 
     If the list of files fits a broadcast, only those that repeat a line have their text shuffled.
     """
     listed = files.select(*FILE, "repeats", *columns)
     if not fits_broadcast(listed):
-        return _join_by_runs(lines, listed, "inner").drop("repeats")
+        return _join_by_runs(lines, listed).drop("repeats")
     plain, repeating = (
         lines.join(F.broadcast(listed.where(kind).drop("repeats")), FILE)
         for kind in ("NOT repeats", "repeats")
     )
-    return stack([plain, repeating.distinct()])
-
-
-def _join_by_runs(lines: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    return plain if listed.where("repeats").isEmpty() else stack([plain, repeating.distinct()])
+
+
+def _delivered_files(spark: SparkSession, location: str) -> dict[str, tuple[int, str]]:
+    """The batch and name of each delivered file, by its full path."""
+    names = {}
+    for path in Storage(spark).glob(location, _DELIVERED_FILES):
+        batch, name = re.search(_STORED_PATH, path).groups()
+        names[path] = int(batch or _DEFAULT_BATCH), name
+    if not names:
+        raise FileNotFoundError(f"{location} has neither {CHUNK_LINES.name} nor .dat files")
+    for (batch, name), times in Counter(names.values()).items():
+        if times > 1:
+            raise ValueError(
+                f"{name} of batch {batch} was delivered in more than one compression or folder"
+            )
+    return names
+
+
+def _join_by_runs(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Join each line once to a long list of files; runs of lines spread a large file out."""
     cut = extend(lines, run=f"line_no DIV {_RUN_LINES}")
-    runs = cut.select(*FILE, "run").distinct().join(files, FILE, how)
+    runs = cut.select(*FILE, "run").distinct().join(files, FILE)
     return cut.distinct().join(runs, [*FILE, "run"]).drop("run")
