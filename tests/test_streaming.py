@@ -16,6 +16,8 @@ from tests.support import TABLES, landed, sale_line, write_rows
 from tillhouse import streaming
 from tillhouse.loading import TargetTable, rejected_lines
 from tillhouse.storage import Storage
+from tillhouse.streaming.daily import COUNTED_SALES
+from tillhouse.streaming.exactly_once import touched
 
 FILE = 1, "chunk_3/store_sales_3_4.dat"
 MONDAY, TUESDAY = date(2001, 1, 1), date(2001, 1, 2)
@@ -135,3 +137,31 @@ def test_a_running_stream_follows_new_files(
     finally:
         query.stop()
     assert quantities(spark, target)["catalog", MONDAY] == (1, 3)
+
+
+def test_a_late_row_reads_only_its_own_block_of_a_compacted_history(
+    spark: SparkSession, first_sales: Path, tmp_path: Path
+) -> None:
+    for week in range(1, 6):
+        arrive(first_sales, "store_sales", [sale("ss", week * 10**5 + n, 1, 1) for n in range(500)])
+    late_and_new = [sale("ss", 10**5, 1, 1), sale("ss", 5 * 10**5 + 500, 1, 1)]
+    arrive(first_sales, "store_sales", late_and_new)
+    target = tmp_path / "target"
+    pace = {"files_per_batch": 1, "max_loads": 4}
+    streaming.start_daily_totals(spark, first_sales, target, **pace).awaitTermination()
+    assert quantities(spark, target)["store", MONDAY] == (2501, 2501)
+    counted = TargetTable(spark, target, COUNTED_SALES, provenance={})
+    assert len(counted.loads()) <= 5
+    assert len(list(target.glob("*.daily_totals/*"))) <= 5
+    batch = counted.rows().where("order_number IN (100000, 500500)")
+    assert touched(counted.rows(), batch, ["block"]).count() == 500 + 501
+
+
+def test_untouched_blocks_are_not_even_scanned(spark: SparkSession, tmp_path: Path) -> None:
+    history = spark.range(40_000, numPartitions=40).selectExpr("id DIV 1000 AS block")
+    history.write.save(f"{tmp_path}/t")
+    batch = spark.range(40).where("id = 0 OR id > 25").toDF("block")
+    read = touched(spark.read.parquet(f"{tmp_path}/t"), batch, ["block"])
+    assert len(read.collect()) == 15_000
+    scan = read._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 15_000

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions import count, matching, total
-from tillhouse.loading.target import TargetTable
+from tillhouse.functions import count, literal, matching, total
+from tillhouse.loading.target import MAX_LOADS, TargetTable
 from tillhouse.model import CHANNELS, Table
-from tillhouse.operators import stack, summarize
+from tillhouse.operators import extend, stack, summarize
 from tillhouse.sources import Folder, Mart
 from tillhouse.sources.mart import neutral_facts
 from tillhouse.storage import Location, output_folder
-from tillhouse.streaming.exactly_once import FILES_PER_BATCH, nearby, start_loading, unseen
+from tillhouse.streaming.exactly_once import FILES_PER_BATCH, seen_keys, start_loading, unseen
 
 COUNTED_SALES = Table(
     "counted_sales",
@@ -24,6 +24,7 @@ COUNTED_SALES = Table(
         "quantity": "int",
         "ext_sales_price": "decimal(7,2)",
         "net_profit": "decimal(7,2)",
+        "block": "bigint",
     },
     primary_key=("channel", "item_sk", "order_number"),
 )
@@ -39,6 +40,11 @@ DAILY_TOTALS = Table(
     },
 )
 
+# A run of 4096 order numbers within one channel.
+_BLOCK = (
+    f"shiftleft(array_position(array({', '.join(map(literal, CHANNELS))}), channel), 52)"
+    " + shiftright(order_number, 12)"
+)
 _DAY = ("channel", "d_date")
 _MEASURES = {
     "line_count": count(),
@@ -70,6 +76,7 @@ def start_daily_totals(
     target: Location,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    max_loads: int = MAX_LOADS,
     every: str | None = None,
 ) -> StreamingQuery:
     """Add each new sales line to the total of its channel and day; undated lines have a null day.
@@ -80,11 +87,12 @@ def start_daily_totals(
     counted = _counted_sales(spark, target)
 
     def load(batch: DataFrame) -> None:
+        counted.compact(max_loads, order=["block"], outdated=[DAILY_TOTALS])
         with counted.loading() as pending:
-            seen = nearby(counted.rows(), batch, rising="order_number")
-            new = unseen(batch, seen, list(COUNTED_SALES.primary_key))
+            seen = seen_keys(counted.rows(), batch, list(COUNTED_SALES.primary_key), ["block"])
+            new = unseen(batch, seen).sortWithinPartitions("block")
             days = Mart(spark, source).calendar("d_date").optional()
-            added = summarize(pending.write_rows(new), days, by=_DAY, **_MEASURES)
+            added = summarize(pending.write_rows(new, keep_order=True), days, by=_DAY, **_MEASURES)
             both = stack([current_daily_totals(spark, target), added])
             totals = summarize(both, by=_DAY, **{name: total(name) for name in _MEASURES})
             pending.record(DAILY_TOTALS, totals)
@@ -94,7 +102,8 @@ def start_daily_totals(
         neutral_facts(folder.stream(f"{channel}_sales", files_per_batch), channel)
         for channel in CHANNELS
     )
-    return start_loading(sales.select(*COUNTED_SALES.columns), counted, load, every)
+    blocked = extend(sales, block=_BLOCK).select(*COUNTED_SALES.columns)
+    return start_loading(blocked, counted, load, every)
 
 
 def current_daily_totals(spark: SparkSession, target: Location) -> DataFrame:

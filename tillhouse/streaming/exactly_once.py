@@ -3,19 +3,24 @@
 Since no row is too late, no watermark could ever clear a key from Spark's state store. The target
 table already holds those keys, so each micro-batch is checked against the table and becomes one
 load of it. A batch that is replayed after a stop finds its rows there and adds nothing.
+
+A batch reads only the blocks of the table that its own rows fall into, and small loads are merged
+as they pile up, so its cost does not grow with the table's history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions import Between, satisfies
+from tillhouse.functions import Between, filled, satisfies
 from tillhouse.loading.target import TargetTable
+from tillhouse.operators import stack, thin
 
 FILES_PER_BATCH = 2000
+MAX_LISTED_BLOCKS = 10_000
 
 
 def start_loading(
@@ -40,17 +45,33 @@ def start_loading(
     )
 
 
-def nearby(seen: DataFrame, batch: DataFrame, rising: str) -> DataFrame:
-    """The seen rows within the batch's range of a key column that mostly rises over time.
+def touched(seen: DataFrame, batch: DataFrame, blocks: Sequence[str]) -> DataFrame:
+    """The seen rows that agree with some row of the batch in each of the `blocks` columns.
 
-    No other row can recur in the batch, and the range lets the scan skip most earlier files.
+    No other row can recur in the batch. The values are listed, so that Parquet's dictionaries skip
+    all other row groups, however far a late row lies from the rest. A batch with too many values
+    to list is as large as the range that it then reads.
     """
+    for column in blocks:
+        values = batch.select(column).distinct().limit(MAX_LISTED_BLOCKS + 1).collect()
+        wanted = sorted(value for (value,) in values if value is not None)
+        if len(values) > MAX_LISTED_BLOCKS:
+            wanted = Between(*batch.selectExpr(f"min({column})", f"max({column})").first())
+        seen = seen.where(satisfies(column, wanted))
+    return seen
+
+
+def seen_keys(
+    seen: DataFrame, batch: DataFrame, key: list[str], blocks: Sequence[str]
+) -> DataFrame:
+    """Stored keys that include all those of the batch, and few others."""
     if seen.isEmpty():
-        return seen
-    span = Between(*batch.selectExpr(f"min({rising})", f"max({rising})").first())
-    return seen.where(satisfies(rising, span))
+        return seen.select(*key)
+    # Rows that were stored without a block may lie in any.
+    near = stack([touched(seen, batch, blocks), seen.where(f"NOT {filled(*blocks)}")])
+    return thin(near.select(*key), batch, key)
 
 
-def unseen(rows: DataFrame, seen: DataFrame, key: list[str]) -> DataFrame:
-    """One row for each `key` that `seen` lacks; rows with equal keys are copies."""
-    return rows.dropDuplicates(key).join(seen.select(*key), key, "left_anti")
+def unseen(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row for each key that `keys` lacks; rows with equal keys are copies."""
+    return rows.dropDuplicates(keys.columns).join(keys, keys.columns, "left_anti")

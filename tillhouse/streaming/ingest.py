@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions import count, matching, money
-from tillhouse.loading.parsing import fault, faulty_lines, sound_lines, typed_rows
-from tillhouse.loading.target import REJECTED, TargetTable
+from tillhouse.loading.parsing import fault, sound_lines, typed_rows
+from tillhouse.loading.target import MAX_LOADS, REJECTED, TargetTable
 from tillhouse.model import CHUNK_LINES, RETAIL
 from tillhouse.operators import stack, summarize
 from tillhouse.sources import Folder
-from tillhouse.sources.deliveries import CHUNK, FILE, ORIGIN, table_paths
+from tillhouse.sources.deliveries import CHUNK, FILE, ORIGIN, faulty_lines, table_paths
 from tillhouse.storage import Location, output_folder
-from tillhouse.streaming.exactly_once import FILES_PER_BATCH, nearby, start_loading, unseen
+from tillhouse.streaming.exactly_once import FILES_PER_BATCH, seen_keys, start_loading, unseen
 
 
 def stream_sales_chunk_ingest(
@@ -46,6 +46,7 @@ def start_chunk_ingest(
     *,
     chunks: int | None = 4,
     files_per_batch: int = FILES_PER_BATCH,
+    max_loads: int = MAX_LOADS,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each valid landed line to a table exactly once, and record the invalid ones.
@@ -56,11 +57,12 @@ def start_chunk_ingest(
     table = target.table
 
     def load(batch: DataFrame) -> None:
+        target.compact(max_loads)
         with target.loading() as pending:
-            seen = nearby(_handled_lines(target), batch, rising="batch_id")
-            faulty = unseen(faulty_lines(batch, fault(table)), seen, ORIGIN)
-            rejected = pending.record(REJECTED, faulty)
-            valid = unseen(sound_lines(batch, fault(table), rejected), seen, ORIGIN)
+            delivered = _handled_lines(target).where("batch_id IS NOT NULL")
+            seen = seen_keys(delivered, batch, ORIGIN, blocks=FILE)
+            rejected = pending.record(REJECTED, unseen(faulty_lines(batch, fault(table)), seen))
+            valid = unseen(sound_lines(batch, fault(table), rejected), seen)
             pending.write_rows(typed_rows(valid, table, ORIGIN))
 
     landed = Folder(spark, source).stream(CHUNK_LINES.name, files_per_batch)
