@@ -24,7 +24,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "sources": {"help": "JSON or YAML list of sources, or a folder to stand in for three"},
     "target": {"help": "folder to write to"},
     "files": {"nargs": "+", "help": "SQL files"},
-    "--chunks": {"type": int, "help": "number of chunk files per table (default: 4)"},
+    "--chunks": {"type": int, "help": "number of chunk files per table"},
     "--combined": {
         "dest": "chunks",
         "action": "store_const",
@@ -32,6 +32,10 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
         "help": "read one combined file per table instead of chunks",
     },
     "--lenient": {"action": "store_true", "help": "repair bad lines instead of failing their file"},
+    "--escaped": {"action": "store_true", "help": "the files spell text with backslash escapes"},
+    "--other": {"help": "folder of the tables to compare with (default: <table>_copy beside each)"},
+    "--name": {"help": "name to register the tables under (default: mart)"},
+    "--max-loads": {"type": int, "help": "load folders to leave per table at most (default: 32)"},
     "--deliveries": {"help": "folder of delivered files, if not the source"},
     "--max-lines": {"type": int, "help": "lines per file (default: 1000)"},
     "--tables": {"nargs": "+", "default": None, "help": "tables to work on (default: all)"},
@@ -45,15 +49,24 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--workers": {"type": int, "help": "tables or queries to work on side by side"},
 }
 _TABLES = ("--tables", "--schema")
+_FILES = ("--escaped", *_TABLES)
+# A command that reads chunks as well as combined files must be told which.
+_FORM = ("--chunks", "--combined")
 _PLACEMENT = ("--mapping", "--seed", "--schema", "--workers")
 
 
 class Command(NamedTuple):
-    """A job, its arguments, and the condition on its result rows that makes the command fail."""
+    """A job and its arguments. It fails if a result row meets `fails_if`, or none `succeeds_if`."""
 
     job: Callable[..., DataFrame]
     arguments: Sequence[str]
     fails_if: str | None = None
+    succeeds_if: str | None = None
+
+    def has_failed(self, result: DataFrame) -> bool:
+        if self.succeeds_if and result.where(self.succeeds_if).isEmpty():
+            return True
+        return bool(self.fails_if) and not result.where(self.fails_if).isEmpty()
 
 
 def create_tables(spark: SparkSession, target: str, **selection: Any) -> DataFrame:
@@ -62,6 +75,19 @@ def create_tables(spark: SparkSession, target: str, **selection: Any) -> DataFra
     return audits.audit_table_counts(spark, target, **selection)
 
 
+def compact_tables(
+    spark: SparkSession,
+    target: str,
+    tables: Sequence[str] | None = None,
+    schema: Schema = RETAIL,
+    **bound: int,
+) -> DataFrame:
+    """Merge the small loads of loaded tables, and list the tables' sizes."""
+    for table in schema.select(tables):
+        loading.TargetTable(spark, target, table).compact(**bound)
+    return audits.audit_table_counts(spark, target, tables=tables, schema=schema)
+
+
 def fill_databases(spark: SparkSession, source: str, sources: str, **options: Any) -> DataFrame:
     """Copy tables into each of the listed databases and verify their row counts."""
     databases = read_sources(sources)
@@ -72,19 +98,29 @@ COMMANDS = {
     "create": Command(create_tables, ("target", *_TABLES)),
     "load": Command(
         loading.load_tables,
-        ("source", "target", "--chunks", "--combined", "--lenient", "--workers", *_TABLES),
+        ("source", "target", *_FORM, "--lenient", "--workers", *_FILES),
         fails_if="status = 'failed'",
+        succeeds_if="status = 'loaded'",
     ),
-    "quarantine": Command(loading.quarantine_bad_lines, ("source", "target", "--chunks", *_TABLES)),
+    "quarantine": Command(loading.quarantine_bad_lines, ("source", "target", "--chunks", *_FILES)),
     "append": Command(loading.append_new_sales, ("source", "target", "--chunks", "--deliveries")),
     "import": Command(
         loading.import_verify_report, ("source", "target", "--chunks", "--deliveries")
     ),
     "combine": Command(loading.combine_chunk_files, ("source", "target", "--chunks")),
     "split": Command(loading.split_table_files, ("source", "target", "--chunks", "--max-lines")),
-    "export": Command(loading.export_chunk_files, ("source", "target", "--chunks", *_TABLES)),
+    "export": Command(loading.export_chunk_files, ("source", "target", "--chunks", *_FILES)),
+    "import-layout": Command(
+        plans.import_full_layout, ("source", "target", "--chunks", "--name", "--workers")
+    ),
+    "partition": Command(loading.partition_facts_by_month, ("source", "target", *_TABLES)),
+    "compact": Command(compact_tables, ("target", "--max-loads", *_TABLES)),
     "fill-databases": Command(fill_databases, ("source", "sources", "--replace", "--schema")),
     "audit": Command(audits.audit_table_counts, ("source", *_TABLES)),
+    "statistics": Command(audits.collect_column_statistics, ("source", "target", *_TABLES)),
+    "diff": Command(
+        audits.diff_table_copies, ("source", "target", "--other", *_TABLES), fails_if="TRUE"
+    ),
     "cardinality": Command(audits.approx_sales_key_cardinality, ("source",)),
     "check-primary-keys": Command(
         audits.check_primary_keys,
@@ -130,7 +166,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (FileExistsError, FileNotFoundError, LookupError, ValueError) as error:
         parser.exit(2, f"{parser.prog} {name}: {type(error).__name__}: {error}\n")
     result.show(shown, truncate=False)
-    return int(bool(command.fails_if) and not result.where(command.fails_if).isEmpty())
+    return int(command.has_failed(result))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -144,8 +180,11 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(
             name, help=summary, description=summary, argument_default=argparse.SUPPRESS
         )
+        must_choose = set(_FORM) <= set(command.arguments)
+        forms = subparser.add_mutually_exclusive_group(required=True) if must_choose else subparser
         for argument in command.arguments:
-            subparser.add_argument(argument, **_ARGUMENTS[argument])
+            owner = forms if argument in _FORM else subparser
+            owner.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 

@@ -6,6 +6,7 @@ from tillhouse.plans.federation import (
     reconcile_sources,
     register_sources,
 )
+from tillhouse.plans.migration import import_full_layout
 from tillhouse.plans.placement import Placement
 from tillhouse.plans.scripts import run_sql_files
 from tillhouse.plans.suite import run_report_suite
@@ -14,6 +15,7 @@ __all__ = [
     "Placement",
     "federate",
     "federated_channel_report",
+    "import_full_layout",
     "reconcile_sources",
     "register_sources",
     "run_report_suite",
