@@ -28,7 +28,8 @@ def test_words_end_only_at_ascii_white_space(texts: list[str]) -> None:
 
 def test_slices_keep_every_row_whole() -> None:
     texts = ["a" * size for size in (0, 10, 9000, 0, 700, 700, 700, 1)]
-    parts = [part["text"].to_pylist() for part in slices([pa.record_batch({"text": texts})], limit=2000)]
+    batch = pa.record_batch({"text": texts})
+    parts = [part["text"].to_pylist() for part in slices([batch], limit=2000)]
     assert [text for part in parts for text in part] == texts
     assert all(len("".join(part[1:])) <= 2000 for part in parts)
 

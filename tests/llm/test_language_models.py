@@ -75,7 +75,7 @@ def test_unseen_phrased_text_beats_its_own_words_shuffled(
     assert fluent.perplexity == pytest.approx(10 ** (-fluent.score / (len(words) + 1)))
 
 
-def test_probing_at_the_shards_gives_the_same_scores(spark: SparkSession, model: NgramModel) -> None:
+def test_probing_at_the_shards_changes_no_score(spark: SparkSession, model: NgramModel) -> None:
     unshared = NgramModel.fit(documents(spark, TRAINING), broadcast_bytes=0)
     assert unshared.counts.shared is None
     docs = documents(spark, [*ODD_DOCUMENTS, *TRAINING[:9]])

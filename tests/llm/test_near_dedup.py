@@ -59,7 +59,7 @@ def test_stopping_early_gives_the_full_signature(count: int) -> None:
 def test_estimates_vary_less_than_minhash_and_bands_catch_the_threshold() -> None:
     elements = np.random.default_rng(0).integers(0, 2**63, (2000, 80), np.uint64)
     offsets = offsets_of(np.full(2000, 70))
-    a, b = (signatures(part.reshape(-1), offsets, 160) for part in (elements[:, :70], elements[:, 10:]))
+    a, b = (signatures(elements[:, n : n + 70].reshape(-1), offsets, 160) for n in (0, 10))
     estimates = (a == b).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.75, abs=0.003)
     assert estimates.var() < 0.6 * 0.75 * 0.25 / 160

@@ -17,8 +17,8 @@ WEIGHTS = "doc_id long, log_weight double"
 
 def junk(seed: int) -> str:
     words = prose(seed).split()
-    forms = [f"{word.upper()}!!" for word in words], [f"{word} |" for word in words], sorted(words * 9)
-    return " ".join(forms[seed % 3])
+    shouting, menu = [f"{word.upper()}!!" for word in words], [f"{word} |" for word in words]
+    return " ".join((shouting, menu, sorted(words * 9))[seed % 3])
 
 
 def test_unlabelled_prose_is_selected_and_junk_is_not(spark: SparkSession) -> None:

@@ -33,7 +33,8 @@ def test_the_tree_is_exact_among_ties_and_copies(spread: int, page_size: int) ->
 
 def test_stored_bounds_spare_most_products_on_clustered_vectors() -> None:
     random = np.random.default_rng(0)
-    vectors = random.integers(-900, 900, (40, 16)).repeat(100, 0) + random.integers(-9, 9, (4000, 16))
+    centres = random.integers(-900, 900, (40, 16))
+    vectors = centres.repeat(100, 0) + random.integers(-9, 9, (4000, 16))
     pages, sphere = build_pages(np.arange(4000), vectors, 32)
     for query in range(0, 4000, 500):
         best, computed = best_first(pages, sphere, vectors[query], 5, query)

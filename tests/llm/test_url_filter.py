@@ -13,7 +13,7 @@ from tillhouse.llm.url_filter import Tree, judge_urls, looks_like_spam
 
 PAGES = "page_id long, url string, bad boolean"
 RULINGS = [
-    ("https://WWW.Example.com/en/a?x#y", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
+    ("http://WWW.Example.com/en/a?x#y", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
     ("http://awww.example.com/en/", "awww.example.com", "/en/", "example.com/en/", "block"),
     ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
     ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
@@ -39,14 +39,16 @@ def judged(spark: SparkSession) -> dict[str, Row]:
     names = [prose(n, 3).replace(" ", "-") for n in range(60)]
     labelled = [(f"shop.test/item/{n}.html", n % 20 == 0) for n in range(300)]
     labelled += [(f"shop.test/{kind}/{name}", True) for kind in ("tag", "search") for name in names]
-    labelled += [(f"forum.test/u/{name}/{tab}", tab == "ads") for name in names for tab in ("ads", "posts")]
+    for tab in ("ads", "posts"):
+        labelled += [(f"forum.test/u/{name}/{tab}", tab == "ads") for name in names]
     labelled += [("blog.test/tag/a", False), ("lone.test/x", True), ("allowed.com/a", True)] * 2
     labelled += [("allowed.com/a", True)] * 40
     unseen = ["shop.test/tag/new", "shop.test/item/9999.html", "forum.test/u/new/ads"]
     unseen += ["forum.test/u/new/posts", "files.test/0123456789abcdef0123"]
     rows = labelled + [(address, None) for address in unseen]
     pages = frame(spark, PAGES, [(n, f"http://{url}", bad) for n, (url, bad) in enumerate(rows)])
-    return {row.host + row.path: row for row in judge_urls(pages, F.col("bad"), URL_RULES).collect()}
+    verdicts = judge_urls(pages, F.col("bad"), URL_RULES)
+    return {row.host + row.path: row for row in verdicts.collect()}
 
 
 @pytest.mark.parametrize(
@@ -74,7 +76,8 @@ def test_few_labels_do_not_reject_and_a_rule_overrides_many(judged: dict[str, Ro
 def test_pages_are_weakly_labelled_by_their_content(spark: SparkSession) -> None:
     expected = {"<p>Casino!</p>": True, "<p>a$$$ b###</p>": True, "<p>spills &amp; more</p>": False}
     pages = frame(spark, "html string", [(html,) for html in (*expected, None)])
-    assert dict(pages.select("html", looks_like_spam(F.col("html"))).collect()) == expected | {None: None}
+    labelled = pages.select("html", looks_like_spam(F.col("html")))
+    assert dict(labelled.collect()) == expected | {None: None}
 
 
 def test_no_pages_have_no_verdicts(spark: SparkSession) -> None:

@@ -96,7 +96,8 @@ class TextModel:
             for sums, table in zip(by_word, self.log_probabilities):
                 sums += np.bincount(word, table[bucket], len(sums))
         lettered = pc.binary_length(words.vocabulary).to_numpy() > 0
-        by_text = [reduce_lists(np.add, (s * lettered)[words.codes], words.offsets) for s in by_word]
+        by_word *= lettered
+        by_text = [reduce_lists(np.add, sums[words.codes], words.offsets) for sums in by_word]
         flat = np.column_stack(by_text).reshape(-1) / sum(_SIZES)
         return {
             "n_words": reduce_lists(np.add, lettered[words.codes].astype(np.int64), words.offsets),
@@ -123,7 +124,8 @@ def identify_languages(
     added = "n_words long, likelihoods array<double>"
     read = map_column(rows, "text", lambda text: shared.value.evidence(text), added)
     claim = F.nullifzero(F.array_position(names, F.col("declared"))).cast("int")
-    evidence = checkpoint(_normalised(read, F.col("likelihoods"), "by_text").withColumn("claim", claim))
+    evidence = _normalised(read, F.col("likelihoods"), "by_text")
+    evidence = checkpoint(evidence.withColumn("claim", claim))
 
     # A page votes for the languages, and then for or against the truth of its declaration.
     truth = F.try_element_at("by_text", "claim")
@@ -155,7 +157,7 @@ def identify_languages(
 
 
 def _host_priors(voters: DataFrame, languages: Sequence[str]) -> DataFrame:
-    """`host, count, votes, prior`: a host's votes, and the prior that the rest of the crawl gives."""
+    """`host, count, votes, prior`: a host's votes, and the prior from the rest of the crawl."""
     size = len(languages)
     summed = F.array(*(F.zeroifnull(F.sum(F.col("own")[n])) for n in range(size + 2))).alias("own")
     name = r"regexp_replace(host, '^.*@|\\.?(:\\d*)?$', '')"

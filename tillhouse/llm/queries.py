@@ -76,7 +76,7 @@ def packed_documents(
 
 
 def language_model_scores(spark: SparkSession, source: Source, folds: int = 5) -> DataFrame:
-    """Each document's trigram score beside its unigram baseline; neither learns the held-out fold."""
+    """Each document's trigram score and unigram baseline; neither learns the held-out fold."""
     documents = open_tables(spark, source).table("documents")
     training = documents.where(~held_out(folds))
     baseline = unigram_scores(training, documents.where(held_out(folds)))

@@ -36,7 +36,7 @@ def fit_toxicity(
     `bytes_per_class` is reached. A text that is labelled both ways counts as toxic.
     """
     rows = texts(docs, id_col, text_col).withColumn("draw", F.xxhash64("text"))
-    marks = labels.select(named(id_col).alias("doc_id"), named(label_col).cast("int").alias("label"))
+    marks = labels.select(named(id_col), named(label_col).cast("int")).toDF("doc_id", "label")
     sized = rows.selectExpr("doc_id", "draw", "octet_length(text) AS bytes")
     totals = ("min(doc_id) AS doc_id", "max(label) AS label", "max(bytes) AS bytes")
     with workspace(docs.sparkSession) as work:

@@ -134,7 +134,8 @@ def _descend(paths: DataFrame, level: int, tree: Tree, work: Workspace) -> DataF
         " * all_bad * (all_labelled - all_bad))"
     )
     apart = f"labelled >= {tree.min_labels} AND {squared} >= {tree.z_score**2}"
-    band = f"if({apart}, least(bad * {tree.purity_bands} DIV labelled, {tree.purity_bands - 1}), -1)"
+    bands = tree.purity_bands
+    band = f"if({apart}, least(bad * {bands} DIV labelled, {bands - 1}), -1)"
     banded = work.stage(salted_join(branches, nodes, node).withColumn("band", F.expr(band)))
     name = (
         "CASE WHEN count(*) = 1 THEN min(segment) WHEN band < 0 THEN '*'"
