@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import satisfies
 from tillhouse.operators.broadcasting import broadcast_if_small
 
 HOT_KEYS = 1024
@@ -53,28 +55,26 @@ def salted_join(
     """Join rows to a table, spreading the rows of a frequent key over many tasks.
 
     The `HOT_KEYS` most frequent keys are salted, so any other key holds less than that fraction
-    of the rows. Only their hashes are broadcast. `sizes` has the `on` columns and a `count`;
-    without it `rows` are counted, and should be stored data. `how` keeps unmatched rows of the
-    left side at most.
+    of the rows. Only their hashes are fetched. `sizes` has the `on` columns and a `count`; without
+    it `rows` are counted, and should be stored data. `how` keeps unmatched rows of the left side
+    at most.
     """
-    if sizes is None:
-        sizes = rows.groupBy(*on).count()
+    key = f"xxhash64({', '.join(on)})"
+    sizes = rows.groupBy(*on).count() if sizes is None else sizes
+    hot = sizes.where(F.col("count") > ROWS_PER_SALT).selectExpr(f"{key} AS key", "count")
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.least(F.ceil(F.max("count") / ROWS_PER_SALT), F.lit(4 * tasks))
-    hot = F.broadcast(
-        sizes.where(F.col("count") > ROWS_PER_SALT)
-        .groupBy(F.xxhash64(*on).alias("_key"))
-        .agg(F.max("count").alias("_rows"), salts.alias("_salts"))
-        .orderBy(F.desc("_rows"), "_key")
-        .limit(HOT_KEYS)
-        .drop("_rows")
-    )
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*on)).join(hot, "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_salts")
-
-    count = F.coalesce("_salts", F.lit(1))
-    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), count))
-    repeated = salted(table, F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
+    keys_by_salts = defaultdict(list)
+    for hashed, count in hot.orderBy(F.desc("count"), "key").limit(HOT_KEYS).collect():
+        keys_by_salts[min(2 ** (count // ROWS_PER_SALT).bit_length(), 4 * tasks)].append(hashed)
+    if not keys_by_salts:
+        return rows.join(table, list(on), how)
+    cases = (f"WHEN {satisfies('_key', keys)} THEN {n}" for n, keys in keys_by_salts.items())
+    salts = F.expr(f"CASE {' '.join(cases)} ELSE 1L END")
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.withColumn("_key", F.expr(key)).withColumn("_salts", salts)
+        return marked.selectExpr("* EXCEPT (_key, _salts)", f"{salt} AS _salt")
+
+    dealt = salted(rows, "pmod(xxhash64(*), _salts)")
+    repeated = salted(table, "explode(sequence(0L, _salts - 1))")
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
