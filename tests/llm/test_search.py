@@ -16,11 +16,12 @@ VECTORS = "vec_id long, vector array<long>"
 
 
 def ranked(vectors: np.ndarray, query: int, k: int) -> list[tuple[int, int]]:
-    scores = [(-score, n) for n, score in enumerate((vectors @ vectors[query]).tolist())]
+    exact = vectors.astype(object)
+    scores = [(-score, n) for n, score in enumerate(exact @ exact[query])]
     return [(-negated, n) for negated, n in sorted(scores) if n != query][:k]
 
 
-@pytest.mark.parametrize("spread", [2, 300, 10**8])
+@pytest.mark.parametrize("spread", [2, 300, 10**8, 10**15])
 @pytest.mark.parametrize("page_size", [2, 16])
 def test_the_tree_is_exact_among_ties_and_copies(spread: int, page_size: int) -> None:
     vectors = np.random.default_rng(spread).integers(-spread, spread, (400, 3))
@@ -57,7 +58,7 @@ def test_trees_and_blocks_do_not_change_the_answer(spark: SparkSession) -> None:
 
 def test_odd_vectors(spark: SparkSession) -> None:
     usable = [(1, [1.0, -0.001]), (2, [0.5]), (2, [0.5]), (3, [])]
-    unusable = [(4, None), (5, [None]), (6, [np.nan]), (7, [-np.inf]), (8, [1e30]), (None, [1.0])]
+    unusable = [(4, None), (5, [None]), (6, [np.nan]), (7, [-np.inf]), (None, [1.0])]
     rows = frame(spark, "vec_id long, vector array<float>", usable + unusable)
     rows = rows.withColumn("vector", quantize(F.col("vector")))
     found = MTreeIndex.build(rows).search(rows.where("vec_id <> 2"), 5)
@@ -67,3 +68,9 @@ def test_odd_vectors(spark: SparkSession) -> None:
 def test_an_empty_index_finds_nothing(spark: SparkSession) -> None:
     index = MTreeIndex.build(frame(spark, VECTORS, []))
     assert index.search(frame(spark, VECTORS, [(1, [1])]), 3).collect() == []
+
+
+def test_huge_vectors_take_part(spark: SparkSession) -> None:
+    rows = frame(spark, VECTORS, [(1, [3]), (2, [2**40]), (3, [-(2**40)])])
+    found = MTreeIndex.build(rows).search(rows.where("vec_id < 3"), 2).collect()
+    assert [row.score for row in sorted(found)] == [3 * 2**40, -3 * 2**40, 3 * 2**40, -(2**63)]

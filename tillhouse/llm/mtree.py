@@ -16,6 +16,8 @@ import numpy as np
 
 # Bounds are loosened by this share of the lengths involved, far more than rounding can cost.
 _SLACK = 1e-6
+# From this squared length on, products are taken in Python's integers, which cannot overflow.
+_HUGE = 9e18
 
 
 class Page(NamedTuple):
@@ -30,8 +32,9 @@ class Page(NamedTuple):
 
 def build_pages(ids: np.ndarray, vectors: np.ndarray, page_size: int) -> tuple[list[Page], float]:
     """The pages of a tree, the root first, and the squared radius of its sphere."""
-    squares = (vectors * vectors).sum(axis=1)
-    lifted = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
+    exact = vectors if _squares(vectors).max() < _HUGE else vectors.astype(object)
+    squares = (exact * exact).sum(axis=1)
+    lifted = np.column_stack([vectors, np.sqrt((squares.max() - squares).astype(float))])
     random = np.random.default_rng(0)
 
     def distances(members: np.ndarray, centre: int) -> np.ndarray:
@@ -73,10 +76,11 @@ def best_first(
     Pages are opened by their lower bound. Within a page, the stored distances to the parent rule
     entries out by the triangle inequality before any product is computed.
     """
-    base = sphere + float(query @ query)
+    base = sphere + float(_squares(query))
+    query = query if base < _HUGE else query.astype(object)
     slack = _SLACK * math.sqrt(base)
     best: list[tuple[int, int]] = []
-    floor, reach, computed = np.iinfo(np.int64).min, math.inf, 0
+    floor, reach, computed = -math.inf, math.inf, 0
     queue = [(0.0, 0.0, 0)]
     while queue and queue[0][0] <= reach:
         _, to_parent, number = heapq.heappop(queue)
@@ -85,7 +89,7 @@ def best_first(
         scores = page.vectors[hopeful] @ query
         computed += len(hopeful)
         if not page.leaf:
-            away = np.sqrt(np.maximum(base - 2.0 * scores, 0))
+            away = np.sqrt(np.maximum(base - 2 * scores.astype(float), 0))
             bounds = np.maximum(away - page.radii[hopeful], 0)
             for entry in zip(bounds.tolist(), away.tolist(), page.targets[hopeful].tolist()):
                 if entry[0] <= reach:
@@ -97,3 +101,7 @@ def best_first(
                 floor = -best[-1][0]
                 reach = math.sqrt(max(base - 2.0 * floor, 0)) + slack
     return [(-negated, target) for negated, target in best], computed
+
+
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.square(vectors, dtype=float).sum(axis=-1)

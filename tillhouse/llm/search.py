@@ -3,9 +3,9 @@
 Vectors are dealt to trees of bounded size by id, so copies of one vector spread like any others.
 Each block of queries meets each tree in one task, and the trees' answers are merged per query.
 
-Rows without an id or a vector take no part, nor do vectors that hold a null or whose squared
-length is beyond what a 64-bit score can hold. Repeated rows count once. Shorter vectors, the
-empty one too, are padded with zeros. Ties go to the smaller id. No rows give no results.
+Rows without an id or a vector take no part, nor do vectors that hold a null. Repeated rows count
+once. Shorter vectors, the empty one too, are padded with zeros. A score beyond 64 bits is given as
+the nearest that fits. Ties go to the smaller id. No rows give no results.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from tillhouse.llm.mtree import Page, best_first, build_pages
 from tillhouse.llm.tasks import ship_package
 from tillhouse.storage import checkpoint
 
-_LARGEST_SQUARE = 9.2e18
 _PAGES = (
     "tree long, page long, sphere double, leaf boolean, "
     "targets binary, vectors binary, parent_distances binary, radii binary"
@@ -99,7 +98,7 @@ class MTreeIndex:
                 for query_id, query in zip(asking["id"].to_pylist(), vectors):
                     skip = query_id if exclude_self else None
                     best, _ = best_first(pages, sphere, query, k, skip)
-                    found.extend((query_id, *entry) for entry in best)
+                    found.extend((query_id, _in_64_bits(score), other) for score, other in best)
             columns = np.array(found, np.int64).reshape(-1, 3).T
             return pa.table(dict(zip(("query_id", "score", "vec_id"), columns)))
 
@@ -123,8 +122,11 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
         named(id_col).cast("long").alias("id"),
         named(vector_col).cast("array<long>").alias("vector"),
     )
-    square = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
-    return vectors.where(F.col("id").isNotNull() & (square < _LARGEST_SQUARE)).distinct()
+    return vectors.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)").distinct()
+
+
+def _in_64_bits(score: int) -> int:
+    return max(-(2**63), min(score, 2**63 - 1))
 
 
 def _dealt(count: int) -> Column:
