@@ -4,8 +4,8 @@ Only digests travel to the filters. A miss proves a text new; the texts behind t
 compared in full with the content stored under the same digest, so no collision can drop one.
 
 Texts are equal when they are identical after each run of ASCII white space became one blank.
-Null counts as empty, and texts of any length are read whole. A repeated row is a copy like any
-other. Rows without an id take no part. An empty table gives an empty result.
+Null counts as empty, and texts of any length are read whole. Repeated rows all count and share
+their verdict. Rows without an id take no part. An empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -45,6 +45,17 @@ def _match_ids(docs: DataFrame, ids: DataFrame, id_col: str, how: str) -> DataFr
     return matched.select(*map(named, docs.columns))
 
 
+def lowest_draws(rows: DataFrame, size: int) -> DataFrame:
+    """A sample of bounded size: the rows with the lowest `draw`, which is a 64-bit hash.
+
+    Draws that are twice as high as the last one should be are dropped first, so that only about
+    that many rows meet for the final choice. `rows` are counted for this.
+    """
+    share = (2 * size + 100) / max(rows.count(), 1)
+    hopeful = rows.where(F.col("draw") <= (share - 0.5) * 2.0**64) if share < 1 else rows
+    return hopeful.orderBy("draw").limit(size)
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe, exact_dedup, near_dedup, packing, quality, search, toxicity
+from tillhouse.llm.frames import lowest_draws
 from tillhouse.llm.language import TextModel, identify_languages
 from tillhouse.llm.ngram_model import NgramModel
 from tillhouse.llm.unigram_model import unigram_scores
@@ -126,8 +127,9 @@ def select_by_quality(docs: DataFrame, tables: Tables, target_size: int = 50_000
     No smaller share is kept than the labels call good.
     """
     labels = tables.table("labels").select("doc_id", "quality").where("quality IN (0, 1)")
-    good = labels.where("quality = 1").orderBy(F.xxhash64("doc_id")).limit(target_size)
-    target = tables.table("documents").join(F.broadcast(good), "doc_id", "left_semi")
+    good = labels.where("quality = 1").withColumn("draw", F.xxhash64("doc_id"))
+    drawn = F.broadcast(lowest_draws(good, target_size))
+    target = tables.table("documents").join(drawn, "doc_id", "left_semi")
     weights = quality.importance_weights(docs, quality.fit_log_ratios(target, docs))
     return quality.resample(weights, min_share=labels.agg(F.avg("quality")).first()[0] or 0.0)
 

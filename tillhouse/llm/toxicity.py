@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import slices
-from tillhouse.llm.frames import named, texts, whole_text
+from tillhouse.llm.frames import lowest_draws, named, texts, whole_text
 from tillhouse.llm.subwords import SubwordModel, Training, train
 from tillhouse.llm.tasks import ship_package
 from tillhouse.storage import workspace
@@ -42,11 +42,9 @@ def fit_toxicity(
     with workspace(docs.sparkSession) as work:
         labelled = sized.join(marks.where("label IN (0, 1)"), "doc_id")
         distinct = work.stage(labelled.groupBy("draw").agg(*map(F.expr, totals)))
+        fitting = distinct.where(f"bytes <= {bytes_per_class}")
         clean, toxic = (
-            distinct.where(f"label = {label} AND bytes <= {bytes_per_class}")
-            .orderBy("draw")
-            .limit(examples_per_class)
-            for label in (0, 1)
+            lowest_draws(fitting.where(f"label = {label}"), examples_per_class) for label in (0, 1)
         )
         so_far = F.expr("sum(bytes) OVER (PARTITION BY label ORDER BY draw)")
         drawn = clean.union(toxic).withColumn("bytes", so_far).where(f"bytes <= {bytes_per_class}")
