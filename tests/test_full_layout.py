@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from tests.support import assert_matches_sql, assert_same_rows, reference_sql, selected
+from tests.support import assert_matches_sql, assert_same_rows, reference_sql, run_sql
 from tillhouse import audits, plans
 from tillhouse.model import CHANNELS, SEPARATE, schema_from_ddl
 from tillhouse.reports import REPORTS
@@ -59,21 +58,18 @@ def test_a_later_catalog_finds_the_tables(
     assert "the names end with the process" in caplog.text
 
 
-@pytest.fixture(scope="module", params=["spark"])
-def comparisons(
-    request: pytest.FixtureRequest, folder: Path, sample_tables: Path
-) -> Iterator[dict[str, Future]]:
-    spark = request.getfixturevalue(request.param)
-    tables = Folder(spark, folder / "tables")
-
-    def compare(code: str) -> None:
-        sql = reference_sql("reports", REPORTS[code].__name__)
-        assert_matches_sql(REPORTS[code](spark, tables), sql, sample_tables)
-
-    with ThreadPoolExecutor(6) as pool:
-        yield {code: pool.submit(compare, code) for code in selected(request, "code")}
+@pytest.fixture(scope="module")
+def outcomes(spark: SparkSession, folder: Path) -> dict[str, Row]:
+    delivered = plans.run_report_suite(spark, folder / "tables", folder / "results")
+    return {outcome.report: outcome for outcome in delivered.collect()}
 
 
 @pytest.mark.parametrize("code", REPORTS)
-def test_report_gives_the_same_answer(comparisons: dict[str, Future], code: str) -> None:
-    comparisons[code].result()
+def test_the_suite_delivers_the_same_answer(
+    outcomes: dict[str, Row], sample_tables: Path, code: str
+) -> None:
+    assert outcomes[code].status == "delivered", outcomes[code].error
+    columns, expected = run_sql(reference_sql("reports", REPORTS[code].__name__), sample_tables)
+    delivered = pq.read_table(outcomes[code].location).to_pydict()
+    assert list(delivered) == columns
+    assert_same_rows(zip(*delivered.values()), expected)

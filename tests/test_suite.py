@@ -54,13 +54,6 @@ def test_a_result_of_other_parameters_or_tables_is_never_kept(
     assert placed == ["delivered", "kept", "failed"]
 
 
-def test_the_suite_delivers_every_report(spark: SparkSession, tiny_tables: Path) -> None:
-    outcomes = plans.run_report_suite(spark, tiny_tables).collect()
-    assert {row.report: row.error or row.status for row in outcomes} == dict.fromkeys(
-        REPORTS, "delivered"
-    )
-
-
 def test_a_federated_suite_delivers_the_same_results(
     spark: SparkSession, sample_tables: Path, tmp_path: Path
 ) -> None:

@@ -9,7 +9,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.functions import matching
 from tillhouse.model import Table, column_list
@@ -96,9 +95,7 @@ class TargetTable:
         """The records of one kind from all finished loads, with their `load_id`."""
         if not self._storage.exists(self.folder(kind.name)):
             return literal_rows(self.spark, {**kind.columns, **_LOAD_ID})
-        stored = self._read(self.folder(kind.name), {**kind.columns, **_FIRST_LOAD_ID})
-        finished = stored.where(matching(load_id=self.loads()))
-        return finished.selectExpr(*kind.columns, "nvl(first_load_id, load_id) AS load_id")
+        return self._records(kind, self.loads())
 
     @contextmanager
     def loading(self) -> Iterator[Load]:
@@ -130,29 +127,38 @@ class TargetTable:
         merged = self._recent_small(loads[:-1], at_least=len(loads) - max_loads * 3 // 4)
         if order is None:
             order = [self.table.date_key] if self.table.date_key else []
-        load, aside = f"load_id={merged[-1]}", self.folder(_MERGING)
-        retired = f"{self.folder(_RETIRED)}/{time.time_ns()}"
-        renames = []
+        aside, retired = self.folder(_MERGING), f"{self.folder(_RETIRED)}/{time.time_ns()}"
         with self._storage.publishing(aside) as unpublished:
-            for kind in (None, REJECTED, FILES, *outdated):
-                name = kind.name if kind else _ROWS
-                old = (f"{self.folder(name)}/load_id={each}" for each in merged)
-                old = list(filter(self._storage.exists, old))
-                renames += [(path, f"{retired}/{name}/{path.rpartition('/')[2]}") for path in old]
-                if old and kind not in outdated:
-                    columns = {**kind.columns, **_FIRST_LOAD_ID} if kind else self.columns
-                    rows = self._read(self.folder(name), columns).where(matching(load_id=merged))
-                    if kind:
-                        rows = rows.withColumn("first_load_id", F.nvl("first_load_id", "load_id"))
-                    elif order:
-                        rows = rows.sortWithinPartitions(*order)
-                    written(rows.drop("load_id"), f"{unpublished}/{name}")
-                    renames.append((f"{aside}/{name}", f"{self.folder(name)}/{load}"))
+            kinds = self._write_merged(merged, order, unpublished)
+            renames = [
+                (f"{self.folder(kind)}/{load}", f"{retired}/{kind}/{load}")
+                for kind in (*kinds, *(table.name for table in outdated))
+                for load in (f"load_id={load_id}" for load_id in merged)
+                if self._storage.exists(f"{self.folder(kind)}/{load}")
+            ]
+            renames += [(f"{aside}/{k}", f"{self.folder(k)}/load_id={merged[-1]}") for k in kinds]
             renames.append((aside, f"{retired}/{_MERGING}"))
             relative = [[path.removeprefix(self._location) for path in pair] for pair in renames]
             self._storage.write_bytes(f"{unpublished}/renames.json", json.dumps(relative).encode())
         self._finish_merging()
 
+    def _write_merged(self, loads: list[int], order: Sequence[str], folder: str) -> list[str]:
+        """Write the loads' rows and records to a subfolder each, and return those kinds."""
+        rows = self.rows().where(matching(load_id=loads)).drop("load_id")
+        merged = {_ROWS: rows.sortWithinPartitions(*order) if order else rows}
+        for kind in (REJECTED, FILES):
+            if self._storage.exists(self.folder(kind.name)):
+                records = self._records(kind, loads)
+                merged[kind.name] = records.withColumnRenamed("load_id", "first_load_id")
+        for name, content in merged.items():
+            written(content, f"{folder}/{name}")
+        return list(merged)
+
+    def _records(self, kind: Table, loads: list[int]) -> DataFrame:
+        stored = self._read(self.folder(kind.name), {**kind.columns, **_FIRST_LOAD_ID})
+        chosen = stored.where(matching(load_id=loads))
+        return chosen.selectExpr(*kind.columns, "nvl(first_load_id, load_id) AS load_id")
+
     def _recent_small(self, loads: list[int], at_least: int) -> list[int]:
         """The last loads up to one that outweighs them, so that a row is rewritten only rarely."""
         chosen, weight = [], 0

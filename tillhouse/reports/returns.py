@@ -130,13 +130,12 @@ def local_returns_by_color(
     kind = ("i_current_price", "i_manager_id", "i_units", "i_size")
     payer = ("i_color", "c_last_name", "c_first_name", "s_store_name")
     stores = mart.stores("s_store_name", "s_state", "s_zip", s_market_id=market)
-    zips = stores.rows.selectExpr("s_zip AS ca_zip").distinct()
-    homes = mart.homes("ca_state", "ca_zip", "ca_country").rows
-    near_homes = lookup(homes, Dimension(zips, "ca_zip", stores.small))
-    customers = mart.customers(HOME, "c_last_name", "c_first_name", "c_birth_country").rows
-    foreign_born = lookup(customers, Dimension.of(near_homes, HOME)).where(
-        "c_birth_country <> upper(ca_country)"
-    )
+    # Only a short list of stores is fetched; the test on the ZIP code below holds either way.
+    nearby = {"ca_zip": [store.s_zip for store in stores.rows.collect()]} if stores.small else {}
+    foreign_born = lookup(
+        mart.customers(HOME, "c_last_name", "c_first_name", "c_birth_country").rows,
+        mart.homes("ca_state", "ca_zip", "ca_country", **nearby),
+    ).where("c_birth_country <> upper(ca_country)")
     neighbours = Dimension.of(checkpoint(foreign_born), "customer_sk")
     sales = narrow(mart.sales(STORE), stores, neighbours)
     if not neighbours.small:

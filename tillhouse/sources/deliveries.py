@@ -50,6 +50,7 @@ _STORED_PATH = (
     r"(?:/batch_id=([0-9]+))?/(?:file_name=)?((?:chunk_[0-9]+/)?[^/]+\.dat)(?:/part-[^/]+|\.\w+)?$"
 )
 _SPLIT = ["part", "start"]
+_SPLIT_ID = "xxhash64(part, start)"
 # Sums of 24 bits cannot overflow below 2**39 lines in a file.
 _LINE_HASH = f"xxhash64(line) & {2**24 - 1}"
 
@@ -193,17 +194,10 @@ class TextFiles:
         before = "sum(size) OVER (PARTITION BY stored ORDER BY length(part), part, start) - size"
         splits = summarize(findings, by=_SPLIT, first=lowest("first"), **sums)
         splits = splits.join(self._parts, "part").join(files, "stored")
-        splits = project(splits, *FILE, *_SPLIT, "first", *sums, shift=f"{before} + 1 - first")
-        splits = broadcast_if_small(self._staging.stage(splits))
-
-        def numbered(rows: DataFrame, serial: str, *columns: str) -> DataFrame:
-            changed = "raise_error(concat(part, ' changed while it was read'))"
-            counted = f"{serial} >= first AND {serial} < first + size"
-            line_no = f"if({counted}, {serial} + shift, {changed})"
-            named = (f"nvl({name}, {changed}) AS {name}" for name in FILE)
-            placed = rows.join(splits, _SPLIT, "left")
-            return placed.selectExpr(*named, f"{line_no} AS line_no", *columns)
-
+        splits = self._staging.stage(
+            project(splits, *FILE, "first", *sums, split=_SPLIT_ID, shift=f"{before} + 1 - first")
+        )
+        shifts = broadcast_if_small(splits.drop("checksum"))
         counted = project(
             files.join(summarize(splits, by=FILE, **sums), FILE, "left"),
             *FILE,
@@ -215,8 +209,8 @@ class TextFiles:
             checksum="nvl(checksum, 0)",
         )
         bad = findings.where("bad IS NOT NULL").drop("first", *sums)
-        faulty = numbered(bad, "bad", "fault.*", "bad_line AS line")
-        return Reading(counted, faulty, numbered(text, "serial", "line"))
+        faulty = _numbered(bad, shifts, "bad", "fault.*", "bad_line AS line")
+        return Reading(counted, faulty, _numbered(text, shifts, "serial", "line"))
 
     def _stamped(self, paths: str, known: DataFrame | None) -> DataFrame:
         """The wanted files, stamped with their place, size and time; one row each is fetched."""
@@ -282,6 +276,15 @@ def lines_once(lines: DataFrame, files: DataFrame, *columns: str) -> DataFrame:
     return plain if listed.where("repeats").isEmpty() else stack([plain, repeating.distinct()])
 
 
+def _numbered(rows: DataFrame, shifts: DataFrame, serial: str, *columns: str) -> DataFrame:
+    """The `ORIGIN` and `columns` of lines. A line that the first pass did not count is an error."""
+    changed = "raise_error(concat(part, ' changed while it was read'))"
+    line_no = f"if({serial} >= first AND {serial} < first + size, {serial} + shift, {changed})"
+    named = (f"nvl({name}, {changed}) AS {name}" for name in FILE)
+    placed = extend(rows, split=_SPLIT_ID).join(shifts, "split", "left")
+    return placed.selectExpr(*named, f"{line_no} AS line_no", *columns)
+
+
 def _delivered_files(spark: SparkSession, location: str) -> dict[str, tuple[int, str]]:
     """The batch and name of each delivered file, by its full path."""
     names = {}
