@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, words_of
 from tests.support import assert_same_rows
+from tillhouse.llm import near_dedup
 from tillhouse.llm.arrays import mix, offsets_of, scale
+from tillhouse.llm.crowds import unite_crowds
 from tillhouse.llm.near_dedup import Resemblance, drop_near_copies, find_near_copies
 from tillhouse.llm.superminhash import band_keys, signatures
 
@@ -82,6 +85,28 @@ def test_no_link_is_lost_behind_an_unrelated_leader(spark: SparkSession) -> None
     assert_same_rows(find_near_copies(documents(spark, rows), OneBucket()).collect(), groups(rows))
 
 
+def test_a_crowd_of_near_misses_is_grouped_without_listing_its_pairs(
+    spark: SparkSession, monkeypatch: pytest.MonkeyPatch
+) -> None:
+    draw, rows, compared, verified = random.Random(0), [], [], near_dedup._verified
+    for number in range(700):
+        words = prose(number % 2, 200).split()
+        for place in draw.sample(range(200), 4 + number % 2):
+            words[place] = f"edit{number}"
+        rows.append((number, " ".join(words)))
+
+    def counting(pairs: DataFrame, *others: object) -> DataFrame:
+        compared.append(pairs.distinct().count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(near_dedup, "_verified", counting)
+    monkeypatch.setattr(near_dedup, "unite_crowds", partial(unite_crowds, sets_per_block=150))
+    expected = groups(rows)
+    assert 10 < sum(kept for *_, kept in expected) < 690
+    assert_same_rows(find_near_copies(documents(spark, rows)).collect(), expected)
+    assert sum(compared) < 20 * len(rows)
+
+
 def test_dropping_keeps_the_smallest_id_and_all_columns(spark: SparkSession) -> None:
     docs = documents(spark, [(2, prose(1)), (1, prose(1) + " more"), (None, prose(1)), (3, None)])
     kept = drop_near_copies(docs)

@@ -45,6 +45,12 @@ def connected_components(
         links = moved.repartition(2 * tasks, "node").distinct().sortWithinPartitions("node")
 
 
+def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each `node`'s `component`; a node that is linked to no smaller one is its own."""
+    joined = rows.join(components, "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
+
+
 def _unite(batches: Batches, limit: int) -> Batches:
     """Replace links by one from each node to its smallest relative; memory follows `limit`."""
     parent: dict[int, int] = {}

@@ -6,6 +6,7 @@ No bucket is expanded into all its pairs, and none is capped:
 2. Every node of a bucket is compared with the bucket's leader. That settles most buckets.
 3. Nodes that still share a bucket with another component get an exact prefix filter, which pairs
    only nodes of different components that could reach the threshold.
+4. Where that would leave many nodes with many rivals each, they are intersected in blocks instead.
 
 Words are runs without ASCII white space, with A-Z lower-cased, over the whole text. A text with too
 few words is one shingle; a null or empty one has none and is linked with nothing. Rows that share
@@ -24,8 +25,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillhouse.llm.arrays import to_lists
-from tillhouse.llm.components import connected_components
+from tillhouse.llm.components import connected_components, with_component
+from tillhouse.llm.crowds import unite_crowds
 from tillhouse.llm.frames import only_ids, salted_join, texts, without_ids
+from tillhouse.llm.prefix_filter import possible_links, spanning_components
 from tillhouse.llm.superminhash import band_keys, shingle_sets, signatures
 from tillhouse.llm.tasks import map_column
 from tillhouse.storage import Workspace, checkpoint, workspace
@@ -86,9 +89,11 @@ def find_near_copies(
         components = connected_components(links, work)
         unsettled = work.stage(_unsettled(followers, components, work))
         if not unsettled.isEmpty():
-            rivals = _rivals(sets.join(unsettled, "node"), percent, work)
+            rivals, ties = possible_links(sets.join(unsettled, "node"), percent, work)
             links = _verified(rivals, sets, percent, work)
             components = connected_components(components.union(links), work)
+            if not ties.isEmpty():
+                components = unite_crowds(ties, sets, components, percent, work)
 
         roots = nodes.select("digest", "node").join(components, "node", "left")
         own = sketches.select("doc_id", "size", "digest")
@@ -141,45 +146,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int, work: Workspace)
 
 def _unsettled(followers: DataFrame, components: DataFrame, work: Workspace) -> DataFrame:
     """`node, component` of the followers in buckets whose followers are not all connected."""
-    placed = followers.where("count > 2").join(components, "node", "left")
-    placed = placed.selectExpr("bucket", "node", "coalesce(component, node) AS component")
-    mixed = work.stage(_spanning_components(placed, "bucket"))
+    placed = with_component(followers.where("count > 2").select("node", "bucket"), components)
+    mixed = work.stage(spanning_components(placed, "bucket"))
     return salted_join(placed, mixed, ["bucket"], "left_semi", mixed).drop("bucket").distinct()
-
-
-def _spanning_components(rows: DataFrame, key: str) -> DataFrame:
-    spanning = F.expr("min(component) != max(component) AS spanning")
-    totals = rows.groupBy(key).agg(F.expr("count(*) AS count"), spanning)
-    return totals.where("spanning").drop("spanning")
-
-
-def _rivals(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """All pairs from different components that the positional prefix filter cannot rule out.
-
-    If a shingle is the rarest that two sets share, they share at most those from it onwards. That
-    gives the `reach` of a set through a shingle: the size of its largest possible partner. A
-    passage that many texts hold comes last in each, so it pairs only texts with little else.
-    """
-    shingles = sets.selectExpr(
-        "node", "component", "size(shingles) AS size", "explode(shingles) AS shingle"
-    )
-    shared = work.stage(_spanning_components(shingles, "shingle"))
-    onwards = "row_number() OVER (PARTITION BY node, size ORDER BY count DESC, shingle)"
-    prefixes = work.stage(
-        salted_join(shingles, shared, ["shingle"], sizes=shared)
-        .withColumn("reach", F.expr(f"{100 + percent}L * {onwards} DIV {percent} - size"))
-        .where(f"100 * reach >= {percent}L * size")
-        .drop("count")
-    )
-    # The smaller set of a pair reaches at least its own size. Such sets are tried a component at
-    # a time first, so that the members of one large component never meet each other.
-    smaller = prefixes.where("reach >= size").selectExpr(
-        "shingle", "component AS side", "node AS rival", "size AS least", "reach AS most"
-    )
-    bounds = ("min(least) AS least", "max(most) AS most", "count(*) AS count")
-    sides = work.stage(smaller.groupBy("shingle", "side").agg(*map(F.expr, bounds)))
-    possible = "component != side AND least <= least(size, reach) AND size <= most"
-    hopeful = salted_join(prefixes, sides, ["shingle"]).where(possible)
-    hopeful = hopeful.select(*prefixes.columns, "side")
-    paired = salted_join(smaller, hopeful, ["shingle", "side"], sizes=sides)
-    return paired.where(possible).select("node", "rival")
