@@ -13,8 +13,8 @@ from tillhouse.operators.broadcasting import (
     prefilter,
     scanned_bytes,
 )
-from tillhouse.operators.frames import extend, project
-from tillhouse.operators.sifting import sift
+from tillhouse.operators.frames import extend, project, stack
+from tillhouse.operators.sifting import may_match, sift
 from tillhouse.storage import checkpoint
 
 LINE_KEY = ("item_sk", "order_number")
@@ -52,22 +52,24 @@ def pair_with_returns(
     of the sale and the `returned` columns of the return. Rows that share a key but differ in those
     columns stay apart. With `keep_unreturned`, other sales stay and have `was_returned` false.
 
-    Returns that are too many to broadcast sift the sales before the shuffle. If the caller has
-    left only `few_sales`, those sift the returns instead.
+    Returns that are too many to broadcast sift the sales, so that only those which may have one
+    are shuffled. If the caller has left just `few_sales`, those sift the returns in turn.
     """
     sales, returns = sales.selectExpr(*on, *sold), returns.selectExpr(*on, *returned)
+    how = "left" if keep_unreturned else "inner"
     if fits_broadcast(returns):
-        counted_sales = sales.selectExpr("*", "1 AS sale_copies")
         counted_returns = F.broadcast(_count_copies(returns, "return_copies"))
+        matched = extend(sales, sale_copies="1").join(counted_returns, list(on), how)
     else:
+        hopeful = may_match(sales, returns, on)
+        doubtful = sales if hopeful is None else sales.where(hopeful)
         if few_sales:
-            sales = checkpoint(sales)
-            returns = sift(returns, sales, on)
-        elif not keep_unreturned:
-            sales = sift(sales, returns, on)
-        counted_sales = _count_copies(sales, "sale_copies")
+            doubtful = checkpoint(doubtful)
+            returns = sift(returns, doubtful, on)
         counted_returns = _count_copies(returns, "return_copies")
-    matched = counted_sales.join(counted_returns, list(on), "left" if keep_unreturned else "inner")
+        matched = _count_copies(doubtful, "sale_copies").join(counted_returns, list(on), how)
+        if keep_unreturned and hopeful is not None:
+            matched = stack([matched, extend(sales.where(~hopeful), sale_copies="1L")])
     return matched.selectExpr(
         *on,
         *sold,

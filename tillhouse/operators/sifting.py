@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.broadcasting import prefilter
@@ -25,14 +25,20 @@ def thin(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def sift(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop most rows that have no partner; a later join must still do the matching.
+    """Drop most rows that have no partner; a later join must still do the matching."""
+    hopeful = may_match(rows, partners, on)
+    return rows if hopeful is None else rows.where(hopeful)
+
+
+def may_match(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> Column | None:
+    """A test that all rows with a partner pass, and few others; None if partners are too many.
 
     At two bytes a key, this works long after the keys themselves outgrow a broadcast, up to about
     130 million partners. `partners` is read twice.
     """
     keys = partners.count()
     if keys > MAX_FILTER_WORDS * _MAX_KEYS_PER_WORD:
-        return rows
+        return None
     words = min(keys // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
     word, bits = _address(partners, on, words)
     entries = partners.selectExpr(f"{word} AS word", f"{bits} AS bits")
@@ -46,7 +52,7 @@ def sift(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
         .selectExpr("flatten(sort_array(collect_list(struct(page, bits))).bits)")
     )
     word, bits = map(F.expr, _address(rows, on, words))
-    return rows.where(F.get(bitmap.scalar(), word).bitwiseAND(bits) == bits)
+    return F.get(bitmap.scalar(), word).bitwiseAND(bits) == bits
 
 
 def _address(rows: DataFrame, on: Sequence[str], words: int) -> tuple[str, str]:
