@@ -95,6 +95,11 @@ def from_binaries(
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
 def mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
     """Scramble 64-bit values with SplitMix64; each salt gives an independent hash."""
     mixed = values + np.uint64(int(_GOLDEN) * (salt + 1) % 2**64)
@@ -141,8 +146,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for every word of the texts."""
-        distinct = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
+        return hash_strings(self.vocabulary)[self.codes]
 
 
 def character_ngrams(

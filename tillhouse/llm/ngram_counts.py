@@ -29,7 +29,9 @@ BROADCAST_BYTES = 128 << 20
 _BOUNDARY = 1
 _MIN_SHARDS = 64
 _TEXT_BYTES_PER_SHARD = 2 << 20
-_FETCH_BYTES = 16 << 20
+_FETCH_BYTES = 8 << 20
+# Each order takes several arrays per token, so slices are smaller than usual.
+_COUNTING_BYTES, _PROBING_BYTES = 2 << 20, 1 << 20
 
 Summary = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]
 
@@ -101,7 +103,8 @@ class NgramCounts:
         ngrams = Ngrams(order, shards)
 
         def tally(batches: Batches) -> Batches:
-            return (ngrams.tally(batch["text"]) for batch in arrays.slices(batches))
+            for batch in arrays.slices(batches, limit=_COUNTING_BYTES):
+                yield ngrams.tally(batch["text"])
 
         packed = "shard long, fingerprints binary, counts binary"
         by_shard = map_batches(rows.select("text"), tally, packed).groupBy("shard")
@@ -111,7 +114,7 @@ class NgramCounts:
         tokens, types, size = table.selectExpr(*sums).first()
         shared = None
         if size <= broadcast_bytes:
-            shared = rows.sparkSession.sparkContext.broadcast(_assembled(table, shards, size))
+            shared = rows.sparkSession.sparkContext.broadcast(_assembled(table, shards))
         return cls(ngrams, table.select("shard", "bits"), tokens, types, shared)
 
     def look_up(self, rows: DataFrame, summary: Summary, schema: str) -> DataFrame:
@@ -121,7 +124,7 @@ class NgramCounts:
             return self._look_up_at_shards(rows, summary, schema)
 
         def probe(batches: Batches) -> Batches:
-            for batch in arrays.slices(batches):
+            for batch in arrays.slices(batches, limit=_PROBING_BYTES):
                 yield summary(batch, *ngrams.levels(batch["text"], shared.value.levels))
 
         return map_batches(rows, probe, schema)
@@ -142,7 +145,7 @@ class NgramCounts:
             return pa.table(summary(batch, *found))
 
         ship_package(rows.sparkSession)
-        count = max(1, math.ceil(_text_bytes(rows) / arrays.SLICE_BYTES))
+        count = max(1, math.ceil(_text_bytes(rows) / _COUNTING_BYTES))
 
         def blocks() -> GroupedData:
             dealt = rows.withColumn("block", F.pmod(F.xxhash64(*rows.columns), F.lit(count)))
@@ -187,11 +190,15 @@ def _keys(shard: int, fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.astype(np.uint64) | np.uint64(shard << 32)
 
 
-def _assembled(table: DataFrame, shards: int, size: int) -> LogFrequencyFilter:
-    """All shards as one filter, fetched in parts to spare memory."""
-    bits, parts = [bytes(8)] * shards, math.ceil(size / _FETCH_BYTES)
+def _assembled(table: DataFrame, shards: int) -> LogFrequencyFilter:
+    """All shards as one filter, fetched in parts straight into their places to spare memory."""
+    sizes = np.ones(shards, np.int64)
+    for shard, size in table.selectExpr("shard", "length(bits) DIV 8").collect():
+        sizes[shard] = size
+    offsets = arrays.offsets_of(sizes)
+    words = np.zeros(offsets[-1], np.uint64)
+    parts = math.ceil(words.nbytes / _FETCH_BYTES)
     for part in range(parts):
-        for row in table.where(F.col("shard") % parts == part).collect():
-            bits[row["shard"]] = row["bits"]
-    offsets = arrays.offsets_of(np.array([len(shard) // 8 for shard in bits]))
-    return LogFrequencyFilter(np.frombuffer(b"".join(bits), np.uint64), offsets)
+        for shard, bits, *_ in table.where(F.col("shard") % parts == part).collect():
+            words[offsets[shard] : offsets[shard + 1]] = np.frombuffer(bits, np.uint64)
+    return LogFrequencyFilter(words, offsets)

@@ -13,12 +13,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Words, reduce_lists, slices, to_lists
+from tillhouse.llm.arrays import Words, hash_strings, reduce_lists, slices, to_lists
 from tillhouse.llm.frames import texts
 from tillhouse.llm.tasks import Batches, map_batches, map_column
 from tillhouse.storage import checkpoint, workspace
@@ -26,7 +27,7 @@ from tillhouse.storage import checkpoint, workspace
 BROADCAST_BYTES = 16 << 20
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
-_SLICE_BYTES = 16 << 20
+_WORDS_PER_TALLY = 400_000
 
 
 @dataclass(frozen=True)
@@ -34,14 +35,21 @@ class _Head:
     """The most frequent words with their training counts, and the totals of all."""
 
     words: pa.Array
+    hashes: pd.Index
     counts: np.ndarray
     ends: int
     tokens: int
     mass: float
 
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The position of each word, or -1. A match of hashes is confirmed on the words."""
+        found = self.hashes.get_indexer(hash_strings(words))
+        equal = pc.equal(self.words.take(pa.array(found, mask=found < 0)), words)
+        return np.where(equal.fill_null(False).to_numpy(zero_copy_only=False), found, -1)
+
     def score(self, text: pa.Array) -> dict:
         words = Words.of(pc.ascii_lower(text))
-        found = pc.index_in(words.vocabulary, self.words).fill_null(-1).to_numpy()
+        found = self.find(words.vocabulary)
         counts = np.append(self.counts, 0)[found]
         scores = np.where(found < 0, 0, np.log10((counts + 0.5) / self.mass))[words.codes]
         known = (counts > 0).astype(np.int64)[words.codes]
@@ -79,7 +87,7 @@ def unigram_scores(
     with workspace(training.sparkSession) as work:
         sums = (F.sum(name).alias(name) for name in ("uses", "count"))
         vocabulary = work.stage(uses.groupBy("word").agg(*sums))
-        head, fewest_uses = _head(vocabulary, broadcast_bytes)
+        head = _head(vocabulary, broadcast_bytes)
         shared = training.sparkSession.sparkContext.broadcast(head)
         # Rows are numbered as they are stored, so that rare words find their way back.
         partial = work.stage(
@@ -88,12 +96,12 @@ def unigram_scores(
                 "text",
                 lambda text: shared.value.score(text),
                 "n_tokens long, n_known long, score double, rare array<string>",
-                _SLICE_BYTES,
             ).withColumn("row", F.monotonically_increasing_id())
         )
+        shared.destroy()
         rest = (
             partial.selectExpr("row", "explode(rare) AS word")
-            .join(vocabulary.where(F.col("uses") < fewest_uses).where("count > 0"), "word", "left")
+            .join(vocabulary.where("count > 0"), "word", "left")
             .groupBy("row")
             .agg(
                 F.count("count").alias("rare_known"),
@@ -112,14 +120,23 @@ def unigram_scores(
 
 
 def _count_words(batches: Batches) -> Batches:
-    for batch in slices(batches, limit=_SLICE_BYTES):
+    """Add up the slices of a task, and send the tally on whenever it has grown large."""
+    tally, uses = pa.array([_END]), np.zeros(1, np.int64)
+    for batch in slices(batches):
+        if len(tally) > _WORDS_PER_TALLY:
+            yield pa.record_batch({"word": tally, "uses": uses})
+            tally, uses = pa.array([_END]), np.zeros(1, np.int64)
         words = Words.of(pc.ascii_lower(batch["text"]))
-        yield pa.record_batch({"word": words.vocabulary, "uses": np.bincount(words.codes)})
-        yield pa.record_batch({"word": [_END], "uses": [len(batch)]})
+        merged = pa.concat_arrays([tally, words.vocabulary]).dictionary_encode()
+        summed = np.bincount(merged.indices, np.concatenate([uses, np.bincount(words.codes)]))
+        tally, uses = merged.dictionary, summed.astype(np.int64)
+        uses[0] += len(batch)
+    if uses[0]:
+        yield pa.record_batch({"word": tally, "uses": uses})
 
 
-def _head(vocabulary: DataFrame, limit: int) -> tuple[_Head, int]:
-    """The words from the lowest power of two of uses on that fit `limit` bytes, and that power."""
+def _head(vocabulary: DataFrame, limit: int) -> _Head:
+    """The words from the lowest power of two of uses on that fit `limit` bytes."""
     totals = (
         "sum(octet_length(word) + 12L) AS bytes",
         "sum(count) AS tokens",
@@ -132,5 +149,7 @@ def _head(vocabulary: DataFrame, limit: int) -> tuple[_Head, int]:
     fewest = min((row["power"] for row, size in zip(classes, sizes) if size <= limit), default=2**62)
     tokens, types, ends = (sum(row[n] for row in classes) for n in ("tokens", "types", "ends"))
     frequent = vocabulary.where(F.col("uses") >= fewest).select("word", "count").toArrow()
-    words, counts = frequent["word"].combine_chunks(), frequent["count"].to_numpy()
-    return _Head(words, counts, ends, tokens, tokens + 0.5 * (types + 1)), fewest
+    # Of words with equal hashes only one is taken; the join finds the others.
+    hashes, first = np.unique(hash_strings(frequent["word"].combine_chunks()), return_index=True)
+    words, counts = frequent["word"].take(first).combine_chunks(), frequent["count"].to_numpy()
+    return _Head(words, pd.Index(hashes), counts[first], ends, tokens, tokens + 0.5 * (types + 1))
