@@ -22,12 +22,13 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a slice holds its first row and at most `limit` more."""
+    """Cut batches evenly between rows; a slice holds its first row and at most `limit` more."""
     for batch in filter(len, batches):
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
         ends = np.cumsum(measure(values).to_numpy().astype(np.int64) + _ROW_BYTES)
-        for start, end in pairwise(run_offsets(ends // limit)):
+        parts = -(-ends[-1] // limit)
+        for start, end in pairwise(run_offsets((ends - 1) * parts // ends[-1])):
             yield batch.slice(start, end - start)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.cuckoo import CuckooFilter
 from tillhouse.llm.frames import named, only_ids, salted_join, texts, whole_text, without_ids
-from tillhouse.llm.tasks import Batches, map_batches, ship_package
+from tillhouse.llm.tasks import Batches, map_batches, prepare_workers
 from tillhouse.operators.broadcasting import broadcast_if_small
 from tillhouse.storage import Location, Storage, checkpoint, escape_glob, folder_path, workspace
 
@@ -123,7 +123,7 @@ class CuckooIndex:
         return F.pmod("digest", F.lit(self.shard_count))
 
     def _changed(self, changes: DataFrame) -> DataFrame:
-        ship_package(changes.sparkSession)
+        prepare_workers(changes.sparkSession)
         by_shard = changes.withColumn("shard", self._shard()).groupBy("shard")
         paired = by_shard.cogroup(self.shards.groupBy("shard"))
         return checkpoint(paired.applyInArrow(_change_shard, f"{_SHARDS}, hits array<long>"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.bloom import LogFrequencyFilter, shard_of
-from tillhouse.llm.tasks import Batches, map_batches, ship_package
+from tillhouse.llm.tasks import Batches, map_batches, prepare_workers
 from tillhouse.storage import checkpoint
 
 BROADCAST_BYTES = 128 << 20
@@ -144,7 +144,7 @@ class NgramCounts:
             found = ngrams.levels(batch["text"], lambda keys: levels[known.get_indexer(keys)])
             return pa.table(summary(batch, *found))
 
-        ship_package(rows.sparkSession)
+        prepare_workers(rows.sparkSession)
         count = max(1, math.ceil(_text_bytes(rows) / _COUNTING_BYTES))
 
         def blocks() -> GroupedData:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import from_lists
 from tillhouse.llm.frames import named
 from tillhouse.llm.mtree import Page, best_first, build_pages
-from tillhouse.llm.tasks import ship_package
+from tillhouse.llm.tasks import prepare_workers
 from tillhouse.storage import checkpoint
 
 _PAGES = (
@@ -71,7 +71,7 @@ class MTreeIndex:
                 ]
             )
 
-        ship_package(rows.sparkSession)
+        prepare_workers(rows.sparkSession)
         trees = max(1, math.ceil(rows.count() / rows_per_tree))
         dealt = _usable(rows, id_col, vector_col).withColumn("tree", _dealt(trees))
         return cls(checkpoint(dealt.groupBy("tree").applyInArrow(load_tree, _PAGES)), trees)
@@ -102,7 +102,7 @@ class MTreeIndex:
             columns = np.array(found, np.int64).reshape(-1, 3).T
             return pa.table(dict(zip(("query_id", "score", "vec_id"), columns)))
 
-        ship_package(queries.sparkSession)
+        prepare_workers(queries.sparkSession)
         blocks = max(1, math.ceil(queries.count() / queries_per_block))
         asking = _usable(queries, id_col, vector_col).withColumn("block", _dealt(blocks))
         by_tree = asking.withColumn("tree", _each(self.trees)).groupBy("tree", "block")

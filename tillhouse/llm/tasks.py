@@ -19,11 +19,19 @@ from tillhouse.storage import Storage, shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 7 << 20
+
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send the package to the executors once, so that it need not be installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers this package, and small batches unless the session sets their size.
+
+    A batch is held several times over, in the JVM and in Python, and by default is 64 MB of text.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     if spark.sparkContext in _supplied:
         return
     package = Path(tillhouse.__file__).parent
@@ -41,7 +49,7 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 

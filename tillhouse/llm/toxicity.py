@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import slices
 from tillhouse.llm.frames import lowest_draws, named, texts, whole_text
 from tillhouse.llm.subwords import SubwordModel, Training, train
-from tillhouse.llm.tasks import ship_package
+from tillhouse.llm.tasks import prepare_workers
 from tillhouse.storage import workspace
 
 THRESHOLD = 0.7
@@ -73,7 +73,7 @@ def drop_toxic(
 
 
 def _score(docs: DataFrame, model: SubwordModel, text_col: str) -> Column:
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
