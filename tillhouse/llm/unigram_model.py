@@ -146,7 +146,8 @@ def _head(vocabulary: DataFrame, limit: int) -> _Head:
     power = F.expr("shiftleft(1L, length(bin(uses)) - 1) AS power")
     classes = sorted(vocabulary.groupBy(power).agg(*map(F.expr, totals)).collect(), reverse=True)
     sizes = np.cumsum([row["bytes"] for row in classes])
-    fewest = min((row["power"] for row, size in zip(classes, sizes) if size <= limit), default=2**62)
+    fitting = [row["power"] for row, size in zip(classes, sizes) if size <= limit]
+    fewest = min(fitting, default=2**62)
     tokens, types, ends = (sum(row[n] for row in classes) for n in ("tokens", "types", "ends"))
     frequent = vocabulary.where(F.col("uses") >= fewest).select("word", "count").toArrow()
     # Of words with equal hashes only one is taken; the join finds the others.
