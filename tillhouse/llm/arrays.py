@@ -147,7 +147,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for every word of the texts."""
-        return hash_strings(self.vocabulary)[self.codes]
+        return hash_strings(self.vocabulary).take(self.codes)
 
 
 def character_ngrams(

@@ -52,22 +52,35 @@ class LogFrequencyFilter:
         built = cls.of_shard(shard, np.zeros(size, np.uint64))
         for level in range(1, int(levels.max(initial=0)) + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
-            np.bitwise_or.at(built.words, *built._address(keys, level))
+            np.bitwise_or.at(built.words, *_address(keys, level, *built._extents(keys)))
         return built
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         levels, present = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+        start, size = self._extents(keys)
         for level in range(1, MAX_LEVEL + 1):
-            word, bits = self._address(keys[present], level)
-            present = present[self.words[word] & bits == bits]
-            if not len(present):
+            word, bits = _address(keys, level, start, size)
+            hits = np.flatnonzero(self.words.take(word) & bits == bits)
+            if not len(hits):
                 break
+            present, keys, start, size = (each.take(hits) for each in (present, keys, start, size))
             levels[present] = level
         return levels
 
-    def _address(self, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-        hashes, shard = mix(keys, level), shard_of(keys) - self.first_shard
-        start, picks = self.offsets[shard], hashes.view(np.int64)
-        bits = _BIT_PAIRS[picks & 4095] | _BIT_PAIRS[picks >> 12 & 4095]
-        bits |= _BIT_PAIRS[picks >> 24 & 4095]
-        return start + scale(hashes, self.offsets[shard + 1] - start), bits
+    def _extents(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the number of words of each key's shard."""
+        shard = shard_of(keys) - self.first_shard
+        start = self.offsets.take(shard)
+        return start, (self.offsets[1:].take(shard) - start).view(np.uint64)
+
+
+def _address(
+    keys: np.ndarray, level: int, start: np.ndarray, size: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The word of each key at a level, and its six bits there."""
+    hashes = mix(keys, level)
+    picks = hashes.view(np.int64)
+    bits = _BIT_PAIRS.take(picks & 4095)
+    for shift in (12, 24):
+        bits |= _BIT_PAIRS.take(picks >> shift & 4095)
+    return start + scale(hashes, size), bits

@@ -47,15 +47,18 @@ class Ngrams:
         """Per order and token, the key of the n-gram that ends there and whether it lies within
         its text; and the texts' offsets."""
         words = arrays.Words.of(pc.ascii_lower(text))
-        hashes = [np.insert(words.hashes(), words.offsets[1:], _BOUNDARY)]
+        hashes = tokens = np.insert(words.hashes(), words.offsets[1:], _BOUNDARY)
         offsets = words.offsets + np.arange(len(words.offsets))
-        for _ in range(1, self.order):
-            hashes.append(arrays.extend_hashes(np.roll(hashes[-1], 1), hashes[0]))
-        keys = np.stack([arrays.scale(h, self.shards) << 32 for h in hashes]).view(np.uint64)
-        keys |= np.stack(hashes) & np.uint64(2**32 - 2)
+        keys = np.empty((self.order, len(tokens)), np.uint64)
+        inside = np.ones(keys.shape, bool)
+        for order in range(self.order):
+            if order:
+                hashes = arrays.extend_hashes(np.roll(hashes, 1), tokens)
+            keys[order] = arrays.scale(hashes, self.shards) << 32
+            keys[order] |= hashes & np.uint64(2**32 - 2)
+            inside[order + 2 :, np.minimum(offsets[:-1] + order, offsets[1:] - 1)] = False
         keys[0] |= np.uint64(1)
-        position = np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
-        return keys, position >= np.arange(self.order)[:, None] - 1, offsets
+        return keys, inside, offsets
 
     def tally(self, text: pa.Array) -> pa.RecordBatch:
         """The distinct keys of some texts with their counts, packed into a row per shard."""
@@ -80,8 +83,9 @@ class Ngrams:
         ceiling = np.full(keys.shape[1], 255, np.uint8)
         for order in range(self.order):
             asked = np.flatnonzero(inside[order] & (ceiling > 0))
-            codes, distinct = pd.factorize(keys[order, asked])
-            levels[order, asked] = np.minimum(lookup(distinct)[codes], ceiling[asked])
+            codes, distinct = pd.factorize(keys[order].take(asked))
+            levels[order][asked] = lookup(distinct).take(codes)
+            levels[order] = np.minimum(levels[order], ceiling)
             ceiling = np.minimum(levels[order], np.roll(levels[order], 1))
         return levels, offsets
 

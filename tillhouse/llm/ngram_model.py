@@ -60,8 +60,9 @@ class Smoothing:
         codes, distinct = pd.factorize(evidence)
         estimates, mixtures = self.estimates(distinct)
         unigram_only = [1.0] + [0.0] * (self.order - 1)
-        weights = np.array([self.weights.get(key, unigram_only) for key in mixtures.tolist()])
-        return np.log10((estimates * weights).sum(axis=1))[codes]
+        mixture, used = pd.factorize(mixtures)
+        weights = np.array([self.weights.get(key, unigram_only) for key in used.tolist()])
+        return np.log10((estimates * weights[mixture]).sum(axis=1)).take(codes)
 
     def fit_mixture(self, tallies: pa.Table) -> pa.Table:
         """Expectation maximisation over the `evidence` seen `n` times under one `mixture`."""
