@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +86,14 @@ def test_probing_at_the_shards_changes_no_score(spark: SparkSession, model: Ngra
     assert all(-math.inf < row.score < 0 for row in expected)
 
 
+def test_composite_ids_are_passed_on(spark: SparkSession, model: NgramModel) -> None:
+    unshared = replace(model, counts=replace(model.counts, shared=None))
+    docs = documents(spark, [(1, "a b"), (None, "c")]).selectExpr("array(doc_id, 7) AS key", "text")
+    for scorer in (model, unshared):
+        found = {tuple(row.doc_id): row.n_tokens for row in scorer.score(docs, "key").collect()}
+        assert found == {(1, 7): 3, (None, 7): 2}
+
+
 def test_a_model_of_nothing(spark: SparkSession) -> None:
     ignorant = NgramModel.fit(documents(spark))
     assert ignorant.score(documents(spark, [(1, "a b")])).collect() == [(1, 3, 0.0, 1.0)]

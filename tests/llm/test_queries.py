@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.llm.corpus import stored
+from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, stored
 from tests.llm.test_bpe import coders, library_ids
 from tests.llm.test_language_models import baseline
 from tests.llm.test_packing import assert_gapless
@@ -21,8 +21,8 @@ from tests.support import assert_matches_sql, assert_same_rows, reference_sql
 from tillhouse.llm import queries
 
 
-def is_held_out(doc_id: int, folds: int) -> bool:
-    return zlib.crc32(str(doc_id).encode()) % folds == 1
+def is_held_out(doc_id: int | None, folds: int) -> bool:
+    return doc_id is not None and zlib.crc32(str(doc_id).encode()) % folds == 1
 
 
 def sha256(text: str) -> str:
@@ -69,6 +69,18 @@ def test_the_model_beats_its_exact_baseline_on_held_out_text(
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0
 
 
+def test_rows_with_shared_or_null_ids_keep_their_own_scores(
+    spark: SparkSession, tmp_path: Path
+) -> None:
+    docs = [*ODD_DOCUMENTS, (6, prose(20)), (6, prose(21, 5)), (None, prose(22, 7)), (None, None)]
+    documents(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    folds = ([row for row in docs if is_held_out(row[0], 5) == held] for held in (False, True))
+    found = queries.language_model_scores(spark, tmp_path).collect()
+    expected = [(n, is_held_out(n, 5), *figures) for n, *figures in baseline(*folds)]
+    assert_same_rows([row[:6] for row in found], expected)
+    assert all(row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens)) for row in found)
+
+
 def test_toxicity_is_found_in_held_out_documents(spark: SparkSession, sample_tables: Path) -> None:
     labels = dict(stored(sample_tables, "labels", "doc_id", "toxic"))
     found = queries.toxicity_scores(spark, sample_tables).collect()

@@ -30,6 +30,11 @@ def texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(named(id_col).cast("long").alias("doc_id"), whole_text(text_col))
 
 
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Like `texts`, for operators that only pass the id on, so that it may be of any type."""
+    return docs.select(named(id_col).alias("doc_id"), whole_text(text_col))
+
+
 def only_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents whose id is in the one column of `ids`, which should be stored data."""
     return _match_ids(docs, ids, id_col, "left_semi")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.bloom import TYPICAL_COUNTS, quantise
-from tillhouse.llm.frames import texts
+from tillhouse.llm.frames import keyed_texts
 from tillhouse.llm.ngram_counts import BROADCAST_BYTES, NgramCounts
 
 _LEVEL_BITS = 6
@@ -92,7 +92,7 @@ class NgramModel:
     ) -> NgramModel:
         if not 1 <= order <= _MAX_ORDER:
             raise ValueError(f"order must be from 1 to {_MAX_ORDER}")
-        rows = texts(docs, id_col, text_col)
+        rows = keyed_texts(docs, id_col, text_col)
         counts = NgramCounts.of(rows, order, broadcast_bytes)
         smoothing = Smoothing(order, counts.tokens, counts.types, {})
 
@@ -122,8 +122,9 @@ class NgramModel:
             columns = [batch["doc_id"], np.diff(offsets), np.add.reduceat(each, offsets[:-1])]
             return pa.record_batch(columns, ["doc_id", "n_tokens", "score"])
 
-        rows = texts(docs, id_col, text_col)
-        scores = self.counts.look_up(rows, total, "doc_id long, n_tokens long, score double")
+        rows = keyed_texts(docs, id_col, text_col)
+        schema = f"{rows.select('doc_id').schema.toDDL()}, n_tokens long, score double"
+        scores = self.counts.look_up(rows, total, schema)
         return scores.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
 
 

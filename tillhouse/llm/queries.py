@@ -77,14 +77,19 @@ def packed_documents(
 
 
 def language_model_scores(spark: SparkSession, source: Source, folds: int = 5) -> DataFrame:
-    """Each document's trigram score and unigram baseline; neither learns the held-out fold."""
-    documents = open_tables(spark, source).table("documents")
+    """Each document's trigram score and unigram baseline; neither learns the held-out fold.
+
+    Each row gives one row with the scores of its own text, also where ids are shared or null.
+    """
+    table = open_tables(spark, source).table("documents")
+    documents = table.selectExpr("doc_id", "text", "array(doc_id, xxhash64(text)) AS key")
     training = documents.where(~held_out(folds))
-    baseline = unigram_scores(training, documents.where(held_out(folds)))
-    scores = NgramModel.fit(training).score(documents).drop("n_tokens").distinct()
+    baseline = unigram_scores(training, documents.where(held_out(folds)), "key")
+    scores = NgramModel.fit(training).score(documents, "key").drop("n_tokens").distinct()
     return (
         baseline.withColumnRenamed("score", "base_score")
-        .join(scores.withColumnRenamed("doc_id", "scored"), F.expr("doc_id <=> scored"))
+        .join(scores, "doc_id")
+        .withColumn("doc_id", F.col("doc_id")[0])
         .withColumn("held_out", held_out(folds))
         .select(
             "doc_id",
@@ -117,7 +122,7 @@ def url_verdicts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def held_out(folds: int) -> Column:
-    """Whether a document lies in the one fold that models do not learn from."""
+    """Whether a document lies in the fold that models do not learn from; never without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Words, hash_strings, reduce_lists, slices, to_lists
-from tillhouse.llm.frames import texts
+from tillhouse.llm.frames import keyed_texts
 from tillhouse.llm.tasks import Batches, map_batches, map_column
 from tillhouse.storage import checkpoint, workspace
 
@@ -77,7 +77,7 @@ def unigram_scores(
     The score sums log10((c + 0.5) / (N + 0.5 * (V + 1))) over the tokens, where c is a token's
     count, N the number of all and V that of distinct tokens in `training`. Known means c > 0.
     """
-    training, others = (texts(docs, id_col, text_col) for docs in (training, others))
+    training, others = (keyed_texts(docs, id_col, text_col) for docs in (training, others))
     learnt, unlearnt = (
         map_batches(rows.select("text"), _count_words, "word string, uses long")
         for rows in (training, others)
