@@ -26,6 +26,16 @@ def test_words_end_only_at_ascii_white_space(texts: list[str]) -> None:
     assert found.to_pylist() == [words_of(text) for text in texts]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.text("ab é"), min_size=1), min_size=1))
+def test_words_joined_from_parts_equal_those_of_the_whole(parts: list[list[str]]) -> None:
+    joined = Words.joined(Words.of(pa.array(part)) for part in parts)
+    whole = Words.of(pa.array([text for part in parts for text in part]))
+    assert joined.vocabulary == whole.vocabulary
+    assert joined.codes.tolist() == whole.codes.tolist()
+    assert joined.offsets.tolist() == whole.offsets.tolist()
+
+
 def test_slices_keep_every_row_whole() -> None:
     texts = ["a" * size for size in (0, 10, 9000, 0, 700, 700, 700, 1)]
     batch = pa.record_batch({"text": texts})

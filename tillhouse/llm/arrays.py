@@ -140,6 +140,18 @@ class Words:
         offsets -= np.searchsorted(np.flatnonzero(~filled), offsets)
         return cls(coded.dictionary, coded.indices.to_numpy(), offsets)
 
+    @classmethod
+    def joined(cls, parts: Iterable[Words]) -> Words:
+        """The texts of one or more parts, in order, under a common vocabulary."""
+        numbers: dict[str, int] = {}
+        codes, lengths = [], []
+        for part in parts:
+            own = [numbers.setdefault(word, len(numbers)) for word in part.vocabulary.to_pylist()]
+            codes.append(np.array(own, np.int32)[part.codes])
+            lengths.append(np.diff(part.offsets))
+        vocabulary = pa.array(list(numbers), pa.string())
+        return cls(vocabulary, np.concatenate(codes), offsets_of(np.concatenate(lengths)))
+
     def respelled(self, spellings: pa.Array) -> Words:
         """The same texts with a new spelling for each word of the vocabulary."""
         coded = spellings.dictionary_encode()

@@ -10,16 +10,26 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.arrays import Words, character_ngrams, offsets_of, owners, ranges, reduce_lists
+from tillhouse.llm.arrays import (
+    Words,
+    character_ngrams,
+    offsets_of,
+    owners,
+    ranges,
+    reduce_lists,
+    slices,
+)
 
 _SIZES = range(3, 7)
 _BUCKETS = 1 << 22
 _WORDS_PER_STEP = 8192
+_BYTES_PER_STEP = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -65,7 +75,9 @@ class SubwordModel:
         return odds / odds.sum(axis=1, keepdims=True), hidden, (text, row, share)
 
 
-def train(texts: pa.Array, labels: np.ndarray, settings: Training = Training()) -> SubwordModel:
+def train(
+    texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, settings: Training = Training()
+) -> SubwordModel:
     """Fit embeddings and softmax together by gradient descent, with both classes weighed equally.
 
     Without examples of both classes, every text gets the smoothed share of class 1.
@@ -79,7 +91,8 @@ def train(texts: pa.Array, labels: np.ndarray, settings: Training = Training())
         bias, nothing = np.log([len(rows) + 1 for rows in classes]), np.empty((0, len(axis)))
         return SubwordModel(np.empty(0, int), nothing, weights, bias, settings.passage_words)
 
-    words = _normalised_words(texts)
+    parts = slices(pa.table({"text": texts}).to_batches(), limit=_BYTES_PER_STEP)
+    words = Words.joined(_normalised_words(part["text"]) for part in parts)
     buckets, log_odds = _dictionary(words, labels, settings)
     # Only the worst passage of a text learns, so the vectors start where the counts point.
     embeddings = np.outer(log_odds, axis) + random.normal(0, 0.01, (len(buckets), len(axis)))
@@ -142,14 +155,14 @@ def _ngrams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _dictionary(words: Words, labels: np.ndarray, settings: Training) -> tuple[np.ndarray, ...]:
     """The sorted buckets that lean most surely to class 1 by a G-test, and their log odds."""
-    size = max(len(words.vocabulary), 1)
-    uses = np.sort(owners(words.offsets) * size + words.codes)
-    text, word = np.divmod(uses[np.diff(uses, prepend=-1) > 0], size)
-    texts_with = [np.bincount(word[labels[text] == label], minlength=size) for label in (0, 1)]
+    texts_with = np.zeros((2, len(words.vocabulary)), np.int32)
+    for label, (start, end) in zip(labels, pairwise(words.offsets)):
+        # Adding through an index counts a word once, however often the text repeats it.
+        texts_with[label, words.codes[start:end]] += 1
     counts = np.zeros((2, _BUCKETS), np.int32)
     for word, bucket in _ngrams(words.vocabulary):
         for label in (0, 1):
-            np.add.at(counts[label], bucket, texts_with[label][word].astype(np.int32))
+            np.add.at(counts[label], bucket, texts_with[label, word])
     priors = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
     buckets = np.flatnonzero(counts[1])
     seen = counts[:, buckets]

@@ -49,8 +49,9 @@ def fit_toxicity(
         so_far = F.expr("sum(bytes) OVER (PARTITION BY label ORDER BY draw)")
         drawn = clean.union(toxic).withColumn("bytes", so_far).where(f"bytes <= {bytes_per_class}")
         fetched = rows.join(F.broadcast(work.stage(drawn)), ["doc_id", "draw"])
-        sample = fetched.select("draw", "label", "text").distinct().toArrow().sort_by("draw")
-    return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), training)
+        model = _trained(fetched.select("draw", "label", "text").distinct(), training)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(
@@ -72,6 +73,13 @@ def drop_toxic(
     return docs.where(_score(docs, model, text_col) < threshold)
 
 
+def _trained(examples: DataFrame, training: Training) -> SubwordModel:
+    sample = examples.toArrow().sort_by("draw")
+    # Arrow keeps freed memory for itself, here that of the unsorted copy, unless it is told not to.
+    pa.default_memory_pool().release_unused()
+    return train(sample["text"], sample["label"].to_numpy(), training)
+
+
 def _score(docs: DataFrame, model: SubwordModel, text_col: str) -> Column:
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
