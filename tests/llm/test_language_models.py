@@ -52,7 +52,7 @@ def test_levels_are_never_too_low_and_rarely_too_high() -> None:
     assert (errors > 0).mean() < 0.01
 
 
-def test_the_filter_holds_the_discounted_count_of_every_ngram(model: NgramModel) -> None:
+def test_the_filter_holds_the_true_count_of_every_ngram(model: NgramModel) -> None:
     padded = [["", *words_of(text), ""] for _, text in TRAINING]
     texts = pa.array([text for _, text in TRAINING])
     levels, _ = model.counts.ngrams.levels(texts, model.counts.shared.value.levels)
@@ -60,12 +60,24 @@ def test_the_filter_holds_the_discounted_count_of_every_ngram(model: NgramModel)
         ends = ((tokens, end) for tokens in padded for end in range(1, len(tokens)))
         ngrams = [end >= order and tuple(tokens[end - order : end + 1]) for tokens, end in ends]
         counts = Counter(ngrams)
-        exact = [(counts[ngram] - (order > 0)).bit_length() if ngram else 0 for ngram in ngrams]
+        exact = [counts[ngram].bit_length() if ngram else 0 for ngram in ngrams]
         assert (levels[order] >= exact).all()
         assert (levels[order] == exact).mean() > 0.99
     assert model.counts.tokens == levels.shape[1]
 
 
+@pytest.mark.parametrize("uses", [1, 2, 3, 4])
+def test_a_trigram_seen_once_counts_however_rare_its_context(
+    spark: SparkSession, uses: int
+) -> None:
+    # Copies teach the model to trust rare contexts; "z" is as frequent as "end0" but follows none.
+    copies = [f"a{n} b{n} c{n} d{n}" for n in range(40) for _ in range(2 + n % 4)]
+    training = [*copies, *(f"x y end{n}" for n in range(uses)), "z"]
+    fitted = NgramModel.fit(documents(spark, enumerate(training)))
+    seen, unseen = sorted(fitted.score(documents(spark, [(1, "x y end0"), (2, "x y z")])).collect())
+    assert seen.score > unseen.score + 1
+
+
 def test_unseen_phrased_text_beats_its_own_words_shuffled(
     spark: SparkSession, model: NgramModel
 ) -> None:

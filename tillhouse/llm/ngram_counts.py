@@ -1,9 +1,9 @@
 """The n-gram counts of a whole corpus in a log-frequency Bloom filter, and looking texts up in it.
 
 Tokens are the words of a text, with A-Z lower-cased, and then a boundary mark, which is also the
-context of the first word. N-grams of two or more tokens are discounted by one, so those seen once
-take no room. The filter grows with the corpus. While it fits `broadcast_bytes` every worker gets
-it; beyond that the probes travel to its shards instead, with the same answers.
+context of the first word. Every n-gram is entered with its true count, so one seen once has level
+1. The filter grows with the corpus. While it fits `broadcast_bytes` every worker gets it; beyond
+that the probes travel to its shards instead, with the same answers.
 """
 
 from __future__ import annotations
@@ -173,7 +173,7 @@ def _build_shard(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Ba
         codes, fingerprints = pd.factorize(np.concatenate([fingerprints, more]))
         counts = np.bincount(codes, np.concatenate([counts, added]))
     single = (fingerprints & 1).astype(bool)
-    built = LogFrequencyFilter.holding(shard, _keys(shard, fingerprints), counts - ~single)
+    built = LogFrequencyFilter.holding(shard, _keys(shard, fingerprints), counts)
     totals = {"tokens": [int(counts[single].sum())], "types": [int(single.sum())]}
     yield pa.record_batch({"shard": [shard], "bits": [built.words.tobytes()]} | totals)
 

@@ -54,7 +54,10 @@ class Smoothing:
         contexts = counts[self.order :]
         unigram = (counts[0] + 0.5) / (self.tokens + 0.5 * (self.types + 1))
         longer = counts[1 : self.order] / np.maximum(contexts, 1)
-        return np.minimum(np.vstack([unigram, longer]), 1).T, _packed(quantise(contexts))
+        # Leaving a token out turns level 2 into 1 and no level into 2, so the two share a mixture.
+        levels = quantise(contexts)
+        levels[levels == 2] = 1
+        return np.minimum(np.vstack([unigram, longer]), 1).T, _packed(levels)
 
     def log_probabilities(self, evidence: np.ndarray) -> np.ndarray:
         codes, distinct = pd.factorize(evidence)
