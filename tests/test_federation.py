@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from pathlib import Path
 
 import pytest
@@ -85,6 +86,18 @@ def test_reconcile_finds_the_copies_that_differ(spark: SparkSession, tmp_path: P
     assert_same_rows(plans.reconcile_sources(spark, sources).collect(), expected)
 
 
+def test_reconcile_compares_the_copies_in_a_folder(
+    spark: SparkSession, sample_tables: Path, tmp_path: Path
+) -> None:
+    for name in ("date_dim", "item", "inventory", "inventory_copy"):
+        shutil.copyfile(sample_tables / f"{name}.parquet", tmp_path / f"{name}.parquet")
+    shutil.copyfile(tmp_path / "item.parquet", tmp_path / "item_copy.parquet")
+    found = plans.reconcile_sources(spark, tmp_path).collect()
+    copies = {row.table_name: row.agrees for row in found if row.source_name == "stored_copies"}
+    assert copies == {"item": True, "inventory": False}
+    assert [row.agrees for row in found if row.source_name != "stored_copies"] == [True] * 9
+
+
 def test_the_seed_decides_the_placement_but_not_the_answer(
     spark: SparkSession, dirty_tables: Path, tmp_path: Path
 ) -> None:

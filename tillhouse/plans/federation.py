@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.audits.copies import COPY_SUFFIX
 from tillhouse.audits.counts import count_rows
 from tillhouse.configuration import is_configuration
 from tillhouse.functions import count, literal, row_hash, total
@@ -59,8 +60,9 @@ def reconcile_sources(
 
     A placement is only safe while the copies agree. Each is reduced to its row count and a sum of
     row hashes, which ignores the order of rows but not their repeats, so no row is shuffled.
+    Given a folder, its `<name>_copy` tables are compared too, as the source `stored_copies`.
     """
-    tables = _registered_tables(spark, sources, schema)
+    tables = _registered_tables(spark, sources, schema, COPY_SUFFIX)
     numbered = [(number, *names) for number, names in enumerate(tables)]
     copies = literal_rows(spark, {"number": "int", **_REGISTERED}, numbered)
     hashes = (
@@ -112,20 +114,23 @@ def federate(
     return Placement(spark, everywhere if mapping is None else mapping, seed, schema)
 
 
-def source_configs(spark: SparkSession, sources: Sources, schema: Schema) -> list[SourceConfig]:
+def source_configs(
+    spark: SparkSession, sources: Sources, schema: Schema, copy_suffix: str = ""
+) -> list[SourceConfig]:
     if not isinstance(sources, Location):
         return list(sources)
     if is_configuration(sources):
         return read_sources(sources)
-    return stand_in_sources(spark, sources, schema)
+    return stand_in_sources(spark, sources, schema, copy_suffix)
 
 
 def _registered_tables(
-    spark: SparkSession, sources: Sources, schema: Schema
+    spark: SparkSession, sources: Sources, schema: Schema, copy_suffix: str = ""
 ) -> dict[tuple[str, str], DataFrame]:
     def registered(config: SourceConfig) -> dict[tuple[str, str], DataFrame]:
         namespace = register(spark, config, schema)
         return {(config.name, name): namespace.table(name) for name in config.tables}
 
-    per_source = concurrently(spark, registered, source_configs(spark, sources, schema))
+    configs = source_configs(spark, sources, schema, copy_suffix)
+    per_source = concurrently(spark, registered, configs)
     return {names: rows for tables in per_source for names, rows in tables.items()}

@@ -21,6 +21,7 @@ from tillhouse.sources.tables import Folder, Namespace, declared_tables, present
 from tillhouse.storage import Location, Storage, shared_folder
 
 STAND_INS = ("postgres1", "postgres2", "postgres3")
+COPIES_STAND_IN = "stored_copies"
 
 _CONNECTION = "tillhouse.connection"
 _PLAIN_NAME = re.compile(r"[A-Za-z_]\w*", re.ASCII)
@@ -32,6 +33,7 @@ class SourceConfig:
     """A named source: a folder of Parquet tables or a JDBC URL, and the tables it offers.
 
     Spark gives every namespace a folder, by default in its warehouse; `home` names another.
+    In a folder, each table is stored under its name followed by `suffix`.
     """
 
     name: str
@@ -39,6 +41,7 @@ class SourceConfig:
     tables: Sequence[str]
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     home: str | None = None
+    suffix: str = ""
 
     def __post_init__(self) -> None:
         for name in (self.name, *self.tables):
@@ -75,13 +78,23 @@ def catalog_persists(spark: SparkSession) -> bool:
 
 
 def stand_in_sources(
-    spark: SparkSession, location: Location, schema: Schema = RETAIL
+    spark: SparkSession, location: Location, schema: Schema = RETAIL, copy_suffix: str = ""
 ) -> list[SourceConfig]:
-    """Sources that all offer one folder's tables, to rehearse a federation without servers."""
+    """Sources that all offer one folder's tables, to rehearse a federation without servers.
+
+    If the folder has copies named with `copy_suffix`, one more source offers those as its tables.
+    """
     folder = Folder(spark, location, schema)
     tables = present_tables(folder, schema)
     homes = f"{shared_folder(spark)}/stand-ins"
-    return [SourceConfig(n, folder.location, tables, home=f"{homes}/{n}") for n in STAND_INS]
+    sources = [SourceConfig(n, folder.location, tables, home=f"{homes}/{n}") for n in STAND_INS]
+    copied = [name for name in tables if copy_suffix and folder.has(name + copy_suffix)]
+    if copied:
+        home = f"{homes}/{COPIES_STAND_IN}"
+        sources.append(
+            SourceConfig(COPIES_STAND_IN, folder.location, copied, home=home, suffix=copy_suffix)
+        )
+    return sources
 
 
 def register(spark: SparkSession, source: SourceConfig, schema: Schema = RETAIL) -> Namespace:
@@ -127,12 +140,13 @@ def _register_folder(
     declared, storage = declared_tables(schema), Storage(spark)
     folder = Folder(spark, storage.absolute(source.location))
     for name in source.tables:
-        table, path = f"{source.name}.{name}", folder.path(name)
+        stored = name + source.suffix
+        table, path = f"{source.name}.{name}", folder.path(stored)
         description = registered.get(name.lower())
         if description is None:
             # Left to infer the columns, Spark would register none of a table's partitions.
             known = declared.get(name)
-            columns = known.columns if known else dict(folder.table(name).dtypes)
+            columns = known.columns if known else dict(folder.table(stored).dtypes)
             definition = f"{table} ({column_list(columns)}) USING parquet LOCATION {literal(path)}"
             spark.sql(f"CREATE TABLE IF NOT EXISTS {definition}")
         elif "Type: EXTERNAL" not in description or "Provider: parquet" not in description:
