@@ -5,10 +5,11 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import assert_matches_sql, reference_sql
+from tests.support import assert_matches_sql, physical_plan, reference_sql
 from tillhouse import plans
+from tillhouse.operators import Dimension, lookup
 from tillhouse.plans.scripts import in_spark_dialect, statements
 from tillhouse.plans.suite import report_codes
 from tillhouse.reports import REPORTS
@@ -65,6 +66,36 @@ def test_a_federated_suite_delivers_the_same_results(
         assert list(Path(outcome.location).glob("_placement/*.json"))
 
 
+@pytest.mark.parametrize(
+    ("threshold", "reports", "broadcast"),
+    [("10MB", ["q03"], True), ("10MB", None, False), ("-1", ["q03"], False)],
+)
+def test_a_table_that_one_report_may_broadcast_is_too_large_for_all_of_them(
+    spark: SparkSession,
+    tiny_tables: Path,
+    tmp_path: Path,
+    monkeypatch: pytest.MonkeyPatch,
+    threshold: str,
+    reports: list[str] | None,
+    broadcast: bool,
+) -> None:
+    session, planned = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+    def joining(session: SparkSession, _: object) -> DataFrame:
+        joined = lookup(session.range(2_000_000), Dimension.of(session.range(1_000_000), "id"))
+        planned.append(physical_plan(joined))
+        return joined.selectExpr("count(*) AS matches")
+
+    for code in REPORTS:
+        monkeypatch.setitem(REPORTS, code, lambda session, _: session.range(0, 1, 1, 1))
+    monkeypatch.setitem(REPORTS, "q03", joining)
+    plans.run_report_suite(session, tiny_tables, tmp_path, reports=reports)
+    assert ("BroadcastExchange" in planned[0]) == broadcast
+    assert session.read.parquet(str(tmp_path / "q03.parquet")).collect() == [(1_000_000,)]
+    assert session.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
+
+
 def test_scripts_are_cut_only_at_real_semicolons() -> None:
     script = "-- a; note\nSELECT ';', \"a;b\" /* ; */ FROM t;\n;SELECT 'it''s';\n-- the end"
     assert statements(script) == ["SELECT ';', \"a;b\" /* ; */ FROM t", "SELECT 'it''s'"]

@@ -13,11 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import RETAIL, SEPARATE, ZIP_LIST, Schema
 from tillhouse.operators import literal_rows
+from tillhouse.operators.broadcasting import sharing_broadcasts
 from tillhouse.plans.placement import Placement
 from tillhouse.reports import REPORTS
 from tillhouse.session import concurrently
 from tillhouse.sources import Source, Tables, open_tables
-from tillhouse.storage import Location, Storage, escape_glob, output_folder, written
+from tillhouse.storage import (
+    Location,
+    Storage,
+    discarding_shuffles,
+    escape_glob,
+    output_folder,
+    written,
+)
 
 log = logging.getLogger(__name__)
 
@@ -87,6 +95,9 @@ def deliver(
     in `_request.json`. One that is already there is `kept` if these are still the same, so a
     stopped run can be resumed; otherwise it is left alone and the report has `failed`, which stops
     no other. Under a placement, the sources drawn for a report are recorded in `_placement`.
+
+    The reports share one allowance for broadcasts. Tables beyond a report's share are joined by a
+    shuffle instead, whose files are freed as soon as it has been read.
     """
     storage = Storage(spark)
     origins = {name: tables.origin(name) for name in sorted(names) if tables.has(name)}
@@ -113,7 +124,9 @@ def deliver(
         log.info("report %s: %d rows in %.1f s", name, row_count, _since(started))
         return name, DELIVERED, row_count, _since(started), path, None
 
-    return literal_rows(spark, _OUTCOME_COLUMNS, concurrently(spark, run, reports, workers))
+    with sharing_broadcasts(spark, len(reports)), discarding_shuffles(spark):
+        outcomes = concurrently(spark, run, reports, workers)
+    return literal_rows(spark, _OUTCOME_COLUMNS, outcomes)
 
 
 def _is_called(code: str, name: str) -> bool:
