@@ -7,7 +7,6 @@ import random
 import time
 from collections import Counter
 from dataclasses import replace
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffle_files
 from tillhouse.llm.bloom import LogFrequencyFilter
 from tillhouse.llm.ngram_counts import NgramCounts
 from tillhouse.llm.ngram_model import NgramModel
@@ -40,11 +39,6 @@ def baseline(training: list[tuple], others: list[tuple]) -> list[tuple]:
     return scored
 
 
-def shuffle_files(spark: SparkSession) -> set[str]:
-    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
-    return {file.name for folder in folders for file in Path(str(folder)).glob("*/shuffle_*.data")}
-
-
 @pytest.fixture(scope="module")
 def model(spark: SparkSession) -> NgramModel:
     return NgramModel.fit(documents(spark, TRAINING))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import time
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import assert_matches_sql, physical_plan, reference_sql
+from tests.support import assert_matches_sql, physical_plan, reference_sql, shuffle_files
 from tillhouse import plans
 from tillhouse.operators import Dimension, lookup
 from tillhouse.plans.scripts import in_spark_dialect, statements
@@ -96,6 +97,19 @@ def test_a_table_that_one_report_may_broadcast_is_too_large_for_all_of_them(
     assert session.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
 
 
+def test_a_delivered_report_leaves_no_shuffle_files(
+    shuffling_spark: SparkSession, sample_tables: Path, tmp_path: Path
+) -> None:
+    earlier = shuffle_files(shuffling_spark)
+    reports = ["q04", "q46", "q78"]
+    outcomes = plans.run_report_suite(shuffling_spark, sample_tables, tmp_path, reports=reports)
+    assert [row.status for row in outcomes.collect()] == ["delivered"] * len(reports)
+    deadline = time.monotonic() + 10
+    while shuffle_files(shuffling_spark) - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files(shuffling_spark) - earlier
+
+
 def test_scripts_are_cut_only_at_real_semicolons() -> None:
     script = "-- a; note\nSELECT ';', \"a;b\" /* ; */ FROM t;\n;SELECT 'it''s';\n-- the end"
     assert statements(script) == ["SELECT ';', \"a;b\" /* ; */ FROM t", "SELECT 'it''s'"]
