@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.support import assert_same_rows, physical_plan
 from tillhouse import operators as op
 from tillhouse.functions import count, highest, mean, total
+from tillhouse.operators.broadcasting import broadcast_threshold, estimated_bytes
 from tillhouse.sources import Mart
 
 _random = random.Random(3)
@@ -76,6 +78,32 @@ def test_a_hot_key_is_split_where_facts_meet_two_large_dimensions(spark: SparkSe
     assert "skew=true" in physical_plan(summary)
 
 
+CHECKED_JOINS = {
+    "lookup": lambda rows, stored: op.lookup(rows, op.Dimension.of(stored, "k")),
+    "optional": lambda rows, stored: op.lookup(rows, op.Dimension.of(stored, "k").optional()),
+    "if_small": lambda rows, stored: rows.join(op.broadcast_if_small(stored), "k"),
+    "groups": lambda rows, stored: op.in_groups_of(rows, stored, "k"),
+    "returns": lambda rows, stored: op.pair_with_returns(rows, stored, on=["k"]),
+}
+
+
+@pytest.mark.parametrize(("name", "join"), CHECKED_JOINS.items(), ids=list(CHECKED_JOINS))
+def test_large_rows_in_small_files_are_not_broadcast(
+    spark: SparkSession, tmp_path: Path, name: str, join: Callable[..., DataFrame]
+) -> None:
+    session, path = spark.newSession(), str(tmp_path / "keys")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    rows = op.project(session.range(20_000), "id", k="lpad(id, 400, '0')")
+    rows.where("id < 5000").select("k").coalesce(1).write.parquet(path, compression="zstd")
+    stored = session.read.parquet(path)
+    assert estimated_bytes(stored) < broadcast_threshold(session)
+    assert not op.fits_broadcast(stored)
+    joined = join(rows, stored)
+    assert "BroadcastExchange" not in physical_plan(joined)
+    matches = 20_000 if name == "optional" else 5000
+    assert sorted(int(row.k) for row in joined.collect()) == list(range(matches))
+
+
 def test_roll_up_tells_null_keys_from_subtotals(any_spark: SparkSession) -> None:
     optional = colors(any_spark).optional()
     levels = op.roll_up(facts(any_spark), optional, by=["color", "k"], size=count())

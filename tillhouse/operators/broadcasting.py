@@ -56,7 +56,17 @@ def fits_broadcast(rows: DataFrame, fixed_bound: int | None = None) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else never_broadcast(rows)
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """A join side that failed the size check, kept from a broadcast that Spark would choose.
+
+    Spark goes by file sizes, which can be a small fraction of what the rows take. Only such rows
+    get a hint, since it also stops adaptive execution from broadcasting a small other side.
+    """
+    underrated = estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
+    return rows.hint("shuffle_hash") if underrated else rows
 
 
 def prefilter(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import Between, all_of, satisfies
-from tillhouse.operators.broadcasting import fits_broadcast
+from tillhouse.operators.broadcasting import fits_broadcast, never_broadcast
 
 # Longer lists cost more to plan than they save.
 MAX_LISTED_DAYS = 400
@@ -63,7 +63,7 @@ class Dimension:
         how = "inner" if self.required else "left"
         if not self.small:
             # Never a semi join: Catalyst would move it, and its shuffle, ahead of cheaper filters.
-            return facts.join(self.rows, self.key, how)
+            return facts.join(never_broadcast(self.rows), self.key, how)
         rows = F.broadcast(self.rows)
         return facts.join(rows, self.key, "left_semi" if self.only_filters else how)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import compare, literal
-from tillhouse.operators.broadcasting import broadcast_if_small, fits_broadcast
+from tillhouse.operators.broadcasting import broadcast_if_small, fits_broadcast, never_broadcast
 from tillhouse.operators.frames import extend, project, stack
 from tillhouse.storage import checkpoint
 
@@ -65,7 +65,7 @@ def in_groups_of(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), key, "left_semi")
     salted = extend(rows, _salt=_SALT)
-    parts = salted.select(key, "_salt").distinct().join(keys.distinct(), key)
+    parts = salted.select(key, "_salt").distinct().join(never_broadcast(keys.distinct()), key)
     return salted.join(parts, [key, "_salt"]).drop("_salt")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.broadcasting import (
     broadcast_threshold,
     fits_broadcast,
+    never_broadcast,
     prefilter,
     scanned_bytes,
 )
@@ -66,7 +67,7 @@ def pair_with_returns(
         if few_sales:
             doubtful = checkpoint(doubtful)
             returns = sift(returns, doubtful, on)
-        counted_returns = _count_copies(returns, "return_copies")
+        counted_returns = never_broadcast(_count_copies(returns, "return_copies"))
         matched = _count_copies(doubtful, "sale_copies").join(counted_returns, list(on), how)
         if keep_unreturned and hopeful is not None:
             matched = stack([matched, extend(sales.where(~hopeful), sale_copies="1L")])
